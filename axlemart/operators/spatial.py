@@ -1,0 +1,202 @@
+"""Exact neighbour searches on the sphere, as equi-joins on grid cells.
+
+Both operators take points with a unique bigint ``id`` and valid ``latitude`` and ``longitude``. Points
+only meet within the same value of the ``groups`` columns. However many points crowd into one place,
+they are never paired with each other wholesale.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from axlemart.functions.geo import chord_to_km, km_to_chord, unit_vector, z_order
+from axlemart.operators.graph import connected_components
+from axlemart.operators.joins import lookup
+from axlemart.operators.sets import union_all
+from axlemart.storage.scratch import materialize
+
+AXES = ("x", "y", "z")
+
+# Each grid is this many times finer, per axis, than the one before. A power of two keeps cells nested.
+GRID_RATIO = 4
+
+# Two cells are compared point by point up to this many comparisons; larger ones are subdivided.
+DIRECT_COMPARISONS = 4096
+
+# The linking distance in cell sides: just over the diagonal, so that all points of a cell are linked.
+_REACH = math.sqrt(3) * 1.001
+
+
+def _squared_distance(a: Column, b: Column) -> Column:
+    dx, dy, dz = (a[axis] - b[axis] for axis in AXES)
+    return dx * dx + dy * dy + dz * dz
+
+
+def _with_cells_between(df: DataFrame, low: str, high: str, side: str) -> DataFrame:
+    """One row per grid cell that a box touches. Its corners are SQL with an ``{axis}`` to fill in."""
+    for axis in AXES:
+        first, last = (f"floor(({corner.format(axis=axis)}) / {side})" for corner in (low, high))
+        df = df.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+    return df
+
+
+def nearest_neighbours(points: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Each point's ``nearest_id`` and ``distance_km``, however far; both null if it is alone."""
+    place = [*groups, "latitude", "longitude"]
+    points = materialize(points.select("id", *place), "points")
+    spots = _with_search_radius(points.groupBy(*place).agg(F.min("id").alias("low"), F.max("id").alias("high")), groups)
+
+    shared = materialize(spots.where("low < high").select(*place, "low", "high"), "shared-spots")
+    companions = lookup(points, shared, place, "inner").selectExpr(
+        "id", *groups, "IF(id = low, high, low) AS nearest_id", "0D AS distance_km"
+    )
+    lone = spots.where("low = high").select(F.col("low").alias("id"), *groups, "point", "radius")
+    searched = lone.select("id", *groups).join(_search(lone, spots, groups), "id", "left")
+    return companions.unionByName(searched)
+
+
+def _with_search_radius(spots: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Bound each spot's search by the closest of the spots next to it along a space-filling curve."""
+    along_curve = Window.partitionBy("block", *groups).orderBy("curve", "latitude", "longitude")
+    point = F.col("point")
+    steps = {f"step_{index}": F.lead(point, step).over(along_curve) for index, step in enumerate((-2, -1, 1, 2))}
+    diameter_squared = F.lit(4.0)
+    closest = F.least(diameter_squared, *[_squared_distance(point, F.col(name)) for name in steps])
+    bounded = (
+        spots.withColumn("point", F.struct(*[value.alias(axis) for axis, value in unit_vector().items()]))
+        .withColumn("curve", z_order())
+        .repartitionByRange(*groups, "curve", "latitude", "longitude")
+        .withColumn("block", F.spark_partition_id())
+        .withColumns(steps)
+        .withColumn("radius", F.sqrt(closest) + 1e-15)
+    )
+    return materialize(bounded.select(*spots.columns, "point", "radius"), "spots")
+
+
+def _search(lone: DataFrame, spots: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Look around each lone spot in the grid whose cells just cover its radius: eight cells at most.
+
+    Spots in a crowd have a small radius and so use a fine grid. A cell of any grid is therefore searched
+    by a bounded number of spots, which keeps the join linear.
+    """
+    side = F.pow(float(GRID_RATIO), F.ceil(F.log(float(GRID_RATIO), F.col("radius") * 2)))
+    around = _with_cells_between(lone.withColumn("side", side), "point.{axis} - radius", "point.{axis} + radius", "side")
+    cell = F.xxhash64("side", "cell_x", "cell_y", "cell_z").alias("cell")
+    probes = materialize(around.select("id", *groups, "point", "side", cell), "probes")
+    sides = [row.side for row in probes.select("side").distinct().collect()]  # 26 grids at most
+
+    candidates = spots.select(
+        *groups, "low", F.col("point").alias("other"), F.explode(F.lit(sides).cast("array<double>")).alias("side")
+    ).withColumn("cell", F.xxhash64("side", *[F.expr(f"floor(other.{axis} / side)") for axis in AXES]))
+    return (
+        lookup(candidates.drop("side"), probes, [*groups, "cell"], "inner")
+        .where("low != id")
+        .withColumn("gap", _squared_distance(F.col("point"), F.col("other")))
+        .groupBy("id")
+        .agg(F.min(F.struct("gap", "low")).alias("best"))
+        .select("id", F.col("best.low").alias("nearest_id"), chord_to_km(F.sqrt("best.gap")).alias("distance_km"))
+    )
+
+
+def proximity_clusters(
+    points: DataFrame, distance_km: float, groups: Sequence[str] = (), direct_comparisons: int = DIRECT_COMPARISONS
+) -> DataFrame:
+    """Add ``cluster``, equal for points that a chain of steps of at most ``distance_km`` connects.
+
+    The grid is so fine that a cell's points are all linked. What remains is to find the linked cells.
+    """
+    scale = _REACH / km_to_chord(distance_km)
+    position = F.struct(*[(value * scale).alias(axis) for axis, value in unit_vector().items()])
+    placed = materialize(points.withColumn("point", position), "points")
+    cells = materialize(_boxes(placed, groups, 0), "cells")
+
+    links = []
+    pairs = _judge(_adjacent_cells(cells, groups))
+    for depth in itertools.count():
+        linked = pairs.where("linked").select("node_a", "node_b")
+        unsure = pairs.where("NOT linked").join(linked, ["node_a", "node_b"], "left_anti")
+        few = F.col("a.size").cast("double") * F.col("b.size") <= direct_comparisons
+        links += [linked, _compare_points(unsure.where(few), placed, groups, depth)]
+        if pairs.where(~F.col("linked") & ~few).isEmpty():
+            break
+        pairs = _judge(_subdivide(unsure.where(~few), placed, groups, depth))
+
+    labels = connected_components(union_all(links))
+    clusters = cells.join(labels, F.col("box.node") == F.col("node"), "left").select(
+        "box.cell", F.coalesce("component", "box.node").alias("cluster")
+    )
+    in_cells = placed.withColumn("cell", _cell(groups, 0))
+    return lookup(in_cells, materialize(clusters, "clusters"), ["cell"]).drop("cell", "point")
+
+
+def _cell(groups: Sequence[str], depth: int) -> Column:
+    return F.struct(*groups, *[F.expr(f"floor(point.{axis} * {GRID_RATIO**depth}D) AS {axis}") for axis in AXES])
+
+
+def _boxes(placed: DataFrame, groups: Sequence[str], depth: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Per cell, a ``box``: the bounds of its points, their number, and one of them."""
+
+    def corner(aggregate: str) -> Column:
+        return F.struct(*[F.expr(f"{aggregate.format(f'point.{axis}')} AS {axis}") for axis in AXES])
+
+    box = F.struct(
+        "cell",
+        F.count("*").alias("size"),
+        F.min("id").alias("node"),
+        corner("min_by({}, id)").alias("member"),
+        corner("min({})").alias("low"),
+        corner("max({})").alias("high"),
+    )
+    return placed.withColumn("cell", _cell(groups, depth)).groupBy(*keep, "cell").agg(box.alias("box")).drop("cell")
+
+
+def _adjacent_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Pair each cell with the others in the districts of 4 x 4 x 4 cells that its reach touches."""
+    group_values = [F.col("box.cell")[name].alias(name) for name in groups]
+    reaching = _with_cells_between(cells, f"box.low.{{axis}} - {_REACH}D", f"box.high.{{axis}} + {_REACH}D", "4")
+    district = [f"cell_{axis}" for axis in AXES]
+    home = [F.expr(f"floor(box.cell.{axis} / 4D) AS cell_{axis}") for axis in AXES]
+    left = reaching.select(F.col("box").alias("a"), F.struct(*group_values, *district).alias("district"))
+    right = cells.select(F.col("box").alias("b"), F.struct(*group_values, *home).alias("district"))
+    nearby = left.join(right, "district").where("a.node < b.node")
+    return nearby.selectExpr("a.node AS node_a", "b.node AS node_b", "a", "b")
+
+
+def _judge(pairs: DataFrame) -> DataFrame:
+    """Drop the pairs whose boxes are out of reach, and mark as ``linked`` those that one look proves."""
+    dx, dy, dz = (F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0D)") for axis in AXES)
+    proven = _squared_distance(F.col("a.member"), F.col("b.member")) <= _REACH**2
+    possible = pairs.where(dx * dx + dy * dy + dz * dz <= _REACH**2)
+    return materialize(possible.withColumn("linked", proven), "cell-pairs")
+
+
+def _points_of(pairs: DataFrame, placed: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
+    """The points in the cells of these pairs, with that cell as ``parent``."""
+    wanted = materialize(pairs.select(F.explode(F.array("a.cell", "b.cell")).alias("parent")), "wanted-cells")
+    return lookup(placed.select("id", *groups, "point", _cell(groups, depth).alias("parent")), wanted, ["parent"], "left_semi")
+
+
+def _with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Replace the boxes ``a`` and ``b`` by the ``content`` that belongs to their cells."""
+    for end in ("a", "b"):
+        pairs = pairs.withColumn("parent", F.col(end)["cell"]).join(contents, "parent")
+        pairs = pairs.drop(end, "parent").withColumnRenamed("content", end)
+    return pairs
+
+
+def _compare_points(pairs: DataFrame, placed: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
+    """The links among pairs of cells that are known to hold few points."""
+    contents = _points_of(pairs, placed, groups, depth).groupBy("parent").agg(F.collect_set("point").alias("content"))
+    touching = F.exists("a", lambda p: F.exists("b", lambda q: _squared_distance(p, q) <= _REACH**2))
+    return _with_contents(pairs, contents).where(touching).select("node_a", "node_b")
+
+
+def _subdivide(pairs: DataFrame, placed: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
+    """Replace each pair of crowded cells by the pairs of their parts in the next finer grid."""
+    parts = _boxes(_points_of(pairs, placed, groups, depth), groups, depth + 1, keep=["parent"])
+    return _with_contents(pairs, parts.withColumnRenamed("box", "content"))

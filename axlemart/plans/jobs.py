@@ -1,0 +1,111 @@
+"""Entry points for whole stages and for the refresh."""
+
+from __future__ import annotations
+
+import contextlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from axlemart.concurrency import for_each
+from axlemart.operators.profiling import named, shape
+from axlemart.operators.sets import summary_table, union_all
+from axlemart.plans import stages
+from axlemart.plans.warehouse import RefreshStopped, Warehouse
+from axlemart.sinks.relational import target_from_settings
+from axlemart.sources.landing import land_downloads
+from axlemart.sources.reader import files_of
+from axlemart.storage.layer import Layer
+from axlemart.storage.scratch import output_folder
+from axlemart.vehicles.mart import Mart
+from axlemart.vehicles.recipe import FACT_COMPLAINTS, RAW_TABLES, RECIPE, STATION_UPDATES
+
+
+def _warehouse_with_files(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    warehouse = Warehouse(spark, output_folder(spark, "warehouse"), RECIPE)
+    downloads = files_of(Mart(spark, data_dir).downloads(), RECIPE.sources)
+    return warehouse, land_downloads(downloads, warehouse.landing)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly refresh, from downloads to exports. Returns the figures of the serving copy."""
+    warehouse, files = _warehouse_with_files(spark, data_dir)
+    warehouse.refresh(files)
+    return stages.star_summary(RECIPE, warehouse.target.read)
+
+
+def refresh_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, profile and clean, to look at a delivery before it reaches the published tables."""
+    warehouse, files = _warehouse_with_files(spark, data_dir)
+    summaries = warehouse.refresh(files, last="clean")
+    sources = [(spec.dataset_key, spec.table) for spec in RECIPE.sources]
+    repeats = summaries["profile"].where("ordinal = 1").select("table_name", F.col("duplicate_rows").alias("raw_duplicate_rows"))
+    return (
+        summary_table(spark, sources, "dataset_key string, table_name string")
+        .join(summaries["clean"], "table_name")
+        .join(repeats, "table_name")
+        .select("dataset_key", "raw_rows", "raw_duplicate_rows", "processed_rows")
+    )
+
+
+def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: stop a refresh between the dimensions and the facts, then resume it.
+
+    Returns the exported complaint fact, which must equal that of an unbroken run.
+    """
+    warehouse, files = _warehouse_with_files(spark, data_dir)
+    facts = {fact.name for fact in RECIPE.facts}
+    with contextlib.suppress(RefreshStopped):
+        warehouse.refresh(files, should_stop=lambda step: step in facts)
+    warehouse.resume()
+    return warehouse.target.read(FACT_COMPLAINTS.name)
+
+
+def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every source of the catalog into the raw layer, and report provenance, files and rows."""
+    mart = Mart(spark, data_dir)
+    specs = mart.catalog()
+    files = land_downloads(files_of(mart.downloads(), specs), output_folder(spark, "landing"))
+    return stages.ingest(files, specs, Layer.output(spark, "raw"), Layer.output(spark, "reports"))
+
+
+def profile_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, types, missing values and repeated rows of the raw tables, before anything is cleaned."""
+    return stages.profile(Mart(spark, data_dir).raw_layer())
+
+
+def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed layer, and report where each raw table's rows went."""
+    raw = Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES)
+    return stages.clean(raw, Layer.output(spark, "processed"), RECIPE)
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three dimensions and three facts, and report their rows and totals."""
+    return stages.model(Mart(spark, data_dir).processed_layer(), Layer.output(spark, "curated"), RECIPE)
+
+
+def export_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each curated table as CSV, as a relational table and as a CREATE TABLE script."""
+    curated = Layer.scratch(spark, "curated")
+    tables = dict(zip(RECIPE.tables, Mart(spark, data_dir).star(*RECIPE.tables)))
+    for_each(spark, lambda table: curated.write(table.name, tables[table]), tables)
+    target = target_from_settings(spark, output_folder(spark, "serving"))
+    return stages.export(curated, output_folder(spark, "exports"), target)
+
+
+def _inventory(layer: Layer) -> DataFrame:
+    nothing = summary_table(layer.spark, [], "table_name string, row_count bigint, column_count int")
+    return union_all([nothing, *[named(name, shape(layer.read(name))) for name in layer.names()]])
+
+
+def scan_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the raw layer's tables with their sizes."""
+    return _inventory(Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES))
+
+
+def write_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a copy of the raw layer, which the next refresh replaces, and list what was stored."""
+    raw, archive = Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES), Layer.output(spark, "archive")
+    for_each(spark, lambda name: archive.write(name, raw.read(name)), raw.names())
+    return _inventory(archive)

@@ -1,0 +1,140 @@
+"""Entry points that read single sources and account for their files."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from axlemart.concurrency import for_each
+from axlemart.functions.text import standard_name_of
+from axlemart.operators.cleaning import rename_columns, select_existing
+from axlemart.operators.profiling import column_profile
+from axlemart.operators.sets import summary_table, union_all
+from axlemart.plans import stages
+from axlemart.sources import delimited
+from axlemart.sources.landing import land_downloads
+from axlemart.sources.reader import audit_files, delimited_specs, files_of, read_records, read_source
+from axlemart.sources.spec import SourceSpec
+from axlemart.sources.unpacking import Unpacked, unpack
+from axlemart.storage.layer import Layer
+from axlemart.storage.scratch import output_folder
+from axlemart.vehicles import sources
+from axlemart.vehicles.mart import Mart
+from axlemart.vehicles.recipe import NETWORK_RENAMES
+
+
+def _ingest(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
+    """Land one source's files, load its raw table, and return that table's declared columns."""
+    files = land_downloads(files_of(Mart(spark, data_dir).downloads(), [spec]), output_folder(spark, "landing"))
+    raw = Layer.output(spark, "raw")
+    stages.ingest(files, [spec], raw, Layer.output(spark, "reports"))
+    declared = select_existing(raw.read(spec.table), ["file_id", *spec.declared_types()])
+    return rename_columns(declared, NETWORK_RENAMES)
+
+
+def _unpack(spark: SparkSession, data_dir: str, *specs: SourceSpec) -> Unpacked:
+    return unpack(files_of(Mart(spark, data_dir).downloads(), specs), specs)
+
+
+def _of_dataset(spec: SourceSpec, df: DataFrame) -> DataFrame:
+    return df.select(F.lit(spec.dataset_key).alias("dataset_key"), "*")
+
+
+def ingest_complaint_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the zipped, headerless, tab-separated Latin-1 complaint files into the raw layer."""
+    return _ingest(spark, data_dir, sources.COMPLAINT_ARCHIVES)
+
+
+def ingest_economy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rating files into the raw layer, matching their varying headers by name."""
+    return _ingest(spark, data_dir, sources.ECONOMY_CSV)
+
+
+def ingest_station_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the station service's JSON responses into a flat raw table."""
+    return _ingest(spark, data_dir, sources.STATION_RESPONSES)
+
+
+def scan_json_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load station lookups, which are a bare JSON array or a single object."""
+    return _ingest(spark, data_dir, sources.STATION_LOOKUPS)
+
+
+def scan_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ratings from XML, with a row per child of the root."""
+    return _ingest(spark, data_dir, sources.ECONOMY_XML)
+
+
+def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the test labs' pipe-separated ratings, whose columns and types nobody has declared."""
+    return read_source(Mart(spark, data_dir).downloads(), sources.ECONOMY_TXT)
+
+
+def scan_zip_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the data member of every zipped station dump, with inferred types."""
+    return read_source(Mart(spark, data_dir).downloads(), sources.STATION_DUMPS)
+
+
+def scan_headerless_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the complaint files with columns numbered from 0, to check the layout that they really have."""
+    return read_source(Mart(spark, data_dir).downloads(), replace(sources.COMPLAINT_ARCHIVES, columns=None))
+
+
+def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the station responses with every field that occurs, typed as the service sends it."""
+    records = read_source(Mart(spark, data_dir).downloads(), replace(sources.STATION_RESPONSES, columns=None))
+    return rename_columns(records, NETWORK_RENAMES)
+
+
+def scan_skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every rating line that fits its header, and how many it leaves to be padded."""
+    records = delimited.split_records(_unpack(spark, data_dir, sources.ECONOMY_CSV), sources.ECONOMY_CSV)
+    return delimited.skip_overlong(records).selectExpr("file_id", "fields", "width - size(fields) AS missing_fields")
+
+
+def overlong_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that ingestion drops for having too many fields, so that they can be repaired."""
+    specs = delimited_specs(Mart(spark, data_dir).catalog())
+    unpacked = _unpack(spark, data_dir, *specs)
+    nothing = summary_table(spark, [], "dataset_key string, file_id bigint, width int, fields array<string>")
+    records = [_of_dataset(spec, delimited.split_records(unpacked.of(spec), spec).drop("names")) for spec in specs]
+    return union_all([nothing, *records]).where("size(fields) > width")
+
+
+def scan_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every source of the catalog without storing it, and describe the columns that it yields."""
+    specs = Mart(spark, data_dir).catalog()
+    unpacked = _unpack(spark, data_dir, *specs)
+
+    def describe(spec: SourceSpec) -> DataFrame:
+        columns = column_profile(read_records(unpacked, spec)).where("column_name != 'file_id'")
+        return _of_dataset(spec, columns.select("column_name", "data_type", "filled_count"))
+
+    nothing = summary_table(spark, [], "dataset_key string, column_name string, data_type string, filled_count bigint")
+    return union_all([nothing, *for_each(spark, describe, specs)])
+
+
+def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling in the rating files' headers, with its standard name and how often it occurs."""
+    spec = sources.ECONOMY_CSV
+    spellings = F.explode(delimited.split_fields(F.col("header"), spec.field_delimiter)).alias("header_field")
+    counted = _unpack(spark, data_dir, spec).files.select(spellings).groupBy("header_field").count()
+    return counted.select(
+        "header_field", standard_name_of(F.col("header_field")).alias("column_name"), F.col("count").alias("uses")
+    )
+
+
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that fits all values of each column, for the delimited feeds that have no schema."""
+    specs = (sources.ECONOMY_TXT, sources.STATION_DUMPS)
+    unpacked = _unpack(spark, data_dir, *specs)
+    return union_all(_of_dataset(spec, delimited.column_types(unpacked.of(spec), spec)) for spec in specs).drop("position")
+
+
+def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every download: could it be read, which member was taken, how many lines were lost."""
+    mart = Mart(spark, data_dir)
+    specs = mart.catalog()
+    return audit_files(unpack(mart.downloads(), specs), specs)

@@ -1,0 +1,82 @@
+"""Upserts on plain Parquet, at a cost that follows the size of the batch rather than of the table."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from axlemart.operators.joins import without_keys_in
+from axlemart.operators.ranking import first_per_key
+from axlemart.operators.sets import union_all
+from axlemart.storage import paths
+
+_DELETED = "_deleted"
+_BATCH = "_batch"
+_PART_NAME = re.compile(r"(\d+)-(snapshot|changes)")
+
+
+class KeyedTable:
+    """A table with one row per key, changed in numbered batches.
+
+    A batch writes only the rows that it changes, into a folder of its own, which counts once Spark has
+    marked it complete. So a crash leaves the previous state, and a batch that runs again replaces its own
+    output. After ``max_changes`` such folders the next batch writes a full snapshot, which bounds the
+    cost of a read. Folders before the latest snapshot can be expired by the storage's retention rules.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.max_changes = max_changes
+        self._schema: StructType | None = None
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current rows, or those that batch ``before`` started from. None if nothing is stored yet."""
+        parts = self._live_parts(before)
+        return self._resolve([self._read_part(part) for part in parts]) if parts else None
+
+    def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Store rows, one per key. Keys listed in ``replacing`` that have no new row are deleted."""
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        parts = self._live_parts(batch)
+        if parts and replacing is not None:
+            gone = without_keys_in(replacing.select(*self.keys), rows, self.keys)
+            changes = changes.unionByName(gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
+        kind = "changes" if 0 < len(parts) <= self.max_changes else "snapshot"
+        if parts and kind == "snapshot":
+            everything = self._resolve([*map(self._read_part, parts), changes])
+            changes = everything.withColumn(_DELETED, F.lit(False))
+        changes.write.mode("overwrite").parquet(paths.join(self.folder, f"{batch:010d}-{kind}"))
+        self._schema = changes.schema
+
+    def _live_parts(self, before: int | None) -> list[str]:
+        """The latest complete snapshot, followed by the complete changes since."""
+        parts = []
+        for name in reversed(paths.list_names(self.spark, self.folder)):
+            match = _PART_NAME.fullmatch(name)
+            if not match or (before is not None and int(match[1]) >= before):
+                continue
+            if paths.exists(self.spark, paths.join(self.folder, name, "_SUCCESS")):
+                parts.insert(0, name)
+                if match[2] == "snapshot":
+                    break
+        return parts
+
+    def _read_part(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        part = reader.parquet(paths.join(self.folder, name))
+        self._schema = part.schema
+        return part
+
+    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
+        snapshot, *later = parts
+        if not later:
+            return snapshot.drop(_DELETED)
+        changes = union_all(part.withColumn(_BATCH, F.lit(number)) for number, part in enumerate(later))
+        latest = first_per_key(changes, self.keys, [F.desc(_BATCH)]).where(~F.col(_DELETED)).drop(_BATCH)
+        return without_keys_in(snapshot, changes, self.keys).unionByName(latest).drop(_DELETED)

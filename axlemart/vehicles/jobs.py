@@ -1,0 +1,96 @@
+"""Entry points for single tables of the warehouse: processed, staged and curated."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from axlemart.operators.cleaning import clean
+from axlemart.operators.tuning import spread
+from axlemart.plans.recipe import processed_name
+from axlemart.storage.layer import Layer
+from axlemart.vehicles import recipe
+from axlemart.vehicles.detail_fact import DETAIL_FACT, build_detail_fact
+from axlemart.vehicles.mart import Mart
+from axlemart.vehicles.recipe import COMPLAINTS, ECONOMY, RECIPE, STATION_UPDATES, STATIONS
+
+
+def _write_processed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    cleaned = clean(spread(Mart(spark, data_dir).raw(table)), RECIPE.rules_for(table))
+    return Layer.output(spark, "processed").write(processed_name(table), cleaned)
+
+
+def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed complaints: stripped, with real nulls and without repeated rows."""
+    return _write_processed(spark, data_dir, COMPLAINTS)
+
+
+def clean_fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed ratings: names in upper case, measures parsed, negative ratings dropped."""
+    return _write_processed(spark, data_dir, ECONOMY)
+
+
+def clean_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the processed stations: flat, with codes in upper case and coordinates parsed."""
+    return _write_processed(spark, data_dir, STATIONS)
+
+
+def clean_generic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the weekly station pulls, a nested table that has no rules of its own."""
+    return clean(Mart(spark, data_dir).raw(STATION_UPDATES))
+
+
+def stage_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints as the star schema sees them: join keys in key form, casualties as numbers."""
+    return Mart(spark, data_dir).staged(COMPLAINTS)
+
+
+def stage_complaint_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged complaints with typed dates, flags, vin and mileage, for analyses over time."""
+    return Mart(spark, data_dir).complaint_details()
+
+
+def stage_fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings as the star schema sees them: vehicle, fuel and five measures."""
+    return Mart(spark, data_dir).staged(ECONOMY)
+
+
+def stage_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations as the star schema sees them: name, fuel, place, status and position."""
+    return Mart(spark, data_dir).staged(STATIONS)
+
+
+def dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every make, model and model year that has a complaint or a rating."""
+    return Mart(spark, data_dir).star(recipe.DIM_VEHICLE)[0]
+
+
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every town with a complaint or a station, and one row for the unknown towns of a state."""
+    return Mart(spark, data_dir).star(recipe.DIM_LOCATION)[0]
+
+
+def dim_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fuel name of the ratings and fuel code of the stations, untranslated."""
+    return Mart(spark, data_dir).star(recipe.DIM_FUEL_TYPE)[0]
+
+
+def fact_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints, injuries and deaths per vehicle, location and component."""
+    return Mart(spark, data_dir).star(recipe.FACT_COMPLAINTS)[0]
+
+
+def fact_fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean mileage, emissions and fuel cost per vehicle and fuel."""
+    return Mart(spark, data_dir).star(recipe.FACT_FUEL_ECONOMY)[0]
+
+
+def fact_fuel_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and mean position of stations per location, fuel and status."""
+    return Mart(spark, data_dir).star(recipe.FACT_FUEL_STATIONS)[0]
+
+
+def complaint_detail_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the row-level complaint fact, for drilling through from the aggregates."""
+    mart = Mart(spark, data_dir)
+    fact = build_detail_fact(mart.complaint_details(), mart.staged(ECONOMY), mart.staged(STATIONS))
+    return Layer.output(spark, "curated").write(DETAIL_FACT, fact)
