@@ -17,6 +17,7 @@ from axlemart.functions.names import all_present, column, quote
 from axlemart.functions.nested import FLOAT_TYPES, NESTED_TYPES, json_text, row_digest
 from axlemart.functions.parsing import nan_as_null, parse_number, whole_number
 from axlemart.functions.text import cleaned, key_form, standard_name, upper_stripped
+from axlemart.operators.tuning import computed_once
 
 
 @dataclass(frozen=True)
@@ -144,6 +145,11 @@ def drop_null_keys(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.where(all_present(names))
 
 
+def complete_rows(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Just these columns, of the rows that have a value in all of them."""
+    return drop_null_keys(df, names).select(*map(quote, names))
+
+
 def drop_repeats(df: DataFrame) -> DataFrame:
     """Keep one of each set of rows that are equal in all columns; null equals null."""
     return df.distinct()
@@ -166,7 +172,7 @@ def clean_values(df: DataFrame) -> DataFrame:
 def apply_rules(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """The table-specific part of cleaning."""
     typed = coerce_numeric(upper_text(rename_columns(df, rules.renames), rules.upper), rules.numbers)
-    return drop_negative(typed, rules.nonnegative)
+    return drop_negative(computed_once(typed, "cleaned"), rules.nonnegative)
 
 
 def clean(df: DataFrame, rules: CleaningRules = GENERIC_RULES) -> DataFrame:

@@ -56,7 +56,8 @@ def frequent_items(df: DataFrame, item: Column, min_share: float, error: float)
     partial = _merge_groups(df.select(item.alias("item"))).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("row_count")
     )
-    merged = partial.agg(
+    # A constant key gives no row for no input, where a global aggregate would fail on the missing sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("row_count").alias("total_rows")
     )
     return (

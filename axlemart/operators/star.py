@@ -118,12 +118,16 @@ def _at_grain(fact: Fact, staged: DataFrame) -> DataFrame:
 
 
 def build_star(
-    spark: SparkSession, staged: Callable[[str], DataFrame], wanted: Sequence[Dimension | Fact]
+    spark: SparkSession,
+    wanted: Sequence[Dimension | Fact],
+    staged: Callable[[str], DataFrame],
+    staged_for_members: Callable[[str], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Build the wanted tables, and the dimensions that they need, by name.
 
     Each source is reduced to its fact's grain first and stored. Dimensions and key lookups then work on
-    that, so the source is read once and the joins see one row per group.
+    that, so the source is read once and the joins see one row per group. A source that only names members
+    comes from ``staged_for_members``, if given, which may leave repeated rows in.
     """
     facts = [table for table in wanted if isinstance(table, Fact)]
     needed = (table.dimensions if isinstance(table, Fact) else [table] for table in wanted)
@@ -136,7 +140,7 @@ def build_star(
         for fact, rows in at_grain.items():
             if fact.source == source and dimension in fact.dimensions:
                 return rows
-        return staged(source)
+        return (staged_for_members or staged)(source)
 
     def dimension_table(dimension: Dimension) -> DataFrame:
         return build_dimension(dimension, [smallest_form(source, dimension) for source in dimension.sources])

@@ -1,0 +1 @@
+SELECT * FROM scan_layer

@@ -115,7 +115,7 @@ def model(
     processed: Layer, curated: Layer, recipe: Recipe, before_table: Callable[[str], None] = lambda name: None
 ) -> DataFrame:
     """Build the star schema and replace all its tables. Nothing is replaced until all are computed."""
-    built = build_star(curated.spark, partial(staged_table, processed, recipe), recipe.tables)
+    built = build_star(curated.spark, recipe.tables, partial(staged_table, processed, recipe))
     stored = {}
 
     def publish(table: Dimension | Fact) -> None:

@@ -1,0 +1,38 @@
+"""Entry points that export single tables, or check them before a load."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from axlemart.operators.profiling import named
+from axlemart.operators.sets import union_all
+from axlemart.plans.recipe import processed_name
+from axlemart.sinks.csv import read_csv, write_csv
+from axlemart.sinks.ddl import column_fit
+from axlemart.sinks.relational import Target, target_from_settings
+from axlemart.storage.scratch import output_folder
+from axlemart.vehicles.mart import Mart
+from axlemart.vehicles.recipe import COMPLAINTS, FACT_FUEL_ECONOMY, RECIPE
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the processed complaints, free text included, as CSV, and return what the files hold."""
+    complaints = Mart(spark, data_dir).processed(COMPLAINTS)
+    folder = output_folder(spark, f"{processed_name(COMPLAINTS)}.csv")
+    write_csv(complaints, folder)
+    return read_csv(spark, folder, complaints.schema)
+
+
+def load_fuel_economy(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Replace the fuel economy fact in the serving database, and return the loaded table."""
+    target = target or target_from_settings(spark, output_folder(spark, "serving"))
+    target.replace(FACT_FUEL_ECONOMY.name, Mart(spark, data_dir).star(FACT_FUEL_ECONOMY)[0])
+    return target.read(FACT_FUEL_ECONOMY.name)
+
+
+def warehouse_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL type of each column to be served, and whether a load would overflow or truncate it."""
+    mart = Mart(spark, data_dir)
+    tables = {table.name: rows for table, rows in zip(RECIPE.tables, mart.star(*RECIPE.tables))}
+    tables[processed_name(COMPLAINTS)] = mart.processed(COMPLAINTS)
+    return union_all(named(name, column_fit(rows)) for name, rows in tables.items())

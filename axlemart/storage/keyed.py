@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlemart.operators.joins import without_keys_in
+from axlemart.operators.joins import null_safe_join, without_keys_in
 from axlemart.operators.ranking import first_per_key
 from axlemart.operators.sets import union_all
 from axlemart.storage import paths
@@ -40,19 +40,31 @@ class KeyedTable:
         parts = self._live_parts(before)
         return self._resolve([self._read_part(part) for part in parts]) if parts else None
 
-    def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store rows, one per key. Keys listed in ``replacing`` that have no new row are deleted."""
+    def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Store rows, one per key, and return them as stored.
+
+        ``replacing`` lists all keys that the batch decides on, once each. Those without a row are deleted.
+        """
+        earlier = self._live_parts(batch)
+        if not earlier:
+            return self.replace(batch, rows)
         changes = rows.withColumn(_DELETED, F.lit(False))
-        parts = self._live_parts(batch)
-        if parts and replacing is not None:
-            gone = without_keys_in(replacing.select(*self.keys), rows, self.keys)
-            changes = changes.unionByName(gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
-        kind = "changes" if 0 < len(parts) <= self.max_changes else "snapshot"
-        if parts and kind == "snapshot":
-            everything = self._resolve([*map(self._read_part, parts), changes])
-            changes = everything.withColumn(_DELETED, F.lit(False))
-        changes.write.mode("overwrite").parquet(paths.join(self.folder, f"{batch:010d}-{kind}"))
-        self._schema = changes.schema
+        if replacing is not None:
+            changes = null_safe_join(replacing, changes, self.keys, "left").fillna(True, [_DELETED])
+        stored = self._write_part(batch, "changes", changes.select(*rows.columns, _DELETED))
+        if len(earlier) > self.max_changes:
+            self.replace(batch, self._resolve([*map(self._read_part, earlier), stored]))
+        return stored.where(~F.col(_DELETED)).drop(_DELETED)
+
+    def replace(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as stored."""
+        return self._write_part(batch, "snapshot", rows.withColumn(_DELETED, F.lit(False))).drop(_DELETED)
+
+    def _write_part(self, batch: int, kind: str, rows: DataFrame) -> DataFrame:
+        name = f"{batch:010d}-{kind}"
+        rows.write.mode("overwrite").parquet(paths.join(self.folder, name))
+        self._schema = rows.schema
+        return self._read_part(name)
 
     def _live_parts(self, before: int | None) -> list[str]:
         """The latest complete snapshot, followed by the complete changes since."""

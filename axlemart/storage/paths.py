@@ -65,3 +65,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, with its parents, if it is missing."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}")

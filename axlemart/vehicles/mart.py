@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from axlemart.operators import cleaning
@@ -51,12 +53,19 @@ class Mart:
         """The three modelled raw tables by name."""
         return {table: self.raw(table) for table in RAW_TABLES}
 
-    def processed(self, table: str) -> DataFrame:
-        """The cleaned rows of a raw table."""
+    def processed(self, table: str, repeats_ok: bool = False) -> DataFrame:
+        """The cleaned rows of a raw table.
+
+        A job whose result does not change when a row repeats says so with ``repeats_ok``. Deriving its
+        input then needs no shuffle, and reads only the columns that it uses.
+        """
         if "clean" in self._finished:
             return self._warehouse.processed.read(processed_name(table))
-        distinct = cleaning.drop_repeats_narrow(cleaning.clean_values(spread(self.raw(table))))
-        return cleaning.apply_rules(distinct, RECIPE.rules_for(table))
+        if repeats_ok:
+            rows = cleaning.clean_values(self.raw(table))
+        else:
+            rows = cleaning.drop_repeats_narrow(cleaning.clean_values(spread(self.raw(table))))
+        return cleaning.apply_rules(rows, RECIPE.rules_for(table))
 
     def processed_layer(self) -> Layer:
         """The processed layer in stored form, for jobs that read it more than once."""
@@ -66,17 +75,17 @@ class Mart:
         stages.clean(self.raw_layer(), processed, RECIPE)
         return processed
 
-    def staged(self, table: str) -> DataFrame:
+    def staged(self, table: str, repeats_ok: bool = False) -> DataFrame:
         """A table as it enters the star schema."""
-        return stage(self.processed(table), RECIPE.staging[table])
+        return stage(self.processed(table, repeats_ok), RECIPE.staging[table])
 
-    def complaint_details(self) -> DataFrame:
+    def complaint_details(self, repeats_ok: bool = False) -> DataFrame:
         """Staged complaints with their dates, flags, vin and mileage."""
-        return complaint_details(self.processed(COMPLAINTS))
+        return complaint_details(self.processed(COMPLAINTS, repeats_ok))
 
     def star(self, *wanted: Dimension | Fact) -> list[DataFrame]:
         """These tables of one star schema. A stored fact may be finer than a rolled-up one asked for."""
         if "model" in self._finished:
             return [self._warehouse.curated.read(table.name) for table in wanted]
-        built = build_star(self.spark, self.staged, wanted)
+        built = build_star(self.spark, wanted, self.staged, partial(self.staged, repeats_ok=True))
         return [built[table.name] for table in wanted]

@@ -21,6 +21,9 @@ STATION_UPDATES = "station_updates"
 VEHICLE = ("make", "model", "model_year")
 VIN_LENGTH = 11
 
+# SQL for "someone was hurt", on staged complaints.
+HARMED = "injuries > 0 OR deaths > 0"
+
 # Station status codes.
 OPEN, RETIRED = "E", "X"
 

@@ -1,0 +1 @@
+SELECT * FROM union_distinct ORDER BY ALL NULLS LAST

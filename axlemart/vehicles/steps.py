@@ -1,0 +1,137 @@
+"""Entry points that each show one step of cleaning or modelling on a whole table.
+
+When a figure in the star schema looks wrong, they tell which step changed the rows behind it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from axlemart.operators import cleaning, ordering, sets
+from axlemart.operators.joins import lookup
+from axlemart.operators.star import Dimension, aggregate
+from axlemart.vehicles import recipe
+from axlemart.vehicles.mart import Mart
+from axlemart.vehicles.recipe import COMPLAINTS, ECONOMY, STATIONS, VEHICLE
+
+
+def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stations with the operator's nested fields as columns."""
+    return cleaning.flatten(Mart(spark, data_dir).raw(STATIONS), "_")
+
+
+def stringify_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stations with their connectors and operator as JSON text."""
+    return cleaning.stringify_nested(Mart(spark, data_dir).raw(STATIONS))
+
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw complaints stripped and with real nulls, before repeats are removed."""
+    return cleaning.clean_text(Mart(spark, data_dir).raw(COMPLAINTS))
+
+
+def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw complaints without their exact repeats."""
+    return cleaning.drop_repeats(Mart(spark, data_dir).raw(COMPLAINTS))
+
+
+def upper_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ratings with their names in upper case."""
+    return cleaning.upper_text(Mart(spark, data_dir).raw(ECONOMY), recipe.ECONOMY_RULES.upper)
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ratings with their year and measures parsed."""
+    return cleaning.coerce_numeric(Mart(spark, data_dir).raw(ECONOMY), recipe.ECONOMY_RULES.numbers)
+
+
+def filter_null_or_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed ratings without those whose combined mileage is negative."""
+    return cleaning.drop_negative(coerce_numeric(spark, data_dir), recipe.ECONOMY_RULES.nonnegative)
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ratings under the warehouse's column names."""
+    return cleaning.rename_columns(Mart(spark, data_dir).raw(ECONOMY), recipe.STAGED_ECONOMY.renames)
+
+
+def select_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelled columns of the raw complaints."""
+    return cleaning.select_existing(Mart(spark, data_dir).raw(COMPLAINTS), recipe.STAGED_COMPLAINTS.columns)
+
+
+def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelled complaint columns with their join keys in key form."""
+    return cleaning.normalize_keys(select_existing(spark, data_dir), recipe.STAGED_COMPLAINTS.keys)
+
+
+def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelled complaint columns with 0 for casualties that are missing or no number."""
+    parsed = cleaning.coerce_numeric(select_existing(spark, data_dir), recipe.STAGED_COMPLAINTS.numbers)
+    return cleaning.fill_default(parsed, recipe.STAGED_COMPLAINTS.defaults)
+
+
+def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged ratings that name a complete vehicle."""
+    return cleaning.drop_null_keys(Mart(spark, data_dir).staged(ECONOMY), VEHICLE)
+
+
+def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle of every staged complaint and rating."""
+    mart = Mart(spark, data_dir)
+    return sets.union_all(mart.staged(source).select(*VEHICLE) for source in recipe.DIM_VEHICLE.sources)
+
+
+def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct vehicles of complaints and ratings, incomplete ones included."""
+    mart = Mart(spark, data_dir)
+    sources = recipe.DIM_VEHICLE.sources
+    return sets.union_distinct(mart.staged(source, repeats_ok=True).select(*VEHICLE) for source in sources)
+
+
+def sort_nulls_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct vehicles in the order in which keys are given."""
+    return ordering.sort_nulls_last(union_distinct(spark, data_dir), VEHICLE)
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged ratings with a gapless ``rating_key``. Equal rows take consecutive numbers."""
+    ratings = Mart(spark, data_dir).staged(ECONOMY)
+    return ordering.number_rows(ratings, ratings.columns, "rating_key")
+
+
+def _with_key(spark: SparkSession, data_dir: str, source: str, dimension: Dimension) -> DataFrame:
+    mart = Mart(spark, data_dir)
+    return lookup(mart.staged(source), mart.star(dimension)[0], dimension.columns)
+
+
+def lookup_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged complaint with its ``vehicle_key``."""
+    return _with_key(spark, data_dir, COMPLAINTS, recipe.DIM_VEHICLE)
+
+
+def lookup_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged station with its ``location_key``, which a station without a city has too."""
+    return _with_key(spark, data_dir, STATIONS, recipe.DIM_LOCATION)
+
+
+def lookup_single_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged rating with its ``fuel_type_key``."""
+    return _with_key(spark, data_dir, ECONOMY, recipe.DIM_FUEL_TYPE)
+
+
+def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named stations per state, fuel and status, counted as the fact counts them."""
+    station_count, *_ = recipe.FACT_FUEL_STATIONS.measures
+    return aggregate(Mart(spark, data_dir).staged(STATIONS), ["state", "fuel_type", "status_code"], [station_count])
+
+
+def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injuries and deaths per vehicle, summed as the fact sums them."""
+    _, *casualties = recipe.FACT_COMPLAINTS.measures
+    return aggregate(Mart(spark, data_dir).staged(COMPLAINTS), VEHICLE, casualties)
+
+
+def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean ratings per vehicle and fuel, before names are swapped for keys."""
+    return aggregate(Mart(spark, data_dir).staged(ECONOMY), [*VEHICLE, "fuel_type"], recipe.FACT_FUEL_ECONOMY.measures)
