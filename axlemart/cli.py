@@ -31,7 +31,9 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("root", help="the warehouse folder; files are read from its landing folder")
     origin = refresh.add_mutually_exclusive_group()
     origin.add_argument("--downloads", metavar="TABLE", help="first land the payloads in this Parquet table")
-    origin.add_argument("--url", action="append", type=_source_with_url, metavar="DATASET=URL", help="first fetch this URL")
+    origin.add_argument(
+        "--url", action="append", type=_source_with_url, metavar="DATASET=URL", help="first fetch this URL"
+    )
     refresh.add_argument("--first", choices=STAGES, default=STAGES[0], help="the stage to start with")
     refresh.add_argument("--last", choices=STAGES, default=STAGES[-1], help="the stage to end with")
 
@@ -82,7 +84,9 @@ def _show(results: dict[str, DataFrame]) -> None:
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse, files = Warehouse(spark, arguments.root, RECIPE), None
     if arguments.downloads:
-        files = land_downloads(files_of(spark.read.parquet(arguments.downloads), RECIPE.sources), warehouse.landing)
+        files = land_downloads(
+            files_of(spark.read.parquet(arguments.downloads), RECIPE.sources), warehouse.landing
+        )
     elif arguments.url:
         files = fetch_sources(spark, arguments.url, warehouse.landing)
     _show(warehouse.refresh(files, arguments.first, arguments.last))

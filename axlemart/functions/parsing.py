@@ -52,7 +52,9 @@ def parse_compact_date(name: str) -> Column:
 def whole_number(name: str) -> Column:
     """A double as a bigint; null if it is fractional or beyond 64 bits."""
     number = quote(name)
-    return F.expr(f"IF({number} = rint({number}) AND {number} < {2**63}D, try_cast({number} AS BIGINT), NULL)")
+    return F.expr(
+        f"IF({number} = rint({number}) AND {number} < {2**63}D, try_cast({number} AS BIGINT), NULL)"
+    )
 
 
 def nan_as_null(name: str) -> Column:

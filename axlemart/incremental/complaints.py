@@ -27,9 +27,17 @@ class ComplaintTotals:
     def merge(self, batch: int, details: DataFrame) -> None:
         """Apply a delivery. Only the groups that a record joins or leaves are written."""
         latest_first = [F.desc_nulls_last("date_added"), *ascending(_VALUES)]
-        touched = merge_versions(self._records, batch, details.select("record_id", "date_added", *_VALUES), latest_first)
+        touched = merge_versions(
+            self._records, batch, details.select("record_id", "date_added", *_VALUES), latest_first
+        )
         records = self._records.read(before=batch + 1)
-        recompute_groups(self._totals, batch, touched, records, lambda rows: aggregate(rows, _GROUP, FACT_COMPLAINTS.measures))
+        recompute_groups(
+            self._totals,
+            batch,
+            touched,
+            records,
+            lambda rows: aggregate(rows, _GROUP, FACT_COMPLAINTS.measures),
+        )
 
     def current(self) -> DataFrame:
         """The stored totals."""

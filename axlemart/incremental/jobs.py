@@ -20,7 +20,9 @@ from axlemart.vehicles.recipe import DIM_VEHICLE, ECONOMY, STATION_UPDATES, STAT
 NEW_YEAR, MID_YEAR = date(2024, 1, 1), date(2024, 7, 1)
 
 
-def _deliveries(rows: DataFrame, arrival: str, cutoff: date, undated_first: bool = True) -> tuple[DataFrame, DataFrame]:
+def _deliveries(
+    rows: DataFrame, arrival: str, cutoff: date, undated_first: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """The rows that arrived before the cutoff, and all the others."""
     early = F.coalesce(F.col(arrival) < cutoff, F.lit(undated_first))
     return rows.where(early), rows.where(~early)
@@ -30,7 +32,9 @@ def upsert_stations(spark: SparkSession, data_dir: str, cutoff: date = MID_YEAR)
     """Store the station list, then merge the weekly pulls into it: those before the cutoff, and the rest."""
     mart = Mart(spark, data_dir)
     stations = StationList(spark, output_folder(spark, "station_list"))
-    for batch, raw in enumerate([mart.raw(STATIONS), *_deliveries(mart.raw(STATION_UPDATES), "fetched_at", cutoff)]):
+    for batch, raw in enumerate(
+        [mart.raw(STATIONS), *_deliveries(mart.raw(STATION_UPDATES), "fetched_at", cutoff)]
+    ):
         stations.merge(batch, raw)
     return stations.current()
 
@@ -45,7 +49,9 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_dim_vehicle(spark: SparkSession, data_dir: str, cutoff: date = NEW_YEAR) -> DataFrame:
     """Store the vehicles known at the cutoff, then add the later ones without changing a key."""
     mart = Mart(spark, data_dir)
-    known, later = _deliveries(mart.complaint_details(repeats_ok=True), "date_added", cutoff, undated_first=False)
+    known, later = _deliveries(
+        mart.complaint_details(repeats_ok=True), "date_added", cutoff, undated_first=False
+    )
     table = KeyedTable(spark, output_folder(spark, "stable_dim_vehicle"), [DIM_VEHICLE.key])
     extend_dimension(table, 1, DIM_VEHICLE, [known, mart.staged(ECONOMY, repeats_ok=True)])
     extend_dimension(table, 2, DIM_VEHICLE, [later])

@@ -44,7 +44,11 @@ def add_totals(table: KeyedTable, batch: int, amounts: DataFrame) -> None:
 
 
 def recompute_groups(
-    table: KeyedTable, batch: int, touched: DataFrame, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+    table: KeyedTable,
+    batch: int,
+    touched: DataFrame,
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Summarize anew the ``rows`` of the groups named in ``touched``. A group without a result is deleted.
 
@@ -57,7 +61,9 @@ def recompute_groups(
     table.upsert(batch, summarize(lookup(rows, groups, table.keys, "left_semi")), replacing=groups)
 
 
-def extend_dimension(table: KeyedTable, load: int, dimension: Dimension, sources: Iterable[DataFrame]) -> None:
+def extend_dimension(
+    table: KeyedTable, load: int, dimension: Dimension, sources: Iterable[DataFrame]
+) -> None:
     """Append the members that are new, numbered on from the highest key. No stored key changes."""
     new, highest = members(dimension, sources), 0
     if (stored := table.read(before=load)) is not None:

@@ -61,6 +61,8 @@ def status_periods(versions: DataFrame) -> DataFrame:
     states = first_per_key(dated, ["id", "updated_at"], _newest_first(TRACKED_CODES)).select(
         "id", F.col("updated_at").alias("valid_from"), F.struct(*TRACKED_CODES).alias("codes")
     )
-    changes = with_adjacent(states, ["id"], "valid_from", "codes", "previous", step=-1).where("NOT codes <=> previous")
+    changes = with_adjacent(states, ["id"], "valid_from", "codes", "previous", step=-1).where(
+        "NOT codes <=> previous"
+    )
     periods = with_adjacent(changes.drop("previous"), ["id"], "valid_from", "valid_from", "valid_to", step=1)
     return periods.select("id", "valid_from", "valid_to", "codes.*", F.isnull("valid_to").alias("is_current"))

@@ -25,7 +25,9 @@ def forecast_by_component(details: DataFrame, first_month: date, history_months:
     # Time counts months, and is negative in the past.
     counts = materialize(
         monthly_complaints(details, ["component"]).select(
-            "component", F.months_between("month_start", F.lit(first_month)).cast("int").alias("time"), "complaints"
+            "component",
+            F.months_between("month_start", F.lit(first_month)).cast("int").alias("time"),
+            "complaints",
         ),
         "monthly",
     )

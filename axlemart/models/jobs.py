@@ -34,7 +34,9 @@ def predict_injury_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_complaints(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Forecast a year's monthly complaints per component from the four years before, beside what came."""
-    return forecast.forecast_by_component(Mart(spark, data_dir).complaint_details(repeats_ok=True), date(year, 1, 1))
+    return forecast.forecast_by_component(
+        Mart(spark, data_dir).complaint_details(repeats_ok=True), date(year, 1, 1)
+    )
 
 
 def station_service_zones(spark: SparkSession, data_dir: str) -> DataFrame:

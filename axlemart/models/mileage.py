@@ -48,7 +48,9 @@ def fit(training: DataFrame) -> PipelineModel:
 def predict_mileage(processed: DataFrame) -> DataFrame:
     """``predicted_mpg`` for the unrated rows, and for the held-out ones so that the error can be seen."""
     trains = F.coalesce(is_finite("comb08") & (F.col("comb08") > 0) & ~held_out("id"), F.lit(False))
-    rows = materialize(with_features(processed.select("id", "comb08", "year", "cylinders", "displ", *CATEGORIES)), "features")
+    rows = materialize(
+        with_features(processed.select("id", "comb08", "year", "cylinders", "displ", *CATEGORIES)), "features"
+    )
     training, others = rows.where(trains), rows.where(~trains)
     if training.isEmpty():
         return others.select("id", "comb08", F.lit(TYPICAL_MPG).alias("predicted_mpg"))

@@ -35,31 +35,45 @@ MIN_THEME_SHARE = 1 / 3
 def _clauses(complaints: DataFrame) -> DataFrame:
     """One row per different ``clause`` of each ``text``: its words in lower case, without numbers."""
     words = r"regexp_replace(lower(text), r'[^\p{L}.,;:!?\n]{2,}|[^\p{L}.,;:!?\n ]', ' ')"
-    pieces = complaints.withColumn("clause", F.expr(rf"explode(array_distinct(split({words}, r'[.,;:!?\n]')))"))
+    pieces = complaints.withColumn(
+        "clause", F.expr(rf"explode(array_distinct(split({words}, r'[.,;:!?\n]')))")
+    )
     return pieces.drop("text").withColumn("clause", F.trim("clause")).where("clause != ''")
 
 
 def _phrases(clauses: DataFrame, max_words: int) -> DataFrame:
     """One row per ``phrase`` of each clause: a run of ``length`` words, not counting articles."""
     return (
-        clauses.withColumn("words", F.expr("filter(split(clause, ' '), word -> word NOT IN ('a', 'an', 'the'))"))
+        clauses.withColumn(
+            "words", F.expr("filter(split(clause, ' '), word -> word NOT IN ('a', 'an', 'the'))")
+        )
         .select("*", F.posexplode("words").alias("start", "word"))
         .withColumn("length", F.expr(f"explode(sequence(1, least({max_words}, size(words) - start)))"))
-        .select(*clauses.columns, "length", F.expr("array_join(slice(words, start + 1, length), ' ') AS phrase"))
+        .select(
+            *clauses.columns, "length", F.expr("array_join(slice(words, start + 1, length), ' ') AS phrase")
+        )
     )
 
 
-def _labelled_clauses(complaints: DataFrame) -> DataFrame:
-    """Stored ``uses`` per clause and ``component``."""
-    clauses = _clauses(complaints.select("components", "text"))
-    labelled = clauses.select("clause", F.explode("components").alias("component"))
-    return materialize(labelled.groupBy("clause", "component").agg(F.count("*").alias("uses")), "clauses")
+def _clause_uses(clauses: DataFrame) -> DataFrame:
+    """Stored ``uses`` per clause and ``component``, which is null for complaints that name none."""
+    labelled = clauses.select("clause", F.explode_outer("components").alias("component"))
+    return materialize(labelled.groupBy("clause", "component").agg(F.count("*").alias("uses")), "clause-uses")
+
+
+def _matches(clauses: DataFrame, phrases: DataFrame, max_words: int) -> DataFrame:
+    """Each different clause with the rows of ``phrases`` that occur in it."""
+    found = _phrases(clauses.select("clause").distinct(), max_words)
+    return lookup(found, materialize(phrases, "phrases"), ["phrase", "length"], "inner")
 
 
-def telling_phrases(labelled: DataFrame, max_words: int) -> DataFrame:
+def telling_phrases(clause_uses: DataFrame, max_words: int) -> DataFrame:
     """The phrases that go with a ``component``, with its ``share`` of their uses and the ``lift``."""
+    labelled = cleaning.drop_null_keys(clause_uses, ["component"])
     priors = labelled.groupBy("component").agg(F.sum("uses").alias("prior"))
-    priors = materialize(priors.withColumn("prior", F.col("prior") / labelled.agg(F.sum("uses")).scalar()), "priors")
+    priors = materialize(
+        priors.withColumn("prior", F.col("prior") / labelled.agg(F.sum("uses")).scalar()), "priors"
+    )
     counts = (
         _phrases(labelled, max_words)
         .groupBy("phrase", "length", "component")
@@ -95,23 +109,21 @@ def classify_components(processed: DataFrame) -> DataFrame:
     complaints = _complaints(processed).withColumn("has_label", F.size("components") > 0)
     trains = F.col("has_label") & ~held_out("complaint_id")
     training, others = complaints.where(trains), complaints.where(~trains)
+    model = telling_phrases(_clause_uses(_clauses(training)), CLASSIFIER_WORDS)
 
     # Whole numbers add up to the same in any order, so equal texts cannot get different predictions.
-    vote = F.expr("CAST(1000 * share * ln(lift) AS BIGINT) AS vote")
-    model = telling_phrases(_labelled_clauses(training), CLASSIFIER_WORDS).select("phrase", "component", vote)
+    vote = F.expr("sum(CAST(1000 * share * ln(lift) AS BIGINT)) AS vote")
     clauses = materialize(_clauses(others.select("complaint_id", "text")), "clauses")
-    clause_votes = (
-        lookup(_phrases(clauses.select("clause").distinct(), CLASSIFIER_WORDS), materialize(model, "model"), ["phrase"], "inner")
-        .groupBy("clause", "component")
-        .agg(F.sum("vote").alias("vote"))
-    )
+    clause_votes = _matches(clauses, model, CLASSIFIER_WORDS).groupBy("clause", "component").agg(vote)
     votes = (
         lookup(clauses, materialize(clause_votes, "votes"), ["clause"], "inner")
         .groupBy("complaint_id", "component")
         .agg(F.sum("vote").alias("vote"))
     )
     winners = first_per_key(votes, ["complaint_id"], [F.desc("vote"), F.asc("component")])
-    commonest = training.select(F.explode("components").alias("component")).agg(F.mode("component", True)).scalar()
+    commonest = (
+        training.select(F.explode("components").alias("component")).agg(F.mode("component", True)).scalar()
+    )
     return others.join(winners, "complaint_id", "left").select(
         "complaint_id", "has_label", F.coalesce("component", commonest).alias("predicted_component")
     )
@@ -125,12 +137,13 @@ def defect_themes(processed: DataFrame) -> DataFrame:
     """
     typed = cleaning.coerce_whole(cleaning.normalize_keys(processed, ["make", "model"]), ["model_year"])
     complaints = _complaints(typed.withColumn("vehicle", F.struct(*VEHICLE)), "vehicle")
-    labelled = _labelled_clauses(complaints)
-    candidates = telling_phrases(labelled, THEME_WORDS).where(f"length >= 2 AND share >= {MIN_THEME_SHARE}")
-
-    clauses = materialize(_clauses(complaints.select("complaint_id", "vehicle", "text")), "clauses")
-    matches = lookup(_phrases(clauses.select("clause").distinct(), THEME_WORDS), materialize(candidates, "candidates"), ["phrase", "length"], "inner")
-    best = first_per_key(matches, ["clause"], [F.desc("length"), F.desc("uses"), F.asc("phrase"), F.asc("component")])
+    clauses = materialize(_clauses(complaints), "clauses")
+    uses = _clause_uses(clauses)
+    candidates = telling_phrases(uses, THEME_WORDS).where(f"length >= 2 AND share >= {MIN_THEME_SHARE}")
+    matches = _matches(uses, candidates, THEME_WORDS)
+    best = first_per_key(
+        matches, ["clause"], [F.desc("length"), F.desc("uses"), F.asc("phrase"), F.asc("component")]
+    )
     clause_themes = materialize(best.select("clause", F.col("phrase").alias("theme"), "component"), "themes")
 
     affected = materialize(
@@ -139,10 +152,12 @@ def defect_themes(processed: DataFrame) -> DataFrame:
         .agg(F.count_distinct("complaint_id").alias("complaints")),
         "affected",
     )
-    per_vehicle = materialize(complaints.groupBy("vehicle").agg(F.count("*").alias("vehicle_complaints")), "vehicles")
+    per_vehicle = materialize(
+        complaints.groupBy("vehicle").agg(F.count("*").alias("vehicle_complaints")), "vehicles"
+    )
     with_totals = with_group_totals(affected, ["theme"], F.sum("complaints").alias("theme_complaints"))
     overall_share = F.col("theme_complaints") / per_vehicle.agg(F.sum("vehicle_complaints")).scalar()
-    return lookup(with_totals, per_vehicle, ["vehicle"]).select(
+    return lookup(with_totals, per_vehicle, ["vehicle"], like=affected).select(
         "theme",
         "component",
         "theme_complaints",

@@ -20,4 +20,6 @@ def service_zones(points: DataFrame, zones: int = 20, seed: int = 0) -> DataFram
         model = KMeans(k=zones, seed=seed, predictionCol="zone_id", tol=0.01).fit(located)
         assigned, centres = model.transform(located), [centre.tolist() for centre in model.clusterCenters()]
     centre = F.get(F.lit(centres).cast("array<array<double>>"), "zone_id")
-    return assigned.select(*points.columns, "zone_id", centre[0].alias("centre_latitude"), centre[1].alias("centre_longitude"))
+    return assigned.select(
+        *points.columns, "zone_id", centre[0].alias("centre_latitude"), centre[1].alias("centre_longitude")
+    )

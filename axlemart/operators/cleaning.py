@@ -60,7 +60,9 @@ def flatten(df: DataFrame, separator: str = ".") -> DataFrame:
     if not names_of_type(df, T.StructType):
         return df
     leaves = _leaf_paths(df.schema)
-    return df.selectExpr(*[f"{'.'.join(map(quote, path))} AS {quote(separator.join(path))}" for path in leaves])
+    return df.selectExpr(
+        *[f"{'.'.join(map(quote, path))} AS {quote(separator.join(path))}" for path in leaves]
+    )
 
 
 def standardize_names(df: DataFrame) -> DataFrame:

@@ -17,7 +17,11 @@ LONG_NAME = 32
 
 
 def similar_names(
-    names: DataFrame, candidates: DataFrame, groups: Sequence[str], max_distance: int, long_name: int = LONG_NAME
+    names: DataFrame,
+    candidates: DataFrame,
+    groups: Sequence[str],
+    max_distance: int,
+    long_name: int = LONG_NAME,
 ) -> DataFrame:
     """Pair the ``name`` columns of two stored tables, within groups, up to a Levenshtein distance.
 
@@ -45,7 +49,9 @@ def _deletions(names: DataFrame, groups: Sequence[str], most: int) -> DataFrame:
     variants = names.selectExpr(*groups, "name", "name AS variant", "length(name) + 1 AS cut")
     for _ in range(most):
         variants = variants.withColumn("cut", F.expr("explode(sequence(0, greatest(cut - 1, 0)))"))
-        variants = variants.withColumn("variant", F.expr("left(variant, cut - 1) || substr(variant, cut + 1)"))
+        variants = variants.withColumn(
+            "variant", F.expr("left(variant, cut - 1) || substr(variant, cut + 1)")
+        )
     return variants.select(*groups, "name", F.xxhash64("variant").alias("signature"))
 
 

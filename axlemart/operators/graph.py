@@ -1,78 +1,89 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+
+In each pass, every task finds the components of the edges that it happens to hold, and names each after
+its node of lowest hash. Every node then merges into the lowest name that it was given. That shrinks any
+graph, long chains included, by a constant factor, so the passes are logarithmic in number and ever
+cheaper. A hub is harmless, since its edges are spread like any others.
+"""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlemart.operators.joins import lookup
 from axlemart.storage.scratch import materialize
 
-# A graph of this many edges takes 8 MB, and less time in one task than a further shuffle would.
-SMALL_GRAPH_EDGES = 500_000
+EDGES_PER_TASK = 500_000
+
+# However many edges a task gets, it works on this many Arrow batches at a time.
+BATCHES_IN_MEMORY = 200
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the graph whose edges are the two bigint columns of ``edges``.
 
     Returns a stored table of ``node`` and ``component``, which is one of the component's nodes. A node
     that is linked to no other has no row.
-
-    Each step merges every node into the neighbour with the lowest hash. That shrinks any graph, long
-    chains included, by a constant factor, so the steps are logarithmic in number and ever cheaper. Hubs
-    are safe, since a step consists of a partial aggregate and salted lookups.
     """
-    edges = _simple_graph(edges.toDF("a", "b"))
-    merges = []
-    while edges.count() > small_graph_edges:
-        leaders = _choose_leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            edges = lookup(edges, leaders.withColumnRenamed("node", end), [end])
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = _simple_graph(edges)
-
-    labels = materialize(_label_small_graph(edges), "components")
+    edges, merges = edges.toDF("a", "b").where("a != b").distinct(), []
+    for seed in itertools.count():
+        roots = materialize(_local_roots(edges, seed), "roots")
+        leaders = roots.groupBy("node").agg(
+            F.min_by("root", _priority("root", seed)).alias("leader"),
+            (F.min("root") != F.max("root")).alias("disputed"),
+        )
+        leaders = materialize(leaders, "leaders")
+        merges.append(leaders.drop("disputed"))
+        if leaders.where("disputed").isEmpty():
+            break
+        edges = _between_leaders(roots, merges[-1])
+
+    labels = merges.pop().toDF("node", "component")
     for leaders in reversed(merges):
-        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+        labelled = lookup(leaders, labels.toDF("leader", "component"), ["leader"])
         component = F.coalesce("component", "leader").alias("component")
         labels = materialize(labelled.select("node", component), "components")
     return labels
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "edges")
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
-        return F.xxhash64(F.lit(seed), name)
-
-    winner = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("leader"))
-    leaders = offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
-    return materialize(leaders, "leaders")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Finish a graph whose size has been checked, by hooking roots and flattening the trees."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, index = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = index.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _priority(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _between_leaders(roots: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that are left once every node is replaced by its leader."""
+    half_merged = roots.join(leaders, "node").select(F.col("leader").alias("a"), "root").distinct()
+    merged = lookup(half_merged, leaders.toDF("root", "b"), ["root"], like=roots).where("a != b")
+    edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+    # The more neighbouring edges a task holds, the more it can merge.
+    return edges.repartitionByRange(1 + edges.count() // EDGES_PER_TASK, "a", "b")
+
+
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``root`` of each ``node`` among the edges of one task, by hooking trees and flattening them."""
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(batches, BATCHES_IN_MEMORY)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            nodes, first, index = np.unique(
+                np.concatenate(columns[:2]), return_index=True, return_inverse=True
+            )
+            by_priority = np.argsort(np.concatenate(columns[2:])[first])
+            nodes, (a, b) = nodes[by_priority], np.argsort(by_priority)[index].reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    ranked = edges.select(
+        "a", "b", _priority("a", seed).alias("rank_a"), _priority("b", seed).alias("rank_b")
+    )
+    return ranked.mapInArrow(find_roots, "node bigint, root bigint")

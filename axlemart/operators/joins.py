@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from axlemart.functions.names import quote
 from axlemart.operators.sketches import frequent_items
-from axlemart.operators.tuning import fits_broadcast
+from axlemart.operators.tuning import fits_broadcast, shuffle_partitions
 from axlemart.storage.scratch import materialize
 
 # Keys with at least this share of the rows are salted. Adaptive execution evens out what remains.
@@ -31,17 +31,20 @@ def without_keys_in(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> Dat
     return null_safe_join(rows, other.select(*map(quote, on)), on, "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join skewed ``rows`` to a stored ``table`` that has one row, or a few, per key.
 
     A table within the broadcast threshold is broadcast. Otherwise one pass over ``rows`` finds their hot
     keys. Each is split over as many tasks as its share calls for, and only those keys' table rows are
-    copied. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    copied. Where ``rows`` are costly to compute, that pass can read ``like``, a stored table with
+    similarly distributed keys. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table), on, how)
     key = F.xxhash64(*map(quote, on))
-    splits = _splits_per_key(rows, key)
+    splits = _splits_per_key(rows if like is None else like, key)
     scatter = F.xxhash64(F.spark_partition_id(), *map(quote, rows.columns))
     salted_rows = rows.withColumn(_SALT, F.pmod(scatter, splits).cast("int"))
     # A hash depends on the type, so the table's keys are hashed as the rows' are.
@@ -52,7 +55,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 def _splits_per_key(rows: DataFrame, key: Column) -> Column:
     """Into how many parts to split a key, so that each is about a quarter of an average partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     hot = frequent_items(rows, key, HOT_SHARE, HOT_SHARE / 2).collect()  # at most 2 / HOT_SHARE rows
     if not hot:
         return F.lit(1)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlemart.functions.names import ascending, quote
-from axlemart.operators.joins import null_safe_join
+from axlemart.operators.joins import lookup, null_safe_join
+from axlemart.operators.tuning import one_task_each
 from axlemart.storage.scratch import materialize
 
 _BLOCK = "_block"
@@ -60,7 +61,9 @@ def number_rows(df: DataFrame, order: Sequence[str], key: str, first: int = 1) -
     return blocks.select(number.alias(key), *map(quote, df.columns))
 
 
-def with_adjacent(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, step: int) -> DataFrame:
+def with_adjacent(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, step: int
+) -> DataFrame:
     """Add, as ``name``, the ``value`` of the group's previous (``step`` -1) or next (1) row.
 
     It is ``lag`` or ``lead`` for groups of any size. ``order`` must be unique in a group, and neither it
@@ -77,7 +80,9 @@ def with_adjacent(df: DataFrame, keys: Sequence[str], order: str, value: str, na
     )
     inside = F.lead(value, step).over(Window.partitionBy(*keys, _BLOCK).orderBy(_POSITION))
     return (
-        null_safe_join(blocks.withColumn(name, inside), handed_over, [*keys, _BLOCK], "left")
+        null_safe_join(
+            one_task_each(blocks, _BLOCK).withColumn(name, inside), handed_over, [*keys, _BLOCK], "left"
+        )
         .withColumn(name, F.coalesce(name, "_edge"))
         .drop(_BLOCK, _POSITION, "_edge")
     )
@@ -102,7 +107,7 @@ def exact_medians(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     )
     running = F.sum(weight).over(Window.partitionBy(*keys, _BLOCK).orderBy(_POSITION))
     return (
-        null_safe_join(blocks, middle_blocks, [*keys, _BLOCK], "inner")
+        lookup(blocks, middle_blocks, [*keys, _BLOCK], "inner")
         .withColumns({"_before": F.col("_before") + running - F.col(weight), "_weight": F.col(weight)})
         .where(holds_middle)
         .groupBy(*keys)

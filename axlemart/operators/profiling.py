@@ -32,45 +32,58 @@ def shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.lit(len(flatten(df).columns)).alias("column_count"))
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row: ``duplicate_rows``, the rows minus the distinct rows. Only digests are shuffled."""
-    flat = nans_as_nulls(flatten(df))
-    copies = flat.select(row_digest(flat.schema).alias("digest")).groupBy("digest").count()
-    return copies.agg(total(F.col("count") - 1).alias("duplicate_rows"))
-
-
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per leaf column, from a single scan.
+    """One row per leaf column, from a single scan without a shuffle.
 
     ``missing_count`` counts null and NaN; blank text is a value. ``missing_rank`` numbers the ten
     emptiest columns, ties by position, and is null for the rest.
     """
     flat = nans_as_nulls(flatten(df))
-    fields = flat.schema.fields
-    counts = flat.agg(
-        F.count("*").alias("row_count"),
-        F.array(*[F.count(quote(field.name)) for field in fields]).alias("filled"),
-    )
-    emptiest_first = F.array_sort(
-        F.transform("filled", lambda filled, index: F.struct(filled.alias("filled"), index.alias("index")))
+    filled = F.array(*[F.count(quote(name)) for name in flat.columns])
+    return _per_column(flat.agg(filled.alias("filled"), F.count("*").alias("row_count")), flat.schema)
+
+
+def table_profile(df: DataFrame) -> DataFrame:
+    """``column_profile`` and the table's ``duplicate_rows``, its rows minus its distinct rows.
+
+    It too scans once. Per row, only a digest and a mark for each filled column are shuffled.
+    """
+    flat = nans_as_nulls(flatten(df))
+    marks = F.concat(*[F.expr(f"IF({quote(name)} IS NULL, '-', 'x')") for name in flat.columns])
+    filled = [
+        total(F.expr(f"IF(substr(marks, {index + 1}, 1) = 'x', count, 0)"))
+        for index in range(len(flat.columns))
+    ]
+    counts = (
+        flat.select(row_digest(flat.schema).alias("digest"), marks.alias("marks"))
+        .groupBy("digest", "marks")
+        .count()
+        .agg(
+            F.array(*filled).alias("filled"),
+            total("count").alias("row_count"),
+            total(F.col("count") - 1).alias("duplicate_rows"),
+        )
     )
-    return counts.select("row_count", F.posexplode(emptiest_first).alias("place", "entry")).select(
-        F.get(F.lit([field.name for field in fields]), "entry.index").alias("column_name"),
+    return _per_column(counts, flat.schema, "duplicate_rows")
+
+
+def _per_column(counts: DataFrame, schema: T.StructType, *others: str) -> DataFrame:
+    """Unfold one row, with ``row_count`` and the list ``filled``, into a row per column."""
+    emptiest_first = F.expr("array_sort(transform(filled, (n, i) -> struct(n AS filled, i AS index)))")
+    types = [field.dataType.simpleString() for field in schema.fields]
+    return counts.select("*", F.posexplode(emptiest_first).alias("place", "entry")).select(
+        F.get(F.lit(schema.names), "entry.index").alias("column_name"),
         (F.col("entry.index") + 1).alias("ordinal"),
-        F.get(F.lit([field.dataType.simpleString() for field in fields]), "entry.index").alias("data_type"),
+        F.get(F.lit(types), "entry.index").alias("data_type"),
         (F.col("row_count") - F.col("entry.filled")).alias("missing_count"),
         F.col("entry.filled").alias("filled_count"),
         F.when(F.col("place") < EMPTIEST_COLUMNS, F.col("place") + 1).alias("missing_rank"),
         "row_count",
-        F.lit(len(fields)).alias("column_count"),
+        F.lit(len(schema)).alias("column_count"),
+        *others,
     )
 
 
-def table_profile(df: DataFrame) -> DataFrame:
-    """``column_profile`` with the table's ``duplicate_rows`` on every row."""
-    return column_profile(df).withColumn("duplicate_rows", duplicate_rows(df).scalar())
-
-
 def named(table_name: str, df: DataFrame) -> DataFrame:
     """Prepend a ``table_name`` column."""
     return df.select(F.lit(table_name).alias("table_name"), "*")
@@ -78,11 +91,16 @@ def named(table_name: str, df: DataFrame) -> DataFrame:
 
 def _cells(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], sql_type: str) -> DataFrame:
     """One row of ``table_name``, ``column_name`` and ``value`` per cell."""
-    stacked = []
-    for table_name, names in columns.items():
-        typed = tables[table_name].selectExpr(*[f"CAST({quote(n)} AS {sql_type}) AS {quote(n)}" for n in names])
-        stacked.append(named(table_name, typed.unpivot([], None, "column_name", "value")))
-    return union_all(stacked)
+
+    def cell(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"), F.expr(f"CAST({quote(name)} AS {sql_type}) AS value")
+        )
+
+    return union_all(
+        named(table_name, tables[table_name].select(F.inline(F.array(*map(cell, names)))))
+        for table_name, names in columns.items()
+    )
 
 
 def _for_every_column(columns: Mapping[str, Sequence[str]], figures: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from axlemart.functions.geo import chord_to_km, km_to_chord, unit_vector, z_orde
 from axlemart.operators.graph import connected_components
 from axlemart.operators.joins import lookup
 from axlemart.operators.sets import union_all
+from axlemart.operators.tuning import one_task_each
 from axlemart.storage.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -49,7 +50,9 @@ def nearest_neighbours(points: DataFrame, groups: Sequence[str] = ()) -> DataFra
     """Each point's ``nearest_id`` and ``distance_km``, however far; both null if it is alone."""
     place = [*groups, "latitude", "longitude"]
     points = materialize(points.select("id", *place), "points")
-    spots = _with_search_radius(points.groupBy(*place).agg(F.min("id").alias("low"), F.max("id").alias("high")), groups)
+    spots = _with_search_radius(
+        points.groupBy(*place).agg(F.min("id").alias("low"), F.max("id").alias("high")), groups
+    )
 
     shared = materialize(spots.where("low < high").select(*place, "low", "high"), "shared-spots")
     companions = lookup(points, shared, place, "inner").selectExpr(
@@ -64,7 +67,9 @@ def _with_search_radius(spots: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Bound each spot's search by the closest of the spots next to it along a space-filling curve."""
     along_curve = Window.partitionBy("block", *groups).orderBy("curve", "latitude", "longitude")
     point = F.col("point")
-    steps = {f"step_{index}": F.lead(point, step).over(along_curve) for index, step in enumerate((-2, -1, 1, 2))}
+    steps = {
+        f"step_{index}": F.lead(point, step).over(along_curve) for index, step in enumerate((-2, -1, 1, 2))
+    }
     diameter_squared = F.lit(4.0)
     closest = F.least(diameter_squared, *[_squared_distance(point, F.col(name)) for name in steps])
     bounded = (
@@ -72,6 +77,7 @@ def _with_search_radius(spots: DataFrame, groups: Sequence[str]) -> DataFrame:
         .withColumn("curve", z_order())
         .repartitionByRange(*groups, "curve", "latitude", "longitude")
         .withColumn("block", F.spark_partition_id())
+        .transform(one_task_each, "block")
         .withColumns(steps)
         .withColumn("radius", F.sqrt(closest) + 1e-15)
     )
@@ -85,13 +91,18 @@ def _search(lone: DataFrame, spots: DataFrame, groups: Sequence[str]) -> DataFra
     by a bounded number of spots, which keeps the join linear.
     """
     side = F.pow(float(GRID_RATIO), F.ceil(F.log(float(GRID_RATIO), F.col("radius") * 2)))
-    around = _with_cells_between(lone.withColumn("side", side), "point.{axis} - radius", "point.{axis} + radius", "side")
+    around = _with_cells_between(
+        lone.withColumn("side", side), "point.{axis} - radius", "point.{axis} + radius", "side"
+    )
     cell = F.xxhash64("side", "cell_x", "cell_y", "cell_z").alias("cell")
     probes = materialize(around.select("id", *groups, "point", "side", cell), "probes")
     sides = [row.side for row in probes.select("side").distinct().collect()]  # 26 grids at most
 
     candidates = spots.select(
-        *groups, "low", F.col("point").alias("other"), F.explode(F.lit(sides).cast("array<double>")).alias("side")
+        *groups,
+        "low",
+        F.col("point").alias("other"),
+        F.explode(F.lit(sides).cast("array<double>")).alias("side"),
     ).withColumn("cell", F.xxhash64("side", *[F.expr(f"floor(other.{axis} / side)") for axis in AXES]))
     return (
         lookup(candidates.drop("side"), probes, [*groups, "cell"], "inner")
@@ -99,12 +110,17 @@ def _search(lone: DataFrame, spots: DataFrame, groups: Sequence[str]) -> DataFra
         .withColumn("gap", _squared_distance(F.col("point"), F.col("other")))
         .groupBy("id")
         .agg(F.min(F.struct("gap", "low")).alias("best"))
-        .select("id", F.col("best.low").alias("nearest_id"), chord_to_km(F.sqrt("best.gap")).alias("distance_km"))
+        .select(
+            "id", F.col("best.low").alias("nearest_id"), chord_to_km(F.sqrt("best.gap")).alias("distance_km")
+        )
     )
 
 
 def proximity_clusters(
-    points: DataFrame, distance_km: float, groups: Sequence[str] = (), direct_comparisons: int = DIRECT_COMPARISONS
+    points: DataFrame,
+    distance_km: float,
+    groups: Sequence[str] = (),
+    direct_comparisons: int = DIRECT_COMPARISONS,
 ) -> DataFrame:
     """Add ``cluster``, equal for points that a chain of steps of at most ``distance_km`` connects.
 
@@ -135,7 +151,9 @@ def proximity_clusters(
 
 
 def _cell(groups: Sequence[str], depth: int) -> Column:
-    return F.struct(*groups, *[F.expr(f"floor(point.{axis} * {GRID_RATIO**depth}D) AS {axis}") for axis in AXES])
+    return F.struct(
+        *groups, *[F.expr(f"floor(point.{axis} * {GRID_RATIO**depth}D) AS {axis}") for axis in AXES]
+    )
 
 
 def _boxes(placed: DataFrame, groups: Sequence[str], depth: int, keep: Sequence[str] = ()) -> DataFrame:
@@ -152,13 +170,20 @@ def _boxes(placed: DataFrame, groups: Sequence[str], depth: int, keep: Sequence[
         corner("min({})").alias("low"),
         corner("max({})").alias("high"),
     )
-    return placed.withColumn("cell", _cell(groups, depth)).groupBy(*keep, "cell").agg(box.alias("box")).drop("cell")
+    return (
+        placed.withColumn("cell", _cell(groups, depth))
+        .groupBy(*keep, "cell")
+        .agg(box.alias("box"))
+        .drop("cell")
+    )
 
 
 def _adjacent_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Pair each cell with the others in the districts of 4 x 4 x 4 cells that its reach touches."""
     group_values = [F.col("box.cell")[name].alias(name) for name in groups]
-    reaching = _with_cells_between(cells, f"box.low.{{axis}} - {_REACH}D", f"box.high.{{axis}} + {_REACH}D", "4")
+    reaching = _with_cells_between(
+        cells, f"box.low.{{axis}} - {_REACH}D", f"box.high.{{axis}} + {_REACH}D", "4"
+    )
     district = [f"cell_{axis}" for axis in AXES]
     home = [F.expr(f"floor(box.cell.{axis} / 4D) AS cell_{axis}") for axis in AXES]
     left = reaching.select(F.col("box").alias("a"), F.struct(*group_values, *district).alias("district"))
@@ -169,7 +194,9 @@ def _adjacent_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _judge(pairs: DataFrame) -> DataFrame:
     """Drop the pairs whose boxes are out of reach, and mark as ``linked`` those that one look proves."""
-    dx, dy, dz = (F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0D)") for axis in AXES)
+    dx, dy, dz = (
+        F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0D)") for axis in AXES
+    )
     proven = _squared_distance(F.col("a.member"), F.col("b.member")) <= _REACH**2
     possible = pairs.where(dx * dx + dy * dy + dz * dz <= _REACH**2)
     return materialize(possible.withColumn("linked", proven), "cell-pairs")
@@ -178,7 +205,12 @@ def _judge(pairs: DataFrame) -> DataFrame:
 def _points_of(pairs: DataFrame, placed: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
     """The points in the cells of these pairs, with that cell as ``parent``."""
     wanted = materialize(pairs.select(F.explode(F.array("a.cell", "b.cell")).alias("parent")), "wanted-cells")
-    return lookup(placed.select("id", *groups, "point", _cell(groups, depth).alias("parent")), wanted, ["parent"], "left_semi")
+    return lookup(
+        placed.select("id", *groups, "point", _cell(groups, depth).alias("parent")),
+        wanted,
+        ["parent"],
+        "left_semi",
+    )
 
 
 def _with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -191,7 +223,11 @@ def _with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
 def _compare_points(pairs: DataFrame, placed: DataFrame, groups: Sequence[str], depth: int) -> DataFrame:
     """The links among pairs of cells that are known to hold few points."""
-    contents = _points_of(pairs, placed, groups, depth).groupBy("parent").agg(F.collect_set("point").alias("content"))
+    contents = (
+        _points_of(pairs, placed, groups, depth)
+        .groupBy("parent")
+        .agg(F.collect_set("point").alias("content"))
+    )
     touching = F.exists("a", lambda p: F.exists("b", lambda q: _squared_distance(p, q) <= _REACH**2))
     return _with_contents(pairs, contents).where(touching).select("node_a", "node_b")
 

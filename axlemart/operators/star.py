@@ -88,7 +88,9 @@ def aggregate(rows: DataFrame, keys: Sequence[str], measures: Iterable[Measure])
 
 def members(dimension: Dimension, tables: Iterable[DataFrame]) -> DataFrame:
     """The distinct members that the tables name."""
-    return union_distinct(drop_null_keys(each, dimension.required).select(*dimension.columns) for each in tables)
+    return union_distinct(
+        drop_null_keys(each, dimension.required).select(*dimension.columns) for each in tables
+    )
 
 
 def build_dimension(dimension: Dimension, tables: Iterable[DataFrame]) -> DataFrame:
@@ -98,10 +100,11 @@ def build_dimension(dimension: Dimension, tables: Iterable[DataFrame]) -> DataFr
 
 def with_foreign_keys(rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Swap each dimension's columns for its key. A row that names no member stays, with a null key."""
+    keyed = rows
     for dimension, table in dimensions.items():
-        rows = lookup(rows, table.select(dimension.key, *dimension.columns), dimension.columns)
-        rows = rows.drop(*dimension.columns)
-    return rows
+        keyed = lookup(keyed, table.select(dimension.key, *dimension.columns), dimension.columns, like=rows)
+        keyed = keyed.drop(*dimension.columns)
+    return keyed
 
 
 def _at_grain(fact: Fact, staged: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def build_star(
     staged: Callable[[str], DataFrame],
     staged_for_members: Callable[[str], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Build the wanted tables, and the dimensions that they need, by name.
+    """Build and store the wanted tables, and the dimensions that they need, by name.
 
     Each source is reduced to its fact's grain first and stored. Dimensions and key lookups then work on
     that, so the source is read once and the joins see one row per group. A source that only names members
@@ -133,7 +136,9 @@ def build_star(
     needed = (table.dimensions if isinstance(table, Fact) else [table] for table in wanted)
     dimensions = list(dict.fromkeys(dimension for group in needed for dimension in group))
 
-    grouped = for_each(spark, lambda fact: materialize(_at_grain(fact, staged(fact.source)), fact.name), facts)
+    grouped = for_each(
+        spark, lambda fact: materialize(_at_grain(fact, staged(fact.source)), fact.name), facts
+    )
     at_grain = dict(zip(facts, grouped))
 
     def smallest_form(source: str, dimension: Dimension) -> DataFrame:
@@ -150,7 +155,7 @@ def build_star(
     def fact_table(fact: Fact) -> DataFrame:
         keyed = with_foreign_keys(at_grain[fact], {each: built[each] for each in fact.dimensions})
         rows = keyed.select(*fact.grain, *[measure.name for measure in fact.measures])
-        return number_rows(rows, fact.grain, fact.key) if fact.key else rows
+        return number_rows(rows, fact.grain, fact.key) if fact.key else materialize(rows, fact.name)
 
     built.update(zip(facts, for_each(spark, fact_table, facts)))
     return {table.name: rows for table, rows in built.items()}

@@ -23,6 +23,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= limit
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def one_task_each(df: DataFrame, block: str) -> DataFrame:
+    """Give each numbered block a partition of its own. Hashing the numbers would put several in one."""
+    return df.repartitionById(shuffle_partitions(df), block)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a stored table out to idle cores if its scan would use under half of them."""
     size = estimated_bytes(df)

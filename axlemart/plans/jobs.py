@@ -39,7 +39,11 @@ def refresh_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, files = _warehouse_with_files(spark, data_dir)
     summaries = warehouse.refresh(files, last="clean")
     sources = [(spec.dataset_key, spec.table) for spec in RECIPE.sources]
-    repeats = summaries["profile"].where("ordinal = 1").select("table_name", F.col("duplicate_rows").alias("raw_duplicate_rows"))
+    repeats = (
+        summaries["profile"]
+        .where("ordinal = 1")
+        .select("table_name", F.col("duplicate_rows").alias("raw_duplicate_rows"))
+    )
     return (
         summary_table(spark, sources, "dataset_key string, table_name string")
         .join(summaries["clean"], "table_name")
@@ -106,6 +110,9 @@ def scan_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the raw layer, which the next refresh replaces, and list what was stored."""
-    raw, archive = Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES), Layer.output(spark, "archive")
+    raw, archive = (
+        Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES),
+        Layer.output(spark, "archive"),
+    )
     for_each(spark, lambda name: archive.write(name, raw.read(name)), raw.names())
     return _inventory(archive)

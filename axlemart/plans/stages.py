@@ -17,7 +17,6 @@ from axlemart.operators.profiling import named, table_profile
 from axlemart.operators.sets import summary_table, union_all
 from axlemart.operators.staging import stage
 from axlemart.operators.star import Dimension, Fact, build_star, total
-from axlemart.operators.tuning import spread
 from axlemart.plans.recipe import Recipe, processed_name
 from axlemart.sinks.csv import read_csv, write_csv
 from axlemart.sinks.ddl import create_table_script
@@ -47,7 +46,9 @@ _CLEAN_SUMMARY = (
 _EXPORT_SUMMARY = "table_name string, csv_rows bigint, table_rows bigint, ddl string"
 
 
-def ingest(files: DataFrame, specs: Sequence[SourceSpec], raw: Layer, reports: Layer, lineage: bool = True) -> DataFrame:
+def ingest(
+    files: DataFrame, specs: Sequence[SourceSpec], raw: Layer, reports: Layer, lineage: bool = True
+) -> DataFrame:
     """Load each source's files into its raw table, uncleaned; with ``lineage``, along with ``file_id``.
 
     A bad file gives no rows and stops nothing. It is listed in ``reports`` with the reason.
@@ -97,7 +98,9 @@ def clean(raw: Layer, processed: Layer, recipe: Recipe) -> DataFrame:
     def clean_table(name: str) -> tuple:
         source, distinct = raw.read(name), Observation()
         # Observed in the writing stage, where Spark counts each partition once however often it is retried.
-        rows = cleaning.drop_repeats(cleaning.clean_values(spread(source))).observe(distinct, F.count("*").alias("rows"))
+        rows = cleaning.drop_repeats(cleaning.clean_values(source)).observe(
+            distinct, F.count("*").alias("rows")
+        )
         written = processed.write(processed_name(name), cleaning.apply_rules(rows, recipe.rules_for(name)))
         raw_rows, kept = together(raw.spark, source.count, written.count)
         distinct_rows = distinct.get["rows"] if raw_rows else 0

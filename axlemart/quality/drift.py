@@ -26,7 +26,11 @@ def header_drift(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 
 def missing_rate_drift(
-    rows: DataFrame, day: str, names: Sequence[str], weeks: int = 8, tolerance: Fraction = MISSING_RATE_TOLERANCE
+    rows: DataFrame,
+    day: str,
+    names: Sequence[str],
+    weeks: int = 8,
+    tolerance: Fraction = MISSING_RATE_TOLERANCE,
 ) -> DataFrame:
     """Per week and column, the share of nulls against that of the ``weeks`` before, pooled."""
     weekly = (
@@ -35,12 +39,17 @@ def missing_rate_drift(
         .agg(F.count("*").alias("row_count"), *[F.count_if(F.isnull(name)).alias(name) for name in names])
         .unpivot(["week_start", "row_count"], list(names), "column_name", "missing")
     )
-    earlier = Window.partitionBy("column_name").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks, -1)
+    earlier = (
+        Window.partitionBy("column_name").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks, -1)
+    )
     # Cross-multiplied in decimals: a rise of exactly the tolerance must not depend on rounding.
     missing, row_count, missed, seen = (
-        F.col(name).cast("decimal(15, 0)") for name in ("missing", "row_count", "missed_before", "rows_before")
+        F.col(name).cast("decimal(15, 0)")
+        for name in ("missing", "row_count", "missed_before", "rows_before")
     )
-    drifted = (missing * seen - missed * row_count) * tolerance.denominator > row_count * seen * tolerance.numerator
+    drifted = (
+        missing * seen - missed * row_count
+    ) * tolerance.denominator > row_count * seen * tolerance.numerator
     return weekly.withColumns(
         {"missed_before": F.sum("missing").over(earlier), "rows_before": F.sum("row_count").over(earlier)}
     ).select(

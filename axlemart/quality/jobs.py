@@ -24,8 +24,12 @@ from axlemart.vehicles.recipe import COMPLAINTS, ECONOMY, RECIPE, STATIONS, VEHI
 from axlemart.vehicles.sources import ECONOMY_CSV
 
 
-def _per_raw_table(spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return union_all(profiling.named(name, profile(raw)) for name, raw in Mart(spark, data_dir).raw_tables().items())
+def _per_raw_table(
+    spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return union_all(
+        profiling.named(name, profile(raw)) for name, raw in Mart(spark, data_dir).raw_tables().items()
+    )
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,9 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and NaNs of each raw column."""
-    return _per_raw_table(spark, data_dir, profiling.column_profile).select("table_name", "column_name", "missing_count")
+    return _per_raw_table(spark, data_dir, profiling.column_profile).select(
+        "table_name", "column_name", "missing_count"
+    )
 
 
 def top_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +63,15 @@ def top_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table repeat another exactly."""
-    return _per_raw_table(spark, data_dir, profiling.duplicate_rows)
+    profiles = _per_raw_table(spark, data_dir, profiling.table_profile)
+    return profiles.where("ordinal = 1").select("table_name", "duplicate_rows")
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct values of each raw text or id column, to spot candidate keys in one scan."""
-    return _per_raw_table(spark, data_dir, lambda raw: column_cardinality(raw, names_of_type(raw, StringType, LongType)))
+    return _per_raw_table(
+        spark, data_dir, lambda raw: column_cardinality(raw, names_of_type(raw, StringType, LongType))
+    )
 
 
 def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +88,16 @@ def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw text column the cleaning would strip or turn into nulls."""
-    return profiling.cleaning_impact({name: spread(raw) for name, raw in Mart(spark, data_dir).raw_tables().items()})
+    return profiling.cleaning_impact(
+        {name: spread(raw) for name, raw in Mart(spark, data_dir).raw_tables().items()}
+    )
 
 
 def quarantine_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the complaints that the facts would miscount, and list them with the reasons."""
-    quarantined = records.quarantine(Mart(spark, data_dir).processed(COMPLAINTS), Layer.output(spark, "quarantine"))
+    quarantined = records.quarantine(
+        Mart(spark, data_dir).processed(COMPLAINTS), Layer.output(spark, "quarantine")
+    )
     return quarantined.select("record_id", "complaint_id", "reasons")
 
 
@@ -110,7 +123,9 @@ def vehicle_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_unrated_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the rated model that a misspelled complaint vehicle probably means."""
     mart = Mart(spark, data_dir)
-    return keys.closest_rated_models(mart.staged(COMPLAINTS, repeats_ok=True), mart.staged(ECONOMY, repeats_ok=True))
+    return keys.closest_rated_models(
+        mart.staged(COMPLAINTS, repeats_ok=True), mart.staged(ECONOMY, repeats_ok=True)
+    )
 
 
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +133,11 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Mart(spark, data_dir).raw_tables()
     vehicle, place = ("make", "model"), ("state", "city")
     return keys.spelling_variants(
-        [raw[COMPLAINTS].select(*vehicle, *place), raw[ECONOMY].select(*vehicle), raw[STATIONS].select(*place)]
+        [
+            raw[COMPLAINTS].select(*vehicle, *place),
+            raw[ECONOMY].select(*vehicle),
+            raw[STATIONS].select(*place),
+        ]
     )
 
 

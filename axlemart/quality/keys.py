@@ -20,8 +20,15 @@ from axlemart.vehicles.recipe import VEHICLE
 
 def _vehicles(complaints: DataFrame, economy: DataFrame) -> DataFrame:
     """Per vehicle of either source, its ``complaint_rows`` and whether it is ``rated``."""
-    sides = [complete_rows(rows, VEHICLE).withColumn("rated", F.lit(rated)) for rows, rated in ((complaints, False), (economy, True))]
-    return union_all(sides).groupBy(*VEHICLE).agg(F.count_if(~F.col("rated")).alias("complaint_rows"), F.max("rated").alias("rated"))
+    sides = [
+        complete_rows(rows, VEHICLE).withColumn("rated", F.lit(rated))
+        for rows, rated in ((complaints, False), (economy, True))
+    ]
+    return (
+        union_all(sides)
+        .groupBy(*VEHICLE)
+        .agg(F.count_if(~F.col("rated")).alias("complaint_rows"), F.max("rated").alias("rated"))
+    )
 
 
 def source_coverage(complaints: DataFrame, economy: DataFrame) -> DataFrame:
@@ -49,8 +56,12 @@ def closest_rated_models(complaints: DataFrame, economy: DataFrame, max_distance
         return side.select("make", F.col("model").alias("name")).distinct()
 
     similar = similar_names(names(unrated), names(rated), ["make"], max_distance)
-    options = unrated.join(similar.toDF("make", "model", "matched_model", "edit_distance"), ["make", "model"]).join(
-        rated.withColumnRenamed("model", "matched_model"), ["make", "matched_model", "model_year"], "left_semi"
+    options = (
+        unrated.join(similar.toDF("make", "model", "matched_model", "edit_distance"), ["make", "model"]).join(
+            rated.withColumnRenamed("model", "matched_model"),
+            ["make", "matched_model", "model_year"],
+            "left_semi",
+        )
     )
     best = first_per_key(options, VEHICLE, ascending(["edit_distance", "matched_model"]))
     return unrated.join(best, list(VEHICLE), "left")

@@ -12,7 +12,13 @@ from axlemart.operators.cleaning import drop_null_keys
 from axlemart.operators.sets import union_all
 from axlemart.operators.star import Fact, total
 from axlemart.plans.recipe import Recipe
-from axlemart.vehicles.recipe import DIM_FUEL_TYPE, DIM_LOCATION, DIM_VEHICLE, FACT_COMPLAINTS, FACT_FUEL_STATIONS
+from axlemart.vehicles.recipe import (
+    DIM_FUEL_TYPE,
+    DIM_LOCATION,
+    DIM_VEHICLE,
+    FACT_COMPLAINTS,
+    FACT_FUEL_STATIONS,
+)
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -42,7 +48,9 @@ class BrokenStarError(Exception):
 def compare_totals(staged: TableReader, curated: TableReader) -> DataFrame:
     """Per check, the value in the staged source, the value in the fact, and whether they agree."""
     sides = [_both_sides(fact, staged(fact.source), curated(fact.name)) for fact in TOTAL_CHECKS]
-    close = f"abs(staged_value - star_value) <= {RELATIVE_TOLERANCE} * least(abs(staged_value), abs(star_value))"
+    close = (
+        f"abs(staged_value - star_value) <= {RELATIVE_TOLERANCE} * least(abs(staged_value), abs(star_value))"
+    )
     return union_all(sides).withColumn("passed", F.expr(f"staged_value = star_value OR {close}"))
 
 
@@ -75,7 +83,9 @@ def key_violations(recipe: Recipe, curated: TableReader) -> DataFrame:
         rows = tables[table.name]
         in_range = F.col(table.key).between(1, rows.agg(F.count("*")).scalar())
         keys = rows.select(F.when(in_range, F.col(table.key)).alias("valid_key"))
-        findings.append(finding(table.name, table.key, keys.agg(F.count("*") - F.count_distinct("valid_key"))))
+        findings.append(
+            finding(table.name, table.key, keys.agg(F.count("*") - F.count_distinct("valid_key")))
+        )
     for fact in recipe.facts:
         for dimension in fact.dimensions:
             used = drop_null_keys(tables[fact.name], [dimension.key]).groupBy(dimension.key).count()

@@ -21,20 +21,30 @@ LINK_KEYS = (("vin",), (*VEHICLE, "state", "city", "failure_date", "mileage"))
 def link_cases(details: DataFrame) -> DataFrame:
     """Per complaint, the ``case_id`` and ``case_size`` of everything that a chain of links reaches."""
     columns = [name for key in LINK_KEYS for name in key]
-    rows = materialize(drop_null_keys(details, ["complaint_id"]).select("complaint_id", *columns), "link-keys")
+    rows = materialize(
+        drop_null_keys(details, ["complaint_id"]).select("complaint_id", *columns), "link-keys"
+    )
 
     def links(key: tuple[str, ...]) -> DataFrame:
         # Tying each complaint to the first of its key connects them all, with one edge per row.
         keyed = complete_rows(rows, ["complaint_id", *key])
-        ends = keyed.groupBy(*key).agg(F.min("complaint_id").alias("anchor"), F.max("complaint_id").alias("latest"))
+        ends = keyed.groupBy(*key).agg(
+            F.min("complaint_id").alias("anchor"), F.max("complaint_id").alias("latest")
+        )
         shared = materialize(ends.where("anchor < latest"), "shared-keys")
         return lookup(keyed, shared, key, "inner").select("complaint_id", "anchor")
 
     labels = connected_components(union_all(for_each(rows.sparkSession, links, LINK_KEYS)))
-    cases = with_group_totals(labels, ["component"], F.min("node").alias("case_id"), F.count("*").alias("case_size"))
+    cases = with_group_totals(
+        labels, ["component"], F.min("node").alias("case_id"), F.count("*").alias("case_size")
+    )
     return (
         rows.select("complaint_id")
         .distinct()
         .join(cases.withColumnRenamed("node", "complaint_id"), "complaint_id", "left")
-        .selectExpr("complaint_id", "coalesce(case_id, complaint_id) AS case_id", "coalesce(case_size, 1) AS case_size")
+        .selectExpr(
+            "complaint_id",
+            "coalesce(case_id, complaint_id) AS case_id",
+            "coalesce(case_size, 1) AS case_size",
+        )
     )

@@ -71,7 +71,9 @@ def reporting_ratio(staged: DataFrame, min_reports: int = 3) -> DataFrame:
     reports = complete_rows(staged, ["complaint_id", *VEHICLE, "component"]).distinct()
     counts = materialize(reports.groupBy(*VEHICLE, "component").agg(F.count("*").alias("reports")), "reports")
     per_vehicle = counts.withColumn("vehicle_reports", F.sum("reports").over(Window.partitionBy(*VEHICLE)))
-    per_component = materialize(counts.groupBy("component").agg(F.sum("reports").alias("component_reports")), "components")
+    per_component = materialize(
+        counts.groupBy("component").agg(F.sum("reports").alias("component_reports")), "components"
+    )
     share_elsewhere = "try_divide(component_reports - reports, all_reports - vehicle_reports)"
     return (
         lookup(per_vehicle.where(F.col("reports") >= min_reports), per_component, ["component"])
@@ -96,7 +98,9 @@ def component_pairs(staged: DataFrame) -> DataFrame:
         "baskets",
     )
     items = baskets.select("*", F.posexplode("components").alias("position", "component_a"))
-    singles = materialize(items.groupBy("component_a").agg(F.sum("complaints").alias("count_a")), "components")
+    singles = materialize(
+        items.groupBy("component_a").agg(F.sum("complaints").alias("count_a")), "components"
+    )
     pairs = (
         items.withColumn("component_b", F.expr("explode(slice(components, position + 2, size(components)))"))
         .groupBy("component_a", "component_b")

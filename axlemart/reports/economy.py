@@ -50,7 +50,9 @@ def rating_as_of_year(complaints: DataFrame, economy: DataFrame) -> DataFrame:
 
     Both sides are stacked and the last rating is carried forward, which needs no inequality join.
     """
-    complained = drop_null_keys(complaints, VEHICLE).select(*VEHICLE, "complaint_id", F.lit(True).alias("complained"))
+    complained = drop_null_keys(complaints, VEHICLE).select(
+        *VEHICLE, "complaint_id", F.lit(True).alias("complained")
+    )
     years = (
         complained.unionByName(complete_rows(economy, [*VEHICLE, "comb08"]), allowMissingColumns=True)
         .groupBy(*VEHICLE)
@@ -60,7 +62,9 @@ def rating_as_of_year(complaints: DataFrame, economy: DataFrame) -> DataFrame:
             F.avg("comb08").alias("mpg"),
         )
     )
-    by_year = Window.partitionBy("make", "model").orderBy("model_year").rowsBetween(Window.unboundedPreceding, 0)
+    by_year = (
+        Window.partitionBy("make", "model").orderBy("model_year").rowsBetween(Window.unboundedPreceding, 0)
+    )
     carried = {
         "rated_year": F.last(F.when(F.isnotnull("mpg"), F.col("model_year")), ignorenulls=True).over(by_year),
         "avg_combined_mpg": F.last("mpg", ignorenulls=True).over(by_year),

@@ -18,7 +18,9 @@ def mileage_quantiles(details: DataFrame, rank_error: float = 0.001) -> DataFram
         drop_null_keys(details, ["mileage"])
         .groupBy("component")
         .agg(F.count("*").alias("value_count"), quantiles.alias("quantiles"))
-        .selectExpr("component", "value_count", "quantiles[0] AS p10", "quantiles[1] AS p50", "quantiles[2] AS p90")
+        .selectExpr(
+            "component", "value_count", "quantiles[0] AS p10", "quantiles[1] AS p50", "quantiles[2] AS p90"
+        )
     )
 
 
@@ -26,7 +28,9 @@ def frequent_vehicles(staged: DataFrame, min_share: float = 0.001, error: float
     """The vehicles with at least ``min_share`` of the rows, counted to within ``error`` of all rows."""
     vehicles = complete_rows(staged, VEHICLE)
     frequent = frequent_items(vehicles, F.to_json(F.struct(*VEHICLE)), min_share, error)
-    return frequent.withColumn("item", F.from_json("item", vehicles.schema)).select("item.*", "approx_rows", "total_rows")
+    return frequent.withColumn("item", F.from_json("item", vehicles.schema)).select(
+        "item.*", "approx_rows", "total_rows"
+    )
 
 
 def rolling_vins(details: DataFrame, months: int = 12) -> DataFrame:
@@ -36,5 +40,9 @@ def rolling_vins(details: DataFrame, months: int = 12) -> DataFrame:
         complete_rows(details, ["make", "vin", "date_received"])
         .groupBy("make", month_start("date_received").alias("month_start"))
         .agg(distinct_sketch("vin").alias("sketch"))
-        .select("make", "month_start", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("approx_vins"))
+        .select(
+            "make",
+            "month_start",
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("approx_vins"),
+        )
     )

@@ -27,7 +27,9 @@ def _per(key: str, fact: DataFrame, *measures: Column) -> DataFrame:
 def by_make_and_state(complaints: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
     """Complaints, injuries and deaths per make and state. Unknown ones form groups of their own."""
     with_make = lookup(complaints, vehicles.select("vehicle_key", "make"), ["vehicle_key"])
-    with_state = lookup(with_make, locations.select("location_key", "state"), ["location_key"])
+    with_state = lookup(
+        with_make, locations.select("location_key", "state"), ["location_key"], like=complaints
+    )
     return with_state.groupBy("make", "state").agg(*_sums(*_COMPLAINT_MEASURES))
 
 
@@ -49,7 +51,10 @@ def location_scorecard(locations: DataFrame, complaints: DataFrame, stations: Da
     """Complaints and stations side by side for every location, with its shares of its state."""
     is_open = F.col("status_code") == OPEN
     supply = _per(
-        "location_key", stations, *_sums("station_count"), F.sum(F.when(is_open, F.col("station_count"))).alias("open_stations")
+        "location_key",
+        stations,
+        *_sums("station_count"),
+        F.sum(F.when(is_open, F.col("station_count"))).alias("open_stations"),
     )
     counts = materialize(
         locations.join(_per("location_key", complaints, *_sums("complaint_count")), "location_key", "left")
@@ -57,7 +62,10 @@ def location_scorecard(locations: DataFrame, complaints: DataFrame, stations: Da
         .fillna(0),
         "location-counts",
     )
-    state_totals = [F.sum("complaint_count").alias("state_complaints"), F.sum("station_count").alias("state_stations")]
+    state_totals = [
+        F.sum("complaint_count").alias("state_complaints"),
+        F.sum("station_count").alias("state_stations"),
+    ]
     return with_group_totals(counts, ["state"], *state_totals).select(
         *counts.columns,
         F.try_divide("complaint_count", "state_complaints").alias("state_complaint_share"),
@@ -73,7 +81,12 @@ def fuel_type_scorecard(fuel_types: DataFrame, economy: DataFrame, stations: Dat
         F.count("*").alias("vehicle_count"),  # the fact has one row per vehicle and fuel
         F.avg("avg_combined_mpg").alias("mean_combined_mpg"),
     )
-    supply = _per("fuel_type_key", stations, *_sums("station_count"), F.count_distinct("location_key").alias("location_count"))
+    supply = _per(
+        "fuel_type_key",
+        stations,
+        *_sums("station_count"),
+        F.count_distinct("location_key").alias("location_count"),
+    )
     return (
         fuel_types.join(demand, "fuel_type_key", "left")
         .join(supply, "fuel_type_key", "left")

@@ -37,9 +37,13 @@ def mix_by_state(staged: DataFrame) -> DataFrame:
 
 def connector_mix(raw: DataFrame) -> DataFrame:
     """Per operator and connector, the stations that offer it, from the nested raw fields."""
-    listed = flatten(raw).select("id", F.col("`network.name`").alias("network_name"), F.explode("connectors").alias("connector"))
+    listed = flatten(raw).select(
+        "id", F.col("`network.name`").alias("network_name"), F.explode("connectors").alias("connector")
+    )
     offers = drop_null_keys(normalize_keys(listed, ["network_name", "connector"]), ["connector"])
-    per_connector = offers.groupBy("network_name", "connector").agg(F.count_distinct("id").alias("station_count"))
+    per_connector = offers.groupBy("network_name", "connector").agg(
+        F.count_distinct("id").alias("station_count")
+    )
     per_network = offers.groupBy("network_name").agg(F.count_distinct("id").alias("network_stations"))
     return null_safe_join(per_connector, per_network, ["network_name"], "inner").select(
         *per_connector.columns, (F.col("station_count") / F.col("network_stations")).alias("network_share")
@@ -70,7 +74,9 @@ def corridors(station_fact: DataFrame, fuel_types: DataFrame, range_km: float =
     """Group the towns with open stations into corridors: chains of stops of one fuel within ``range_km``."""
     stops = (
         drop_null_keys(station_fact, ["location_key", "fuel_type_key"])
-        .withColumnsRenamed({"fuel_station_fact_key": "id", "avg_latitude": "latitude", "avg_longitude": "longitude"})
+        .withColumnsRenamed(
+            {"fuel_station_fact_key": "id", "avg_latitude": "latitude", "avg_longitude": "longitude"}
+        )
         .where((F.col("status_code") == OPEN) & valid_coordinates())
     )
     totals = {
@@ -79,5 +85,7 @@ def corridors(station_fact: DataFrame, fuel_types: DataFrame, range_km: float =
         "corridor_stations": F.sum("station_count"),
     }
     clustered = proximity_clusters(stops, range_km, ["fuel_type_key"])
-    described = with_group_totals(clustered, ["cluster"], *[value.alias(name) for name, value in totals.items()])
+    described = with_group_totals(
+        clustered, ["cluster"], *[value.alias(name) for name, value in totals.items()]
+    )
     return lookup(described, fuel_types, ["fuel_type_key"]).select("fuel_type", "location_key", *totals)

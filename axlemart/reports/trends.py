@@ -35,7 +35,9 @@ def first_receipts(details: DataFrame, keys: Sequence[str]) -> DataFrame:
 def monthly_trend(details: DataFrame) -> DataFrame:
     """Each make's complaints in every month from its first to its last, with a trailing year."""
     by_month = Window.partitionBy("make").orderBy("month_start")
-    until_next = F.expr("sequence(month_start, coalesce(add_months(next_month, -1), month_start), INTERVAL 1 MONTH)")
+    until_next = F.expr(
+        "sequence(month_start, coalesce(add_months(next_month, -1), month_start), INTERVAL 1 MONTH)"
+    )
     gapless = (
         monthly_complaints(details, ["make"])
         .withColumn("next_month", F.lead("month_start").over(by_month))
@@ -54,10 +56,14 @@ def monthly_trend(details: DataFrame) -> DataFrame:
 def spikes(details: DataFrame, min_complaints: int = 5, factor: int = 3, months: int = 12) -> DataFrame:
     """Months in which a model's component draws over ``factor`` times its mean of the ``months`` before."""
     keys = ["make", "model", "component"]
-    counts = materialize(monthly_complaints(details, keys).withColumn("month", month_number("month_start")), "monthly")
+    counts = materialize(
+        monthly_complaints(details, keys).withColumn("month", month_number("month_start")), "monthly"
+    )
     earlier = Window.partitionBy(*keys).orderBy("month").rangeBetween(-months, -1)
     has_history = F.col("month") >= counts.agg(F.min("month")).scalar() + months
-    stands_out = (F.col("complaints") >= min_complaints) & (F.col("complaints") * months > F.col("earlier") * factor)
+    stands_out = (F.col("complaints") >= min_complaints) & (
+        F.col("complaints") * months > F.col("earlier") * factor
+    )
     return (
         counts.withColumn("earlier", F.coalesce(F.sum("complaints").over(earlier), F.lit(0)))
         .where(has_history & stands_out)
@@ -71,7 +77,11 @@ def reporting_delay(details: DataFrame) -> DataFrame:
     histogram = (
         complete_rows(details, ["complaint_id", "make", "failure_date", "date_received"])
         .distinct()
-        .groupBy("make", F.year("date_received").alias("received_year"), F.datediff("date_received", "failure_date").alias("days"))
+        .groupBy(
+            "make",
+            F.year("date_received").alias("received_year"),
+            F.datediff("date_received", "failure_date").alias("days"),
+        )
         .agg(F.count("*").alias("reports"))
         .withColumn("delays", F.expr("IF(days >= 0, reports, 0)"))
     )
@@ -122,5 +132,8 @@ def first_alerts(receipts: DataFrame, keys: Sequence[str], threshold: int = 5, d
         .withColumn("recent", F.sum("count").over(recent))
         .where(F.col("recent") >= threshold)
         .groupBy(*keys)
-        .agg(F.min("date_received").alias("alert_date"), F.min_by("recent", "date_received").alias("window_complaints"))
+        .agg(
+            F.min("date_received").alias("alert_date"),
+            F.min_by("recent", "date_received").alias("window_complaints"),
+        )
     )

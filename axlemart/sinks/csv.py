@@ -28,4 +28,6 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. Only an empty field is null."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").schema(schema).csv(folder)
+    # Left unset, the escape of the escape is NUL, which the parser then drops next to a quote.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"', multiLine=True, mode="FAILFAST")
+    return reader.schema(schema).csv(folder)

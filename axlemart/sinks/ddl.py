@@ -55,9 +55,15 @@ def column_fit(df: DataFrame) -> DataFrame:
             F.lit(sql_name(field)).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
             F.lit(sql_type(field)).alias("sql_type"),
-            F.expr(f"max(length({quote(field.name)}))" if is_text else "CAST(NULL AS INT)").alias("max_length"),
+            F.expr(f"max(length({quote(field.name)}))" if is_text else "CAST(NULL AS INT)").alias(
+                "max_length"
+            ),
             F.count_if(_misfit(field)).alias("misfit_count"),
         )
 
     reports = F.array(*[report(ordinal, field) for ordinal, field in enumerate(df.schema.fields, 1)])
-    return df.agg(reports.alias("columns")).select(F.inline("columns")).withColumn("fits", F.expr("misfit_count = 0"))
+    return (
+        df.agg(reports.alias("columns"))
+        .select(F.inline("columns"))
+        .withColumn("fits", F.expr("misfit_count = 0"))
+    )

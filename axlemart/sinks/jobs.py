@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from axlemart.operators.profiling import named
 from axlemart.operators.sets import union_all
+from axlemart.operators.star import build_star
 from axlemart.plans.recipe import processed_name
+from axlemart.plans.stages import staged_table
 from axlemart.sinks.csv import read_csv, write_csv
 from axlemart.sinks.ddl import column_fit
 from axlemart.sinks.relational import Target, target_from_settings
@@ -32,7 +36,7 @@ def load_fuel_economy(spark: SparkSession, data_dir: str, target: Target | None
 
 def warehouse_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL type of each column to be served, and whether a load would overflow or truncate it."""
-    mart = Mart(spark, data_dir)
-    tables = {table.name: rows for table, rows in zip(RECIPE.tables, mart.star(*RECIPE.tables))}
-    tables[processed_name(COMPLAINTS)] = mart.processed(COMPLAINTS)
+    processed = Mart(spark, data_dir).processed_layer()
+    tables = build_star(spark, RECIPE.tables, partial(staged_table, processed, RECIPE))
+    tables[processed_name(COMPLAINTS)] = processed.read(processed_name(COMPLAINTS))
     return union_all(named(name, column_fit(rows)) for name, rows in tables.items())

@@ -78,6 +78,10 @@ def typed_table(rows: DataFrame, values: Iterable[str], types: Mapping[str, str]
     def typed(name: str, sql_type: str) -> Column:
         if sql_type in PARSERS:
             return PARSERS[sql_type](name).alias(name)
-        return column(name) if sql_type == "string" else F.expr(f"try_cast({quote(name)} AS {sql_type})").alias(name)
+        return (
+            column(name)
+            if sql_type == "string"
+            else F.expr(f"try_cast({quote(name)} AS {sql_type})").alias(name)
+        )
 
     return text.select("file_id", *map(typed, names, types.values()))

@@ -26,7 +26,9 @@ def split_fields(record: Column, delimiter: str) -> Column:
 
     def unquote(text: Column) -> Column:
         inside = F.replace(F.regexp_extract(text, quoted, 1), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"'), F.concat(inside, F.regexp_extract(text, quoted, 2))).otherwise(text)
+        return F.when(text.startswith('"'), F.concat(inside, F.regexp_extract(text, quoted, 2))).otherwise(
+            text
+        )
 
     carefully = F.transform(F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field)), unquote)
     return F.when(record.contains('"'), carefully).otherwise(F.split(record, escaped))
@@ -38,7 +40,9 @@ def column_names(spec: SourceSpec) -> Column:
     if spec.has_header:
         return F.transform(first_record, standard_name_of)
     declared = F.lit(list(spec.declared_types())).cast("array<string>")
-    return F.transform(first_record, lambda _, index: F.coalesce(F.get(declared, index), index.cast("string")))
+    return F.transform(
+        first_record, lambda _, index: F.coalesce(F.get(declared, index), index.cast("string"))
+    )
 
 
 def headers(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
@@ -51,7 +55,11 @@ def split_records(unpacked: Unpacked, spec: SourceSpec, **per_block: Column) ->
     rows = F.transform("records", lambda record: split_fields(record, spec.field_delimiter))
     blocks = unpacked.blocks.select("file_id", column_names(spec).alias("names"), rows.alias("rows"))
     # No block is empty. A plain explode would test that anyway, and split every record twice to do so.
-    return blocks.withColumns({"width": F.size("names"), **per_block}).withColumn("fields", F.explode_outer("rows")).drop("rows")
+    return (
+        blocks.withColumns({"width": F.size("names"), **per_block})
+        .withColumn("fields", F.explode_outer("rows"))
+        .drop("rows")
+    )
 
 
 def skip_overlong(records: DataFrame) -> DataFrame:
@@ -70,7 +78,9 @@ def column_types(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
         skip_overlong(split_records(unpacked, spec, counts=counts))
         .select("names", "counts", F.posexplode("fields").alias("position", "text"))
         .where("get(counts, position)")
-        .select("position", F.get("names", "position").alias("column_name"), unless_missing("text").alias("value"))
+        .select(
+            "position", F.get("names", "position").alias("column_name"), unless_missing("text").alias("value")
+        )
     )
     return infer_types(cells.unionByName(_header_cells(unpacked, spec), allowMissingColumns=True))
 

@@ -30,7 +30,9 @@ def _cells(records: DataFrame) -> DataFrame:
 def _with_values(records: DataFrame, names: list[str]) -> DataFrame:
     """Add ``name_0``, ``value_0``, ``name_1`` and so on, so that no name has to be written in SQL."""
     labels = [F.lit(name).alias(f"name_{index}") for index, name in enumerate(names)]
-    values = [F.try_element_at("fields", F.lit(name)).alias(f"value_{index}") for index, name in enumerate(names)]
+    values = [
+        F.try_element_at("fields", F.lit(name)).alias(f"value_{index}") for index, name in enumerate(names)
+    ]
     return records.select("file_id", "record", *labels, *values)
 
 
@@ -41,25 +43,29 @@ def read_xml(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
     undeclared = F.when(~F.col("column_name").isin(list(types)), unless_missing("value"))
     for row in fetch_columns(infer_types(_cells(records).withColumn("value", undeclared))):
         types.setdefault(row.column_name, row.inferred_type)
-    return typed_table(_with_values(records, list(types)), [f"value_{index}" for index in range(len(types))], types)
+    return typed_table(
+        _with_values(records, list(types)), [f"value_{index}" for index in range(len(types))], types
+    )
 
 
 def _json_columns(records: DataFrame) -> dict[str, str]:
     """The narrowest type that holds each field's values. Mixed fields, and list elements, become text."""
-    found = fetch_columns(
-        _cells(records)
-        .selectExpr("column_name", "position", f"nullif({_kind('value')}, 'VOI') AS kind")
-        .groupBy("column_name", "kind")
-        .agg(F.min("position").alias("position"))
-        .groupBy("column_name")
-        .agg(
-            F.min("position").alias("position"),
-            F.count("kind").alias("kinds"),
-            F.expr(
-                f"CASE WHEN every(kind = 'BIG') THEN 'bigint' WHEN every(kind IN {_NUMBER_KINDS}) THEN 'double' "
-                "WHEN every(kind = 'BOO') THEN 'boolean' WHEN every(kind = 'ARR') THEN 'array<string>' "
-                "ELSE 'string' END AS sql_type"
-            ),
+    found = (
+        fetch_columns(
+            _cells(records)
+            .selectExpr("column_name", "position", f"nullif({_kind('value')}, 'VOI') AS kind")
+            .groupBy("column_name", "kind")
+            .agg(F.min("position").alias("position"))
+            .groupBy("column_name")
+            .agg(
+                F.min("position").alias("position"),
+                F.count("kind").alias("kinds"),
+                F.expr(
+                    f"CASE WHEN every(kind = 'BIG') THEN 'bigint' WHEN every(kind IN {_NUMBER_KINDS}) THEN 'double' "
+                    "WHEN every(kind = 'BOO') THEN 'boolean' WHEN every(kind = 'ARR') THEN 'array<string>' "
+                    "ELSE 'string' END AS sql_type"
+                ),
+            )
         )
     )
 
@@ -71,7 +77,9 @@ def _json_columns(records: DataFrame) -> dict[str, str]:
 
 def _as_text(value: str, number_text: str) -> str:
     kind = _kind(value)
-    return f"CASE WHEN {kind} = 'STR' THEN CAST({value} AS STRING) WHEN {kind} IN {_NUMBER_KINDS} THEN {number_text} END"
+    return (
+        f"CASE WHEN {kind} = 'STR' THEN CAST({value} AS STRING) WHEN {kind} IN {_NUMBER_KINDS} THEN {number_text} END"
+    )
 
 
 def _as_declared(index: int, sql_type: str) -> str:
@@ -81,7 +89,9 @@ def _as_declared(index: int, sql_type: str) -> str:
         # The parsed value has lost the ".0" of a number, so that rare case reads the record again.
         return _as_text(value, f"from_json(record, 'map<string, string>')[name_{index}]")
     if sql_type == "array<string>":
-        return f"transform(try_cast({value} AS array<variant>), item -> {_as_text('item', 'CAST(item AS STRING)')})"
+        return (
+            f"transform(try_cast({value} AS array<variant>), item -> {_as_text('item', 'CAST(item AS STRING)')})"
+        )
     kinds = {"bigint": "('BIG')", "double": _NUMBER_KINDS, "boolean": "('BOO')"}.get(sql_type)
     converted = f"try_cast({value} AS {sql_type})"
     return f"IF({_kind(value)} IN {kinds}, {converted}, NULL)" if kinds else converted
@@ -96,4 +106,8 @@ def read_json(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
         _as_declared(index, sql_type) if name in declared else f"try_cast(value_{index} AS {sql_type})"
         for index, (name, sql_type) in enumerate(types.items())
     ]
-    return _with_values(records, list(types)).selectExpr("file_id", *values).toDF("file_id", *storable_names(types))
+    return (
+        _with_values(records, list(types))
+        .selectExpr("file_id", *values)
+        .toDF("file_id", *storable_names(types))
+    )

@@ -21,7 +21,16 @@ CHUNK_CHARS = 1 << 20
 DATA_SUFFIXES = (".txt", ".csv")
 
 # What the standard decoders raise for damaged, encrypted or wrongly encoded content.
-BROKEN_CONTENT = (ValueError, LookupError, EOFError, RuntimeError, ParseError, zipfile.BadZipFile, zlib.error, lzma.LZMAError)
+BROKEN_CONTENT = (
+    ValueError,
+    LookupError,
+    EOFError,
+    RuntimeError,
+    ParseError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+)
 
 
 class NoData(Exception):
@@ -42,7 +51,9 @@ def record_pattern(delimiter: str) -> str:
     return rf'(?:[^"\n]++|{plain_quote}|"[^"]*+(?:""[^"]*+)*+")*+\n'
 
 
-def delimited_records(stream: BinaryIO, delimiter: str, encoding: str, file_start: bool = True) -> Iterator[str]:
+def delimited_records(
+    stream: BinaryIO, delimiter: str, encoding: str, file_start: bool = True
+) -> Iterator[str]:
     """The text of each non-empty record, without its line end."""
     record = re.compile(record_pattern(delimiter))
     text = io.TextIOWrapper(stream, encoding, newline="")

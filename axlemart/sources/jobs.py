@@ -27,7 +27,9 @@ from axlemart.vehicles.recipe import NETWORK_RENAMES
 
 def _ingest(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
     """Land one source's files, load its raw table, and return that table's declared columns."""
-    files = land_downloads(files_of(Mart(spark, data_dir).downloads(), [spec]), output_folder(spark, "landing"))
+    files = land_downloads(
+        files_of(Mart(spark, data_dir).downloads(), [spec]), output_folder(spark, "landing")
+    )
     raw = Layer.output(spark, "raw")
     stages.ingest(files, [spec], raw, Layer.output(spark, "reports"))
     declared = select_existing(raw.read(spec.table), ["file_id", *spec.declared_types()])
@@ -91,7 +93,9 @@ def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every rating line that fits its header, and how many it leaves to be padded."""
     records = delimited.split_records(_unpack(spark, data_dir, sources.ECONOMY_CSV), sources.ECONOMY_CSV)
-    return delimited.skip_overlong(records).selectExpr("file_id", "fields", "width - size(fields) AS missing_fields")
+    return delimited.skip_overlong(records).selectExpr(
+        "file_id", "fields", "width - size(fields) AS missing_fields"
+    )
 
 
 def overlong_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,9 @@ def overlong_records(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = delimited_specs(Mart(spark, data_dir).catalog())
     unpacked = _unpack(spark, data_dir, *specs)
     nothing = summary_table(spark, [], "dataset_key string, file_id bigint, width int, fields array<string>")
-    records = [_of_dataset(spec, delimited.split_records(unpacked.of(spec), spec).drop("names")) for spec in specs]
+    records = [
+        _of_dataset(spec, delimited.split_records(unpacked.of(spec), spec).drop("names")) for spec in specs
+    ]
     return union_all([nothing, *records]).where("size(fields) > width")
 
 
@@ -112,7 +118,9 @@ def scan_source(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = column_profile(read_records(unpacked, spec)).where("column_name != 'file_id'")
         return _of_dataset(spec, columns.select("column_name", "data_type", "filled_count"))
 
-    nothing = summary_table(spark, [], "dataset_key string, column_name string, data_type string, filled_count bigint")
+    nothing = summary_table(
+        spark, [], "dataset_key string, column_name string, data_type string, filled_count bigint"
+    )
     return union_all([nothing, *for_each(spark, describe, specs)])
 
 
@@ -122,7 +130,9 @@ def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = F.explode(delimited.split_fields(F.col("header"), spec.field_delimiter)).alias("header_field")
     counted = _unpack(spark, data_dir, spec).files.select(spellings).groupBy("header_field").count()
     return counted.select(
-        "header_field", standard_name_of(F.col("header_field")).alias("column_name"), F.col("count").alias("uses")
+        "header_field",
+        standard_name_of(F.col("header_field")).alias("column_name"),
+        F.col("count").alias("uses"),
     )
 
 
@@ -130,7 +140,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that fits all values of each column, for the delimited feeds that have no schema."""
     specs = (sources.ECONOMY_TXT, sources.STATION_DUMPS)
     unpacked = _unpack(spark, data_dir, *specs)
-    return union_all(_of_dataset(spec, delimited.column_types(unpacked.of(spec), spec)) for spec in specs).drop("position")
+    return union_all(
+        _of_dataset(spec, delimited.column_types(unpacked.of(spec), spec)) for spec in specs
+    ).drop("position")
 
 
 def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

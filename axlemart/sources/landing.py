@@ -26,7 +26,9 @@ from axlemart.sources.spec import SourceSpec
 from axlemart.storage import paths
 from axlemart.storage.scratch import materialize
 
-MANIFEST = "file_id bigint, dataset_key string, landing_path string, byte_count bigint, sha256 string, error string"
+MANIFEST = (
+    "file_id bigint, dataset_key string, landing_path string, byte_count bigint, sha256 string, error string"
+)
 
 # Seconds to wait for a server: JSON services, and archives or other files.
 JSON_TIMEOUT = 60
@@ -58,7 +60,9 @@ def fetch_urls(urls: DataFrame, folder: str, specs: Sequence[SourceSpec] = ()) -
     timeout = F.when(is_json, JSON_TIMEOUT).otherwise(FILE_TIMEOUT).alias("timeout")
     requests = urls.select("file_id", "dataset_key", "url", timeout)
     # The list is small next to what it points at, so its own partitions would be far too few.
-    return _land(requests.repartition(urls.sparkSession.sparkContext.defaultParallelism), folder, _response_body)
+    return _land(
+        requests.repartition(urls.sparkSession.sparkContext.defaultParallelism), folder, _response_body
+    )
 
 
 def fetch_sources(spark: SparkSession, specs: Sequence[SourceSpec], folder: str) -> DataFrame:
@@ -70,7 +74,9 @@ def fetch_sources(spark: SparkSession, specs: Sequence[SourceSpec], folder: str)
 
 def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     """Write out a table of finished downloads, which holds each ``payload`` and ``http_status``."""
-    rows = spread(downloads).select("file_id", "dataset_key", "url", "payload", download_error().alias("error"))
+    rows = spread(downloads).select(
+        "file_id", "dataset_key", "url", "payload", download_error().alias("error")
+    )
     return _land(rows, folder, _stored_body)
 
 

@@ -44,7 +44,9 @@ def audit_files(unpacked: Unpacked, specs: Sequence[SourceSpec]) -> DataFrame:
     delimited = delimited_specs(specs)
     documents = unpacked.blocks.where(~F.col("dataset_key").isin([spec.dataset_key for spec in delimited]))
     parts = [documents.selectExpr("file_id", "size(records) AS records", "0 AS excess")] + [
-        split_records(unpacked.of(spec), spec).selectExpr("file_id", "1 AS records", "size(fields) - width AS excess")
+        split_records(unpacked.of(spec), spec).selectExpr(
+            "file_id", "1 AS records", "size(fields) - width AS excess"
+        )
         for spec in delimited
     ]
     counts = union_all(parts).groupBy("file_id").agg(

@@ -68,5 +68,7 @@ def read_catalog(catalog: DataFrame) -> list[SourceSpec]:
     """The specs in a catalog table, which has one row per source. A null option takes its default."""
     known = [field.name for field in fields(SourceSpec) if field.name in catalog.columns]
     entries = [row.asDict() for row in catalog.select(*known).collect()]
-    specs = [SourceSpec(**{key: value for key, value in entry.items() if value is not None}) for entry in entries]
+    specs = [
+        SourceSpec(**{key: value for key, value in entry.items() if value is not None}) for entry in entries
+    ]
     return sorted(specs, key=lambda spec: spec.dataset_key)

@@ -73,7 +73,8 @@ def record_ranges(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: in
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                row | _scan_slice(row["landing_path"], row["offset"], slice_bytes, delimiters[row["dataset_key"]])
+                row
+                | _scan_slice(row["landing_path"], row["offset"], slice_bytes, delimiters[row["dataset_key"]])
                 for row in batch.to_pylist()
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)

@@ -18,7 +18,14 @@ from pyspark.sql.types import StructType
 from axlemart.operators.ranking import first_per_key
 from axlemart.operators.tuning import spread
 from axlemart.sources.blobs import open_file
-from axlemart.sources.framing import BROKEN_CONTENT, NoData, choose_member, delimited_records, json_records, xml_records
+from axlemart.sources.framing import (
+    BROKEN_CONTENT,
+    NoData,
+    choose_member,
+    delimited_records,
+    json_records,
+    xml_records,
+)
 from axlemart.sources.landing import download_error
 from axlemart.sources.spec import ARCHIVE_TYPES, SourceSpec
 from axlemart.sources.splitting import is_splittable, record_ranges
@@ -32,6 +39,8 @@ BLOCKS_PER_BATCH = 64
 # Small row groups let many tasks share the records of one large archive or document.
 _ROW_GROUP_BYTES = 8 << 20
 
+_UNLISTED = {"problem": "the dataset is not in the catalog"}
+
 _ROWS = (
     "file_id bigint, dataset_key string, header string, records array<string>, "
     "outcome string, member_name string, reason string"
@@ -69,7 +78,7 @@ def unpack(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int = SLI
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for file in (file for batch in batches for file in batch.to_pylist()):
-            for row in _file_rows(file, options.get(file["dataset_key"], {"problem": "not in the catalog"})):
+            for row in _file_rows(file, options.get(file["dataset_key"], _UNLISTED), slice_bytes):
                 rows.append(row)
                 if len(rows) == BLOCKS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
@@ -77,7 +86,9 @@ def unpack(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int = SLI
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     work, any_split = _distribute(files, specs, slice_bytes)
-    stored = materialize(work.mapInArrow(unpack_batches, _ROWS), "unpacked", {"parquet.block.size": str(_ROW_GROUP_BYTES)})
+    stored = materialize(
+        work.mapInArrow(unpack_batches, _ROWS), "unpacked", {"parquet.block.size": str(_ROW_GROUP_BYTES)}
+    )
     verdicts = stored.where("outcome IS NOT NULL").drop("records")
     if any_split:
         verdicts = first_per_key(verdicts, ["file_id"], [F.asc_nulls_last("reason")])
@@ -90,7 +101,10 @@ def unpack(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int = SLI
 def _distribute(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int) -> tuple[DataFrame, bool]:
     """The units of work, dealt out to tasks, and whether any file makes more than one."""
     if "payload" in files.columns:
-        return spread(files).select("file_id", "dataset_key", "payload", download_error().alias("error")), False
+        return (
+            spread(files).select("file_id", "dataset_key", "payload", download_error().alias("error")),
+            False,
+        )
     large = is_splittable(specs, slice_bytes)
     total_bytes, large_files = files.agg(F.sum("byte_count"), F.count_if(large)).first()
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total_bytes or 0) // SLICE_BYTES)
@@ -101,14 +115,14 @@ def _distribute(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int)
     return files.repartition(tasks).sortWithinPartitions("dataset_key"), large_files > 0
 
 
-def _file_rows(file: dict, options: dict) -> Iterator[dict]:
+def _file_rows(file: dict, options: dict, slice_bytes: int) -> Iterator[dict]:
     """A row per block of a file's records, then one with the verdict."""
     about = {"file_id": file["file_id"], "dataset_key": file["dataset_key"]}
     if options["problem"] or file["error"] is not None:
         outcome = "unsupported" if options["problem"] else "download_failed"
         yield {**about, "outcome": outcome, "reason": options["problem"] or file["error"]}
         return
-    with _open(file) as stream:
+    with _open(file, slice_bytes) as stream:
         # An OSError from storage must fail the task, to be retried. From memory it means bad content.
         broken = (*BROKEN_CONTENT, OSError) if isinstance(stream, io.BytesIO) else BROKEN_CONTENT
         try:
@@ -123,11 +137,11 @@ def _file_rows(file: dict, options: dict) -> Iterator[dict]:
             yield {**about, **found, "outcome": "ok"}
 
 
-def _open(file: dict) -> BinaryIO:
+def _open(file: dict, slice_bytes: int) -> BinaryIO:
     if "payload" in file:
         return io.BytesIO(file["payload"])
     stream = open_file(file["landing_path"])
-    if file.get("end") is None and stream.size() > SLICE_BYTES:
+    if file.get("end") is None and stream.size() > slice_bytes:
         return io.BufferedReader(stream, 1 << 20)
     with stream:
         start = file.get("start") or 0

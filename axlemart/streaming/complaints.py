@@ -16,7 +16,15 @@ from axlemart.reports.trends import first_alerts, first_receipts
 from axlemart.storage import paths
 from axlemart.storage.scratch import materialize
 from axlemart.streaming.base import StreamJob, first_sightings
-from axlemart.vehicles.recipe import DIM_LOCATION, DIM_VEHICLE, FACT_COMPLAINTS, HARMED, STAGED_COMPLAINTS, VEHICLE, complaint_details
+from axlemart.vehicles.recipe import (
+    DIM_LOCATION,
+    DIM_VEHICLE,
+    FACT_COMPLAINTS,
+    HARMED,
+    STAGED_COMPLAINTS,
+    VEHICLE,
+    complaint_details,
+)
 from axlemart.vehicles.sources import COMPLAINT_COLUMNS
 
 
@@ -24,12 +32,18 @@ class ProcessedComplaints(StreamJob):
     """Appends each cleaned row to the processed table the first time that it is seen."""
 
     def result(self) -> DataFrame:
-        if not any(name.endswith(".parquet") for name in paths.list_names(self.spark, self._path("processed"))):
+        if not any(
+            name.endswith(".parquet") for name in paths.list_names(self.spark, self._path("processed"))
+        ):
             return summary_table(self.spark, [], COMPLAINT_COLUMNS)
         return self.spark.read.parquet(self._path("processed"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return first_sightings(clean_values(stream)).writeStream.format("parquet").option("path", self._path("processed"))
+        return (
+            first_sightings(clean_values(stream))
+            .writeStream.format("parquet")
+            .option("path", self._path("processed"))
+        )
 
 
 class LiveComplaintFact(StreamJob):
@@ -48,11 +62,15 @@ class LiveComplaintFact(StreamJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return first_sightings(clean_values(stream), STAGED_COMPLAINTS.columns).writeStream.foreachBatch(self._store)
+        return first_sightings(clean_values(stream), STAGED_COMPLAINTS.columns).writeStream.foreachBatch(
+            self._store
+        )
 
     def _store(self, new_rows: DataFrame, batch: int) -> None:
         groups = [*DIM_VEHICLE.columns, *DIM_LOCATION.columns, *FACT_COMPLAINTS.attributes]
-        amounts = materialize(aggregate(stage(new_rows, STAGED_COMPLAINTS), groups, FACT_COMPLAINTS.measures), "amounts")
+        amounts = materialize(
+            aggregate(stage(new_rows, STAGED_COMPLAINTS), groups, FACT_COMPLAINTS.measures), "amounts"
+        )
         add_totals(self._fact, batch, with_foreign_keys(amounts, self._dimensions))
 
 
@@ -74,12 +92,19 @@ class WeeklyComplaints(StreamJob):
         met = F.array(*[F.when(F.expr(condition), name) for name, condition in self.COUNTS.items()])
         claims = (
             drop_null_keys(complaint_details(stream), ["complaint_id", "date_received"])
-            .select(week_start("date_received").alias("week_start"), "component", "complaint_id", F.explode(met).alias("claim"))
+            .select(
+                week_start("date_received").alias("week_start"),
+                "component",
+                "complaint_id",
+                F.explode(met).alias("claim"),
+            )
             .where("claim IS NOT NULL")
         )
         weeks = first_sightings(claims).groupBy(*self._weeks.keys)
         counts = weeks.agg(*[F.count_if(F.col("claim") == name).alias(name) for name in self.COUNTS])
-        return counts.writeStream.outputMode("update").foreachBatch(lambda rows, batch: self._weeks.upsert(batch, rows))
+        return counts.writeStream.outputMode("update").foreachBatch(
+            lambda rows, batch: self._weeks.upsert(batch, rows)
+        )
 
 
 class VehicleAlerts(StreamJob):
@@ -97,9 +122,11 @@ class VehicleAlerts(StreamJob):
         self._alerts = self._table("alerts", self.GROUP)
 
     def result(self) -> DataFrame:
-        return self._rows_or_empty(
-            self._alerts,
-            "make string, model string, model_year bigint, component string, alert_date date, window_complaints bigint",
+        return (
+            self._rows_or_empty(
+                self._alerts,
+                "make string, model string, model_year bigint, component string, alert_date date, window_complaints bigint",
+            )
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -109,4 +136,6 @@ class VehicleAlerts(StreamJob):
     def _store(self, receipts: DataFrame, batch: int) -> None:
         changed = self._receipts.upsert(batch, receipts)
         everything = self._receipts.read(before=batch + 1)
-        recompute_groups(self._alerts, batch, changed, everything, lambda rows: first_alerts(rows, self.GROUP))
+        recompute_groups(
+            self._alerts, batch, changed, everything, lambda rows: first_alerts(rows, self.GROUP)
+        )

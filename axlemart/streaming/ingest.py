@@ -23,7 +23,9 @@ class SourceIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, spec: SourceSpec):
         if not spec.columns:
-            raise ValueError("A streamed source must declare its columns, or their types could vary by batch.")
+            raise ValueError(
+                "A streamed source must declare its columns, or their types could vary by batch."
+            )
         super().__init__(spark, folder)
         self.spec = spec
 
@@ -33,7 +35,9 @@ class SourceIngest(StreamJob):
 
     def rejected_files(self) -> DataFrame:
         """The files that gave no records, and why."""
-        return self._all_batches("rejected", "file_id bigint, dataset_key string, outcome string, reason string")
+        return self._all_batches(
+            "rejected", "file_id bigint, dataset_key string, outcome string, reason string"
+        )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return files_of(stream, [self.spec]).writeStream.foreachBatch(self._store)

@@ -9,7 +9,12 @@ from axlemart.operators.star import total
 from axlemart.sources.reader import files_of
 from axlemart.storage.scratch import scratch_folder
 from axlemart.streaming.base import StreamJob
-from axlemart.streaming.complaints import LiveComplaintFact, ProcessedComplaints, VehicleAlerts, WeeklyComplaints
+from axlemart.streaming.complaints import (
+    LiveComplaintFact,
+    ProcessedComplaints,
+    VehicleAlerts,
+    WeeklyComplaints,
+)
 from axlemart.streaming.ingest import SourceIngest
 from axlemart.streaming.stations import StationStatus
 from axlemart.vehicles.mart import Mart

@@ -25,9 +25,11 @@ class StationStatus(StreamJob):
         self._counts = self._table("counts", self.GROUP)
 
     def result(self) -> DataFrame:
-        return self._rows_or_empty(
-            self._counts,
-            "state string, fuel_type string, status_code string, station_count bigint, last_updated_at timestamp_ntz",
+        return (
+            self._rows_or_empty(
+                self._counts,
+                "state string, fuel_type string, status_code string, station_count bigint, last_updated_at timestamp_ntz",
+            )
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -38,4 +40,7 @@ class StationStatus(StreamJob):
     def _store(self, changed: DataFrame, batch: int) -> None:
         self._stations.upsert(batch, changed)
         groups = self._stations.read(before=batch + 1).groupBy(*self.GROUP)
-        self._counts.replace(batch, groups.agg(F.count("*").alias("station_count"), F.max("updated_at").alias("last_updated_at")))
+        self._counts.replace(
+            batch,
+            groups.agg(F.count("*").alias("station_count"), F.max("updated_at").alias("last_updated_at")),
+        )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from axlemart.operators.cleaning import clean
-from axlemart.operators.tuning import spread
 from axlemart.plans.recipe import processed_name
 from axlemart.storage.layer import Layer
 from axlemart.vehicles import recipe
@@ -15,7 +14,7 @@ from axlemart.vehicles.recipe import COMPLAINTS, ECONOMY, RECIPE, STATION_UPDATE
 
 
 def _write_processed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    cleaned = clean(spread(Mart(spark, data_dir).raw(table)), RECIPE.rules_for(table))
+    cleaned = clean(Mart(spark, data_dir).raw(table), RECIPE.rules_for(table))
     return Layer.output(spark, "processed").write(processed_name(table), cleaned)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from axlemart.operators import cleaning
 from axlemart.operators.staging import stage
 from axlemart.operators.star import Dimension, Fact, build_star
-from axlemart.operators.tuning import spread
 from axlemart.plans import stages
 from axlemart.plans.recipe import processed_name
 from axlemart.plans.warehouse import Warehouse
@@ -59,13 +59,7 @@ class Mart:
         A job whose result does not change when a row repeats says so with ``repeats_ok``. Deriving its
         input then needs no shuffle, and reads only the columns that it uses.
         """
-        if "clean" in self._finished:
-            return self._warehouse.processed.read(processed_name(table))
-        if repeats_ok:
-            rows = cleaning.clean_values(self.raw(table))
-        else:
-            rows = cleaning.drop_repeats_narrow(cleaning.clean_values(spread(self.raw(table))))
-        return cleaning.apply_rules(rows, RECIPE.rules_for(table))
+        return self._cleaned(table, None if repeats_ok else cleaning.drop_repeats)
 
     def processed_layer(self) -> Layer:
         """The processed layer in stored form, for jobs that read it more than once."""
@@ -77,11 +71,11 @@ class Mart:
 
     def staged(self, table: str, repeats_ok: bool = False) -> DataFrame:
         """A table as it enters the star schema."""
-        return stage(self.processed(table, repeats_ok), RECIPE.staging[table])
+        return stage(self._for_staging(table, repeats_ok), RECIPE.staging[table])
 
     def complaint_details(self, repeats_ok: bool = False) -> DataFrame:
         """Staged complaints with their dates, flags, vin and mileage."""
-        return complaint_details(self.processed(COMPLAINTS, repeats_ok))
+        return complaint_details(self._for_staging(COMPLAINTS, repeats_ok))
 
     def star(self, *wanted: Dimension | Fact) -> list[DataFrame]:
         """These tables of one star schema. A stored fact may be finer than a rolled-up one asked for."""
@@ -89,3 +83,12 @@ class Mart:
             return [self._warehouse.curated.read(table.name) for table in wanted]
         built = build_star(self.spark, wanted, self.staged, partial(self.staged, repeats_ok=True))
         return [built[table.name] for table in wanted]
+
+    def _for_staging(self, table: str, repeats_ok: bool) -> DataFrame:
+        return self._cleaned(table, None if repeats_ok else cleaning.drop_repeats_narrow)
+
+    def _cleaned(self, table: str, drop_repeats: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        if "clean" in self._finished:
+            return self._warehouse.processed.read(processed_name(table))
+        rows = cleaning.clean_values(self.raw(table))
+        return cleaning.apply_rules(drop_repeats(rows) if drop_repeats else rows, RECIPE.rules_for(table))

@@ -28,7 +28,11 @@ HARMED = "injuries > 0 OR deaths > 0"
 OPEN, RETIRED = "E", "X"
 
 # Raw tables made from JSON hold the operator under dotted names rather than in a struct.
-NETWORK_RENAMES = {"network.id": "network_id", "network.name": "network_name", "network.site.code": "network_site_code"}
+NETWORK_RENAMES = {
+    "network.id": "network_id",
+    "network.name": "network_name",
+    "network.site.code": "network_site_code",
+}
 
 RATINGS = ("city08", "highway08", "comb08", "co2", "fuelcost08")
 

@@ -35,7 +35,11 @@ COMPLAINT_ARCHIVES = SourceSpec(
 )
 ECONOMY_CSV = SourceSpec("economy_csv", "csv", "fuel_economy", columns=ECONOMY_COLUMNS)
 STATION_RESPONSES = SourceSpec(
-    "station_responses", "json_api", "fuel_stations", json_record_path="fuel_stations", columns=STATION_COLUMNS
+    "station_responses",
+    "json_api",
+    "fuel_stations",
+    json_record_path="fuel_stations",
+    columns=STATION_COLUMNS,
 )
 
 # Further feeds of such records, which are loaded on demand.

@@ -123,7 +123,9 @@ def lookup_single_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named stations per state, fuel and status, counted as the fact counts them."""
     station_count, *_ = recipe.FACT_FUEL_STATIONS.measures
-    return aggregate(Mart(spark, data_dir).staged(STATIONS), ["state", "fuel_type", "status_code"], [station_count])
+    return aggregate(
+        Mart(spark, data_dir).staged(STATIONS), ["state", "fuel_type", "status_code"], [station_count]
+    )
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +136,6 @@ def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean ratings per vehicle and fuel, before names are swapped for keys."""
-    return aggregate(Mart(spark, data_dir).staged(ECONOMY), [*VEHICLE, "fuel_type"], recipe.FACT_FUEL_ECONOMY.measures)
+    return aggregate(
+        Mart(spark, data_dir).staged(ECONOMY), [*VEHICLE, "fuel_type"], recipe.FACT_FUEL_ECONOMY.measures
+    )

@@ -59,4 +59,9 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

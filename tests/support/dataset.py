@@ -39,7 +39,9 @@ class Dataset:
     def files(self) -> list[plain_reader.File]:
         """Every download, read in plain Python."""
         catalog = {entry["dataset_key"]: entry for entry in self.records("source_catalog")}
-        return [plain_reader.read(row, catalog.get(row["dataset_key"])) for row in self.records("source_files")]
+        return [
+            plain_reader.read(row, catalog.get(row["dataset_key"])) for row in self.records("source_files")
+        ]
 
     def readable(self, dataset_key: str) -> list[plain_reader.File]:
         return [file for file in self.files if file.dataset_key == dataset_key and file.outcome == "ok"]

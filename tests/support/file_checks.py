@@ -11,8 +11,19 @@ from tests.support.dataset import Dataset
 from tests.support.odd_data import SCHEMAS
 from tests.support.plain_reader import PARSERS, integer, number, standard
 
-_JSON_FIELDS = [*SCHEMAS["fuel_stations"].names[:10], "network.id", "network.name", "network.site.code", "open_date", "updated_at"]
-_REFRESHED = {"complaint_archives": "complaints", "economy_csv": "fuel_economy", "station_responses": "fuel_stations"}
+_JSON_FIELDS = [
+    *SCHEMAS["fuel_stations"].names[:10],
+    "network.id",
+    "network.name",
+    "network.site.code",
+    "open_date",
+    "updated_at",
+]
+_REFRESHED = {
+    "complaint_archives": "complaints",
+    "economy_csv": "fuel_economy",
+    "station_responses": "fuel_stations",
+}
 
 
 def _leaves(record: dict, prefix: str = "") -> dict:
@@ -43,7 +54,9 @@ def _typed(dataset_key: str, record: dict) -> dict:
         record = {positions.get(name, name): value for name, value in record.items()}
         parsers = {pa.int64(): integer, pa.float64(): number, pa.string(): PARSERS["string"]}
         declared = {column.name: parsers[column.type](record.get(column.name)) for column in schema}
-    return declared | {name: record[name] for name in sorted(record) if name not in declared and record[name] is not None}
+    return declared | {
+        name: record[name] for name in sorted(record) if name not in declared and record[name] is not None
+    }
 
 
 def _raw_rows(dataset: Dataset, dataset_key: str) -> list[dict]:
@@ -66,7 +79,9 @@ def _declared_columns(dataset_key: str):
 def _inferred(dataset: Dataset, dataset_key: str) -> dict[str, tuple[str, int]]:
     files = dataset.readable(dataset_key)
     records = [record for file in files for record in file.records]
-    names = {standard(name) for file in files for name in file.header} | {name for record in records for name in record}
+    names = {standard(name) for file in files for name in file.header} | {
+        name for record in records for name in record
+    }
     result = {}
     for name in names:
         values = [record[name] for record in records if record.get(name) is not None]
@@ -105,7 +120,12 @@ def _json_counts(dataset: Dataset, dataset_key: str) -> Counter:
 
 
 def scan_json_records(rows, dataset):
-    filled = Counter(name for row in rows for name, value in row.asDict().items() if value is not None and name != "file_id")
+    filled = Counter(
+        name
+        for row in rows
+        for name, value in row.asDict().items()
+        if value is not None and name != "file_id"
+    )
     assert sorted(filled.values()) == sorted(_json_counts(dataset, "station_responses").values())
     expected = [(row["open_date"], row["network.id"]) for row in _raw_rows(dataset, "station_responses")]
     assert_same_rows([(row.open_date, row.network_id) for row in rows], expected)
@@ -122,12 +142,20 @@ def scan_source(rows, dataset):
 
 
 def scan_skip_bad_lines(rows, dataset):
-    lines = [(file.file_id, line, len(file.header) - len(line)) for file in dataset.readable("economy_csv") for line in file.lines]
+    lines = [
+        (file.file_id, line, len(file.header) - len(line))
+        for file in dataset.readable("economy_csv")
+        for line in file.lines
+    ]
     assert_same_rows(rows, [line for line in lines if line[2] >= 0])
 
 
 def overlong_records(rows, dataset):
-    lines = [(file.dataset_key, file.file_id, len(file.header), line) for file in dataset.files for line in file.lines]
+    lines = [
+        (file.dataset_key, file.file_id, len(file.header), line)
+        for file in dataset.files
+        for line in file.lines
+    ]
     assert_same_rows(rows, [line for line in lines if len(line[3]) > line[2]])
 
 
@@ -138,7 +166,9 @@ def standardize_names(rows, dataset):
 
 def infer_column_types(rows, dataset):
     keys = ("economy_txt", "station_dumps")
-    assert_same_rows(rows, [(key, name, *found) for key in keys for name, found in _inferred(dataset, key).items()])
+    assert_same_rows(
+        rows, [(key, name, *found) for key in keys for name, found in _inferred(dataset, key).items()]
+    )
 
 
 def audit_source_files(rows, dataset):
@@ -154,7 +184,10 @@ def csv_schema_drift(rows, dataset):
     def drift(file):
         wanted, names = SCHEMAS["fuel_economy"].names, list(dict.fromkeys(map(standard, file.header)))
         places = [wanted.index(name) for name in names if name in wanted]
-        missing, extra = [name for name in wanted if name not in names], [name for name in names if name not in wanted]
+        missing, extra = (
+            [name for name in wanted if name not in names],
+            [name for name in names if name not in wanted],
+        )
         return file.file_id, ",".join(missing), ",".join(extra), places != sorted(places)
 
     assert_same_rows(rows, map(drift, dataset.readable("economy_csv")))
@@ -173,7 +206,12 @@ def ingest_sources(rows, dataset):
 def stream_ingest_archives(rows, dataset):
     def summary(file):
         ids = {integer(record["0"]) for record in file.records} - {None}
-        return file.file_id, len(file.records), len(ids), sum(len(record.get("19") or "") for record in file.records)
+        return (
+            file.file_id,
+            len(file.records),
+            len(ids),
+            sum(len(record.get("19") or "") for record in file.records),
+        )
 
     assert_same_rows(rows, [summary(file) for file in dataset.readable("complaint_archives") if file.records])
 
@@ -188,11 +226,16 @@ def _from_files(dataset: Dataset) -> Dataset:
     for (key, name), spare in zip(_REFRESHED.items(), ("channel", "vclass", "open_date")):
         rows = _raw_rows(dataset, key)
         for row in rows:
-            extra = [column for column in row if column not in _typed(key, {}) or column in (spare, "updated_at")]
+            extra = [
+                column for column in row if column not in _typed(key, {}) or column in (spare, "updated_at")
+            ]
             texts = [(column, str(row[column]).strip()) for column in extra]
             row[spare] = repr([pair for pair in texts if pair[1] not in ("", "nan", "None")])
             site = {"code": row.get("network.site.code")}
-            row |= {"updated_at": None, "network": {"id": row.get("network.id"), "name": row.get("network.name"), "site": site}}
+            row |= {
+                "updated_at": None,
+                "network": {"id": row.get("network.id"), "name": row.get("network.name"), "site": site},
+            }
         tables[name] = pa.Table.from_pylist(rows, SCHEMAS[name])
     return Dataset(dataset.folder, **tables)
 
@@ -206,7 +249,12 @@ def resume_refresh(rows, dataset):
 
 
 def refresh_to_processed(rows, dataset):
-    processed = {row["table_name"]: row["processed_rows"] for row in _from_files(dataset).records("clean_layer")}
+    processed = {
+        row["table_name"]: row["processed_rows"] for row in _from_files(dataset).records("clean_layer")
+    }
     raw = {key: list(map(repr, _raw_rows(dataset, key))) for key in _REFRESHED}
-    expected = [(key, len(raw[key]), len(raw[key]) - len(set(raw[key])), processed[name]) for key, name in _REFRESHED.items()]
+    expected = [
+        (key, len(raw[key]), len(raw[key]) - len(set(raw[key])), processed[name])
+        for key, name in _REFRESHED.items()
+    ]
     assert_same_rows(rows, expected)

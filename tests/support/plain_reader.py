@@ -80,7 +80,11 @@ def read(download: dict, entry: dict | None) -> File:
     options |= {key: value for key, value in (entry or {}).items() if value is not None}
     readers = dict.fromkeys(["csv", "txt", "zip_txt", "zip_csv"], _read_delimited)
     reader = {**readers, "json_api": _read_json, "xml": _read_xml}.get(options.get("source_type"))
-    if not reader or len(options["field_delimiter"]) != 1 or options["text_encoding"] not in ("utf-8", "latin1"):
+    if (
+        not reader
+        or len(options["field_delimiter"]) != 1
+        or options["text_encoding"] not in ("utf-8", "latin1")
+    ):
         return rejected("unsupported")
     if download["payload"] is None or download["http_status"] is None or download["http_status"] >= 400:
         return rejected("download_failed")
@@ -99,7 +103,9 @@ def _read_delimited(payload: bytes, options: dict, file: File) -> bool:
     if options["source_type"].startswith("zip"):
         archive = zipfile.ZipFile(io.BytesIO(payload))
         members = [name for name in archive.namelist() if re.search(r"(?i)\.(txt|csv)$", name)]
-        file.member_name = next(iter([name for name in members if options["inner_file"] in name] + members), None)
+        file.member_name = next(
+            iter([name for name in members if options["inner_file"] in name] + members), None
+        )
         if not file.member_name:
             return False
         payload = archive.read(file.member_name)

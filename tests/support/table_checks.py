@@ -14,7 +14,14 @@ from tests.support.compare import assert_same_rows
 from tests.support.plain_reader import number
 
 _VEHICLE = ("make", "model", "model_year")
-_CURATED = ("dim_vehicle", "dim_location", "dim_fuel_type", "fact_complaints", "fact_fuel_economy", "fact_fuel_stations")
+_CURATED = (
+    "dim_vehicle",
+    "dim_location",
+    "dim_fuel_type",
+    "fact_complaints",
+    "fact_fuel_economy",
+    "fact_fuel_stations",
+)
 
 
 def _complete(records: list[dict], *names: str) -> list[tuple]:
@@ -58,7 +65,9 @@ def match_unrated_models(rows, dataset):
         models[make, year].append(model)
     expected = []
     for make, model, year in set(_complete(dataset.records("stage_complaints"), *_VEHICLE)) - rated:
-        distance, best = min(((edit_distance(model, other), other) for other in models[make, year]), default=(3, None))
+        distance, best = min(
+            ((edit_distance(model, other), other) for other in models[make, year]), default=(3, None)
+        )
         expected.append((make, model, year, *((best, distance) if distance <= 2 else (None, None))))
     assert_same_rows(rows, expected)
 
@@ -75,7 +84,9 @@ def link_complaint_cases(rows, dataset):
 
 def nearest_station(rows, dataset):
     points = _station_points(dataset, "fuel_type")
-    assert_same_rows([(row.id, row.fuel_type) for row in rows], [(key, point[0]) for key, point in points.items()])
+    assert_same_rows(
+        [(row.id, row.fuel_type) for row in rows], [(key, point[0]) for key, point in points.items()]
+    )
     for fuel in {row.fuel_type for row in rows}:
         stations = [row for row in rows if row.fuel_type == fuel]
         index = {row.id: position for position, row in enumerate(stations)}
@@ -96,17 +107,31 @@ def station_sites(rows, dataset):
 
 def fuel_corridors(rows, dataset):
     open_rows = [row for row in dataset.records("fact_fuel_stations") if row["status_code"] == "E"]
-    stops = _complete(open_rows, "fuel_type_key", "location_key", "station_count", "avg_latitude", "avg_longitude")
+    stops = _complete(
+        open_rows, "fuel_type_key", "location_key", "station_count", "avg_latitude", "avg_longitude"
+    )
     expected = []
     for fuel in dataset.records("dim_fuel_type"):
-        points = {stop[1:3]: stop[3:] for stop in stops if stop[0] == fuel["fuel_type_key"] and _valid(*stop[3:])}
+        points = {
+            stop[1:3]: stop[3:] for stop in stops if stop[0] == fuel["fuel_type_key"] and _valid(*stop[3:])
+        }
         for (location, _), corridor in _chains(points, 80).items():
-            expected.append((fuel["fuel_type"], location, corridor[0][0], len(corridor), sum(count for _, count in corridor)))
+            expected.append(
+                (
+                    fuel["fuel_type"],
+                    location,
+                    corridor[0][0],
+                    len(corridor),
+                    sum(count for _, count in corridor),
+                )
+            )
     assert_same_rows(rows, expected)
 
 
 def approx_column_cardinality(rows, dataset):
-    exact = {tuple(row.values())[:3]: row["distinct_count"] for row in dataset.records("exact_column_cardinality")}
+    exact = {
+        tuple(row.values())[:3]: row["distinct_count"] for row in dataset.records("exact_column_cardinality")
+    }
     assert_same_rows([row[:3] for row in rows], exact)
     assert all(row.approx_distinct == pytest.approx(exact[row[:3]], rel=0.05, abs=2) for row in rows)
 
@@ -122,7 +147,9 @@ def approx_mileage_quantiles(rows, dataset):
     for row in dataset.records("stage_complaint_details"):
         if row["mileage"] is not None:
             mileages[row["component"]].append(row["mileage"])
-    assert_same_rows([row[:2] for row in rows], [(component, len(values)) for component, values in mileages.items()])
+    assert_same_rows(
+        [row[:2] for row in rows], [(component, len(values)) for component, values in mileages.items()]
+    )
     for component, count, *estimates in rows:
         values = np.array(mileages[component])
         for fraction, estimate in zip((0.1, 0.5, 0.9), estimates):
@@ -134,7 +161,9 @@ def approx_mileage_quantiles(rows, dataset):
 def approx_frequent_vehicles(rows, dataset):
     keys = _complete(dataset.records("normalize_keys"), *_VEHICLE)
     typed = [(make, model, number(year)) for make, model, year in keys]
-    exact = Counter(row for row in typed if row[2] is not None and row[2].is_integer() and abs(row[2]) < 2**63)
+    exact = Counter(
+        row for row in typed if row[2] is not None and row[2].is_integer() and abs(row[2]) < 2**63
+    )
     total, reported = exact.total(), {row[:3]: row for row in rows}
     assert {vehicle for vehicle, count in exact.items() if count * 1000 >= total} <= reported.keys()
     for vehicle, row in reported.items():
@@ -148,7 +177,9 @@ def predict_combined_mpg(rows, dataset):
 
     ratings = [(row["id"], row["comb08"]) for row in dataset.records("clean_fuel_economy")]
     training = [mpg for key, mpg in ratings if is_rated(mpg) and key % 5]
-    assert_same_rows([row[:2] for row in rows], [(key, mpg) for key, mpg in ratings if not (is_rated(mpg) and key % 5)])
+    assert_same_rows(
+        [row[:2] for row in rows], [(key, mpg) for key, mpg in ratings if not (is_rated(mpg) and key % 5)]
+    )
     assert all(is_rated(row.predicted_mpg) for row in rows)
     if len(training) >= 1000:
         actual, predicted = np.array([row[1:] for row in rows if is_rated(row.comb08)]).T
@@ -157,7 +188,9 @@ def predict_combined_mpg(rows, dataset):
 
 def predict_injury_risk(rows, dataset):
     harmed = defaultdict(bool)
-    for complaint, injuries, deaths in _complete(dataset.records("stage_complaints"), "complaint_id", "injuries", "deaths"):
+    for complaint, injuries, deaths in _complete(
+        dataset.records("stage_complaints"), "complaint_id", "injuries", "deaths"
+    ):
         harmed[complaint] |= injuries > 0 or deaths > 0
     assert_same_rows([row[:2] for row in rows], [pair for pair in harmed.items() if pair[0] % 5 == 0])
     assert all(0 <= row.risk <= 1 for row in rows)
@@ -168,7 +201,12 @@ def predict_injury_risk(rows, dataset):
 
 
 def _described_complaints(dataset) -> tuple[dict[int, str], dict[int, set]]:
-    texts = dict(sorted(_complete(dataset.records("clean_complaints"), "complaint_id", "complaint_description"), reverse=True))
+    texts = dict(
+        sorted(
+            _complete(dataset.records("clean_complaints"), "complaint_id", "complaint_description"),
+            reverse=True,
+        )
+    )
     labels = defaultdict(set)
     for complaint, component in _complete(dataset.records("stage_complaints"), "complaint_id", "component"):
         labels[complaint].add(component)
@@ -178,12 +216,19 @@ def _described_complaints(dataset) -> tuple[dict[int, str], dict[int, set]]:
 def classify_component(rows, dataset):
     texts, labels = _described_complaints(dataset)
     training = {complaint for complaint in texts if labels[complaint] and complaint % 5}
-    assert_same_rows([row[:2] for row in rows], [(other, bool(labels[other])) for other in texts.keys() - training])
-    assert {row.predicted_component for row in rows} <= ({label for key in training for label in labels[key]} or {None})
+    assert_same_rows(
+        [row[:2] for row in rows], [(other, bool(labels[other])) for other in texts.keys() - training]
+    )
+    assert {row.predicted_component for row in rows} <= (
+        {label for key in training for label in labels[key]} or {None}
+    )
     predictions = {(texts[row.complaint_id], row.predicted_component) for row in rows}
     assert len(predictions) == len(dict(predictions))
     if len(training) >= 5000:
-        assert np.mean([row.predicted_component in labels[row.complaint_id] for row in rows if row.has_label]) >= 0.65
+        assert (
+            np.mean([row.predicted_component in labels[row.complaint_id] for row in rows if row.has_label])
+            >= 0.65
+        )
 
 
 def discover_defect_themes(rows, dataset):
@@ -199,8 +244,12 @@ def discover_defect_themes(rows, dataset):
 
 
 def forecast_complaints(rows, dataset):
-    receipts = _complete(dataset.records("stage_complaint_details"), "component", "date_received", "complaint_id")
-    counts = Counter(row[:2] for row in {(component, day.replace(day=1), key) for component, day, key in receipts})
+    receipts = _complete(
+        dataset.records("stage_complaint_details"), "component", "date_received", "complaint_id"
+    )
+    counts = Counter(
+        row[:2] for row in {(component, day.replace(day=1), key) for component, day, key in receipts}
+    )
     learned = Counter(component for component, month in counts.elements() if 2020 <= month.year <= 2023)
     wanted = [(component, date(2024, month, 1)) for component in learned for month in range(1, 13)]
     assert_same_rows([row[:3] for row in rows], [(*key, counts[key]) for key in wanted])
@@ -212,13 +261,20 @@ def forecast_complaints(rows, dataset):
 
 
 def station_service_zones(rows, dataset):
-    assert_same_rows([row[:3] for row in rows], [(key, *point) for key, point in _station_points(dataset).items()])
+    assert_same_rows(
+        [row[:3] for row in rows], [(key, *point) for key, point in _station_points(dataset).items()]
+    )
     centres = {row[3:] for row in rows}
     assert len(centres) == len({row.zone_id for row in rows} & set(range(20)))
     for row in rows:
-        assert math.dist(row[1:3], row[4:]) <= min(math.dist(row[1:3], centre[1:]) for centre in centres) + 1e-9
+        assert (
+            math.dist(row[1:3], row[4:]) <= min(math.dist(row[1:3], centre[1:]) for centre in centres) + 1e-9
+        )
     if len(rows) >= 1000:
         points, zones = np.array([row[1:3] for row in rows]), np.array([row.zone_id for row in rows])
         cost = sum(math.dist(row[1:3], row[4:]) ** 2 for row in rows)
         assert cost <= 0.2 * points.var(axis=0).sum() * len(points)
-        assert sum(points[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in set(zones)) >= 0.98 * cost
+        assert (
+            sum(points[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in set(zones))
+            >= 0.98 * cost
+        )
