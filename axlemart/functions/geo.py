@@ -15,19 +15,20 @@ def valid_coordinates(latitude: str = "latitude", longitude: str = "longitude")
     return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
 
 
-def unit_vector(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
-    """Columns ``x``, ``y`` and ``z`` on the unit sphere, where the poles and the date line are no edge."""
+def sphere_point(latitude: str = "latitude", longitude: str = "longitude", radius: float = 1.0) -> Column:
+    """The position as a struct of ``x``, ``y`` and ``z``, in which the poles and date line are no edge."""
     north, east = F.radians(latitude), F.radians(longitude)
-    return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    return F.struct(*[(value * radius).alias(axis) for axis, value in axes.items()])
 
 
 def km_to_chord(distance_km: float) -> float:
-    """The straight line between two unit vectors that lie this far apart on the ground."""
+    """The straight line through a sphere of radius 1 between places this far apart on the ground."""
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
 def chord_to_km(chord: Column) -> Column:
-    """The great-circle distance that belongs to a straight line between two unit vectors."""
+    """The great-circle distance that belongs to a straight line through a sphere of radius 1."""
     return F.asin(F.least(chord / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
 
 

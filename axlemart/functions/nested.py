@@ -53,8 +53,7 @@ def _text_sql(field: T.StructField) -> str:
 def row_digest(schema: T.StructType) -> Column:
     """The SHA-256 digest of all columns, in full: 32 bytes that stand in for a row of any width.
 
-    The lengths go in first, so neither a null nor a shifted boundary can imitate another row.
+    Nulls and boundaries are marked by two bytes that UTF-8 never uses, so no text can imitate them.
     """
-    texts = [_text_sql(field) for field in schema.fields]
-    lengths = ", ".join(f"coalesce(octet_length({text}), -1)" for text in texts)
-    return F.expr(f"unhex(sha2(concat_ws('', CAST(array({lengths}) AS STRING), {', '.join(texts)}), 256))")
+    texts = ", ".join(f"coalesce({_text_sql(field)}, CAST(X'FE' AS STRING))" for field in schema.fields)
+    return F.expr(f"unhex(sha2(concat_ws(CAST(X'FF' AS STRING), {texts}), 256))")

@@ -1,4 +1,4 @@
-"""Strict, null-on-failure parsing of text columns.
+"""Strict, null-on-failure parsing of stripped text columns.
 
 Spark's casts accept too much for dirty data (``1d`` and ``0x1p3`` are doubles, ``2020`` is a date), so
 each cast stands behind a pattern.
@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from axlemart.functions.names import quote
-from axlemart.functions.text import stripped_sql
 
 NUMBER_PATTERN = "^[+-]?(?:(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))$"
 INTEGER_PATTERN = "^[+-]?[0-9]++$"
@@ -18,7 +17,7 @@ COMPACT_DATE_PATTERN = "^(?:19|20)[0-9]{6}$"
 
 
 def _cast_matching(name: str, pattern: str, sql_type: str) -> Column:
-    text = stripped_sql(name)
+    text = quote(name)
     return F.expr(f"IF({text} RLIKE '{pattern}', try_cast({text} AS {sql_type}), NULL)")
 
 
@@ -44,8 +43,8 @@ def parse_flag(name: str) -> Column:
 
 def parse_compact_date(name: str) -> Column:
     """A date from ``YYYYMMDD``, for calendar days from 1900 to 2099."""
-    text = stripped_sql(name)
-    dashed = f"regexp_replace({text}, '(....)(..)(..)', '$1-$2-$3')"
+    text = quote(name)
+    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
     return F.expr(f"IF({text} RLIKE '{COMPACT_DATE_PATTERN}', try_cast({dashed} AS DATE), NULL)")
 
 

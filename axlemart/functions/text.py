@@ -26,7 +26,7 @@ PLACEHOLDERS = ("nan", "None")
 NAME_SEPARATORS = " -/"
 
 
-def stripped_sql(name: str) -> str:
+def _stripped_sql(name: str) -> str:
     """SQL for the text without white space at either end.
 
     ``btrim`` with a character set decodes the whole value. Nearly all values begin and end in visible
@@ -43,19 +43,24 @@ def _null_if_placeholder(text: str, placeholders: tuple[str, ...]) -> Column:
     return F.expr(f"IF({text} != '' AND {text} NOT IN ({listed}), {text}, NULL)")
 
 
+def stripped(name: str) -> Column:
+    """The text without white space at either end."""
+    return F.expr(_stripped_sql(name))
+
+
 def cleaned(name: str) -> Column:
     """Stripped text; null if that is empty or, in exactly that case, a placeholder."""
-    return _null_if_placeholder(stripped_sql(name), PLACEHOLDERS)
+    return _null_if_placeholder(_stripped_sql(name), PLACEHOLDERS)
 
 
-def upper_stripped(name: str) -> Column:
-    """Stripped text in full Unicode upper case."""
-    return F.expr(f"upper({stripped_sql(name)})")
+def upper_case(name: str) -> Column:
+    """The text in full Unicode upper case, in which ß becomes SS."""
+    return F.upper(quote(name))
 
 
 def key_form(name: str) -> Column:
-    """The form in which text is joined: stripped and upper-cased, with placeholders of any case null."""
-    return _null_if_placeholder(f"upper({stripped_sql(name)})", tuple(map(str.upper, PLACEHOLDERS)))
+    """Stripped text in the form in which it is joined: upper-cased, with placeholders of any case null."""
+    return _null_if_placeholder(f"upper({quote(name)})", tuple(map(str.upper, PLACEHOLDERS)))
 
 
 def standard_name(name: str) -> str:

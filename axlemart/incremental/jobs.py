@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlemart.incremental.complaints import ComplaintTotals, load_by_month
 from axlemart.incremental.merging import extend_dimension
-from axlemart.incremental.stations import StationList, station_versions, status_periods
+from axlemart.incremental.stations import StationList, station_versions, status_periods, status_transitions
 from axlemart.operators.sets import union_all
 from axlemart.storage.keyed import KeyedTable
 from axlemart.storage.layer import Layer
@@ -39,11 +39,20 @@ def upsert_stations(spark: SparkSession, data_dir: str, cutoff: date = MID_YEAR)
     return stations.current()
 
 
+def _all_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    mart = Mart(spark, data_dir)
+    return union_all(station_versions(mart.raw(table)) for table in (STATIONS, STATION_UPDATES))
+
+
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the periods of each station's status and access, to answer what was open on a given day."""
-    mart = Mart(spark, data_dir)
-    versions = union_all(station_versions(mart.raw(table)) for table in (STATIONS, STATION_UPDATES))
-    return Layer.output(spark, "curated").write("station_history", status_periods(versions))
+    periods = status_periods(_all_station_versions(spark, data_dir))
+    return Layer.output(spark, "curated").write("station_history", periods)
+
+
+def station_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long stations stay planned, open or closed, and what becomes of them next."""
+    return status_transitions(_all_station_versions(spark, data_dir))
 
 
 def extend_dim_vehicle(spark: SparkSession, data_dir: str, cutoff: date = NEW_YEAR) -> DataFrame:

@@ -15,34 +15,20 @@ from axlemart.storage.keyed import KeyedTable
 from axlemart.storage.scratch import materialize
 
 
-def _with_stored_rows(table: KeyedTable, batch: int, incoming: DataFrame) -> DataFrame:
-    """The incoming rows, and the stored rows that have one of their keys."""
-    incoming = materialize(incoming, "incoming")
-    return incoming.unionByName(null_safe_join(table.read(before=batch), incoming, table.keys, "left_semi"))
-
-
 def merge_versions(table: KeyedTable, batch: int, versions: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Keep, per key, the first in ``order`` of the stored version and the new ones.
 
     Returns the versions that competed, among them every one that was added or replaced.
     """
-    best = first_per_key(versions, table.keys, order)
-    if table.read(before=batch) is None:
-        table.upsert(batch, best)
-        return table.read(before=batch + 1)
-    rivals = _with_stored_rows(table, batch, best)
+    incoming, stored = first_per_key(versions, table.keys, order), table.read(before=batch)
+    if stored is None:
+        return table.upsert(batch, incoming)
+    incoming = materialize(incoming, "incoming")
+    rivals = incoming.unionByName(null_safe_join(stored, incoming, table.keys, "left_semi"))
     table.upsert(batch, first_per_key(rivals, table.keys, order))
     return rivals
 
 
-def add_totals(table: KeyedTable, batch: int, amounts: DataFrame) -> None:
-    """Add the columns of ``amounts`` that are not keys to the stored totals."""
-    if table.read(before=batch) is not None:
-        amounts = _with_stored_rows(table, batch, amounts)
-    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.keys]
-    table.upsert(batch, amounts.groupBy(*table.keys).agg(*sums))
-
-
 def recompute_groups(
     table: KeyedTable,
     batch: int,

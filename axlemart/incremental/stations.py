@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from axlemart.functions.names import ascending
 from axlemart.incremental.merging import merge_versions
-from axlemart.operators.cleaning import drop_null_keys
+from axlemart.operators.cleaning import clean_values, drop_null_keys
 from axlemart.operators.ordering import with_adjacent
 from axlemart.operators.ranking import first_per_key
 from axlemart.operators.staging import stage
@@ -18,6 +19,7 @@ from axlemart.vehicles.recipe import RETIRED, STAGED_STATIONS
 
 TRACKED_CODES = ("status_code", "access_code")
 
+_SECONDS_PER_DAY = 24 * 60 * 60
 _VERSIONS = replace(
     STAGED_STATIONS,
     columns=("id", *STAGED_STATIONS.columns, "access_code", "updated_at", "fetched_at"),
@@ -29,10 +31,11 @@ def station_versions(raw: DataFrame) -> DataFrame:
     """Raw station records, normalized. Those of the initial list have no ``fetched_at``."""
     if "fetched_at" not in raw.columns:
         raw = raw.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
-    return stage(raw.withColumn("updated_at", F.col("updated_at").try_cast("timestamp_ntz")), _VERSIONS)
+    versions = stage(clean_values(raw), _VERSIONS)
+    return versions.withColumn("updated_at", F.col("updated_at").try_cast("timestamp_ntz"))  # text in JSON
 
 
-def _newest_first(values: tuple[str, ...]) -> list[Column]:
+def _newest_first(values: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last("updated_at"), F.desc_nulls_last("fetched_at"), *ascending(values)]
 
 
@@ -55,14 +58,26 @@ class StationList:
         return self._table.read().where(~F.col("status_code").eqNullSafe(RETIRED)).drop("fetched_at")
 
 
-def status_periods(versions: DataFrame) -> DataFrame:
+def status_periods(versions: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
     """A slowly changing dimension: one row per period in which a station's codes stayed the same."""
     dated = drop_null_keys(versions, ["updated_at"])
-    states = first_per_key(dated, ["id", "updated_at"], _newest_first(TRACKED_CODES)).select(
-        "id", F.col("updated_at").alias("valid_from"), F.struct(*TRACKED_CODES).alias("codes")
+    states = first_per_key(dated, ["id", "updated_at"], _newest_first(codes)).select(
+        "id", F.col("updated_at").alias("valid_from"), F.struct(*codes).alias("codes")
     )
     changes = with_adjacent(states, ["id"], "valid_from", "codes", "previous", step=-1).where(
         "NOT codes <=> previous"
     )
     periods = with_adjacent(changes.drop("previous"), ["id"], "valid_from", "valid_from", "valid_to", step=1)
     return periods.select("id", "valid_from", "valid_to", "codes.*", F.isnull("valid_to").alias("is_current"))
+
+
+def status_transitions(versions: DataFrame) -> DataFrame:
+    """How often one status gave way to another, and after how many days on average."""
+    periods = status_periods(versions, ["status_code"])
+    following = periods.selectExpr("id", "valid_from AS valid_to", "status_code AS next_status_code")
+    days = F.timestamp_diff("SECOND", "valid_from", "valid_to") / _SECONDS_PER_DAY
+    return (
+        periods.join(following, ["id", "valid_to"])
+        .groupBy("status_code", "next_status_code")
+        .agg(F.count("*").alias("transitions"), F.avg(days).alias("mean_days"))
+    )

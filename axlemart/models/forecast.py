@@ -21,7 +21,7 @@ DAMPING = 0.8
 
 
 def forecast_by_component(details: DataFrame, first_month: date, history_months: int = 48) -> DataFrame:
-    """A year's ``forecast`` from ``first_month`` on, learned from the months before, beside the ``actual``."""
+    """A year's ``forecast`` from ``first_month`` on, learned from the months before, and the ``actual``."""
     # Time counts months, and is negative in the past.
     counts = materialize(
         monthly_complaints(details, ["component"]).select(

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from axlemart.models.features import category, encoder, held_out
 from axlemart.operators.cleaning import drop_null_keys
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.operators.star import total
 from axlemart.storage.scratch import materialize
-from axlemart.vehicles.recipe import HARMED
+from axlemart.vehicles.recipe import HARMED, VEHICLE
 
 MAX_CATEGORIES = 10_000
 
@@ -28,7 +28,7 @@ def complaint_features(details: DataFrame) -> DataFrame:
         .agg(
             F.max(F.expr(HARMED)).alias("harmed"),
             F.collect_set(category("component")).alias("components"),  # a code list, so always short
-            *[F.max(name).alias(name) for name in ("make", "model", "model_year", "crash", "fire", "mileage")],
+            *[F.max(name).alias(name) for name in (*VEHICLE, "crash", "fire", "mileage")],
         )
     )
     others = F.array(
@@ -59,7 +59,7 @@ def score(complaints: DataFrame, model: PipelineModel) -> DataFrame:
     """
     vectorizer, _, regression = model.stages
     pairs = zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist())
-    weights = summary_table(complaints.sparkSession, pairs, "category string, weight double")
+    weights = small_table(complaints.sparkSession, pairs, "category string, weight double")
     log_odds = total("weight") + regression.intercept
     return (
         complaints.withColumn("category", F.explode("categories"))

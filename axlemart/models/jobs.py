@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlemart.models import forecast, injuries, mileage, phrases, zones
+from axlemart.models import components, forecast, injuries, mileage, themes, zones
 from axlemart.reports.stations import station_points
 from axlemart.vehicles.mart import Mart
 from axlemart.vehicles.recipe import COMPLAINTS, ECONOMY, STATIONS
@@ -19,12 +19,12 @@ def predict_combined_mpg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the failed component from the description, also where the complaint names none."""
-    return phrases.classify_components(Mart(spark, data_dir).processed(COMPLAINTS, repeats_ok=True))
+    return components.classify(Mart(spark, data_dir).processed(COMPLAINTS, repeats_ok=True))
 
 
 def discover_defect_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the defects that owners keep describing in the same words, and the vehicles that they affect."""
-    return phrases.defect_themes(Mart(spark, data_dir).processed(COMPLAINTS, repeats_ok=True))
+    return themes.defect_themes(Mart(spark, data_dir).processed(COMPLAINTS, repeats_ok=True))
 
 
 def predict_injury_risk(spark: SparkSession, data_dir: str) -> DataFrame:

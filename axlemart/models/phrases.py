@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlemart.models.features import held_out
-from axlemart.operators import cleaning
-from axlemart.operators.joins import lookup, with_group_totals
-from axlemart.operators.ranking import first_per_key
+from axlemart.operators.cleaning import drop_null_keys
+from axlemart.operators.joins import lookup
+from axlemart.operators.staging import StageSpec, stage
 from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import VEHICLE
 
@@ -25,57 +24,67 @@ from axlemart.vehicles.recipe import VEHICLE
 MIN_LIFT = 2.0
 MIN_LOG_LIKELIHOOD = 15.2
 
-CLASSIFIER_WORDS = 3
-THEME_WORDS = 6
+CLAUSE_ENDS = r".,;:!?\n"
+ARTICLES = ("a", "an", "the")
 
-# A theme must also lie mostly with its component, which sets defects apart from their consequences.
-MIN_THEME_SHARE = 1 / 3
+_DESCRIBED = StageSpec(
+    columns=("complaint_id", *VEHICLE, "component", "complaint_description"),
+    keys=("make", "model", "component"),
+    whole_numbers=("model_year",),
+)
 
 
-def _clauses(complaints: DataFrame) -> DataFrame:
-    """One row per different ``clause`` of each ``text``: its words in lower case, without numbers."""
-    words = r"regexp_replace(lower(text), r'[^\p{L}.,;:!?\n]{2,}|[^\p{L}.,;:!?\n ]', ' ')"
-    pieces = complaints.withColumn(
-        "clause", F.expr(rf"explode(array_distinct(split({words}, r'[.,;:!?\n]')))")
+def described_complaints(processed: DataFrame) -> DataFrame:
+    """One row per complaint with a description: its ``text``, ``vehicle`` and set of ``components``."""
+    return (
+        drop_null_keys(stage(processed, _DESCRIBED), ["complaint_id"])
+        .groupBy("complaint_id")
+        .agg(
+            F.min("complaint_description").alias("text"),
+            F.max(F.struct(*VEHICLE)).alias("vehicle"),  # nulls sort first, so a known value wins
+            F.collect_set("component").alias("components"),  # a code list, so always short
+        )
+        .where("text IS NOT NULL")
     )
-    return pieces.drop("text").withColumn("clause", F.trim("clause")).where("clause != ''")
 
 
-def _phrases(clauses: DataFrame, max_words: int) -> DataFrame:
-    """One row per ``phrase`` of each clause: a run of ``length`` words, not counting articles."""
+def split_clauses(complaints: DataFrame) -> DataFrame:
+    """One row per different ``clause`` of each ``text``: its words in lower case, without numbers."""
+    # Anything between two words becomes one space. A single space is not matched, which is much faster.
+    filler = rf"[^\p{{L}}{CLAUSE_ENDS}]{{2,}}|[^\p{{L}}{CLAUSE_ENDS} ]"
+    clauses = F.split(F.regexp_replace(F.lower("text"), filler, " "), f"[{CLAUSE_ENDS}]")
     return (
-        clauses.withColumn(
-            "words", F.expr("filter(split(clause, ' '), word -> word NOT IN ('a', 'an', 'the'))")
-        )
-        .select("*", F.posexplode("words").alias("start", "word"))
-        .withColumn("length", F.expr(f"explode(sequence(1, least({max_words}, size(words) - start)))"))
-        .select(
-            *clauses.columns, "length", F.expr("array_join(slice(words, start + 1, length), ' ') AS phrase")
-        )
+        complaints.withColumn("clause", F.explode(F.array_distinct(clauses)))
+        .withColumn("clause", F.trim("clause"))
+        .where("clause != ''")
+        .drop("text")
     )
 
 
-def _clause_uses(clauses: DataFrame) -> DataFrame:
-    """Stored ``uses`` per clause and ``component``, which is null for complaints that name none."""
+def count_clauses(clauses: DataFrame) -> DataFrame:
+    """Store the ``uses`` per clause and ``component``, which is null for complaints that name none."""
     labelled = clauses.select("clause", F.explode_outer("components").alias("component"))
     return materialize(labelled.groupBy("clause", "component").agg(F.count("*").alias("uses")), "clause-uses")
 
 
-def _matches(clauses: DataFrame, phrases: DataFrame, max_words: int) -> DataFrame:
-    """Each different clause with the rows of ``phrases`` that occur in it."""
-    found = _phrases(clauses.select("clause").distinct(), max_words)
-    return lookup(found, materialize(phrases, "phrases"), ["phrase", "length"], "inner")
+def _split_phrases(clauses: DataFrame, max_words: int) -> DataFrame:
+    """One row per ``phrase`` of each clause: a run of ``length`` words, with articles left out."""
+    return (
+        clauses.withColumn("words", F.filter(F.split("clause", " "), lambda word: ~word.isin(*ARTICLES)))
+        .select("*", F.posexplode("words").alias("start", "word"))
+        .withColumn("length", F.expr(f"explode(sequence(1, least({max_words}, size(words) - start)))"))
+        .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
+        .select(*clauses.columns, "phrase", "length")
+    )
 
 
 def telling_phrases(clause_uses: DataFrame, max_words: int) -> DataFrame:
     """The phrases that go with a ``component``, with its ``share`` of their uses and the ``lift``."""
-    labelled = cleaning.drop_null_keys(clause_uses, ["component"])
+    labelled = drop_null_keys(clause_uses, ["component"])
     priors = labelled.groupBy("component").agg(F.sum("uses").alias("prior"))
-    priors = materialize(
-        priors.withColumn("prior", F.col("prior") / labelled.agg(F.sum("uses")).scalar()), "priors"
-    )
+    priors = priors.withColumn("prior", F.col("prior") / labelled.agg(F.sum("uses")).scalar())
     counts = (
-        _phrases(labelled, max_words)
+        _split_phrases(labelled, max_words)
         .groupBy("phrase", "length", "component")
         .agg(F.sum("uses").alias("uses"))
         .withColumn("all_uses", F.sum("uses").over(Window.partitionBy("phrase")))
@@ -83,85 +92,14 @@ def telling_phrases(clause_uses: DataFrame, max_words: int) -> DataFrame:
     )
     elsewhere = "coalesce((all_uses - uses) * ln(try_divide(1 - share, 1 - prior)), 0)"
     return (
-        lookup(counts, priors, ["component"])
+        lookup(counts, materialize(priors, "priors"), ["component"], like=labelled)
         .withColumn("lift", F.col("share") / F.col("prior"))
         .where(f"lift >= {MIN_LIFT} AND 2 * (uses * ln(lift) + {elsewhere}) >= {MIN_LOG_LIKELIHOOD}")
         .select("phrase", "length", "component", "uses", "share", "lift")
     )
 
 
-def _complaints(processed: DataFrame, *others: str) -> DataFrame:
-    """One stored row per described complaint: its ``text``, its ``components``, and the least of ``others``."""
-    rows = cleaning.normalize_keys(cleaning.drop_null_keys(processed, ["complaint_id"]), ["component"])
-    complaints = rows.groupBy("complaint_id").agg(
-        F.min("complaint_description").alias("text"),
-        F.collect_set("component").alias("components"),  # a code list, so always short
-        *[F.min(name).alias(name) for name in others],
-    )
-    return materialize(complaints.where("text IS NOT NULL"), "described")
-
-
-def classify_components(processed: DataFrame) -> DataFrame:
-    """The ``predicted_component`` of each complaint that is held out or names none.
-
-    Each telling phrase votes for its component. Without any, the commonest component is predicted.
-    """
-    complaints = _complaints(processed).withColumn("has_label", F.size("components") > 0)
-    trains = F.col("has_label") & ~held_out("complaint_id")
-    training, others = complaints.where(trains), complaints.where(~trains)
-    model = telling_phrases(_clause_uses(_clauses(training)), CLASSIFIER_WORDS)
-
-    # Whole numbers add up to the same in any order, so equal texts cannot get different predictions.
-    vote = F.expr("sum(CAST(1000 * share * ln(lift) AS BIGINT)) AS vote")
-    clauses = materialize(_clauses(others.select("complaint_id", "text")), "clauses")
-    clause_votes = _matches(clauses, model, CLASSIFIER_WORDS).groupBy("clause", "component").agg(vote)
-    votes = (
-        lookup(clauses, materialize(clause_votes, "votes"), ["clause"], "inner")
-        .groupBy("complaint_id", "component")
-        .agg(F.sum("vote").alias("vote"))
-    )
-    winners = first_per_key(votes, ["complaint_id"], [F.desc("vote"), F.asc("component")])
-    commonest = (
-        training.select(F.explode("components").alias("component")).agg(F.mode("component", True)).scalar()
-    )
-    return others.join(winners, "complaint_id", "left").select(
-        "complaint_id", "has_label", F.coalesce("component", commonest).alias("predicted_component")
-    )
-
-
-def defect_themes(processed: DataFrame) -> DataFrame:
-    """One row per theme, such as "water pump leaked", and vehicle that it affects.
-
-    A clause's theme is its longest telling phrase of two words or more. ``component`` is where the theme
-    is mostly filed. ``lift`` is how much more of the vehicle's complaints it takes than of all complaints.
-    """
-    typed = cleaning.coerce_whole(cleaning.normalize_keys(processed, ["make", "model"]), ["model_year"])
-    complaints = _complaints(typed.withColumn("vehicle", F.struct(*VEHICLE)), "vehicle")
-    clauses = materialize(_clauses(complaints), "clauses")
-    uses = _clause_uses(clauses)
-    candidates = telling_phrases(uses, THEME_WORDS).where(f"length >= 2 AND share >= {MIN_THEME_SHARE}")
-    matches = _matches(uses, candidates, THEME_WORDS)
-    best = first_per_key(
-        matches, ["clause"], [F.desc("length"), F.desc("uses"), F.asc("phrase"), F.asc("component")]
-    )
-    clause_themes = materialize(best.select("clause", F.col("phrase").alias("theme"), "component"), "themes")
-
-    affected = materialize(
-        lookup(clauses, clause_themes, ["clause"], "inner")
-        .groupBy("theme", "component", "vehicle")
-        .agg(F.count_distinct("complaint_id").alias("complaints")),
-        "affected",
-    )
-    per_vehicle = materialize(
-        complaints.groupBy("vehicle").agg(F.count("*").alias("vehicle_complaints")), "vehicles"
-    )
-    with_totals = with_group_totals(affected, ["theme"], F.sum("complaints").alias("theme_complaints"))
-    overall_share = F.col("theme_complaints") / per_vehicle.agg(F.sum("vehicle_complaints")).scalar()
-    return lookup(with_totals, per_vehicle, ["vehicle"], like=affected).select(
-        "theme",
-        "component",
-        "theme_complaints",
-        "vehicle.*",
-        "complaints",
-        (F.col("complaints") / F.col("vehicle_complaints") / overall_share).alias("lift"),
-    )
+def match_phrases(clauses: DataFrame, phrases: DataFrame, max_words: int) -> DataFrame:
+    """Each different clause with the rows of ``phrases`` that occur in it."""
+    found = _split_phrases(clauses.select("clause").distinct(), max_words)
+    return lookup(found, materialize(phrases, "phrases"), ["phrase", "length"], "inner")

@@ -1,6 +1,7 @@
 """Cleaning steps for tables of any schema, and the rules that combine them.
 
-A step that is given column names skips those that the table lacks.
+A step that is given column names skips those that the table lacks. Steps that read text strip it first,
+which ``strip=False`` spares where the table is already clean.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from axlemart.functions.names import all_present, column, quote
 from axlemart.functions.nested import FLOAT_TYPES, NESTED_TYPES, json_text, row_digest
 from axlemart.functions.parsing import nan_as_null, parse_number, whole_number
-from axlemart.functions.text import cleaned, key_form, standard_name, upper_stripped
+from axlemart.functions.text import cleaned, key_form, standard_name, stripped, upper_case
 from axlemart.operators.tuning import computed_once
 
 
@@ -100,33 +101,38 @@ def clean_text(df: DataFrame) -> DataFrame:
     return _replace(df, {name: cleaned(name) for name in names_of_type(df, T.StringType)})
 
 
-def convert_text(df: DataFrame, names: Sequence[str], convert: Callable[[str], Column]) -> DataFrame:
+def convert_text(
+    df: DataFrame, names: Sequence[str], convert: Callable[[str], Column], strip: bool = True
+) -> DataFrame:
     """Apply a text function to columns, whatever type they were stored with."""
     names, text = _present(df, names), names_of_type(df, T.StringType)
-    as_text = _replace(df, {name: column(name).cast("string") for name in names if name not in text})
-    return _replace(as_text, {name: convert(name) for name in names})
+    df = _replace(df, {name: column(name).cast("string") for name in names if name not in text})
+    if strip:
+        df = _replace(df, {name: stripped(name) for name in names})
+    return _replace(df, {name: convert(name) for name in names})
 
 
-def upper_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Strip and upper-case columns. Nothing becomes null."""
-    return convert_text(df, names, upper_stripped)
+def upper_text(df: DataFrame, names: Sequence[str], strip: bool = True) -> DataFrame:
+    """Upper-case columns. Nothing becomes null."""
+    return convert_text(df, names, upper_case, strip)
 
 
-def normalize_keys(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def normalize_keys(df: DataFrame, names: Sequence[str], strip: bool = True) -> DataFrame:
     """Bring join keys into key form."""
-    return convert_text(df, names, key_form)
+    return convert_text(df, names, key_form, strip)
 
 
-def coerce_numeric(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def coerce_numeric(df: DataFrame, names: Sequence[str], strip: bool = True) -> DataFrame:
     """Make columns doubles. What is not a number becomes null."""
     numeric = [name for name in names_of_type(df, T.NumericType) if name in names]
     widened = _replace(df, {name: nan_as_null(name).cast("double") for name in numeric})
-    return convert_text(widened, [name for name in names if name not in numeric], parse_number)
+    return convert_text(widened, [name for name in names if name not in numeric], parse_number, strip)
 
 
-def coerce_whole(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def coerce_whole(df: DataFrame, names: Sequence[str], strip: bool = True) -> DataFrame:
     """Make columns bigints. ``2020.0`` is 2020, and what is not a whole number becomes null."""
-    return _replace(coerce_numeric(df, names), {name: whole_number(name) for name in _present(df, names)})
+    numbers = coerce_numeric(df, names, strip)
+    return _replace(numbers, {name: whole_number(name) for name in _present(df, names)})
 
 
 def fill_default(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
@@ -152,18 +158,17 @@ def complete_rows(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return drop_null_keys(df, names).select(*map(quote, names))
 
 
-def drop_repeats(df: DataFrame) -> DataFrame:
-    """Keep one of each set of rows that are equal in all columns; null equals null."""
-    return df.distinct()
+def drop_repeats(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Keep one of each set of rows that are equal in all columns; null equals null.
 
-
-def drop_repeats_narrow(df: DataFrame) -> DataFrame:
-    """``drop_repeats`` for readers that go on with a few columns only.
-
-    Rows are compared by digest, so the optimizer can leave every unused column, above all free text, out
-    of the shuffle. Copies still collapse in each task first.
+    A reader that goes on with some columns only names them in ``keep``. The others, above all free text,
+    still tell rows apart, but cross the shuffle as a digest.
     """
-    return df.withColumn("_digest", row_digest(df.schema)).dropDuplicates(["_digest"]).drop("_digest")
+    kept = _present(df, keep or df.columns)
+    others = T.StructType([member for member in df.schema.fields if member.name not in kept])
+    if not others.fields:
+        return df.distinct()
+    return df.select(*map(quote, kept), row_digest(others).alias("_others")).distinct().drop("_others")
 
 
 def clean_values(df: DataFrame) -> DataFrame:
@@ -172,8 +177,9 @@ def clean_values(df: DataFrame) -> DataFrame:
 
 
 def apply_rules(df: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The table-specific part of cleaning."""
-    typed = coerce_numeric(upper_text(rename_columns(df, rules.renames), rules.upper), rules.numbers)
+    """The table-specific part of cleaning, which follows the generic part."""
+    named = rename_columns(df, rules.renames)
+    typed = coerce_numeric(upper_text(named, rules.upper, strip=False), rules.numbers, strip=False)
     return drop_negative(computed_once(typed, "cleaned"), rules.nonnegative)
 
 

@@ -14,7 +14,7 @@ from axlemart.functions.parsing import is_finite
 from axlemart.functions.text import cleaned
 from axlemart.operators.cleaning import flatten, names_of_type, nans_as_nulls
 from axlemart.operators.ordering import exact_medians
-from axlemart.operators.sets import summary_table, union_all
+from axlemart.operators.sets import small_table, union_all
 from axlemart.operators.star import total
 from axlemart.storage.scratch import materialize
 
@@ -106,7 +106,7 @@ def _cells(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]
 def _for_every_column(columns: Mapping[str, Sequence[str]], figures: DataFrame) -> DataFrame:
     """The figures, with a row of nulls for each column that has none."""
     listed = [(table_name, name) for table_name, names in columns.items() for name in names]
-    every = summary_table(figures.sparkSession, listed, "table_name string, column_name string")
+    every = small_table(figures.sparkSession, listed, "table_name string, column_name string")
     return every.join(figures, COLUMN_KEYS, "left")
 
 

@@ -1,4 +1,4 @@
-"""Stacking and reshaping tables."""
+"""Making and stacking tables."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all(tables).distinct()
 
 
-def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of figures about a job as a DataFrame, which Spark can show without running a task."""
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as a job's figures or a code list, as a table of known size that needs no task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

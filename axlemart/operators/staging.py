@@ -17,7 +17,7 @@ class StageSpec:
     """The ``columns`` to keep, in order, and how to type them. All use their names after ``renames``."""
 
     columns: tuple[str, ...]
-    renames: Mapping[str | int, str] = field(default_factory=dict)
+    renames: Mapping[str, str] = field(default_factory=dict)
     keys: tuple[str, ...] = ()
     numbers: tuple[str, ...] = ()
     whole_numbers: tuple[str, ...] = ()
@@ -25,16 +25,22 @@ class StageSpec:
     dates: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The columns under their names in the processed table."""
+        old_names = {new: old for old, new in self.renames.items()}
+        return [old_names.get(name, name) for name in self.columns]
+
 
 def stage(processed: DataFrame, spec: StageSpec) -> DataFrame:
-    """One staged row per processed row. Raises ``ValueError`` if a column is absent."""
+    """One staged row per cleaned row. Raises ``ValueError`` if a column is absent."""
     rows = cleaning.select_existing(cleaning.rename_columns(processed, spec.renames), spec.columns)
     absent = [name for name in spec.columns if name not in rows.columns]
     if absent:
         raise ValueError(f"Cannot stage a table that lacks: {', '.join(absent)}")
-    rows = cleaning.normalize_keys(rows, spec.keys)
-    rows = cleaning.coerce_numeric(rows, spec.numbers)
-    rows = cleaning.convert_text(rows, spec.flags, parse_flag)
-    rows = cleaning.convert_text(rows, spec.dates, parse_compact_date)
-    rows = cleaning.coerce_whole(rows, spec.whole_numbers)
+    rows = cleaning.normalize_keys(rows, spec.keys, strip=False)
+    rows = cleaning.coerce_numeric(rows, spec.numbers, strip=False)
+    rows = cleaning.convert_text(rows, spec.flags, parse_flag, strip=False)
+    rows = cleaning.convert_text(rows, spec.dates, parse_compact_date, strip=False)
+    rows = cleaning.coerce_whole(rows, spec.whole_numbers, strip=False)
     return computed_once(cleaning.fill_default(rows, spec.defaults), "staged")

@@ -99,15 +99,14 @@ def build_dimension(dimension: Dimension, tables: Iterable[DataFrame]) -> DataFr
 
 
 def with_foreign_keys(rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Swap each dimension's columns for its key. A row that names no member stays, with a null key."""
+    """Add each dimension's key. A row that names no member stays, with a null key."""
     keyed = rows
     for dimension, table in dimensions.items():
         keyed = lookup(keyed, table.select(dimension.key, *dimension.columns), dimension.columns, like=rows)
-        keyed = keyed.drop(*dimension.columns)
     return keyed
 
 
-def _at_grain(fact: Fact, staged: DataFrame) -> DataFrame:
+def at_business_grain(fact: Fact, staged: DataFrame) -> DataFrame:
     """The fact's rows, with business columns where the keys will be.
 
     Rows that name no member will share the null key, so they are merged here already.
@@ -137,7 +136,7 @@ def build_star(
     dimensions = list(dict.fromkeys(dimension for group in needed for dimension in group))
 
     grouped = for_each(
-        spark, lambda fact: materialize(_at_grain(fact, staged(fact.source)), fact.name), facts
+        spark, lambda fact: materialize(at_business_grain(fact, staged(fact.source)), fact.name), facts
     )
     at_grain = dict(zip(facts, grouped))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlemart.concurrency import for_each
 from axlemart.operators.profiling import named, shape
-from axlemart.operators.sets import summary_table, union_all
+from axlemart.operators.sets import small_table, union_all
 from axlemart.plans import stages
 from axlemart.plans.warehouse import RefreshStopped, Warehouse
 from axlemart.sinks.relational import target_from_settings
@@ -45,7 +45,7 @@ def refresh_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("table_name", F.col("duplicate_rows").alias("raw_duplicate_rows"))
     )
     return (
-        summary_table(spark, sources, "dataset_key string, table_name string")
+        small_table(spark, sources, "dataset_key string, table_name string")
         .join(summaries["clean"], "table_name")
         .join(repeats, "table_name")
         .select("dataset_key", "raw_rows", "raw_duplicate_rows", "processed_rows")
@@ -99,7 +99,7 @@ def export_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inventory(layer: Layer) -> DataFrame:
-    nothing = summary_table(layer.spark, [], "table_name string, row_count bigint, column_count int")
+    nothing = small_table(layer.spark, [], "table_name string, row_count bigint, column_count int")
     return union_all([nothing, *[named(name, shape(layer.read(name))) for name in layer.names()]])
 
 

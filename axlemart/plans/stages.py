@@ -14,7 +14,7 @@ from axlemart.concurrency import for_each, together
 from axlemart.functions.names import all_present
 from axlemart.operators import cleaning
 from axlemart.operators.profiling import named, table_profile
-from axlemart.operators.sets import summary_table, union_all
+from axlemart.operators.sets import small_table, union_all
 from axlemart.operators.staging import stage
 from axlemart.operators.star import Dimension, Fact, build_star, total
 from axlemart.plans.recipe import Recipe, processed_name
@@ -72,7 +72,7 @@ def ingest(
         for table in loaded
         for spec, row_count in table.items()
     ]
-    return summary_table(raw.spark, summary, _INGEST_SUMMARY)
+    return small_table(raw.spark, summary, _INGEST_SUMMARY)
 
 
 def _report_files(unpacked: Unpacked, reports: Layer) -> Counter:
@@ -89,7 +89,7 @@ def _report_files(unpacked: Unpacked, reports: Layer) -> Counter:
 def profile(layer: Layer) -> DataFrame:
     """Shape, types, missing values and repeated rows of every table, with one row per column."""
     profiles = [named(name, table_profile(layer.read(name))) for name in layer.names()]
-    return union_all([summary_table(layer.spark, [], _PROFILE), *profiles])
+    return union_all([small_table(layer.spark, [], _PROFILE), *profiles])
 
 
 def clean(raw: Layer, processed: Layer, recipe: Recipe) -> DataFrame:
@@ -106,7 +106,7 @@ def clean(raw: Layer, processed: Layer, recipe: Recipe) -> DataFrame:
         distinct_rows = distinct.get["rows"] if raw_rows else 0
         return name, processed_name(name), raw_rows, raw_rows - distinct_rows, distinct_rows - kept, kept
 
-    return summary_table(raw.spark, for_each(raw.spark, clean_table, raw.names()), _CLEAN_SUMMARY)
+    return small_table(raw.spark, for_each(raw.spark, clean_table, raw.names()), _CLEAN_SUMMARY)
 
 
 def staged_table(processed: Layer, recipe: Recipe, source: str) -> DataFrame:
@@ -156,4 +156,4 @@ def export(curated: Layer, folder: str, target: Target) -> DataFrame:
         copies = together(spark, read_csv(spark, csv_folder, table.schema).count, target.read(name).count)
         return name, *copies, script
 
-    return summary_table(spark, for_each(spark, export_table, curated.names()), _EXPORT_SUMMARY)
+    return small_table(spark, for_each(spark, export_table, curated.names()), _EXPORT_SUMMARY)

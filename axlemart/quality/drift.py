@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlemart.functions.calendar import week_start
-from axlemart.operators.cleaning import drop_null_keys
+from axlemart.functions.calendar import month_start, week_start
+from axlemart.operators.cleaning import complete_rows, drop_null_keys
 
 MISSING_RATE_TOLERANCE = Fraction(1, 10)
 
@@ -60,3 +60,14 @@ def missing_rate_drift(
         F.try_divide("missed_before", "rows_before").alias("baseline_rate"),
         F.coalesce(drifted, F.lit(False)).alias("drifted"),
     )
+
+
+def arrival_lag(details: DataFrame, days: Sequence[int] = (7, 30, 180)) -> DataFrame:
+    """Per month of receipt, the share of its rows that reached the file within so many days."""
+    lag = F.datediff("date_added", "date_received")
+    shares = [F.avg((lag <= limit).cast("int")).alias(f"within_{limit}_days") for limit in days]
+    return (
+        complete_rows(details, ["date_received", "date_added"])
+        .groupBy(month_start("date_received").alias("month_start"))
+        .agg(F.count("*").alias("row_count"), *shares, F.max(lag).alias("longest_lag_days"))
+    )

@@ -14,7 +14,7 @@ from axlemart.operators.sets import union_all
 from axlemart.operators.sketches import column_cardinality
 from axlemart.operators.tuning import spread
 from axlemart.plans import stages
-from axlemart.quality import drift, keys, reconciliation, records
+from axlemart.quality import drift, keys, positions, reconciliation, records
 from axlemart.sources.delimited import headers
 from axlemart.sources.reader import files_of
 from axlemart.sources.unpacking import unpack
@@ -107,7 +107,7 @@ def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a candidate star schema, fail if its keys are unsound, and compare its totals with the sources."""
+    """Build a candidate star, fail if its keys are unsound, and compare its totals with the sources."""
     processed, candidate = Mart(spark, data_dir).processed_layer(), Layer.scratch(spark, "candidate")
     stages.model(processed, candidate, RECIPE)
     reconciliation.require_sound_keys(RECIPE, candidate.read)
@@ -128,6 +128,16 @@ def match_unrated_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_vehicles_by_vin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle that a complaint without a vehicle key must mean, going by other rows with its vin."""
+    return keys.vehicles_by_vin(Mart(spark, data_dir).complaint_details(repeats_ok=True))
+
+
+def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose coordinates are swapped, impossible, zero or far from the rest of their town."""
+    return positions.misplaced(Mart(spark, data_dir).processed(STATIONS, repeats_ok=True))
+
+
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makes, models, states and cities that are spelled in several ways, with the commonest spelling."""
     raw = Mart(spark, data_dir).raw_tables()
@@ -151,3 +161,8 @@ def weekly_missing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the weekly complaint deliveries in which a column is suddenly much emptier."""
     watched = [*VEHICLE, "component", "city", "state", "vin", "mileage"]
     return drift.missing_rate_drift(Mart(spark, data_dir).complaint_details(), "date_added", watched)
+
+
+def complaint_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's complaints reached the file, and so how long its figures stay provisional."""
+    return drift.arrival_lag(Mart(spark, data_dir).complaint_details())

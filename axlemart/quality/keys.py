@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.functions.names import ascending
-from axlemart.functions.text import key_form
-from axlemart.operators.cleaning import complete_rows, drop_null_keys
+from axlemart.functions.names import all_present, ascending
+from axlemart.operators.cleaning import complete_rows, drop_null_keys, normalize_keys
 from axlemart.operators.fuzzy import similar_names
+from axlemart.operators.joins import lookup
 from axlemart.operators.ranking import first_per_key
 from axlemart.operators.sets import union_all
 from axlemart.operators.tuning import computed_once
@@ -67,10 +67,28 @@ def closest_rated_models(complaints: DataFrame, economy: DataFrame, max_distance
     return unrated.join(best, list(VEHICLE), "left")
 
 
+def vehicles_by_vin(details: DataFrame) -> DataFrame:
+    """Complete the rows that lack part of their vehicle, where their vin always names the same one.
+
+    A row whose own make, model or year contradicts that vehicle is left out.
+    """
+    rows = materialize(drop_null_keys(details, ["vin"]).select("record_id", "vin", *VEHICLE), "vins")
+    named = rows.where(all_present(VEHICLE)).select("vin", F.struct(*VEHICLE).alias("vehicle"))
+    per_vin = named.groupBy("vin").agg(F.min("vehicle").alias("known"), F.max("vehicle").alias("greatest"))
+    unambiguous = materialize(per_vin.where("known = greatest").select("vin", "known"), "known-vins")
+    return (
+        lookup(rows.where(~all_present(VEHICLE)), unambiguous, ["vin"], "inner")
+        .where(" AND ".join(f"coalesce({name} = known.{name}, true)" for name in VEHICLE))
+        .select("record_id", "vin", "known.*")
+        .distinct()
+    )
+
+
 def spelling_variants(key_columns: Iterable[DataFrame]) -> DataFrame:
     """The key values that merge several raw spellings. Columns of the same name are pooled."""
     cells = union_all(table.unpivot([], None, "key_name", "spelling") for table in key_columns)
-    spellings = cells.groupBy("key_name", "spelling").count().withColumn("key_value", key_form("spelling"))
+    counted = cells.groupBy("key_name", "spelling").count()
+    spellings = normalize_keys(counted.withColumn("key_value", F.col("spelling")), ["key_value"])
     return (
         drop_null_keys(computed_once(spellings, "spellings"), ["key_value"])
         .groupBy("key_name", "key_value")

@@ -30,7 +30,8 @@ def with_reasons(processed: DataFrame) -> DataFrame:
         "bad_injuries": F.isnotnull("injuries") & F.isnull(parse_number("injuries")),
         "bad_deaths": F.isnotnull("deaths") & F.isnull(parse_number("deaths")),
     }
-    typed = cleaning.coerce_whole(cleaning.normalize_keys(copies, [make, model]), [year])
+    keyed = cleaning.normalize_keys(copies, [make, model], strip=False)
+    typed = cleaning.coerce_whole(keyed, [year], strip=False)
     return typed.withColumn("reasons", _names_where(faults)).drop(*staged)
 
 

@@ -1,7 +1,7 @@
 WITH spellings AS (
     SELECT column_name AS key_name, value AS spelling, count(*) AS n,
-           upper(replace(regexp_replace(value, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'SS'))
-               AS key_value
+           upper(replace(regexp_replace(value, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+               'ß', 'SS')) AS key_value
     FROM raw_cells
     WHERE column_name IN ('make', 'model', 'state', 'city')
     GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from axlemart.operators.cleaning import complete_rows, drop_null_keys
 from axlemart.operators.joins import lookup
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import HARMED, VEHICLE
 
@@ -27,7 +27,7 @@ def rollup(staged: DataFrame) -> DataFrame:
         F.sum("deaths").alias("total_deaths"),
     )
     # A rollup of no rows is empty, but the grand total must exist.
-    grand_total = summary_table(staged.sparkSession, [(0,)], "depth int")
+    grand_total = small_table(staged.sparkSession, [(0,)], "depth int")
     return (
         levels.unionByName(grand_total, allowMissingColumns=True)
         .groupBy("depth", *VEHICLE)

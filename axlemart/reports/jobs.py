@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from axlemart.operators.cleaning import clean_values
 from axlemart.operators.staging import stage
 from axlemart.reports import cases, complaints, economy, estimates, scorecards, stations, trends
 from axlemart.vehicles.mart import Mart
@@ -116,6 +117,12 @@ def station_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.mix_by_state(Mart(spark, data_dir).staged(STATIONS))
 
 
+def fuel_supply_for_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations at which each kind of rated vehicle can fill up, matching fuel names to station codes."""
+    mart = Mart(spark, data_dir)
+    return stations.supply_per_rated_fuel(mart.staged(ECONOMY, repeats_ok=True), mart.staged(STATIONS))
+
+
 def connector_mix_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which connectors each operator's stations offer."""
     return stations.connector_mix(Mart(spark, data_dir).raw(STATIONS))
@@ -142,8 +149,9 @@ def approx_mileage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that dominate a raw delivery, found in one pass before it is cleaned."""
-    return estimates.frequent_vehicles(stage(Mart(spark, data_dir).raw(COMPLAINTS), STAGED_COMPLAINTS))
+    """The vehicles that dominate a raw delivery, found in one pass with repeated rows left in."""
+    every_row = clean_values(Mart(spark, data_dir).raw(COMPLAINTS))
+    return estimates.frequent_vehicles(stage(every_row, STAGED_COMPLAINTS))
 
 
 def approx_rolling_vins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH offers AS (
     SELECT id, nullif(nullif(nullif(upper(replace(regexp_replace(COLUMNS('network_name|connector'),
-               '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), 'ß', 'SS')), ''), 'NAN'), 'NONE') AS '\0'
+               '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+               'ß', 'SS')), ''), 'NAN'), 'NONE') AS '\0'
     FROM (SELECT id, network.name AS network_name, unnest(connectors) AS connector FROM fuel_stations)
 )
 SELECT network_name, connector, count(DISTINCT id) AS station_count,

@@ -11,20 +11,35 @@ from axlemart.functions.geo import valid_coordinates
 from axlemart.functions.names import ascending
 from axlemart.operators.cleaning import drop_null_keys, flatten, normalize_keys
 from axlemart.operators.joins import lookup, null_safe_join, with_group_totals
+from axlemart.operators.nearest import nearest_neighbours
+from axlemart.operators.proximity import proximity_clusters
 from axlemart.operators.ranking import first_per_key
-from axlemart.operators.spatial import nearest_neighbours, proximity_clusters
-from axlemart.storage.scratch import materialize
-from axlemart.vehicles.recipe import OPEN
+from axlemart.operators.sets import small_table
+from axlemart.vehicles.recipe import OPEN, VEHICLE
 
 # The station fuel codes that get a column of their own.
 FUEL_CODES = ("ELEC", "E85", "LPG", "CNG", "BD", "RD", "LNG", "HY")
 
+# The station fuels that a vehicle can run on, by the name of the fuel that it is rated for.
+USABLE_FUELS = {
+    "CNG": ("CNG",),
+    "DIESEL": ("BD", "RD"),
+    "ELECTRICITY": ("ELEC",),
+    "GASOLINE OR E85": ("E85",),
+    "HYDROGEN": ("HY",),
+    "LPG": ("LPG",),
+}
+
+
+def _open_and_named(staged: DataFrame) -> DataFrame:
+    return staged.where((F.col("status_code") == OPEN) & F.isnotnull("station_name"))
+
 
 def mix_by_state(staged: DataFrame) -> DataFrame:
     """A cross table of open, named stations by state and fuel."""
     fuel = F.col("fuel_type")
     return (
-        staged.where((F.col("status_code") == OPEN) & F.isnotnull("station_name"))
+        _open_and_named(staged)
         .groupBy("state")
         .agg(
             *[F.count_if(fuel == code).alias(code.lower()) for code in FUEL_CODES],
@@ -35,6 +50,26 @@ def mix_by_state(staged: DataFrame) -> DataFrame:
     )
 
 
+def supply_per_rated_fuel(economy: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per alternative fuel of the ratings: its vehicles, and the open stations and states that serve them."""
+    pairs = [(code, name) for name, codes in USABLE_FUELS.items() for code in codes]
+    supply = (
+        _open_and_named(staged)
+        .join(small_table(staged.sparkSession, pairs, "fuel_type string, rated_fuel string"), "fuel_type")
+        .groupBy("rated_fuel")
+        .agg(F.count("*").alias("open_stations"), F.count_distinct("state").alias("states_served"))
+    )
+    return (
+        drop_null_keys(economy, VEHICLE)
+        .where(F.col("fuel_type").isin(*USABLE_FUELS))
+        .groupBy(F.col("fuel_type").alias("rated_fuel"))
+        .agg(F.count_distinct(*VEHICLE).alias("vehicle_count"))
+        .join(supply, "rated_fuel", "left")
+        .fillna(0)
+        .withColumn("stations_per_vehicle", F.col("open_stations") / F.col("vehicle_count"))
+    )
+
+
 def connector_mix(raw: DataFrame) -> DataFrame:
     """Per operator and connector, the stations that offer it, from the nested raw fields."""
     listed = flatten(raw).select(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from axlemart.functions.names import column, quote
 from axlemart.functions.parsing import parse_boolean, parse_integer, parse_number
+from axlemart.functions.text import stripped
+from axlemart.operators.cleaning import convert_text
 
 # The spellings of "no value" in delimited text and XML. They match a whole, unstripped field.
 MISSING_TOKENS = (
@@ -23,10 +26,10 @@ PARSERS = {"bigint": parse_integer, "double": parse_number, "boolean": parse_boo
 MAX_COLUMNS = 5000
 
 
-def unless_missing(value: str) -> Column:
-    """The SQL expression ``value``, or null where it is a missing token."""
+def unless_missing(name: str) -> Column:
+    """The text, or null where it is a missing token."""
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"IF({value} IN ({tokens}), NULL, {value})")
+    return F.expr(f"IF({quote(name)} IN ({tokens}), NULL, {quote(name)})")
 
 
 def infer_types(cells: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def infer_types(cells: DataFrame) -> DataFrame:
     fits = [F.count(parse("value")).alias(f"as_{sql_type}") for sql_type, parse in PARSERS.items()]
     first_fit = " ".join(f"WHEN as_{sql_type} THEN '{sql_type}'" for sql_type in PARSERS)
     return (
-        cells.groupBy("column_name")
+        cells.withColumn("value", stripped("value"))
+        .groupBy("column_name")
         .agg(F.min("position").alias("position"), F.count("value").alias("value_count"), *fits)
         .selectExpr(
             "column_name",
@@ -70,18 +74,16 @@ def storable_names(names: Iterable[str]) -> list[str]:
     return result
 
 
-def typed_table(rows: DataFrame, values: Iterable[str], types: Mapping[str, str]) -> DataFrame:
-    """``file_id`` and one typed column per entry of ``types``, from the SQL for its text in ``values``."""
-    names = storable_names(types)
-    text = rows.select("file_id", *[unless_missing(value).alias(name) for name, value in zip(names, values)])
+def typed_table(rows: DataFrame, texts: Iterable[Column], types: Mapping[str, str]) -> DataFrame:
+    """``file_id`` and one typed column per entry of ``types``, parsed from its counterpart in ``texts``."""
+    columns = dict(zip(storable_names(types), types.values()))
+    table = rows.select("file_id", *texts).toDF("file_id", *columns)
+    table = convert_text(table, list(columns), unless_missing, strip=False)
+    for sql_type in sorted(set(columns.values()) - {"string"}):
+        parse = PARSERS.get(sql_type) or partial(_try_cast, sql_type)
+        table = convert_text(table, [name for name in columns if columns[name] == sql_type], parse)
+    return table
 
-    def typed(name: str, sql_type: str) -> Column:
-        if sql_type in PARSERS:
-            return PARSERS[sql_type](name).alias(name)
-        return (
-            column(name)
-            if sql_type == "string"
-            else F.expr(f"try_cast({quote(name)} AS {sql_type})").alias(name)
-        )
 
-    return text.select("file_id", *map(typed, names, types.values()))
+def _try_cast(sql_type: str, name: str) -> Column:
+    return column(name).try_cast(sql_type)

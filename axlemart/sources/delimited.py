@@ -99,4 +99,6 @@ def read_delimited(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
     wanted = F.lit(list(types)).cast("array<string>")
     slots = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     records = skip_overlong(split_records(unpacked, spec, slots=slots))
-    return typed_table(records, [f"get(fields, slots[{index}])" for index in range(len(types))], types)
+    return typed_table(
+        records, [F.expr(f"get(fields, slots[{index}])") for index in range(len(types))], types
+    )

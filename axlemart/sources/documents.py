@@ -2,112 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from axlemart.sources.columns import fetch_columns, infer_types, storable_names, typed_table, unless_missing
 from axlemart.sources.spec import SourceSpec
 from axlemart.sources.unpacking import Unpacked
 
-# The first letters of the types that a JSON number is parsed to: BIGINT, DECIMAL and DOUBLE.
-_NUMBER_KINDS = "('BIG', 'DEC', 'DOU')"
+# The kinds of JSON value that each column type holds, from the narrowest type to the widest.
+_NUMBERS = ("BIGINT", "DECIMAL", "DOUBLE")
+_KINDS = {"bigint": ("BIGINT",), "double": _NUMBERS, "boolean": ("BOOLEAN",), "array<string>": ("ARRAY",)}
 
 
-def _kind(value: str) -> str:
-    return f"left(schema_of_variant({value}), 3)"
+def read_xml(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
+    """One row per child of the root. Undeclared columns get their types as delimited text does."""
+    records = _parse(unpacked, "string")
+    types = spec.declared_types()
+    undeclared = F.when(~F.col("column_name").isin(list(types)), unless_missing("value"))
+    for row in fetch_columns(infer_types(_cells(records).withColumn("value", undeclared))):
+        types.setdefault(row.column_name, row.inferred_type)
+    return typed_table(records, [F.try_element_at("fields", F.lit(name)) for name in types], types)
+
+
+def read_json(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
+    """One row per record, with nested fields under dotted names. Lists stay whole and text is untouched."""
+    records = _parse(unpacked, "variant")
+    declared = spec.declared_types()
+    columns = {name: _declared_field(name, sql_type) for name, sql_type in declared.items()}
+    for name, sql_type in _json_types(records).items():
+        if name not in declared:
+            columns[name] = F.try_element_at("fields", F.lit(name)).try_cast(sql_type)
+    return records.select("file_id", *columns.values()).toDF("file_id", *storable_names(columns))
 
 
-def _parsed(unpacked: Unpacked, value_type: str) -> DataFrame:
+def _parse(unpacked: Unpacked, value_type: str) -> DataFrame:
     records = unpacked.blocks.select("file_id", F.explode("records").alias("record"))
     return records.withColumn("fields", F.from_json("record", f"map<string, {value_type}>"))
 
 
 def _cells(records: DataFrame) -> DataFrame:
+    # A plain explode would first test for an empty record, and parse every record again to do so.
     cells = records.select(F.posexplode_outer("fields").alias("position", "column_name", "value"))
     return cells.where("position IS NOT NULL")
 
 
-def _with_values(records: DataFrame, names: list[str]) -> DataFrame:
-    """Add ``name_0``, ``value_0``, ``name_1`` and so on, so that no name has to be written in SQL."""
-    labels = [F.lit(name).alias(f"name_{index}") for index, name in enumerate(names)]
-    values = [
-        F.try_element_at("fields", F.lit(name)).alias(f"value_{index}") for index, name in enumerate(names)
-    ]
-    return records.select("file_id", "record", *labels, *values)
-
-
-def read_xml(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
-    """One row per child of the root. Undeclared columns get their types as delimited text does."""
-    records = _parsed(unpacked, "string")
-    types = spec.declared_types()
-    undeclared = F.when(~F.col("column_name").isin(list(types)), unless_missing("value"))
-    for row in fetch_columns(infer_types(_cells(records).withColumn("value", undeclared))):
-        types.setdefault(row.column_name, row.inferred_type)
-    return typed_table(
-        _with_values(records, list(types)), [f"value_{index}" for index in range(len(types))], types
-    )
+def _kind(value: Column) -> Column:
+    """A JSON value's type without its parameters, such as ARRAY or DECIMAL. That of null is VOID."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
-def _json_columns(records: DataFrame) -> dict[str, str]:
+def _json_types(records: DataFrame) -> dict[str, str]:
     """The narrowest type that holds each field's values. Mixed fields, and list elements, become text."""
-    found = (
-        fetch_columns(
-            _cells(records)
-            .selectExpr("column_name", "position", f"nullif({_kind('value')}, 'VOI') AS kind")
-            .groupBy("column_name", "kind")
-            .agg(F.min("position").alias("position"))
-            .groupBy("column_name")
-            .agg(
-                F.min("position").alias("position"),
-                F.count("kind").alias("kinds"),
-                F.expr(
-                    f"CASE WHEN every(kind = 'BIG') THEN 'bigint' WHEN every(kind IN {_NUMBER_KINDS}) THEN 'double' "
-                    "WHEN every(kind = 'BOO') THEN 'boolean' WHEN every(kind = 'ARR') THEN 'array<string>' "
-                    "ELSE 'string' END AS sql_type"
-                ),
-            )
-        )
+    kinds = F.array_remove(F.collect_set("kind"), "VOID").alias("kinds")
+    fields = fetch_columns(
+        _cells(records)
+        .groupBy("column_name", _kind(F.col("value")).alias("kind"))
+        .agg(F.min("position").alias("position"))
+        .groupBy("column_name")
+        .agg(F.min("position").alias("position"), kinds)
     )
 
-    def is_null_object(row) -> bool:
-        return not row.kinds and any(other.column_name.startswith(row.column_name + ".") for other in found)
-
-    return {row.column_name: row.sql_type for row in found if not is_null_object(row)}
+    def is_null_object(field: Row) -> bool:
+        prefix = field.column_name + "."
+        return not field.kinds and any(other.column_name.startswith(prefix) for other in fields)
 
+    def narrowest(field: Row) -> str:
+        fitting = (name for name, held in _KINDS.items() if field.kinds and set(field.kinds) <= set(held))
+        return next(fitting, "string")
 
-def _as_text(value: str, number_text: str) -> str:
-    kind = _kind(value)
-    return (
-        f"CASE WHEN {kind} = 'STR' THEN CAST({value} AS STRING) WHEN {kind} IN {_NUMBER_KINDS} THEN {number_text} END"
-    )
+    return {field.column_name: narrowest(field) for field in fields if not is_null_object(field)}
 
 
-def _as_declared(index: int, sql_type: str) -> str:
-    """SQL for a declared field. A number may stand for text; any other ill-typed value is null."""
-    value = f"value_{index}"
+def _declared_field(name: str, sql_type: str) -> Column:
+    """A field as its declared type. A number may stand for text; any other ill-typed value is null."""
+    value = F.try_element_at("fields", F.lit(name))
     if sql_type == "string":
-        # The parsed value has lost the ".0" of a number, so that rare case reads the record again.
-        return _as_text(value, f"from_json(record, 'map<string, string>')[name_{index}]")
+        # A parsed number has lost its ".0", so that rare case reads the record again.
+        return _as_text(value, F.try_element_at(F.from_json("record", "map<string, string>"), F.lit(name)))
     if sql_type == "array<string>":
-        return (
-            f"transform(try_cast({value} AS array<variant>), item -> {_as_text('item', 'CAST(item AS STRING)')})"
-        )
-    kinds = {"bigint": "('BIG')", "double": _NUMBER_KINDS, "boolean": "('BOO')"}.get(sql_type)
-    converted = f"try_cast({value} AS {sql_type})"
-    return f"IF({_kind(value)} IN {kinds}, {converted}, NULL)" if kinds else converted
+        return F.transform(value.try_cast("array<variant>"), lambda item: _as_text(item, item.cast("string")))
+    if sql_type in _KINDS:
+        return F.when(_kind(value).isin(*_KINDS[sql_type]), value.try_cast(sql_type))
+    return value.try_cast(sql_type)
 
 
-def read_json(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
-    """One row per record, with nested fields under dotted names. Lists stay whole and text is untouched."""
-    records = _parsed(unpacked, "variant")
-    declared = spec.declared_types()
-    types = declared | {name: found for name, found in _json_columns(records).items() if name not in declared}
-    values = [
-        _as_declared(index, sql_type) if name in declared else f"try_cast(value_{index} AS {sql_type})"
-        for index, (name, sql_type) in enumerate(types.items())
-    ]
-    return (
-        _with_values(records, list(types))
-        .selectExpr("file_id", *values)
-        .toDF("file_id", *storable_names(types))
-    )
+def _as_text(value: Column, if_number: Column) -> Column:
+    kind = _kind(value)
+    return F.when(kind == "STRING", value.cast("string")).when(kind.isin(*_NUMBERS), if_number)

@@ -11,7 +11,7 @@ from axlemart.concurrency import for_each
 from axlemart.functions.text import standard_name_of
 from axlemart.operators.cleaning import rename_columns, select_existing
 from axlemart.operators.profiling import column_profile
-from axlemart.operators.sets import summary_table, union_all
+from axlemart.operators.sets import small_table, union_all
 from axlemart.plans import stages
 from axlemart.sources import delimited
 from axlemart.sources.landing import land_downloads
@@ -102,7 +102,7 @@ def overlong_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that ingestion drops for having too many fields, so that they can be repaired."""
     specs = delimited_specs(Mart(spark, data_dir).catalog())
     unpacked = _unpack(spark, data_dir, *specs)
-    nothing = summary_table(spark, [], "dataset_key string, file_id bigint, width int, fields array<string>")
+    nothing = small_table(spark, [], "dataset_key string, file_id bigint, width int, fields array<string>")
     records = [
         _of_dataset(spec, delimited.split_records(unpacked.of(spec), spec).drop("names")) for spec in specs
     ]
@@ -118,7 +118,7 @@ def scan_source(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = column_profile(read_records(unpacked, spec)).where("column_name != 'file_id'")
         return _of_dataset(spec, columns.select("column_name", "data_type", "filled_count"))
 
-    nothing = summary_table(
+    nothing = small_table(
         spark, [], "dataset_key string, column_name string, data_type string, filled_count bigint"
     )
     return union_all([nothing, *for_each(spark, describe, specs)])

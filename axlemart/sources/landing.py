@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from axlemart.operators.sets import summary_table, union_all
+from axlemart.operators.sets import small_table, union_all
 from axlemart.operators.tuning import spread
 from axlemart.sources.blobs import store_file
 from axlemart.sources.spec import SourceSpec
@@ -68,7 +68,7 @@ def fetch_urls(urls: DataFrame, folder: str, specs: Sequence[SourceSpec] = ()) -
 def fetch_sources(spark: SparkSession, specs: Sequence[SourceSpec], folder: str) -> DataFrame:
     """Download the one ``url`` of each spec that has one."""
     urls = [(spec.dataset_key, spec.url) for spec in specs if spec.url]
-    listed = summary_table(spark, urls, "dataset_key string, url string")
+    listed = small_table(spark, urls, "dataset_key string, url string")
     return fetch_urls(listed.withColumn("file_id", F.xxhash64("dataset_key", "url")), folder, specs)
 
 
@@ -82,7 +82,7 @@ def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
 
 def list_landed(spark: SparkSession, specs: Sequence[SourceSpec], folder: str) -> DataFrame:
     """The manifest of files that something else has put into the landing folder. None is opened."""
-    manifests = [summary_table(spark, [], MANIFEST)]
+    manifests = [small_table(spark, [], MANIFEST)]
     for spec in specs:
         dataset_folder = paths.join(folder, _folder_name(spec.dataset_key))
         if paths.exists(spark, dataset_folder):

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from axlemart.functions.names import quote
 from axlemart.functions.nested import row_digest
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.operators.tuning import spread
 from axlemart.storage import paths
 from axlemart.storage.keyed import KeyedTable
@@ -71,7 +71,7 @@ class StreamJob(ABC):
 
     def _rows_or_empty(self, table: KeyedTable, schema: str) -> DataFrame:
         stored = table.read()
-        return summary_table(self.spark, [], schema) if stored is None else stored
+        return small_table(self.spark, [], schema) if stored is None else stored
 
 
 def first_sightings(stream: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from axlemart.functions.calendar import week_start
-from axlemart.incremental.merging import add_totals, recompute_groups
+from axlemart.incremental.merging import recompute_groups
 from axlemart.operators.cleaning import clean_values, drop_null_keys
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.operators.staging import stage
-from axlemart.operators.star import aggregate, with_foreign_keys
+from axlemart.operators.star import at_business_grain, with_foreign_keys
 from axlemart.reports.trends import first_alerts, first_receipts
 from axlemart.storage import paths
 from axlemart.storage.scratch import materialize
@@ -35,7 +35,7 @@ class ProcessedComplaints(StreamJob):
         if not any(
             name.endswith(".parquet") for name in paths.list_names(self.spark, self._path("processed"))
         ):
-            return summary_table(self.spark, [], COMPLAINT_COLUMNS)
+            return small_table(self.spark, [], COMPLAINT_COLUMNS)
         return self.spark.read.parquet(self._path("processed"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -47,31 +47,35 @@ class ProcessedComplaints(StreamJob):
 
 
 class LiveComplaintFact(StreamJob):
-    """Adds each new row to the complaint fact, under the keys of stored dimensions."""
+    """Keeps the complaint fact current, under the keys of stored dimensions.
+
+    Totals are kept by vehicle and place, and get their keys on the way out. So the lookups see one row per
+    changed group, and a batch never reads the stored fact.
+    """
+
+    _BUSINESS_GRAIN = (*DIM_VEHICLE.columns, *DIM_LOCATION.columns, *FACT_COMPLAINTS.attributes)
+    _COLUMNS = (
+        "vehicle_key bigint, location_key bigint, component string, complaint_count bigint, "
+        "total_injuries double, total_deaths double"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, vehicles: DataFrame, locations: DataFrame):
         super().__init__(spark, folder)
         self._dimensions = {DIM_VEHICLE: vehicles, DIM_LOCATION: locations}
-        self._fact = self._table("fact", FACT_COMPLAINTS.grain)
+        self._fact = self._table("fact", self._BUSINESS_GRAIN)
 
     def result(self) -> DataFrame:
-        return self._rows_or_empty(
-            self._fact,
-            "vehicle_key bigint, location_key bigint, component string, complaint_count bigint, "
-            "total_injuries double, total_deaths double",
-        )
+        """The fact. Vehicles and places that the dimensions do not know yet share the null key."""
+        sums = [F.sum(measure.name).alias(measure.name) for measure in FACT_COMPLAINTS.measures]
+        return self._rows_or_empty(self._fact, self._COLUMNS).groupBy(*FACT_COMPLAINTS.grain).agg(*sums)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return first_sightings(clean_values(stream), STAGED_COMPLAINTS.columns).writeStream.foreachBatch(
-            self._store
-        )
+        new_rows = first_sightings(clean_values(stream), STAGED_COMPLAINTS.source_columns)
+        totals = at_business_grain(FACT_COMPLAINTS, stage(new_rows, STAGED_COMPLAINTS))
+        return totals.writeStream.outputMode("update").foreachBatch(self._store)
 
-    def _store(self, new_rows: DataFrame, batch: int) -> None:
-        groups = [*DIM_VEHICLE.columns, *DIM_LOCATION.columns, *FACT_COMPLAINTS.attributes]
-        amounts = materialize(
-            aggregate(stage(new_rows, STAGED_COMPLAINTS), groups, FACT_COMPLAINTS.measures), "amounts"
-        )
-        add_totals(self._fact, batch, with_foreign_keys(amounts, self._dimensions))
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        self._fact.upsert(batch, with_foreign_keys(materialize(changed, "changed"), self._dimensions))
 
 
 class WeeklyComplaints(StreamJob):
@@ -91,7 +95,7 @@ class WeeklyComplaints(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         met = F.array(*[F.when(F.expr(condition), name) for name, condition in self.COUNTS.items()])
         claims = (
-            drop_null_keys(complaint_details(stream), ["complaint_id", "date_received"])
+            drop_null_keys(complaint_details(clean_values(stream)), ["complaint_id", "date_received"])
             .select(
                 week_start("date_received").alias("week_start"),
                 "component",
@@ -115,6 +119,10 @@ class VehicleAlerts(StreamJob):
     """
 
     GROUP = (*VEHICLE, "component")
+    _COLUMNS = (
+        "make string, model string, model_year bigint, component string, alert_date date, "
+        "window_complaints bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -122,15 +130,10 @@ class VehicleAlerts(StreamJob):
         self._alerts = self._table("alerts", self.GROUP)
 
     def result(self) -> DataFrame:
-        return (
-            self._rows_or_empty(
-                self._alerts,
-                "make string, model string, model_year bigint, component string, alert_date date, window_complaints bigint",
-            )
-        )
+        return self._rows_or_empty(self._alerts, self._COLUMNS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        receipts = first_receipts(complaint_details(stream), self.GROUP)
+        receipts = first_receipts(complaint_details(clean_values(stream)), self.GROUP)
         return receipts.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, receipts: DataFrame, batch: int) -> None:

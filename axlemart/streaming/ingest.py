@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from axlemart.concurrency import together
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.sources.reader import files_of, read_records
 from axlemart.sources.spec import SourceSpec
 from axlemart.sources.unpacking import unpack
@@ -56,5 +56,5 @@ class SourceIngest(StreamJob):
 
     def _all_batches(self, name: str, schema: str) -> DataFrame:
         if not paths.exists(self.spark, self._path(name)):
-            return summary_table(self.spark, [], schema)
+            return small_table(self.spark, [], schema)
         return self.spark.read.parquet(self._path(name), mergeSchema=True).drop("_batch")

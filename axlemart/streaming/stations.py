@@ -18,6 +18,10 @@ class StationStatus(StreamJob):
     """
 
     GROUP = ("state", "fuel_type", "status_code")
+    _COLUMNS = (
+        "state string, fuel_type string, status_code string, station_count bigint, "
+        "last_updated_at timestamp_ntz"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -25,12 +29,7 @@ class StationStatus(StreamJob):
         self._counts = self._table("counts", self.GROUP)
 
     def result(self) -> DataFrame:
-        return (
-            self._rows_or_empty(
-                self._counts,
-                "state string, fuel_type string, status_code string, station_count bigint, last_updated_at timestamp_ntz",
-            )
-        )
+        return self._rows_or_empty(self._counts, self._COLUMNS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         newest = F.max(F.struct("updated_at", "fetched_at", *self.GROUP)).alias("version")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from axlemart.plans.recipe import processed_name
 from axlemart.plans.warehouse import Warehouse
 from axlemart.sources.spec import SourceSpec, read_catalog
 from axlemart.storage.layer import Layer
-from axlemart.vehicles.recipe import COMPLAINTS, RAW_TABLES, RECIPE, complaint_details
+from axlemart.vehicles.recipe import COMPLAINTS, RAW_TABLES, RECIPE, STAGED_DETAILS, complaint_details
 
 
 class Mart:
@@ -53,13 +53,18 @@ class Mart:
         """The three modelled raw tables by name."""
         return {table: self.raw(table) for table in RAW_TABLES}
 
-    def processed(self, table: str, repeats_ok: bool = False) -> DataFrame:
-        """The cleaned rows of a raw table.
+    def processed(self, table: str, repeats_ok: bool = False, keep: Sequence[str] | None = None) -> DataFrame:
+        """The cleaned rows of a raw table, with at least the columns in ``keep``.
 
         A job whose result does not change when a row repeats says so with ``repeats_ok``. Deriving its
         input then needs no shuffle, and reads only the columns that it uses.
         """
-        return self._cleaned(table, None if repeats_ok else cleaning.drop_repeats)
+        if "clean" in self._finished:
+            return self._warehouse.processed.read(processed_name(table))
+        rows = cleaning.clean_values(self.raw(table))
+        if not repeats_ok:
+            rows = cleaning.drop_repeats(rows, keep)
+        return cleaning.apply_rules(rows, RECIPE.rules_for(table))
 
     def processed_layer(self) -> Layer:
         """The processed layer in stored form, for jobs that read it more than once."""
@@ -71,11 +76,12 @@ class Mart:
 
     def staged(self, table: str, repeats_ok: bool = False) -> DataFrame:
         """A table as it enters the star schema."""
-        return stage(self._for_staging(table, repeats_ok), RECIPE.staging[table])
+        spec = RECIPE.staging[table]
+        return stage(self.processed(table, repeats_ok, spec.source_columns), spec)
 
     def complaint_details(self, repeats_ok: bool = False) -> DataFrame:
         """Staged complaints with their dates, flags, vin and mileage."""
-        return complaint_details(self._for_staging(COMPLAINTS, repeats_ok))
+        return complaint_details(self.processed(COMPLAINTS, repeats_ok, STAGED_DETAILS.source_columns))
 
     def star(self, *wanted: Dimension | Fact) -> list[DataFrame]:
         """These tables of one star schema. A stored fact may be finer than a rolled-up one asked for."""
@@ -83,12 +89,3 @@ class Mart:
             return [self._warehouse.curated.read(table.name) for table in wanted]
         built = build_star(self.spark, wanted, self.staged, partial(self.staged, repeats_ok=True))
         return [built[table.name] for table in wanted]
-
-    def _for_staging(self, table: str, repeats_ok: bool) -> DataFrame:
-        return self._cleaned(table, None if repeats_ok else cleaning.drop_repeats_narrow)
-
-    def _cleaned(self, table: str, drop_repeats: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-        if "clean" in self._finished:
-            return self._warehouse.processed.read(processed_name(table))
-        rows = cleaning.clean_values(self.raw(table))
-        return cleaning.apply_rules(drop_repeats(rows) if drop_repeats else rows, RECIPE.rules_for(table))

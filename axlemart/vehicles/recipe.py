@@ -69,7 +69,7 @@ STAGED_STATIONS = StageSpec(
 )
 
 _DATES = ("failure_date", "date_received", "date_added")
-_COMPLAINT_DETAILS = replace(
+STAGED_DETAILS = replace(
     STAGED_COMPLAINTS,
     columns=("record_id", *STAGED_COMPLAINTS.columns, "vin", "crash", "fire", *_DATES, "mileage"),
     renames={"crash_flag": "crash", "fire_flag": "fire"},
@@ -138,7 +138,7 @@ RECIPE = Recipe(
 
 def complaint_details(processed: DataFrame) -> DataFrame:
     """Staged complaints that keep the dates, flags, vin and mileage, which the star schema drops."""
-    return stage(processed, _COMPLAINT_DETAILS).withColumns(
+    return stage(processed, STAGED_DETAILS).withColumns(
         {
             "vin": F.when(F.length("vin") == VIN_LENGTH, F.col("vin")),
             "mileage": F.when(is_finite("mileage") & (F.col("mileage") >= 0), F.col("mileage")),

@@ -39,7 +39,8 @@ SCHEMAS = {
         complaint_id=_LONG,
     ),
     "fuel_economy": _schema(
-        "id make model year fueltype trany drive vclass cylinders displ city08 highway08 comb08 co2 fuelcost08",
+        "id make model year fueltype trany drive vclass cylinders displ city08 highway08 comb08 co2 "
+        "fuelcost08",
         id=_LONG,
         cylinders=_LONG,
         displ=_DOUBLE,
@@ -61,26 +62,54 @@ SCHEMAS = {
     ),
 }
 
+
+def _entry(dataset_key: str, source_type: str, **options) -> dict:
+    location = {"url": f"https://data.example/{dataset_key}/", "output_name": f"{dataset_key}.parquet"}
+    return {"dataset_key": dataset_key, "source_type": source_type, **location, **options}
+
+
+_HEADERLESS_LATIN = {"has_header": False, "field_delimiter": "\t", "text_encoding": "latin1"}
 CATALOG = [
-    {"dataset_key": key, "source_type": kind, "url": f"https://data.example/{key}/", "output_name": f"{key}.parquet"} | options
-    for key, kind, options in [
-        ("complaint_archives", "zip_txt", {"has_header": False, "field_delimiter": "\t", "text_encoding": "latin1", "inner_file": "CASE_ROWS"}),
-        ("economy_csv", "csv", {"source_name": "Ratings"}),
-        ("economy_txt", "txt", {"field_delimiter": "|"}),
-        ("economy_xml", "xml", {}),
-        ("station_responses", "json_api", {"json_record_path": "fuel_stations"}),
-        ("station_lookups", "json_api", {}),
-        ("station_dumps", "zip_csv", {}),
-        ("workbooks", "excel", {}),
-        ("runes", "csv", {"text_encoding": "futhark"}),
-        ("double_bars", "txt", {"field_delimiter": "||"}),
-    ]
+    _entry("complaint_archives", "zip_txt", inner_file="CASE_ROWS", **_HEADERLESS_LATIN),
+    _entry("economy_csv", "csv", source_name="Ratings"),
+    _entry("economy_txt", "txt", field_delimiter="|"),
+    _entry("economy_xml", "xml"),
+    _entry("station_responses", "json_api", json_record_path="fuel_stations"),
+    _entry("station_lookups", "json_api"),
+    _entry("station_dumps", "zip_csv"),
+    _entry("workbooks", "excel"),
+    _entry("runes", "csv", text_encoding="futhark"),
+    _entry("double_bars", "txt", field_delimiter="||"),
 ]
 
 BLANKS = [None, None, "", " ", "nan", "None", "none", "NaN", "null", "UNKNOWN", "　nan\t"]
 PADDING = [" ", "\t", "\x1f", "\x85", "\xa0", " ", "\r\n"]
-ODD_NUMBERS = ["2020.0", "+3", "2e0", "7.", ".5", "1d", "0x1F", "1,000", "unk", "-1", "-0", "inf", "1e30", "٣"]
-ODD_DATES = ["20230229", "20240229", "18991231", "21000101", "2023-01-05", "202301011", "00000000", "19000101"]
+ODD_NUMBERS = [
+    "2020.0",
+    "+3",
+    "2e0",
+    "7.",
+    ".5",
+    "1d",
+    "0x1F",
+    "1,000",
+    "unk",
+    "-1",
+    "-0",
+    "inf",
+    "1e30",
+    "٣",
+]
+ODD_DATES = [
+    "20230229",
+    "20240229",
+    "18991231",
+    "21000101",
+    "2023-01-05",
+    "202301011",
+    "00000000",
+    "19000101",
+]
 TEXTS = [
     'It said "stop", then stalled.',
     "Two\nlines,\r\nthen a lone\rreturn",
@@ -89,7 +118,16 @@ TEXTS = [
     '"',
     "The brake pedal sank. " * 500,
 ]
-POSITIONS = [(0, 0), (90, 10), (89.9999, -170), (10, 179.9999), (10, -179.9999), (40, -90), (40.5, -90.3), (-95, 40)]
+POSITIONS = [
+    (0, 0),
+    (90, 10),
+    (89.9999, -170),
+    (10, 179.9999),
+    (10, -179.9999),
+    (40, -90),
+    (40.5, -90.3),
+    (-95, 40),
+]
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> Path:
@@ -120,7 +158,10 @@ def delimited(lines: list[list], delimiter: str = ",", line_end: str = "\n") ->
 def downloads(payloads: dict[str, list[bytes | None]]) -> list[dict]:
     files = [(key, payload) for key, listed in payloads.items() for payload in listed]
     common = {"url": "https://data.example/file", "http_status": 200, "fetched_at": datetime(2025, 1, 1)}
-    return [{"file_id": number, "dataset_key": key, "payload": payload, **common} for number, (key, payload) in enumerate(files, 1)]
+    return [
+        {"file_id": number, "dataset_key": key, "payload": payload, **common}
+        for number, (key, payload) in enumerate(files, 1)
+    ]
 
 
 class OddRows(random.Random):
@@ -128,7 +169,13 @@ class OddRows(random.Random):
 
     def spoil(self, value: object, odd: list[str] = BLANKS) -> str | None:
         text = str(value)
-        variants = [text, text.lower(), self.choice(PADDING) + text + self.choice(PADDING), self.choice(BLANKS), self.choice(odd)]
+        variants = [
+            text,
+            text.lower(),
+            self.choice(PADDING) + text + self.choice(PADDING),
+            self.choice(BLANKS),
+            self.choice(odd),
+        ]
         return self.choices(variants, [16, 2, 2, 1, 1])[0]
 
     def pick(self, *values: object) -> str | None:
@@ -145,10 +192,17 @@ class OddRows(random.Random):
         if self.random() < 0.4:
             return {"make": "Velmora", "model": "Tarn", year_column: "2019"}
         models = ["Tarn", "Tran", "Tarn GT", "T", "Weiß-5", "WEISS 5", "Ｚ", "🚗", f"Lynx {self.randrange(40)}"]
-        return {"make": self.pick("Velmora", "Zéphane", "Nan"), "model": self.pick(*models), year_column: self.number(2017, 2021)}
+        return {
+            "make": self.pick("Velmora", "Zéphane", "Nan"),
+            "model": self.pick(*models),
+            year_column: self.number(2017, 2021),
+        }
 
     def place(self) -> dict:
-        return {"city": self.pick("Reno", "Großau", "GROSSAU", "Nan", "x" * 300), "state": self.pick("QA", "Qa", "ZM")}
+        return {
+            "city": self.pick("Reno", "Großau", "GROSSAU", "Nan", "x" * 300),
+            "state": self.pick("QA", "Qa", "ZM"),
+        }
 
     def complaint(self, record_id: int) -> dict:
         return {
@@ -193,9 +247,13 @@ class OddRows(random.Random):
             "status_code": self.pick("E", "E", "E", "T", "X"),
             "access_code": self.pick("public", "private"),
             "latitude": self.spoil(f"{latitude - self.random() * spread:.6f}", ODD_NUMBERS),
-            "longitude": self.choices([longitude * (1 - self.random() * spread / 90), None, math.nan], [20, 1, 1])[0],
+            "longitude": self.choices(
+                [longitude * (1 - self.random() * spread / 90), None, math.nan], [20, 1, 1]
+            )[0],
             "connectors": self.choice([None, [], ["AC2", None, "ac2 "], ["DCFAST", "none"], ['a "b"', "é"]]),
-            "network": self.choice([None, {"id": self.choice([1, None]), "name": self.pick("Volt", "Amp"), "site": site}]),
+            "network": self.choice(
+                [None, {"id": self.choice([1, None]), "name": self.pick("Volt", "Amp"), "site": site}]
+            ),
             "open_date": self.pick("2020-01-05"),
             "updated_at": self.choice([None, *[datetime(2024, month, 1) for month in range(1, 6)]]),
         }
@@ -211,7 +269,11 @@ class OddRows(random.Random):
 
     def updates(self) -> list[dict]:
         pulls = [
-            {**self.station(number), "updated_at": datetime(2024, self.randint(1, 8), 1), "fetched_at": datetime(2024, month, 8)}
+            {
+                **self.station(number),
+                "updated_at": datetime(2024, self.randint(1, 8), 1),
+                "fetched_at": datetime(2024, month, 8),
+            }
             for month in (2, 5, 9, 11)
             for number in self.sample(range(200), 70)
         ]
@@ -221,28 +283,60 @@ class OddRows(random.Random):
         """The lines, then one that is too long, an empty one and one that is too short."""
         return [*lines, [*lines[-1], None], [], lines[-1][:4]]
 
-    def table_text(self, rows: list[dict], header: list[str], delimiter: str = ",", line_end: str = "\n") -> str:
-        lines = [[row.get(name.strip().lower(), self.choice(["TRUE", "false", "NA"])) for name in header] for row in rows]
+    def table_text(
+        self, rows: list[dict], header: list[str], delimiter: str = ",", line_end: str = "\n"
+    ) -> str:
+        lines = [
+            [row.get(name.strip().lower(), self.choice(["TRUE", "false", "NA"])) for name in header]
+            for row in rows
+        ]
         return delimited([header, *self.ragged(lines)], delimiter, line_end)
 
     def complaint_file(self, *extra: str) -> bytes:
         names = SCHEMAS["complaints"].names
         lines = [[*map(self.complaint(self.randrange(99)).get, names), *extra] for _ in range(25)]
-        return delimited(self.ragged([*lines, ["x1", " 7 ", *lines[0][2:]]]), "\t").encode("latin-1", "replace")
+        return delimited(self.ragged([*lines, ["x1", " 7 ", *lines[0][2:]]]), "\t").encode(
+            "latin-1", "replace"
+        )
 
     def json_stations(self) -> list:
-        records = [self.station(self.randrange(99)) | {"updated_at": "2024-01-01T00:00:00Z", "longitude": -90.25} for _ in range(15)]
-        ill_typed = {"id": "7", "latitude": 30.0, "longitude": "-90", "city": True, "state": ["QA"], "connectors": "AC2", "network": 3}
-        return [*records, {"id": 1, "longitude": 5, "station_name": {"en": "Depot"}}, ill_typed, {}, None, 4, [records[0]]]
+        records = [
+            self.station(self.randrange(99)) | {"updated_at": "2024-01-01T00:00:00Z", "longitude": -90.25}
+            for _ in range(15)
+        ]
+        ill_typed = {
+            "id": "7",
+            "latitude": 30.0,
+            "longitude": "-90",
+            "city": True,
+            "state": ["QA"],
+            "connectors": "AC2",
+            "network": 3,
+        }
+        return [
+            *records,
+            {"id": 1, "longitude": 5, "station_name": {"en": "Depot"}},
+            ill_typed,
+            {},
+            None,
+            4,
+            [records[0]],
+        ]
 
     def xml_file(self) -> bytes:
         def element(row: dict) -> str:
-            fields = {name.title(): value for name, value in row.items() if name != "id" and value is not None}
+            fields = {
+                name.title(): value for name, value in row.items() if name != "id" and value is not None
+            }
             inner = "".join(f"<{tag}>{escape(str(value))}</{tag}>" for tag, value in fields.items())
             return f'<vehicle id="{row["id"]}">{inner}</vehicle>'.replace("\x1f", "")
 
-        special = '<other ID="5" make="A" model="B"><make>1</make><Make><![CDATA[<2>]]> &#233;<!-- c -->x</Make><model/></other><v id="6"/>'
-        return f"<root>{''.join(element(self.rating(number)) for number in range(15))}{special}</root>".encode()
+        plain = "".join(element(self.rating(number)) for number in range(15))
+        special = (
+            '<other ID="5" make="A" model="B"><make>1</make><Make><![CDATA[<2>]]> &#233;<!-- c -->x</Make>'
+            '<model/></other><v id="6"/>'
+        )
+        return f"<root>{plain}{special}</root>".encode()
 
     def files(self) -> list[dict]:
         ratings = [self.rating(number) for number in range(40)]
@@ -250,8 +344,12 @@ class OddRows(random.Random):
         moved = [" Make ", *reversed(columns[2:6]), "ID", "MAKE", "Range City/Hwy", *columns[7:]]
         archive = zipped({"README.TXT": b"notes", "a.pdf": b"", "in/CASE_ROWS.TXT": self.complaint_file()})
         csv_file = self.table_text(ratings[:20], columns).encode()
-        response = json.dumps({"query": {"fuel_stations": [{"id": 0}]}, "fuel_stations": self.json_stations(), "n": 1e3}).encode()
-        stations = self.table_text([self.station(number) for number in range(20)], _STATIONS.names[:9]).encode()
+        response = json.dumps(
+            {"query": {"fuel_stations": [{"id": 0}]}, "fuel_stations": self.json_stations(), "n": 1e3}
+        ).encode()
+        stations = self.table_text(
+            [self.station(number) for number in range(20)], _STATIONS.names[:9]
+        ).encode()
         rows = downloads(
             {
                 "complaint_archives": [
@@ -273,19 +371,30 @@ class OddRows(random.Random):
                     b"\n\n",
                     b"",
                 ],
-                "economy_txt": [self.table_text(ratings, [*columns, "Lab Tested"], "|").encode(), b"id|Unused\n"],
+                "economy_txt": [
+                    self.table_text(ratings, [*columns, "Lab Tested"], "|").encode(),
+                    b"id|Unused\n",
+                ],
                 "economy_xml": [self.xml_file(), self.xml_file()[:-3], b"<root/>", b""],
                 "station_responses": [
                     response,
                     response,
-                    json.dumps({"fuel_stations": self.json_stations()}, indent=2, ensure_ascii=False).encode(),
+                    json.dumps(
+                        {"fuel_stations": self.json_stations()}, indent=2, ensure_ascii=False
+                    ).encode(),
                     response[:-2],
                     response + b"x",
                     b'{"fuel_stations": []}',
                     b'{"fuel_stations": "all"}',
                     b'[{"id": 1}]',
                 ],
-                "station_lookups": [json.dumps(self.json_stations()).encode(), b' {"id": 1, "id": 2} ', b"[]", b"7", b"[{},]"],
+                "station_lookups": [
+                    json.dumps(self.json_stations()).encode(),
+                    b' {"id": 1, "id": 2} ',
+                    b"[]",
+                    b"7",
+                    b"[{},]",
+                ],
                 "station_dumps": [zipped({"stations.CSV": stations, "README.txt": b"notes"}), b"PK"],
                 **dict.fromkeys(["workbooks", "runes", "double_bars", "../unlisted"], [csv_file]),
             }
@@ -297,7 +406,10 @@ class OddRows(random.Random):
 def write_odd_tables(folder: Path, seed: int = 1) -> Path:
     odd = OddRows(seed)
     complaints = [odd.complaint(number) for number in range(600)]
-    refiled = [{**row, "record_id": row["record_id"] + 1000, "complaint_id": row["record_id"] + 1000, "vin": None} for row in complaints[:40]]
+    refiled = [
+        {**row, "record_id": row["record_id"] + 1000, "complaint_id": row["record_id"] + 1000, "vin": None}
+        for row in complaints[:40]
+    ]
     return write_tables(
         folder,
         complaints=odd.with_repeats(complaints + refiled),

@@ -8,14 +8,14 @@ import pytest
 
 from axlemart.operators import cleaning
 from axlemart.operators.cleaning import CleaningRules, clean
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.operators.staging import StageSpec, stage
 from axlemart.vehicles.recipe import ECONOMY_RULES, RECIPE
 from tests.support.compare import assert_same_rows, rows_of
 
 
 def test_repeats_go_after_stripping_but_before_the_rules(spark):
-    raw = summary_table(
+    raw = small_table(
         spark,
         [("a", "1"), (" a", "1\t"), ("A", "1"), ("a", "1.0"), (None, "nan"), ("", None)],
         "name string, size string",
@@ -25,7 +25,7 @@ def test_repeats_go_after_stripping_but_before_the_rules(spark):
 
 
 def test_only_negative_values_are_filtered(spark):
-    raw = summary_table(spark, [(value,) for value in ("-5", "-inf", "0", "x", "7")], "size string")
+    raw = small_table(spark, [(value,) for value in ("-5", "-inf", "0", "x", "7")], "size string")
     cleaned = clean(raw, CleaningRules(numbers=("size",), nonnegative=("size",)))
     assert_same_rows(cleaned, [(0.0,), (None,), (7.0,)])
 
@@ -73,7 +73,7 @@ def test_columns_are_renamed_by_name_or_position_and_selected_in_list_order(spar
 
 def test_narrow_deduplication_still_compares_the_columns_that_are_not_read(spark):
     long_text = "x" * 30_000
-    rows = summary_table(spark, [(1, long_text + end) for end in "aab"], "id int, text string")
+    rows = small_table(spark, [(1, long_text + end) for end in "aab"], "id int, text string")
     assert rows_of(cleaning.drop_repeats_narrow(rows).select("id")) == [(1,), (1,)]
 
 
@@ -85,7 +85,7 @@ def test_staging_takes_columns_of_any_stored_type(spark):
         numbers=("cost",),
         defaults={"cost": 0.0},
     )
-    processed = summary_table(
+    processed = small_table(
         spark, [(500, 2020.0, math.nan), (None, 2020.5, 3.0)], "model int, year double, cost double"
     )
     assert_same_rows(stage(processed, spec), [("500", 2020, 0.0), (None, None, 3.0)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from axlemart.functions import calendar, geo, parsing, text
 from axlemart.functions.nested import row_digest
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from tests.support import plain_reader
 from tests.support.compare import rows_of
 
@@ -22,7 +22,7 @@ ODD_NAME = "a.b `c`"
 @pytest.fixture
 def apply(spark):
     def results(function, values, sql_type="string"):
-        df = summary_table(spark, [(value,) for value in values], f"value {sql_type}").toDF(ODD_NAME)
+        df = small_table(spark, [(value,) for value in values], f"value {sql_type}").toDF(ODD_NAME)
         return [row[0] for row in df.select(function(ODD_NAME)).collect()]
 
     return results
@@ -79,13 +79,13 @@ def test_flags_and_booleans(apply):
 
 
 def test_a_week_starts_on_monday(spark):
-    days = summary_table(spark, [(date(2023, 1, 1),), (date(2023, 1, 2),)], "day date")
+    days = small_table(spark, [(date(2023, 1, 1),), (date(2023, 1, 2),)], "day date")
     assert rows_of(days.select(calendar.week_start("day"))) == [(date(2022, 12, 26),), (date(2023, 1, 2),)]
 
 
 def test_digests_are_equal_exactly_for_equal_rows(spark):
     texts, lists = [None, "", "a", "aa", "null", "-1"], [None, [], [None], ["null"], ["a, a"], ["a", "a"]]
-    df = summary_table(
+    df = small_table(
         spark,
         itertools.product(texts, texts, lists, [None, 0.0, -0.0]),
         "a string, b string, c array<string>, d double",

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from axlemart.operators.fuzzy import LONG_NAME, similar_names
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows
 
@@ -35,7 +35,7 @@ def test_no_pair_is_missed_at_any_length(spark, max_distance):
         for other_group, candidate in candidates
         if group == other_group
     ]
-    tables = [summary_table(spark, rows, "make string, name string") for rows in (names, candidates)]
+    tables = [small_table(spark, rows, "make string, name string") for rows in (names, candidates)]
     assert_same_rows(
         similar_names(*tables, ["make"], max_distance), [pair for pair in pairs if pair[3] <= max_distance]
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 import random
 
 from axlemart.operators.graph import connected_components
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from tests.support.brute_force import groups_of
 
 
 def assert_components(spark, edges):
-    labels = connected_components(summary_table(spark, edges, "source bigint, target bigint")).collect()
+    labels = connected_components(small_table(spark, edges, "source bigint, target bigint")).collect()
     nodes = {node for a, b in edges if a != b for node in (a, b)}
     assert len(labels) == len(nodes)
     assert groups_of(nodes, labels) == groups_of(nodes, [(a, b) for a, b in edges if a != b])

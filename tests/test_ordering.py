@@ -10,8 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from axlemart.operators.ordering import exact_medians, number_rows, sort_nulls_last, with_adjacent
-from axlemart.operators.sets import summary_table
-from tests.support.compare import assert_same_rows, rows_of
+from axlemart.operators.sets import small_table
+from tests.support.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -19,14 +19,14 @@ IN_ORDER = ["", "B", "a", "é", "Ｚ", "🚗", None]
 
 
 def test_text_sorts_by_code_point_with_nulls_last(spark):
-    names = summary_table(spark, [(name,) for name in reversed(IN_ORDER)], "name string")
+    names = small_table(spark, [(name,) for name in reversed(IN_ORDER)], "name string")
     assert [name for (name,) in sort_nulls_last(names, ["name"]).collect()] == IN_ORDER
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbers_are_gapless_and_ordered_under_any_partitioning(spark, partitions):
     ordered = [(name, size) for name in IN_ORDER for size in [*range(40), *[40] * 60, None]]
-    shuffled = summary_table(spark, random.Random(0).sample(ordered, len(ordered)), "name string, size int")
+    shuffled = small_table(spark, random.Random(0).sample(ordered, len(ordered)), "name string, size int")
     numbered = number_rows(shuffled.repartition(partitions), ["name", "size"], "key", first=5)
     assert numbered.dtypes[0] == ("key", "bigint")
     assert_same_rows(numbered, [(key, *row) for key, row in enumerate(ordered, 5)])
@@ -64,7 +64,7 @@ def test_medians_are_exact(spark):
     for group, value, weight in histogram:
         values.setdefault(group, []).extend([value] * weight)
     medians = exact_medians(
-        summary_table(spark, histogram, "group int, value double, weight bigint"),
+        small_table(spark, histogram, "group int, value double, weight bigint"),
         ["group"],
         "value",
         "weight",

@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 import pytest
 
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.sinks import relational
 from axlemart.sinks.csv import read_csv, write_csv
 from axlemart.sinks.ddl import column_fit, create_table_script
@@ -20,7 +20,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     marks = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\x00", "\x85", "\N{BYTE ORDER MARK}", "🚗"]
     texts = ["".join(chars) for size in (1, 2, 3) for chars in itertools.product(marks, repeat=size)]
     rows = [(text, text) for text in [*texts, "null", "NaN", "x" * 100_000, None]]
-    table = summary_table(spark, rows, "first string, last string")
+    table = small_table(spark, rows, "first string, last string")
     write_csv(table.repartition(3), str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), table.schema), rows)
 
@@ -38,7 +38,7 @@ def test_typed_values_survive_csv_and_an_export_replaces_the_last(spark, tmp_pat
         (2**62, 1 / 3, True, date(2024, 2, 29), datetime(2024, 1, 1, 1, 2, 3, 456789)),
         (None, -math.inf, None, None, None),
     ]
-    table = summary_table(spark, rows, "a bigint, b double, c boolean, d date, e timestamp_ntz")
+    table = small_table(spark, rows, "a bigint, b double, c boolean, d date, e timestamp_ntz")
     write_csv(spark.range(9), str(tmp_path / "out"))
     write_csv(table, str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), table.schema), rows)
@@ -54,20 +54,23 @@ def test_a_load_replaces_schema_and_rows(spark, configure, tmp_path, kind):
     rows = [(1, "é", 0.1), (2, None, None)]
     target.replace("ratings", spark.range(9))
     for _ in range(2):
-        target.replace("ratings", summary_table(spark, rows, "key bigint, name string, mpg double"))
+        target.replace("ratings", small_table(spark, rows, "key bigint, name string, mpg double"))
         assert_same_rows(target.read("ratings"), rows)
 
 
 def test_the_script_names_a_type_for_every_column(spark):
-    schema = summary_table(
+    schema = small_table(
         spark, [], "k bigint, `unit cost` double, at timestamp, ok boolean, s string"
     ).schema
-    assert (
-        create_table_script("parts", schema)
-        == (
-            "CREATE TABLE parts (\n    k INT,\n    unit_cost FLOAT,\n    at DATETIME,\n    ok BIT,\n    s VARCHAR(255)\n);\n"
-        )
-    )
+    assert create_table_script("parts", schema).splitlines(keepends=True) == [
+        "CREATE TABLE parts (\n",
+        "    k INT,\n",
+        "    unit_cost FLOAT,\n",
+        "    at DATETIME,\n",
+        "    ok BIT,\n",
+        "    s VARCHAR(255)\n",
+        ");\n",
+    ]
 
 
 def test_values_just_beyond_a_type_are_misfits(spark):
@@ -77,7 +80,7 @@ def test_values_just_beyond_a_type_are_misfits(spark):
         (2**31, math.nan, "x" * 256, False),
     ]
     assert (
-        rows_of(column_fit(summary_table(spark, rows, "k bigint, `unit cost` double, s string, ok boolean")))
+        rows_of(column_fit(small_table(spark, rows, "k bigint, `unit cost` double, s string, ok boolean")))
         == [
             ("k", 1, "INT", None, 1, False),
             ("unit_cost", 2, "FLOAT", None, 1, False),

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.sources import delimited, landing, unpacking
 from axlemart.sources.reader import read_records, read_source
 from axlemart.sources.spec import SourceSpec
@@ -91,7 +91,7 @@ def test_fields_split_as_a_character_reader_splits_them(spark, delimiter):
     chance = random.Random(0)
     pieces = ["", "a", 'a"', '""', '""""', f'"{delimiter}"', '"a\n""b"', '"a"b"c', " ", "a\rb"]
     records = [delimiter.join(chance.choices(pieces, k=chance.randint(2, 5))) for _ in range(200)]
-    fields = summary_table(spark, zip(records), "record string").select(
+    fields = small_table(spark, zip(records), "record string").select(
         delimited.split_fields(F.col("record"), delimiter)
     )
     assert [list(row) for row in fields.collect()] == [split_lines(record, delimiter) for record in records]
@@ -170,7 +170,7 @@ def test_fetching_lands_one_copy_of_each_file_and_reports_failures(spark, tmp_pa
     for file_id, content in contents.items():
         (tmp_path / f"{file_id}.zip").write_bytes(content)
         urls[file_id] = (tmp_path / f"{file_id}.zip").as_uri()
-    table = summary_table(
+    table = small_table(
         spark,
         [(key, "../feed", url) for key, url in urls.items()],
         "file_id bigint, dataset_key string, url string",

@@ -8,8 +8,9 @@ import random
 import numpy as np
 import pytest
 
-from axlemart.operators.sets import summary_table
-from axlemart.operators.spatial import DIRECT_COMPARISONS, nearest_neighbours, proximity_clusters
+from axlemart.operators.nearest import nearest_neighbours
+from axlemart.operators.proximity import DIRECT_COMPARISONS, proximity_clusters
+from axlemart.operators.sets import small_table
 from tests.support.brute_force import distances_km, groups_of
 
 DEGREES_PER_KM = 180 / math.pi / 6371
@@ -29,7 +30,7 @@ def crowds(*places: tuple[float, float, float, int]) -> list[tuple[float, float]
 
 
 def as_table(spark, points):
-    return summary_table(
+    return small_table(
         spark,
         [(key, *point) for key, point in enumerate(points)],
         "id bigint, latitude double, longitude double",

@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.storage import scratch
 from axlemart.storage.keyed import KeyedTable
 from axlemart.storage.layer import Layer
@@ -44,7 +44,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 
 
 def pairs(spark, values: dict):
-    return summary_table(spark, values.items(), "key string, value int")
+    return small_table(spark, values.items(), "key string, value int")
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots_and_reruns(spark, tmp_path):
@@ -56,7 +56,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots_and_reruns(spa
         for _ in range(1 + (batch % 3 == 0)):
             table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
             table.upsert(
-                batch, pairs(spark, changes), replacing=summary_table(spark, zip(decided), "key string")
+                batch, pairs(spark, changes), replacing=small_table(spark, zip(decided), "key string")
             )
         assert_same_rows(table.read(), states[-1].items())
     assert_same_rows(table.read(before=3), states[3].items())

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from axlemart.operators.sets import summary_table
+from axlemart.operators.sets import small_table
 from axlemart.sources.spec import SourceSpec
 from axlemart.streaming.complaints import (
     LiveComplaintFact,
@@ -51,12 +51,12 @@ def test_a_row_is_stored_once_across_batches(spark, tmp_path):
 
 
 def test_the_fact_grows_by_new_rows_and_pools_vehicles_that_have_no_key(spark, tmp_path):
-    vehicles = summary_table(
+    vehicles = small_table(
         spark,
         [(5, "VELMORA", "TARN", 2019)],
         "vehicle_key bigint, make string, model string, model_year bigint",
     )
-    locations = summary_table(spark, [(8, "QA", None)], "location_key bigint, state string, city string")
+    locations = small_table(spark, [(8, "QA", None)], "location_key bigint, state string, city string")
     feed = Feed(spark, tmp_path, "complaints", LiveComplaintFact, vehicles, locations)
     assert rows_of(feed.deliver(complaint(1, injuries="2"))) == [(5, 8, "BRAKES", 1, 2.0, 0.0)]
     fact = feed.deliver(
