@@ -15,7 +15,7 @@ from pathlib import Path
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def names() -> list[str]:

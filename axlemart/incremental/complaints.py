@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from axlemart.functions.calendar import month_start
 from axlemart.functions.names import ascending
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import merge_versions, recompute_groups
 from axlemart.operators.star import aggregate
 from axlemart.storage import paths
-from axlemart.storage.keyed import KeyedTable
 from axlemart.vehicles.recipe import FACT_COMPLAINTS, VEHICLE
 
 _GROUP = (*VEHICLE, "component")

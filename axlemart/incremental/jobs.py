@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlemart.incremental.complaints import ComplaintTotals, load_by_month
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import extend_dimension
 from axlemart.incremental.stations import StationList, station_versions, status_periods, status_transitions
 from axlemart.operators.sets import union_all
-from axlemart.storage.keyed import KeyedTable
 from axlemart.storage.layer import Layer
 from axlemart.storage.scratch import materialize, output_folder
 from axlemart.vehicles.mart import Mart

@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.joins import lookup, null_safe_join, without_keys_in
 from axlemart.operators.ordering import number_rows
 from axlemart.operators.ranking import first_per_key
 from axlemart.operators.star import Dimension, members
-from axlemart.storage.keyed import KeyedTable
 from axlemart.storage.scratch import materialize
 
 

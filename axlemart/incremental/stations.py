@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlemart.functions.names import ascending
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import merge_versions
 from axlemart.operators.cleaning import clean_values, drop_null_keys
 from axlemart.operators.ordering import with_adjacent
 from axlemart.operators.ranking import first_per_key
 from axlemart.operators.staging import stage
-from axlemart.storage.keyed import KeyedTable
 from axlemart.vehicles.recipe import RETIRED, STAGED_STATIONS
 
 TRACKED_CODES = ("status_code", "access_code")

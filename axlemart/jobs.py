@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOB_MODULES = (
-    "plans.jobs",
-    "sources.jobs",
-    "vehicles.jobs",
-    "vehicles.steps",
-    "sinks.jobs",
+    "vehicles.jobs.layers",
+    "vehicles.jobs.feeds",
+    "vehicles.jobs.tables",
+    "vehicles.jobs.exports",
+    "vehicles.jobs.steps",
     "quality.jobs",
     "reports.jobs",
     "incremental.jobs",

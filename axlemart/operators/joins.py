@@ -45,6 +45,7 @@ def lookup(
         return null_safe_join(rows, F.broadcast(table), on, how)
     key = F.xxhash64(*map(quote, on))
     splits = _splits_per_key(rows if like is None else like, key)
+    # The partition separates equal rows. A retried task has the same rows, so it salts them the same.
     scatter = F.xxhash64(F.spark_partition_id(), *map(quote, rows.columns))
     salted_rows = rows.withColumn(_SALT, F.pmod(scatter, splits).cast("int"))
     # A hash depends on the type, so the table's keys are hashed as the rows' are.

@@ -79,10 +79,9 @@ def with_adjacent(
         "block-edges",
     )
     inside = F.lead(value, step).over(Window.partitionBy(*keys, _BLOCK).orderBy(_POSITION))
+    within_blocks = one_task_each(blocks, _BLOCK).withColumn(name, inside)
     return (
-        null_safe_join(
-            one_task_each(blocks, _BLOCK).withColumn(name, inside), handed_over, [*keys, _BLOCK], "left"
-        )
+        null_safe_join(within_blocks, handed_over, [*keys, _BLOCK], "left")
         .withColumn(name, F.coalesce(name, "_edge"))
         .drop(_BLOCK, _POSITION, "_edge")
     )
@@ -95,6 +94,7 @@ def exact_medians(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     """
     blocks = _sorted_blocks(histogram, [*keys, value])
     group = Window.partitionBy(*keys)
+    # A block or row holds the middle if at most half the weight lies before it, and at most half after.
     through = F.col("_before") + F.col("_weight")
     holds_middle = (F.col("_before") * 2 <= F.col("_total")) & (through * 2 >= F.col("_total"))
     middle_blocks = materialize(

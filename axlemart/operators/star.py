@@ -88,9 +88,8 @@ def aggregate(rows: DataFrame, keys: Sequence[str], measures: Iterable[Measure])
 
 def members(dimension: Dimension, tables: Iterable[DataFrame]) -> DataFrame:
     """The distinct members that the tables name."""
-    return union_distinct(
-        drop_null_keys(each, dimension.required).select(*dimension.columns) for each in tables
-    )
+    named = [drop_null_keys(table, dimension.required).select(*dimension.columns) for table in tables]
+    return union_distinct(named)
 
 
 def build_dimension(dimension: Dimension, tables: Iterable[DataFrame]) -> DataFrame:
@@ -135,10 +134,10 @@ def build_star(
     needed = (table.dimensions if isinstance(table, Fact) else [table] for table in wanted)
     dimensions = list(dict.fromkeys(dimension for group in needed for dimension in group))
 
-    grouped = for_each(
-        spark, lambda fact: materialize(at_business_grain(fact, staged(fact.source)), fact.name), facts
-    )
-    at_grain = dict(zip(facts, grouped))
+    def reduce_source(fact: Fact) -> DataFrame:
+        return materialize(at_business_grain(fact, staged(fact.source)), fact.source)
+
+    at_grain = dict(zip(facts, for_each(spark, reduce_source, facts)))
 
     def smallest_form(source: str, dimension: Dimension) -> DataFrame:
         for fact, rows in at_grain.items():

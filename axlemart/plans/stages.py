@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -55,35 +55,28 @@ def ingest(
     """
     unpacked = unpack(files_of(files, specs), specs)
 
-    def load(spec: SourceSpec) -> int:
+    def load(spec: SourceSpec) -> tuple:
         rows = read_records(unpacked, spec)
         keep_id = lineage or rows.columns == ["file_id"]
-        return raw.write(spec.table, rows if keep_id else rows.drop("file_id")).count()
+        written = raw.write(spec.table, rows if keep_id else rows.drop("file_id"))
+        provenance = spec.dataset_key, spec.output_name, spec.source_name, spec.source_provider
+        return *provenance, *_count_files(unpacked, spec), written.count()
 
-    def load_table(table: str) -> dict[SourceSpec, int]:
+    def load_table(table: str) -> list[tuple]:
         # Sources that name the same table must not write it at once. The last one stays.
-        return {spec: load(spec) for spec in specs if spec.table == table}
+        return [load(spec) for spec in specs if spec.table == table]
 
-    steps = [partial(load_table, table) for table in dict.fromkeys(spec.table for spec in specs)]
-    file_counts, *loaded = together(raw.spark, partial(_report_files, unpacked, reports), *steps)
-    summary = [
-        (spec.dataset_key, spec.output_name, spec.source_name, spec.source_provider)
-        + (file_counts[spec.dataset_key, True], file_counts[spec.dataset_key, False], row_count)
-        for table in loaded
-        for spec, row_count in table.items()
-    ]
-    return small_table(raw.spark, summary, _INGEST_SUMMARY)
+    reports.write(REJECTED_FILES, unpacked.rejected)
+    loaded = for_each(raw.spark, load_table, dict.fromkeys(spec.table for spec in specs))
+    return small_table(raw.spark, chain.from_iterable(loaded), _INGEST_SUMMARY)
 
 
-def _report_files(unpacked: Unpacked, reports: Layer) -> Counter:
-    """Store the rejected files, and count each source's files by whether they are ok."""
-    reports.write(REJECTED_FILES, unpacked.rejected)
-    counts = Counter()
-    for dataset_key, outcome, count in unpacked.files.groupBy("dataset_key", "outcome").count().collect():
-        counts[dataset_key, outcome == "ok"] += count
-        if outcome != "ok":
-            log.info("%s: %d files %s, see %s", dataset_key, count, outcome, reports.path(REJECTED_FILES))
-    return counts
+def _count_files(unpacked: Unpacked, spec: SourceSpec) -> tuple[int, int]:
+    """How many of a source's files were read, and how many rejected."""
+    outcomes = dict(unpacked.of(spec).files.groupBy("outcome").count().collect())
+    read = outcomes.pop("ok", 0)
+    log.info("%s: read %d files, rejected %s", spec.dataset_key, read, outcomes or "none")
+    return read, sum(outcomes.values())
 
 
 def profile(layer: Layer) -> DataFrame:
@@ -97,10 +90,9 @@ def clean(raw: Layer, processed: Layer, recipe: Recipe) -> DataFrame:
 
     def clean_table(name: str) -> tuple:
         source, distinct = raw.read(name), Observation()
+        rows = cleaning.drop_repeats(cleaning.clean_values(source))
         # Observed in the writing stage, where Spark counts each partition once however often it is retried.
-        rows = cleaning.drop_repeats(cleaning.clean_values(source)).observe(
-            distinct, F.count("*").alias("rows")
-        )
+        rows = rows.observe(distinct, F.count("*").alias("rows"))
         written = processed.write(processed_name(name), cleaning.apply_rules(rows, recipe.rules_for(name)))
         raw_rows, kept = together(raw.spark, source.count, written.count)
         distinct_rows = distinct.get["rows"] if raw_rows else 0
@@ -119,14 +111,13 @@ def model(
 ) -> DataFrame:
     """Build the star schema and replace all its tables. Nothing is replaced until all are computed."""
     built = build_star(curated.spark, recipe.tables, partial(staged_table, processed, recipe))
-    stored = {}
 
-    def publish(table: Dimension | Fact) -> None:
-        before_table(table.name)
-        stored[table.name] = curated.write(table.name, built[table.name])
+    def publish(name: str) -> DataFrame:
+        before_table(name)
+        return curated.write(name, built[name])
 
-    for_each(curated.spark, publish, recipe.tables)
-    return star_summary(recipe, stored.__getitem__)
+    stored = dict(zip(built, for_each(curated.spark, publish, built)))
+    return star_summary(recipe, stored.get)
 
 
 def star_summary(recipe: Recipe, read: Callable[[str], DataFrame]) -> DataFrame:

@@ -4,10 +4,3 @@ Spark's file readers cannot open an archive, match columns by name across files,
 as a whole. So a small Python step cuts each file into records, and Spark does the rest: it splits fields,
 matches headers, applies the width rules, and finds and applies the types.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few functions that run in Python workers travel with their tasks, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import contextlib
 import hashlib
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+CHUNK_BYTES = 1 << 20
+
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
 
 
-def open_file(path: str) -> pa.NativeFile:
+def open_file(path: str) -> io.BufferedReader:
     """Open a file for random access."""
     file_system, location = _locate(path)
-    return file_system.open_input_file(location)
+    return io.BufferedReader(file_system.open_input_file(location), CHUNK_BYTES)
 
 
 def store_file(path: str, chunks: Iterable[bytes]) -> tuple[int, str]:

@@ -26,9 +26,8 @@ def split_fields(record: Column, delimiter: str) -> Column:
 
     def unquote(text: Column) -> Column:
         inside = F.replace(F.regexp_extract(text, quoted, 1), F.lit('""'), F.lit('"'))
-        return F.when(text.startswith('"'), F.concat(inside, F.regexp_extract(text, quoted, 2))).otherwise(
-            text
-        )
+        after = F.regexp_extract(text, quoted, 2)
+        return F.when(text.startswith('"'), F.concat(inside, after)).otherwise(text)
 
     carefully = F.transform(F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field)), unquote)
     return F.when(record.contains('"'), carefully).otherwise(F.split(record, escaped))
@@ -40,9 +39,7 @@ def column_names(spec: SourceSpec) -> Column:
     if spec.has_header:
         return F.transform(first_record, standard_name_of)
     declared = F.lit(list(spec.declared_types())).cast("array<string>")
-    return F.transform(
-        first_record, lambda _, index: F.coalesce(F.get(declared, index), index.cast("string"))
-    )
+    return F.transform(first_record, lambda _, at: F.coalesce(F.get(declared, at), at.cast("string")))
 
 
 def headers(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
@@ -73,14 +70,13 @@ def _header_cells(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
 
 def column_types(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
     """``infer_types`` over all kept records. Of two equal names in a file the first counts."""
-    counts = F.transform("names", lambda name, index: F.array_position("names", name) == index + 1)
+    is_first = F.transform("names", lambda name, index: F.array_position("names", name) == index + 1)
+    name = F.get("names", "position").alias("column_name")
     cells = (
-        skip_overlong(split_records(unpacked, spec, counts=counts))
-        .select("names", "counts", F.posexplode("fields").alias("position", "text"))
-        .where("get(counts, position)")
-        .select(
-            "position", F.get("names", "position").alias("column_name"), unless_missing("text").alias("value")
-        )
+        skip_overlong(split_records(unpacked, spec, is_first=is_first))
+        .select("names", "is_first", F.posexplode("fields").alias("position", "text"))
+        .where("get(is_first, position)")
+        .select("position", name, unless_missing("text").alias("value"))
     )
     return infer_types(cells.unionByName(_header_cells(unpacked, spec), allowMissingColumns=True))
 
@@ -99,6 +95,5 @@ def read_delimited(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
     wanted = F.lit(list(types)).cast("array<string>")
     slots = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     records = skip_overlong(split_records(unpacked, spec, slots=slots))
-    return typed_table(
-        records, [F.expr(f"get(fields, slots[{index}])") for index in range(len(types))], types
-    )
+    texts = [F.expr(f"get(fields, slots[{index}])") for index in range(len(types))]
+    return typed_table(records, texts, types)

@@ -33,7 +33,7 @@ BROKEN_CONTENT = (
 )
 
 
-class NoData(Exception):
+class NoDataError(Exception):
     """The file is sound, but the part that should hold its records is not there."""
 
 
@@ -41,7 +41,7 @@ def choose_member(archive: zipfile.ZipFile, hint: str | None) -> zipfile.ZipInfo
     """The first data member whose name contains the hint, or else the first data member."""
     candidates = [member for member in archive.infolist() if member.filename.lower().endswith(DATA_SUFFIXES)]
     if not candidates:
-        raise NoData("the archive has no .txt or .csv member")
+        raise NoDataError("the archive has no .txt or .csv member")
     return min(candidates, key=lambda member: (hint or "") not in member.filename)
 
 
@@ -140,7 +140,7 @@ def _json_values(cursor: _JsonCursor, record_key: str | None) -> Iterator[object
                 yield value
     cursor.expect("")
     if not found:
-        raise NoData(f"the document has no array under {record_key!r}")
+        raise NoDataError(f"the document has no array under {record_key!r}")
 
 
 def _leaves(record: dict, prefix: str = "") -> Iterator[tuple[str, object]]:

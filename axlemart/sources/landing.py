@@ -6,23 +6,20 @@ Every function returns a *manifest*: one row per file, with ``file_id``, ``datas
 
 from __future__ import annotations
 
-import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from http.client import HTTPException
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from axlemart.operators.sets import small_table, union_all
 from axlemart.operators.tuning import spread
-from axlemart.sources.blobs import store_file
+from axlemart.sources.blobs import CHUNK_BYTES, store_file
 from axlemart.sources.spec import SourceSpec
+from axlemart.sources.tasks import for_each_file
 from axlemart.storage import paths
 from axlemart.storage.scratch import materialize
 
@@ -35,19 +32,18 @@ JSON_TIMEOUT = 60
 FILE_TIMEOUT = 120
 
 URL_SCHEMES = ("http", "https", "file")
-CHUNK_BYTES = 1 << 20
 
 
 class DownloadError(Exception):
     """A file's bytes did not arrive. A fault of the landing folder is not one: it fails the task."""
 
 
-def download_error() -> Column:
-    """Why a row with ``payload`` and ``http_status`` counts as a failed download; null if it does not."""
-    return F.expr(
-        "CASE WHEN http_status >= 400 THEN concat('HTTP status ', CAST(http_status AS STRING)) "
-        "WHEN http_status IS NULL OR payload IS NULL THEN 'nothing was received' END"
-    )
+def with_download_errors(downloads: DataFrame) -> DataFrame:
+    """Add ``error``: why a row's ``http_status`` and ``payload`` make it a failed download, if they do."""
+    status = F.col("http_status")
+    refused = F.when(status >= 400, F.format_string("HTTP status %d", status))
+    error = refused.when(status.isNull() | F.isnull("payload"), "nothing was received")
+    return spread(downloads).withColumn("error", error)
 
 
 def fetch_urls(urls: DataFrame, folder: str, specs: Sequence[SourceSpec] = ()) -> DataFrame:
@@ -58,11 +54,10 @@ def fetch_urls(urls: DataFrame, folder: str, specs: Sequence[SourceSpec] = ()) -
     json_datasets = [spec.dataset_key for spec in specs if spec.source_type == "json_api"]
     is_json = F.col("dataset_key").isin(json_datasets) | F.col("url").rlike(r"(?i)\.json([?#]|$)")
     timeout = F.when(is_json, JSON_TIMEOUT).otherwise(FILE_TIMEOUT).alias("timeout")
-    requests = urls.select("file_id", "dataset_key", "url", timeout)
     # The list is small next to what it points at, so its own partitions would be far too few.
-    return _land(
-        requests.repartition(urls.sparkSession.sparkContext.defaultParallelism), folder, _response_body
-    )
+    tasks = urls.sparkSession.sparkContext.defaultParallelism
+    requests = urls.select("file_id", "dataset_key", "url", timeout).repartition(tasks)
+    return _land(requests, folder, _response_body)
 
 
 def fetch_sources(spark: SparkSession, specs: Sequence[SourceSpec], folder: str) -> DataFrame:
@@ -74,9 +69,7 @@ def fetch_sources(spark: SparkSession, specs: Sequence[SourceSpec], folder: str)
 
 def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     """Write out a table of finished downloads, which holds each ``payload`` and ``http_status``."""
-    rows = spread(downloads).select(
-        "file_id", "dataset_key", "url", "payload", download_error().alias("error")
-    )
+    rows = with_download_errors(downloads).select("file_id", "dataset_key", "url", "payload", "error")
     return _land(rows, folder, _stored_body)
 
 
@@ -84,7 +77,7 @@ def list_landed(spark: SparkSession, specs: Sequence[SourceSpec], folder: str) -
     """The manifest of files that something else has put into the landing folder. None is opened."""
     manifests = [small_table(spark, [], MANIFEST)]
     for spec in specs:
-        dataset_folder = paths.join(folder, _folder_name(spec.dataset_key))
+        dataset_folder = paths.join(folder, paths.safe_name(spec.dataset_key))
         if paths.exists(spark, dataset_folder):
             manifests.append(
                 spark.read.load(dataset_folder, format="binaryFile", recursiveFileLookup=True).select(
@@ -119,27 +112,18 @@ def _stored_body(download: dict) -> list[bytes]:
     return [download["payload"]]
 
 
-def _folder_name(dataset_key: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_-]", "_", dataset_key).lstrip("_") or "unnamed"
-
-
 def _land(files: DataFrame, folder: str, body: Callable[[dict], Iterable[bytes]]) -> DataFrame:
     root = paths.qualified(files.sparkSession, folder)
-    schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
 
-    def land_file(file: dict) -> dict:
-        suffix = re.search(r"\.[A-Za-z0-9]{1,5}$", file["url"].partition("?")[0])
-        name = f"{file['file_id']}{suffix[0] if suffix else ''}"
-        path = posixpath.join(root, _folder_name(file["dataset_key"]), name)
-        entry = {"file_id": file["file_id"], "dataset_key": file["dataset_key"]}
+    def land(file: dict) -> Iterator[dict]:
+        suffix = re.search(r"(\.[A-Za-z0-9]{1,5})?$", file["url"].partition("?")[0])[0]
+        path = paths.join(root, paths.safe_name(file["dataset_key"]), f"{file['file_id']}{suffix}")
+        about = {"file_id": file["file_id"], "dataset_key": file["dataset_key"]}
         try:
             size, digest = store_file(path, body(file))
         except DownloadError as error:
-            return {**entry, "error": str(error)}
-        return {**entry, "landing_path": path, "byte_count": size, "sha256": digest}
-
-    def land_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([land_file(file) for file in batch.to_pylist()], schema)
+            yield {**about, "error": str(error)}
+        else:
+            yield {**about, "landing_path": path, "byte_count": size, "sha256": digest}
 
-    return materialize(files.mapInArrow(land_batches, MANIFEST), "manifest")
+    return materialize(for_each_file(files, land, MANIFEST), "manifest")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.operators.sets import union_all
 from axlemart.sources.delimited import read_delimited, split_records
 from axlemart.sources.documents import read_json, read_xml
 from axlemart.sources.spec import DELIMITED_TYPES, SourceSpec
@@ -43,13 +42,11 @@ def audit_files(unpacked: Unpacked, specs: Sequence[SourceSpec]) -> DataFrame:
     """Per file: its outcome, and how many records were kept, dropped as too long, or padded."""
     delimited = delimited_specs(specs)
     documents = unpacked.blocks.where(~F.col("dataset_key").isin([spec.dataset_key for spec in delimited]))
-    parts = [documents.selectExpr("file_id", "size(records) AS records", "0 AS excess")] + [
-        split_records(unpacked.of(spec), spec).selectExpr(
-            "file_id", "1 AS records", "size(fields) - width AS excess"
-        )
-        for spec in delimited
-    ]
-    counts = union_all(parts).groupBy("file_id").agg(
+    sizes = documents.selectExpr("file_id", "size(records) AS records", "0 AS excess")
+    for spec in delimited:
+        lines = split_records(unpacked.of(spec), spec)
+        sizes = sizes.union(lines.selectExpr("file_id", "1 AS records", "size(fields) - width AS excess"))
+    counts = sizes.groupBy("file_id").agg(
         F.expr("sum(IF(excess <= 0, records, 0)) AS row_count"),
         F.expr("count_if(excess > 0) AS long_records"),
         F.expr("count_if(excess < 0) AS short_records"),

@@ -8,24 +8,24 @@ file's slices then picks the true one.
 from __future__ import annotations
 
 import codecs
-import io
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from axlemart.sources.blobs import open_file
 from axlemart.sources.framing import record_pattern
 from axlemart.sources.spec import PLAIN_TYPES, SourceSpec
+from axlemart.sources.tasks import for_each_file
 
 # Encodings in which an ASCII byte always is that character.
 _BYTEWISE_ENCODINGS = ("utf-8", "ascii", "iso8859-1", "cp1252")
 
-_FINDINGS = "first_line bigint, first_record_if_inside bigint, opens boolean, stays_open boolean"
+_FINDINGS = (
+    "file_id bigint, dataset_key string, landing_path string, byte_count bigint, offset bigint, "
+    "first_line bigint, first_record_if_inside bigint, opens boolean, stays_open boolean"
+)
 
 
 def is_splittable(specs: Sequence[SourceSpec], slice_bytes: int) -> Column:
@@ -43,7 +43,7 @@ def is_splittable(specs: Sequence[SourceSpec], slice_bytes: int) -> Column:
 
 def _scan_slice(path: str, start: int, size: int, delimiter: str) -> dict:
     """What the lines that begin in a slice do to the quoting state."""
-    with io.BufferedReader(open_file(path), 1 << 20) as stream:
+    with open_file(path) as stream:
         if start:
             stream.seek(start - 1)
             stream.readline()
@@ -64,27 +64,19 @@ def _scan_slice(path: str, start: int, size: int, delimiter: str) -> dict:
 
 
 def record_ranges(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int, tasks: int) -> DataFrame:
-    """The manifest rows, each once per range of whole records from byte ``start`` to ``end``."""
+    """Each file, once per range of whole records from byte ``start`` to ``end``."""
     delimiters = {spec.dataset_key: spec.field_delimiter for spec in specs}
     slices = files.withColumn("offset", F.expr(f"explode(sequence(0L, byte_count - 1, {slice_bytes}L))"))
-    schema = StructType([*slices.schema, *StructType.fromDDL(_FINDINGS)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                row
-                | _scan_slice(row["landing_path"], row["offset"], slice_bytes, delimiters[row["dataset_key"]])
-                for row in batch.to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def scan(part: dict) -> list[dict]:
+        delimiter = delimiters[part["dataset_key"]]
+        return [part | _scan_slice(part["landing_path"], part["offset"], slice_bytes, delimiter)]
 
     # A slice either settles the state whatever it was, or flips it, or passes it on.
     in_order = Window.partitionBy("file_id").orderBy("offset")
     settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") + F.col("flips"))
     return (
-        slices.repartition(tasks)
-        .mapInArrow(scan, schema)
+        for_each_file(slices.repartition(tasks), scan, _FINDINGS)
         .withColumn("flips", F.count_if(F.col("opens") & ~F.col("stays_open")).over(in_order))
         .withColumn("settled", F.last(settled, ignorenulls=True).over(in_order))
         .withColumn("ends_inside", F.expr("(coalesce(settled, 0) + flips) % 2 = 1"))
@@ -92,5 +84,5 @@ def record_ranges(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: in
         .withColumn("start", F.expr("IF(starts_inside, first_record_if_inside, first_line)"))
         .where("start IS NOT NULL")
         .withColumn("end", F.coalesce(F.lead("start").over(in_order), "byte_count"))
-        .select(*files.columns, "start", "end")
+        .select("file_id", "dataset_key", "landing_path", "start", "end")
     )

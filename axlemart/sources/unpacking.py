@@ -1,45 +1,28 @@
-"""Turn files of any format into one splittable table of record blocks, with a verdict on every file."""
+"""Turn files of any format into one splittable table of record blocks, with an outcome for every file."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from itertools import chain
-from typing import BinaryIO
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from axlemart.concurrency import together
+from axlemart.operators.joins import lookup
 from axlemart.operators.ranking import first_per_key
-from axlemart.operators.tuning import spread
-from axlemart.sources.blobs import open_file
-from axlemart.sources.framing import (
-    BROKEN_CONTENT,
-    NoData,
-    choose_member,
-    delimited_records,
-    json_records,
-    xml_records,
-)
-from axlemart.sources.landing import download_error
-from axlemart.sources.spec import ARCHIVE_TYPES, SourceSpec
+from axlemart.sources.landing import with_download_errors
+from axlemart.sources.parts import FilePart, read_part
+from axlemart.sources.spec import SourceSpec
 from axlemart.sources.splitting import is_splittable, record_ranges
+from axlemart.sources.tasks import for_each_file
 from axlemart.storage.scratch import materialize
 
 # The input of one task. Larger delimited files are split, and other larger files are streamed.
 SLICE_BYTES = 64 << 20
-BLOCK_CHARS = 128 << 10
-BLOCKS_PER_BATCH = 64
 
 # Small row groups let many tasks share the records of one large archive or document.
-_ROW_GROUP_BYTES = 8 << 20
-
-_UNLISTED = {"problem": "the dataset is not in the catalog"}
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
 
 _ROWS = (
     "file_id bigint, dataset_key string, header string, records array<string>, "
@@ -52,133 +35,55 @@ class Unpacked:
     """The stored result of ``unpack``.
 
     ``files`` has one row per file, with its ``outcome`` (``ok``, ``unsupported``, ``download_failed``,
-    ``unreadable`` or ``no_data``), the ``reason``, the archive's ``member_name`` and the ``header``, which
-    is a delimited file's first record. ``blocks`` holds the ``records`` of the files that are ok.
+    ``unreadable`` or ``no_data``), the archive's ``member_name`` and the ``header``, which is a delimited
+    file's first record. ``blocks`` holds the ``records`` of the files that are ok. ``rejected`` lists the
+    others, with the ``reason``.
     """
 
     files: DataFrame
     blocks: DataFrame
+    rejected: DataFrame
 
     def of(self, spec: SourceSpec) -> Unpacked:
         """The part that belongs to one source."""
         own = F.col("dataset_key") == spec.dataset_key
-        return Unpacked(self.files.where(own), self.blocks.where(own))
-
-    @property
-    def rejected(self) -> DataFrame:
-        """The files that give no records, and why."""
-        return self.files.where("outcome != 'ok'").select("file_id", "dataset_key", "outcome", "reason")
+        return Unpacked(self.files.where(own), self.blocks.where(own), self.rejected.where(own))
 
 
 def unpack(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int = SLICE_BYTES) -> Unpacked:
     """Unpack a manifest of landed files, or a table of downloads that holds their ``payload`` itself."""
-    options = {spec.dataset_key: {**asdict(spec), "problem": spec.problem()} for spec in specs}
-    schema = to_arrow_schema(StructType.fromDDL(_ROWS))
-
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for row in _file_rows(file, options.get(file["dataset_key"], _UNLISTED), slice_bytes):
-                rows.append(row)
-                if len(rows) == BLOCKS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows = []
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    work, any_split = _distribute(files, specs, slice_bytes)
-    stored = materialize(
-        work.mapInArrow(unpack_batches, _ROWS), "unpacked", {"parquet.block.size": str(_ROW_GROUP_BYTES)}
+    by_key = {spec.dataset_key: spec for spec in specs}
+
+    def read(part: dict) -> Iterator[dict]:
+        return read_part(FilePart(**part), by_key.get(part["dataset_key"]), slice_bytes)
+
+    if "payload" in files.columns:
+        parts = with_download_errors(files).select("file_id", "dataset_key", "error", "payload")
+    else:
+        parts = _landed_parts(files, specs, slice_bytes)
+    stored = materialize(for_each_file(parts, read, _ROWS), "unpacked", _SMALL_ROW_GROUPS)
+
+    outcomes = stored.where("outcome IS NOT NULL").drop("records")
+    if "start" in parts.columns:
+        outcomes = first_per_key(outcomes, ["file_id"], [F.asc_nulls_last("reason")])
+    failures = outcomes.where("outcome != 'ok'").select("file_id", "dataset_key", "outcome", "reason")
+    every_file, rejected = together(
+        files.sparkSession, lambda: materialize(outcomes, "files"), lambda: materialize(failures, "rejected")
     )
-    verdicts = stored.where("outcome IS NOT NULL").drop("records")
-    if any_split:
-        verdicts = first_per_key(verdicts, ["file_id"], [F.asc_nulls_last("reason")])
-    verdicts = materialize(verdicts, "file-outcomes")
     # A fault may show only at the end of a file, after some of its blocks have been written.
-    blocks = stored.where("outcome IS NULL").join(verdicts.where("outcome != 'ok'"), "file_id", "left_anti")
-    return Unpacked(verdicts, blocks.select("file_id", "dataset_key", "header", "records"))
+    blocks = stored.where("outcome IS NULL").select("file_id", "dataset_key", "header", "records")
+    sound_blocks = lookup(blocks, rejected.select("file_id"), ["file_id"], "left_anti")
+    return Unpacked(every_file, sound_blocks, rejected)
 
 
-def _distribute(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int) -> tuple[DataFrame, bool]:
-    """The units of work, dealt out to tasks, and whether any file makes more than one."""
-    if "payload" in files.columns:
-        return (
-            spread(files).select("file_id", "dataset_key", "payload", download_error().alias("error")),
-            False,
-        )
+def _landed_parts(manifest: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int) -> DataFrame:
+    """The files, or the byte ranges of large ones, dealt out at about one slice per task."""
+    parts = manifest.select("file_id", "dataset_key", "error", "landing_path", "byte_count")
     large = is_splittable(specs, slice_bytes)
-    total_bytes, large_files = files.agg(F.sum("byte_count"), F.count_if(large)).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total_bytes or 0) // SLICE_BYTES)
+    total_bytes, large_files = parts.agg(F.sum("byte_count"), F.count_if(large)).first()
+    tasks = max(parts.sparkSession.sparkContext.defaultParallelism, (total_bytes or 0) // SLICE_BYTES)
     if large_files:
-        ranges = record_ranges(files.where(large), specs, slice_bytes, tasks)
-        files = files.where(~large).unionByName(ranges, allowMissingColumns=True)
+        ranges = record_ranges(parts.where(large), specs, slice_bytes, tasks)
+        parts = parts.where(~large).unionByName(ranges, allowMissingColumns=True)
     # With its blocks kept together, each source's later scans skip the row groups of the others.
-    return files.repartition(tasks).sortWithinPartitions("dataset_key"), large_files > 0
-
-
-def _file_rows(file: dict, options: dict, slice_bytes: int) -> Iterator[dict]:
-    """A row per block of a file's records, then one with the verdict."""
-    about = {"file_id": file["file_id"], "dataset_key": file["dataset_key"]}
-    if options["problem"] or file["error"] is not None:
-        outcome = "unsupported" if options["problem"] else "download_failed"
-        yield {**about, "outcome": outcome, "reason": options["problem"] or file["error"]}
-        return
-    with _open(file, slice_bytes) as stream:
-        # An OSError from storage must fail the task, to be retried. From memory it means bad content.
-        broken = (*BROKEN_CONTENT, OSError) if isinstance(stream, io.BytesIO) else BROKEN_CONTENT
-        try:
-            found, records = _frame(stream, file, options)
-            for block in _blocks(records):
-                yield {**about, **found, "records": block}
-        except NoData as error:
-            yield {**about, "outcome": "no_data", "reason": str(error)}
-        except broken as error:
-            yield {**about, "outcome": "unreadable", "reason": f"{type(error).__name__}: {error}"}
-        else:
-            yield {**about, **found, "outcome": "ok"}
-
-
-def _open(file: dict, slice_bytes: int) -> BinaryIO:
-    if "payload" in file:
-        return io.BytesIO(file["payload"])
-    stream = open_file(file["landing_path"])
-    if file.get("end") is None and stream.size() > slice_bytes:
-        return io.BufferedReader(stream, 1 << 20)
-    with stream:
-        start = file.get("start") or 0
-        return io.BytesIO(stream.read_at((file.get("end") or stream.size()) - start, start))
-
-
-def _frame(stream: BinaryIO, file: dict, options: dict) -> tuple[dict, Iterator[str]]:
-    """A file's ``header`` and ``member_name``, where it has them, and its records."""
-    if options["source_type"] == "json_api":
-        return {}, json_records(stream, options["json_record_path"])
-    if options["source_type"] == "xml":
-        return {}, xml_records(stream)
-    found = {}
-    if options["source_type"] in ARCHIVE_TYPES:
-        archive = zipfile.ZipFile(stream)
-        member = choose_member(archive, options["inner_file"])
-        found["member_name"], stream = member.filename, archive.open(member)
-
-    dialect = options["field_delimiter"], options["text_encoding"]
-    if file.get("start"):
-        with open_file(file["landing_path"]) as whole_file:
-            found["header"] = next(delimited_records(whole_file, *dialect), None)
-        return found, delimited_records(stream, *dialect, file_start=False)
-    records = delimited_records(stream, *dialect)
-    found["header"] = next(records, None)
-    if found["header"] is None:
-        raise ValueError("the file has no record")
-    return found, records if options["has_header"] else chain([found["header"]], records)
-
-
-def _blocks(records: Iterable[str]) -> Iterator[list[str]]:
-    block, size = [], 0
-    for record in records:
-        block.append(record)
-        size += len(record)
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+    return parts.repartition(tasks).sortWithinPartitions("dataset_key")

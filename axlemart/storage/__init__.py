@@ -1 +1 @@
-"""Where tables and files lie: layers, keyed tables and the cluster's shared scratch folder."""
+"""Where tables and files lie: layers and the cluster's shared scratch folder."""

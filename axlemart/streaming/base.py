@@ -13,10 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from axlemart.functions.names import quote
 from axlemart.functions.nested import row_digest
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.sets import small_table
 from axlemart.operators.tuning import spread
 from axlemart.storage import paths
-from axlemart.storage.keyed import KeyedTable
 
 
 class StreamJob(ABC):

@@ -27,9 +27,8 @@ from axlemart.vehicles.recipe import NETWORK_RENAMES
 
 def _ingest(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
     """Land one source's files, load its raw table, and return that table's declared columns."""
-    files = land_downloads(
-        files_of(Mart(spark, data_dir).downloads(), [spec]), output_folder(spark, "landing")
-    )
+    downloads = files_of(Mart(spark, data_dir).downloads(), [spec])
+    files = land_downloads(downloads, output_folder(spark, "landing"))
     raw = Layer.output(spark, "raw")
     stages.ingest(files, [spec], raw, Layer.output(spark, "reports"))
     declared = select_existing(raw.read(spec.table), ["file_id", *spec.declared_types()])
@@ -140,9 +139,8 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that fits all values of each column, for the delimited feeds that have no schema."""
     specs = (sources.ECONOMY_TXT, sources.STATION_DUMPS)
     unpacked = _unpack(spark, data_dir, *specs)
-    return union_all(
-        _of_dataset(spec, delimited.column_types(unpacked.of(spec), spec)) for spec in specs
-    ).drop("position")
+    types = [_of_dataset(spec, delimited.column_types(unpacked.of(spec), spec)) for spec in specs]
+    return union_all(types).drop("position")
 
 
 def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

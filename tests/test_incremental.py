@@ -7,9 +7,9 @@ from datetime import date, datetime
 import pytest
 
 from axlemart.incremental.complaints import ComplaintTotals, load_by_month
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import extend_dimension
 from axlemart.incremental.stations import StationList, station_versions, status_periods
-from axlemart.storage.keyed import KeyedTable
 from axlemart.vehicles.recipe import DIM_VEHICLE, complaint_details
 from tests.support.compare import assert_same_rows
 from tests.support.frames import complaint, raw_frame

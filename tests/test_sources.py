@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlemart.operators.sets import small_table
-from axlemart.sources import delimited, landing, unpacking
+from axlemart.sources import delimited, landing, parts, unpacking
 from axlemart.sources.reader import read_records, read_source
 from axlemart.sources.spec import SourceSpec
 from tests.support import odd_data
@@ -124,7 +124,7 @@ def test_xml_attributes_and_elements_become_typed_columns(read):
 
 
 def test_a_late_fault_withdraws_the_blocks_before_it(read):
-    many_blocks = b"n\n" + b"1234567\n" * unpacking.BLOCK_CHARS
+    many_blocks = b"n\n" + b"1234567\n" * parts.BLOCK_CHARS
     assert rows_of(read(feed("csv"), many_blocks + b'"never closed', b"n\n5\n")) == [(5,)]
 
 

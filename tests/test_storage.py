@@ -8,9 +8,9 @@ from unittest import mock
 
 import pytest
 
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.sets import small_table
 from axlemart.storage import scratch
-from axlemart.storage.keyed import KeyedTable
 from axlemart.storage.layer import Layer
 from tests.support.compare import assert_same_rows, rows_of
 
