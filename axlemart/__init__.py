@@ -2,7 +2,7 @@
 
 ``functions``, ``operators``, ``sources``, ``sinks``, ``storage`` and ``plans`` are general purpose.
 ``vehicles`` declares the warehouse, and ``reports``, ``quality``, ``incremental``, ``streaming`` and
-``models`` work on it. A package's ``jobs`` module holds its ``(spark, data_dir)`` entry points.
+``models`` work on it. In each of these, ``jobs`` holds the ``(spark, data_dir)`` entry points.
 """
 
 __version__ = "0.1.0"

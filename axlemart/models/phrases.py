@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from axlemart.operators.cleaning import drop_null_keys
 from axlemart.operators.joins import lookup
 from axlemart.operators.staging import StageSpec, stage
+from axlemart.operators.tuning import before_fan_out
 from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import VEHICLE
 
@@ -101,5 +102,5 @@ def telling_phrases(clause_uses: DataFrame, max_words: int) -> DataFrame:
 
 def match_phrases(clauses: DataFrame, phrases: DataFrame, max_words: int) -> DataFrame:
     """Each different clause with the rows of ``phrases`` that occur in it."""
-    found = _split_phrases(clauses.select("clause").distinct(), max_words)
+    found = _split_phrases(before_fan_out(clauses.select("clause").distinct()), max_words)
     return lookup(found, materialize(phrases, "phrases"), ["phrase", "length"], "inner")

@@ -13,26 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from axlemart.operators.tuning import before_fan_out
+
 LONG_NAME = 32
 
 
 def similar_names(
-    names: DataFrame,
-    candidates: DataFrame,
-    groups: Sequence[str],
-    max_distance: int,
-    long_name: int = LONG_NAME,
+    names: DataFrame, candidates: DataFrame, groups: Sequence[str], max_distance: int
 ) -> DataFrame:
-    """Pair the ``name`` columns of two stored tables, within groups, up to a Levenshtein distance.
+    """Pair the ``name`` columns of two tables, within groups, up to a Levenshtein distance.
 
     Returns the distinct ``groups``, ``name``, ``candidate`` and ``edit_distance``.
     """
-    length = F.length("name")
-    probes = _deletions(names.where(length <= long_name + max_distance), groups, max_distance).union(
-        _pieces(names.where(length > long_name - max_distance), groups, max_distance, slack=max_distance)
+    names, candidates, length = before_fan_out(names), before_fan_out(candidates), F.length("name")
+    # A candidate is indexed one way. A name near the limit has partners on both sides, and probes both ways.
+    index = _deletions(candidates.where(length <= LONG_NAME), groups, max_distance).union(
+        _pieces(candidates.where(length > LONG_NAME), groups, max_distance, slack=0)
     )
-    index = _deletions(candidates.where(length <= long_name), groups, max_distance).union(
-        _pieces(candidates.where(length > long_name), groups, max_distance, slack=0)
+    probes = _deletions(names.where(length <= LONG_NAME + max_distance), groups, max_distance).union(
+        _pieces(names.where(length > LONG_NAME - max_distance), groups, max_distance, slack=max_distance)
     )
     # Size estimates ignore how many signatures a name has, so a broadcast must be ruled out.
     return (

@@ -33,6 +33,11 @@ def one_task_each(df: DataFrame, block: str) -> DataFrame:
     return df.repartitionById(shuffle_partitions(df), block)
 
 
+def before_fan_out(df: DataFrame) -> DataFrame:
+    """Use all shuffle partitions for rows that are about to multiply. Spark sizes tasks by their input."""
+    return df.repartition(shuffle_partitions(df))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a stored table out to idle cores if its scan would use under half of them."""
     size = estimated_bytes(df)
@@ -44,7 +49,7 @@ def computed_once(df: DataFrame, label: str) -> DataFrame:
     """Keep later filters and joins from computing these columns again.
 
     The optimizer moves a predicate below a projection by copying the projected expressions into it. For
-    cleaned text that multiplies the work, and no file scan can use such a predicate. Nothing moves past
+    parsed text that multiplies the work, and no file scan can use such a predicate. Nothing moves past
     an observed metric, here the row count, while unused columns are still pruned.
     """
     return df.observe(f"{label}-{uuid.uuid4().hex[:8]}", F.count("*").alias("rows"))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from axlemart.functions.names import column, quote
+from axlemart.functions.names import column
 from axlemart.functions.parsing import parse_boolean, parse_integer, parse_number
 from axlemart.functions.text import stripped
 from axlemart.operators.cleaning import convert_text
@@ -26,10 +26,9 @@ PARSERS = {"bigint": parse_integer, "double": parse_number, "boolean": parse_boo
 MAX_COLUMNS = 5000
 
 
-def unless_missing(name: str) -> Column:
+def unless_missing(text: Column) -> Column:
     """The text, or null where it is a missing token."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"IF({quote(name)} IN ({tokens}), NULL, {quote(name)})")
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def infer_types(cells: DataFrame) -> DataFrame:
@@ -74,11 +73,14 @@ def storable_names(names: Iterable[str]) -> list[str]:
     return result
 
 
-def typed_table(rows: DataFrame, texts: Iterable[Column], types: Mapping[str, str]) -> DataFrame:
-    """``file_id`` and one typed column per entry of ``types``, parsed from its counterpart in ``texts``."""
+def typed_table(rows: DataFrame, texts: Column, types: Mapping[str, str]) -> DataFrame:
+    """``file_id`` and one column per entry of ``types``, parsed from its place in the array ``texts``."""
     columns = dict(zip(storable_names(types), types.values()))
-    table = rows.select("file_id", *texts).toDF("file_id", *columns)
-    table = convert_text(table, list(columns), unless_missing, strip=False)
+    table = (
+        rows.select("file_id", F.transform(texts, unless_missing).alias("texts"))
+        .selectExpr("file_id", *[f"get(texts, {index})" for index in range(len(columns))])
+        .toDF("file_id", *columns)
+    )
     for sql_type in sorted(set(columns.values()) - {"string"}):
         parse = PARSERS.get(sql_type) or partial(_try_cast, sql_type)
         table = convert_text(table, [name for name in columns if columns[name] == sql_type], parse)

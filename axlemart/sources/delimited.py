@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlemart.functions.text import standard_name_of
+from axlemart.operators.tuning import computed_once
 from axlemart.sources.columns import fetch_columns, infer_types, typed_table, unless_missing
 from axlemart.sources.spec import SourceSpec
 from axlemart.sources.unpacking import Unpacked
@@ -49,14 +50,13 @@ def headers(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
 
 def split_records(unpacked: Unpacked, spec: SourceSpec, **per_block: Column) -> DataFrame:
     """Every record's ``fields``, with its file's ``names`` and ``width``, and columns computed from these."""
-    rows = F.transform("records", lambda record: split_fields(record, spec.field_delimiter))
-    blocks = unpacked.blocks.select("file_id", column_names(spec).alias("names"), rows.alias("rows"))
-    # No block is empty. A plain explode would test that anyway, and split every record twice to do so.
-    return (
-        blocks.withColumns({"width": F.size("names"), **per_block})
-        .withColumn("fields", F.explode_outer("rows"))
-        .drop("rows")
+    records = (
+        unpacked.blocks.select("file_id", "records", column_names(spec).alias("names"))
+        .withColumns({"width": F.size("names"), **per_block})
+        .withColumn("record", F.explode("records"))
+        .withColumn("fields", split_fields(F.col("record"), spec.field_delimiter))
     )
+    return computed_once(records.drop("records", "record"), "split")
 
 
 def skip_overlong(records: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def column_types(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
         skip_overlong(split_records(unpacked, spec, is_first=is_first))
         .select("names", "is_first", F.posexplode("fields").alias("position", "text"))
         .where("get(is_first, position)")
-        .select("position", name, unless_missing("text").alias("value"))
+        .select("position", name, unless_missing(F.col("text")).alias("value"))
     )
     return infer_types(cells.unionByName(_header_cells(unpacked, spec), allowMissingColumns=True))
 
@@ -95,5 +95,4 @@ def read_delimited(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
     wanted = F.lit(list(types)).cast("array<string>")
     slots = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     records = skip_overlong(split_records(unpacked, spec, slots=slots))
-    texts = [F.expr(f"get(fields, slots[{index}])") for index in range(len(types))]
-    return typed_table(records, texts, types)
+    return typed_table(records, F.transform("slots", lambda slot: F.get("fields", slot)), types)

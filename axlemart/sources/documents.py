@@ -18,10 +18,11 @@ def read_xml(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
     """One row per child of the root. Undeclared columns get their types as delimited text does."""
     records = _parse(unpacked, "string")
     types = spec.declared_types()
-    undeclared = F.when(~F.col("column_name").isin(list(types)), unless_missing("value"))
+    undeclared = F.when(~F.col("column_name").isin(list(types)), unless_missing(F.col("value")))
     for row in fetch_columns(infer_types(_cells(records).withColumn("value", undeclared))):
         types.setdefault(row.column_name, row.inferred_type)
-    return typed_table(records, [F.try_element_at("fields", F.lit(name)) for name in types], types)
+    wanted = F.lit(list(types)).cast("array<string>")
+    return typed_table(records, F.transform(wanted, lambda name: F.try_element_at("fields", name)), types)
 
 
 def read_json(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:

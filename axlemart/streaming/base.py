@@ -15,7 +15,7 @@ from axlemart.functions.names import quote
 from axlemart.functions.nested import row_digest
 from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.sets import small_table
-from axlemart.operators.tuning import spread
+from axlemart.operators.tuning import computed_once, spread
 from axlemart.storage import paths
 
 
@@ -86,5 +86,6 @@ def first_sightings(stream: DataFrame, keep: Sequence[str] | None = None) -> Dat
             digests = batch["_digest"]
             yield batch.take(pc.index_in(pc.unique(digests), value_set=digests))
 
-    rows = stream.select(*map(quote, keep or stream.columns), row_digest(stream.schema).alias("_digest"))
+    digest = row_digest(stream.schema).alias("_digest")
+    rows = computed_once(stream, "arrived").select(*map(quote, keep or stream.columns), digest)
     return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates(["_digest"]).drop("_digest")
