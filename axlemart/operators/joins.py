@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.functions.names import quote
+from axlemart.functions.names import column, quote
 from axlemart.operators.sketches import frequent_items
 from axlemart.operators.tuning import fits_broadcast, shuffle_partitions
 from axlemart.storage.scratch import materialize
@@ -49,7 +49,9 @@ def lookup(
     scatter = F.xxhash64(F.spark_partition_id(), *map(quote, rows.columns))
     salted_rows = rows.withColumn(_SALT, F.pmod(scatter, splits).cast("int"))
     # A hash depends on the type, so the table's keys are hashed as the rows' are.
-    aligned = table.withColumns({name: F.col(quote(name)).cast(rows.schema[name].dataType) for name in on})
+    types = dict(rows.dtypes)
+    differing = [name for name, sql_type in table.dtypes if name in on and sql_type != types[name]]
+    aligned = table.withColumns({name: column(name).cast(types[name]) for name in differing})
     salted_table = aligned.withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1)))
     return null_safe_join(salted_rows, salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
 

@@ -11,6 +11,9 @@ from axlemart.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# The generated code of thousands of queries would fill the JVM's default code cache.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--data-dir", action="append", help="check the jobs on this folder of tables instead")
@@ -21,8 +24,9 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {JVM_OPTIONS}",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }

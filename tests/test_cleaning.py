@@ -74,7 +74,7 @@ def test_columns_are_renamed_by_name_or_position_and_selected_in_list_order(spar
 def test_narrow_deduplication_still_compares_the_columns_that_are_not_read(spark):
     long_text = "x" * 30_000
     rows = small_table(spark, [(1, long_text + end) for end in "aab"], "id int, text string")
-    assert rows_of(cleaning.drop_repeats_narrow(rows).select("id")) == [(1,), (1,)]
+    assert rows_of(cleaning.drop_repeats(rows, keep=["id"])) == [(1,), (1,)]
 
 
 def test_staging_takes_columns_of_any_stored_type(spark):

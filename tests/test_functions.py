@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from axlemart.functions import calendar, geo, parsing, text
 from axlemart.functions.nested import row_digest
+from axlemart.operators.cleaning import coerce_whole, convert_text
 from axlemart.operators.sets import small_table
 from tests.support import plain_reader
 from tests.support.compare import rows_of
@@ -21,9 +22,9 @@ ODD_NAME = "a.b `c`"
 
 @pytest.fixture
 def apply(spark):
-    def results(function, values, sql_type="string"):
-        df = small_table(spark, [(value,) for value in values], f"value {sql_type}").toDF(ODD_NAME)
-        return [row[0] for row in df.select(function(ODD_NAME)).collect()]
+    def results(function, values, strip=True):
+        df = small_table(spark, zip(values), "value string").toDF(ODD_NAME)
+        return [row[0] for row in convert_text(df, [ODD_NAME], function, strip).collect()]
 
     return results
 
@@ -35,14 +36,14 @@ def test_white_space_is_what_python_strips():
 def test_cleaning_strips_both_ends_only(apply):
     edges = [*text.WHITESPACE, "", "é", "à", "!", "~", "\x7f", "\x00", "\N{ZERO WIDTH SPACE}", "🚗"]
     values = [f"{left}a \tb{right}" for left, right in itertools.product(edges, edges)]
-    assert apply(text.cleaned, values) == [value.strip() for value in values]
+    assert apply(text.cleaned, values, strip=False) == [value.strip() for value in values]
 
 
 def test_placeholders_match_by_case_in_cleaning_but_not_in_keys(apply):
     values = [" nan ", "None", "\t", None, "NaN", "none", "null", "weiß"]
-    assert apply(text.cleaned, values) == [None, None, None, None, "NaN", "none", "null", "weiß"]
+    assert apply(text.cleaned, values, strip=False) == [None, None, None, None, "NaN", "none", "null", "weiß"]
     assert apply(text.key_form, values) == [None, None, None, None, None, None, "NULL", "WEISS"]
-    assert apply(text.upper_stripped, values) == ["NAN", "NONE", "", None, "NAN", "NONE", "NULL", "WEISS"]
+    assert apply(text.upper_case, values) == ["NAN", "NONE", "", None, "NAN", "NONE", "NULL", "WEISS"]
 
 
 @pytest.mark.parametrize(
@@ -61,9 +62,10 @@ def test_numbers_and_integers_parse_strictly(apply):
     assert apply(parsing.parse_integer, values) == list(map(plain_reader.integer, values))
 
 
-def test_whole_numbers(apply):
+def test_whole_numbers(spark):
     values = [2020.0, -0.0, -(2.0**63), 2020.5, 2.0**63, math.inf, -math.inf, math.nan, None]
-    assert apply(parsing.whole_number, values, "double") == [2020, 0, -(2**63)] + [None] * 6
+    whole = coerce_whole(small_table(spark, zip(values), "value double"), ["value"])
+    assert [row.value for row in whole.collect()] == [2020, 0, -(2**63)] + [None] * 6
 
 
 def test_dates_must_be_calendar_days_in_range(apply):

@@ -57,7 +57,7 @@ def test_nearest_neighbours_at_every_density(spark, as_if_large):
 
 
 @pytest.mark.parametrize("direct_comparisons", [DIRECT_COMPARISONS, 4])
-def test_clusters_of_crowds_just_within_and_just_beyond_reach(spark, direct_comparisons):
+def test_clusters_of_crowds_just_within_and_just_beyond_reach(spark, as_if_large, direct_comparisons):
     step = DEGREES_PER_KM
     in_a_row = [(north * step, 20, 0.004 * step, 90) for north in (0, 1.004, 2.013)]
     points = crowds(
