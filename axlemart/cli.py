@@ -15,6 +15,7 @@ from axlemart.plans.warehouse import STAGES, Warehouse
 from axlemart.session import build_session
 from axlemart.sources.landing import fetch_sources, land_downloads
 from axlemart.sources.reader import files_of
+from axlemart.sources.spec import SourceSpec
 from axlemart.storage.scratch import drop_scratch
 from axlemart.vehicles.recipe import RECIPE
 
@@ -67,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             drop_scratch(spark)
 
 
-def _source_with_url(text: str):
+def _source_with_url(text: str) -> SourceSpec:
     dataset_key, _, url = text.partition("=")
     specs = {spec.dataset_key: spec for spec in RECIPE.sources}
     if dataset_key not in specs or not url:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,10 @@ class ComplaintTotals:
     def merge(self, batch: int, details: DataFrame) -> None:
         """Apply a delivery. Only the groups that a record joins or leaves are written."""
         latest_first = [F.desc_nulls_last("date_added"), *ascending(_VALUES)]
-        touched = merge_versions(
-            self._records, batch, details.select("record_id", "date_added", *_VALUES), latest_first
-        )
-        records = self._records.read(before=batch + 1)
-        recompute_groups(
-            self._totals,
-            batch,
-            touched,
-            records,
-            lambda rows: aggregate(rows, _GROUP, FACT_COMPLAINTS.measures),
-        )
+        versions = details.select("record_id", "date_added", *_VALUES)
+        touched = merge_versions(self._records, batch, versions, latest_first)
+        add_up = partial(aggregate, keys=_GROUP, measures=FACT_COMPLAINTS.measures)
+        recompute_groups(self._totals, batch, touched, self._records.read(before=batch + 1), add_up)
 
     def current(self) -> DataFrame:
         """The stored totals."""

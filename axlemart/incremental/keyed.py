@@ -16,16 +16,17 @@ from axlemart.storage import paths
 
 _DELETED = "_deleted"
 _BATCH = "_batch"
+_COMPLETE = "_COMPLETE"
 _PART_NAME = re.compile(r"(\d+)-(snapshot|changes)")
 
 
 class KeyedTable:
     """A table with one row per key, changed in numbered batches.
 
-    A batch writes only the rows that it changes, into a folder of its own, which counts once Spark has
-    marked it complete. So a crash leaves the previous state, and a batch that runs again replaces its own
-    output. After ``max_changes`` such folders the next batch writes a full snapshot, which bounds the
-    cost of a read. Folders before the latest snapshot can be expired by the storage's retention rules.
+    A batch writes only the rows that it changes, into a folder of its own, which counts once it is marked
+    complete. So a crash leaves the previous state, and a batch that runs again replaces its own output.
+    After ``max_changes`` such folders the next batch also writes a full snapshot, which bounds the cost of
+    a read. Once a later batch is stored, the folders before that snapshot are never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
@@ -63,6 +64,7 @@ class KeyedTable:
     def _write_part(self, batch: int, kind: str, rows: DataFrame) -> DataFrame:
         name = f"{batch:010d}-{kind}"
         rows.write.mode("overwrite").parquet(paths.join(self.folder, name))
+        paths.write_text(self.spark, paths.join(self.folder, name, _COMPLETE), "")
         self._schema = rows.schema
         return self._read_part(name)
 
@@ -73,7 +75,7 @@ class KeyedTable:
             match = _PART_NAME.fullmatch(name)
             if not match or (before is not None and int(match[1]) >= before):
                 continue
-            if paths.exists(self.spark, paths.join(self.folder, name, "_SUCCESS")):
+            if paths.exists(self.spark, paths.join(self.folder, name, _COMPLETE)):
                 parts.insert(0, name)
                 if match[2] == "snapshot":
                     break

@@ -63,7 +63,7 @@ def score(complaints: DataFrame, model: PipelineModel) -> DataFrame:
     log_odds = total("weight") + regression.intercept
     return (
         complaints.withColumn("category", F.explode("categories"))
-        .join(weights, "category", "left")
+        .join(F.broadcast(weights), "category", "left")  # at most MAX_CATEGORIES rows
         .groupBy("complaint_id", "harmed")
         .agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
     )

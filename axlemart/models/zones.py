@@ -17,7 +17,8 @@ def service_zones(points: DataFrame, zones: int = 20, seed: int = 0) -> DataFram
     if stored.isEmpty():
         assigned, centres = located.withColumn("zone_id", F.lit(0)), []
     else:
-        model = KMeans(k=zones, seed=seed, predictionCol="zone_id", tol=0.01).fit(located)
+        # The block solver fails when there are fewer different points than zones.
+        model = KMeans(k=zones, seed=seed, predictionCol="zone_id", tol=0.01, solver="row").fit(located)
         assigned, centres = model.transform(located), [centre.tolist() for centre in model.clusterCenters()]
     centre = F.get(F.lit(centres).cast("array<array<double>>"), "zone_id")
     return assigned.select(

@@ -53,6 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _priority(node: str, seed: int) -> Column:
+    """A random order of the nodes. On a single bigint this hash is one-to-one, so there are no ties."""
     return F.xxhash64(F.lit(seed), node)
 
 
@@ -70,12 +71,12 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(itertools.islice(batches, BATCHES_IN_MEMORY)):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            nodes, first, index = np.unique(
-                np.concatenate(columns[:2]), return_index=True, return_inverse=True
-            )
-            by_priority = np.argsort(np.concatenate(columns[2:])[first])
-            nodes, (a, b) = nodes[by_priority], np.argsort(by_priority)[index].reshape(2, -1)
+            table = pa.Table.from_batches(chunk)
+            ends = np.concatenate([table["a"], table["b"]])
+            ranks = np.concatenate([table["rank_a"], table["rank_b"]])
+            # Number the nodes by rank, so that the lowest number of a tree is its root.
+            _, first_seen, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+            nodes, (a, b) = ends[first_seen], numbers.reshape(2, -1)
             root = np.arange(len(nodes))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

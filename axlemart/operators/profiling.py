@@ -130,7 +130,7 @@ def numeric_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     mean_offset = F.sum(offset * F.col("count")) / count
     squares = F.sum(offset * offset * F.col("count")) - count * mean_offset * mean_offset
     figures = (
-        histogram.join(medians, COLUMN_KEYS)
+        histogram.join(F.broadcast(medians), COLUMN_KEYS)  # one row per column
         .groupBy(*COLUMN_KEYS)
         .agg(
             count.alias("value_count"),

@@ -56,13 +56,11 @@ def closest_rated_models(complaints: DataFrame, economy: DataFrame, max_distance
         return side.select("make", F.col("model").alias("name")).distinct()
 
     similar = similar_names(names(unrated), names(rated), ["make"], max_distance)
-    options = (
-        unrated.join(similar.toDF("make", "model", "matched_model", "edit_distance"), ["make", "model"]).join(
-            rated.withColumnRenamed("model", "matched_model"),
-            ["make", "matched_model", "model_year"],
-            "left_semi",
-        )
+    suggested = unrated.join(
+        similar.toDF("make", "model", "matched_model", "edit_distance"), ["make", "model"]
     )
+    rated_models = rated.withColumnRenamed("model", "matched_model")
+    options = suggested.join(rated_models, rated_models.columns, "left_semi")
     best = first_per_key(options, VEHICLE, ascending(["edit_distance", "matched_model"]))
     return unrated.join(best, list(VEHICLE), "left")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from axlemart.operators.cleaning import complete_rows, drop_null_keys
 from axlemart.operators.joins import lookup
 from axlemart.operators.sets import small_table
+from axlemart.operators.tuning import before_fan_out
 from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import HARMED, VEHICLE
 
@@ -102,7 +103,8 @@ def component_pairs(staged: DataFrame) -> DataFrame:
         items.groupBy("component_a").agg(F.sum("complaints").alias("count_a")), "components"
     )
     pairs = (
-        items.withColumn("component_b", F.expr("explode(slice(components, position + 2, size(components)))"))
+        before_fan_out(items)
+        .withColumn("component_b", F.expr("explode(slice(components, position + 2, size(components)))"))
         .groupBy("component_a", "component_b")
         .agg(F.sum("complaints").alias("pair_count"))
     )

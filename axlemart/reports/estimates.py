@@ -28,9 +28,8 @@ def frequent_vehicles(staged: DataFrame, min_share: float = 0.001, error: float
     """The vehicles with at least ``min_share`` of the rows, counted to within ``error`` of all rows."""
     vehicles = complete_rows(staged, VEHICLE)
     frequent = frequent_items(vehicles, F.to_json(F.struct(*VEHICLE)), min_share, error)
-    return frequent.withColumn("item", F.from_json("item", vehicles.schema)).select(
-        "item.*", "approx_rows", "total_rows"
-    )
+    decoded = frequent.withColumn("vehicle", F.from_json("item", vehicles.schema))
+    return decoded.select("vehicle.*", "approx_rows", "total_rows")
 
 
 def rolling_vins(details: DataFrame, months: int = 12) -> DataFrame:

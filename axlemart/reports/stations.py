@@ -53,9 +53,10 @@ def mix_by_state(staged: DataFrame) -> DataFrame:
 def supply_per_rated_fuel(economy: DataFrame, staged: DataFrame) -> DataFrame:
     """Per alternative fuel of the ratings: its vehicles, and the open stations and states that serve them."""
     pairs = [(code, name) for name, codes in USABLE_FUELS.items() for code in codes]
+    usable = small_table(staged.sparkSession, pairs, "fuel_type string, rated_fuel string")
     supply = (
         _open_and_named(staged)
-        .join(small_table(staged.sparkSession, pairs, "fuel_type string, rated_fuel string"), "fuel_type")
+        .join(F.broadcast(usable), "fuel_type")
         .groupBy("rated_fuel")
         .agg(F.count("*").alias("open_stations"), F.count_distinct("state").alias("states_served"))
     )

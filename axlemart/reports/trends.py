@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlemart.functions.calendar import month_number, month_start
@@ -61,9 +61,7 @@ def spikes(details: DataFrame, min_complaints: int = 5, factor: int = 3, months:
     )
     earlier = Window.partitionBy(*keys).orderBy("month").rangeBetween(-months, -1)
     has_history = F.col("month") >= counts.agg(F.min("month")).scalar() + months
-    stands_out = (F.col("complaints") >= min_complaints) & (
-        F.col("complaints") * months > F.col("earlier") * factor
-    )
+    stands_out = F.expr(f"complaints >= {min_complaints} AND complaints * {months} > earlier * {factor}")
     return (
         counts.withColumn("earlier", F.coalesce(F.sum("complaints").over(earlier), F.lit(0)))
         .where(has_history & stands_out)
@@ -90,7 +88,7 @@ def reporting_delay(details: DataFrame) -> DataFrame:
         {"so_far": F.sum("delays").over(group.orderBy("days")), "all_delays": F.sum("delays").over(group)}
     )
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         return F.expr(f"min(days) FILTER (WHERE days >= 0 AND so_far * 100 >= all_delays * {percent})")
 
     return cumulative.groupBy(*keys).agg(

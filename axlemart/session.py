@@ -13,6 +13,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles methods above 8,000 bytes, which fused stages over wide tables exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh generates hundreds of classes. Without a class loader per session, each is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Stream state grows with history, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

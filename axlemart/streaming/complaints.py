@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,18 +34,13 @@ class ProcessedComplaints(StreamJob):
     """Appends each cleaned row to the processed table the first time that it is seen."""
 
     def result(self) -> DataFrame:
-        if not any(
-            name.endswith(".parquet") for name in paths.list_names(self.spark, self._path("processed"))
-        ):
-            return small_table(self.spark, [], COMPLAINT_COLUMNS)
-        return self.spark.read.parquet(self._path("processed"))
+        table = self._path("processed")
+        has_files = any(name.endswith(".parquet") for name in paths.list_names(self.spark, table))
+        return self.spark.read.parquet(table) if has_files else small_table(self.spark, [], COMPLAINT_COLUMNS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            first_sightings(clean_values(stream))
-            .writeStream.format("parquet")
-            .option("path", self._path("processed"))
-        )
+        new_rows = first_sightings(clean_values(stream))
+        return new_rows.writeStream.format("parquet").option("path", self._path("processed"))
 
 
 class LiveComplaintFact(StreamJob):
@@ -106,9 +103,10 @@ class WeeklyComplaints(StreamJob):
         )
         weeks = first_sightings(claims).groupBy(*self._weeks.keys)
         counts = weeks.agg(*[F.count_if(F.col("claim") == name).alias(name) for name in self.COUNTS])
-        return counts.writeStream.outputMode("update").foreachBatch(
-            lambda rows, batch: self._weeks.upsert(batch, rows)
-        )
+        return counts.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, revised: DataFrame, batch: int) -> None:
+        self._weeks.upsert(batch, revised)
 
 
 class VehicleAlerts(StreamJob):
@@ -139,6 +137,4 @@ class VehicleAlerts(StreamJob):
     def _store(self, receipts: DataFrame, batch: int) -> None:
         changed = self._receipts.upsert(batch, receipts)
         everything = self._receipts.read(before=batch + 1)
-        recompute_groups(
-            self._alerts, batch, changed, everything, lambda rows: first_alerts(rows, self.GROUP)
-        )
+        recompute_groups(self._alerts, batch, changed, everything, partial(first_alerts, keys=self.GROUP))

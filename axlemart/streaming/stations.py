@@ -38,8 +38,5 @@ class StationStatus(StreamJob):
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         self._stations.upsert(batch, changed)
-        groups = self._stations.read(before=batch + 1).groupBy(*self.GROUP)
-        self._counts.replace(
-            batch,
-            groups.agg(F.count("*").alias("station_count"), F.max("updated_at").alias("last_updated_at")),
-        )
+        figures = F.count("*").alias("station_count"), F.max("updated_at").alias("last_updated_at")
+        self._counts.replace(batch, self._stations.read(before=batch + 1).groupBy(*self.GROUP).agg(*figures))

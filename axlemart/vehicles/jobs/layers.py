@@ -110,9 +110,7 @@ def scan_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the raw layer, which the next refresh replaces, and list what was stored."""
-    raw, archive = (
-        Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES),
-        Layer.output(spark, "archive"),
-    )
+    raw = Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES)
+    archive = Layer.output(spark, "archive")
     for_each(spark, lambda name: archive.write(name, raw.read(name)), raw.names())
     return _inventory(archive)

@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {JVM_OPTIONS}",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

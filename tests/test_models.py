@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 
 from axlemart.jobs import all_jobs
-from axlemart.models import components, forecast, mileage, themes
+from axlemart.models import components, forecast, mileage, themes, zones
 from axlemart.operators.cleaning import clean
+from axlemart.operators.sets import small_table
 from axlemart.vehicles.recipe import ECONOMY_RULES, complaint_details
 from tests.support import table_checks
 from tests.support.compare import assert_same_rows
@@ -92,3 +93,10 @@ def test_absurd_and_unseen_builds_still_get_a_mileage(spark):
     ratings = raw_frame(spark, "fuel_economy", [*rated, {"id": 101, **absurd}, {"id": 102, **absurd}])
     first, second = mileage.predict_mileage(clean(ratings, ECONOMY_RULES)).where("id > 100").collect()
     assert 0 < first.predicted_mpg == second.predicted_mpg < 200
+
+
+@pytest.mark.parametrize("places", [1, 3])
+def test_with_fewer_places_than_zones_each_place_is_a_centre(spark, places):
+    rows = [(key, float(key % places), 8.0) for key in range(6)]
+    zoned = zones.service_zones(small_table(spark, rows, "id bigint, latitude double, longitude double"))
+    assert_same_rows(zoned.select("id", "centre_latitude", "centre_longitude"), rows)

@@ -68,5 +68,5 @@ def test_a_half_written_batch_is_invisible(spark, tmp_path):
     assert table.read() is None
     table.upsert(0, pairs(spark, {"a": 0}))
     table.upsert(1, pairs(spark, {"a": 1}))
-    (tmp_path / "0000000001-changes" / "_SUCCESS").unlink()
+    (tmp_path / "0000000001-changes" / "_COMPLETE").unlink()
     assert rows_of(table.read()) == [("a", 0)]
