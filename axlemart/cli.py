@@ -11,9 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from axlemart.jobs import all_jobs
-from axlemart.plans.warehouse import STAGES, Warehouse
+from axlemart.plans.warehouse import STAGES, RefreshRefused, Warehouse
 from axlemart.session import build_session
-from axlemart.sources.landing import fetch_sources, land_downloads
+from axlemart.sources.landing import fetch_sources, land_downloads, list_landed
 from axlemart.sources.reader import files_of
 from axlemart.sources.spec import SourceSpec
 from axlemart.storage.scratch import drop_scratch
@@ -64,6 +64,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session() as spark:
         try:
             arguments.action(spark, arguments)
+        except RefreshRefused as refusal:
+            raise SystemExit(f"axlemart: {refusal}") from None
         finally:
             drop_scratch(spark)
 
@@ -89,12 +91,18 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
             files_of(spark.read.parquet(arguments.downloads), RECIPE.sources), warehouse.landing
         )
     elif arguments.url:
+        fetched = {spec.dataset_key for spec in arguments.url}
+        others = [spec for spec in RECIPE.sources if spec.dataset_key not in fetched]
         files = fetch_sources(spark, arguments.url, warehouse.landing)
+        files = files.unionByName(list_landed(spark, others, warehouse.landing))
     _show(warehouse.refresh(files, arguments.first, arguments.last))
 
 
 def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _show(Warehouse(spark, arguments.root, RECIPE).resume())
+    if summaries := Warehouse(spark, arguments.root, RECIPE).resume():
+        _show(summaries)
+    else:
+        print("The last refresh is complete.")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:

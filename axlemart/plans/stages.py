@@ -59,8 +59,8 @@ def ingest(
         rows = read_records(unpacked, spec)
         keep_id = lineage or rows.columns == ["file_id"]
         written = raw.write(spec.table, rows if keep_id else rows.drop("file_id"))
-        provenance = spec.dataset_key, spec.output_name, spec.source_name, spec.source_provider
-        return *provenance, *_count_files(unpacked, spec), written.count()
+        names = spec.dataset_key, spec.output_name, spec.source_name, spec.source_provider
+        return *names, *_count_files(unpacked, spec), written.count()
 
     def load_table(table: str) -> list[tuple]:
         # Sources that name the same table must not write it at once. The last one stays.
@@ -75,7 +75,8 @@ def _count_files(unpacked: Unpacked, spec: SourceSpec) -> tuple[int, int]:
     """How many of a source's files were read, and how many rejected."""
     outcomes = dict(unpacked.of(spec).files.groupBy("outcome").count().collect())
     read = outcomes.pop("ok", 0)
-    log.info("%s: read %d files, rejected %s", spec.dataset_key, read, outcomes or "none")
+    level = logging.INFO if read else logging.WARNING
+    log.log(level, "Read %d files and rejected %s from %s", read, outcomes or "none", spec.provenance)
     return read, sum(outcomes.values())
 
 

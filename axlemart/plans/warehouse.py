@@ -24,6 +24,10 @@ class RefreshStopped(Exception):
     """The caller asked a refresh to stop. ``Warehouse.resume`` continues it."""
 
 
+class RefreshRefused(ValueError):
+    """A refresh was not started, because it would have replaced good tables with wrong or empty ones."""
+
+
 def _never(step: str) -> bool:
     return False
 
@@ -69,7 +73,11 @@ class Warehouse:
         """
         start, end = STAGES.index(first), STAGES.index(last)
         if start > len(self.finished_stages()):
-            raise ValueError(f"Cannot start at {first!r} before all earlier stages have finished.")
+            raise RefreshRefused(f"Cannot start at {first!r} before all earlier stages have finished.")
+        if start == 0 and files is None:
+            files = list_landed(self.spark, self.recipe.sources, self.landing)
+            if files.isEmpty():
+                raise RefreshRefused(f"There are no source files in {self.landing}.")
 
         def check_stop(step: str) -> None:
             if should_stop(step):
@@ -94,7 +102,6 @@ class Warehouse:
 
     def _run_stage(self, name: str, files: DataFrame | None, check_stop: Callable[[str], None]) -> DataFrame:
         if name == "ingest":
-            files = list_landed(self.spark, self.recipe.sources, self.landing) if files is None else files
             # Without file ids, the records of a file that was downloaded twice are repeats, and go.
             return stages.ingest(files, self.recipe.sources, self.raw, self.reports, lineage=False)
         if name == "profile":

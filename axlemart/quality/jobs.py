@@ -12,7 +12,6 @@ from axlemart.operators import profiling
 from axlemart.operators.cleaning import names_of_type
 from axlemart.operators.sets import union_all
 from axlemart.operators.sketches import column_cardinality
-from axlemart.operators.tuning import spread
 from axlemart.plans import stages
 from axlemart.quality import drift, keys, positions, reconciliation, records
 from axlemart.sources.delimited import headers
@@ -88,9 +87,7 @@ def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw text column the cleaning would strip or turn into nulls."""
-    return profiling.cleaning_impact(
-        {name: spread(raw) for name, raw in Mart(spark, data_dir).raw_tables().items()}
-    )
+    return profiling.cleaning_impact(Mart(spark, data_dir).raw_tables())
 
 
 def quarantine_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from axlemart.functions.names import quote
+from axlemart.operators.cleaning import names_of_type
 from axlemart.storage import paths
 
 URL_SETTING = "spark.axlemart.serving.url"
@@ -28,18 +31,19 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class CatalogTarget:
-    """A database in the session's catalog. If it is missing, it is created at ``location``."""
+    """A database in the session's catalog. The tables' files lie under ``location``."""
 
     spark: SparkSession
     database: str
     location: str
 
     def replace(self, name: str, df: DataFrame) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION :location",
-            args={"location": paths.qualified(self.spark, self.location)},
-        )
-        df.write.saveAsTable(self._identifier(name), format="parquet", mode="overwrite")
+        location = paths.qualified(self.spark, self.location)
+        create = f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION :location"
+        self.spark.sql(create, args={"location": location})
+        # Without a path, Spark refuses files that its catalog does not know, as after a restart.
+        table = df.write.option("path", paths.join(location, name))
+        table.saveAsTable(self._identifier(name), format="parquet", mode="overwrite")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._identifier(name))
@@ -62,7 +66,15 @@ class JdbcTarget:
         df.write.jdbc(self.url, name, mode="overwrite", properties=options)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, name, properties=dict(self.options))
+        """The table, read over several connections by ranges of its first integer column."""
+        query = partial(self.spark.read.jdbc, self.url, properties=dict(self.options))
+        table = query(name)
+        keys = names_of_type(table, IntegralType)
+        if not keys:
+            return table
+        key = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(keys[0])
+        low, high = query(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds").first()
+        return query(name, keys[0], low or 0, high or 0, self.connections)
 
 
 def target_from_settings(spark: SparkSession, location: str) -> Target:

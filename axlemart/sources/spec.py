@@ -46,6 +46,18 @@ class SourceSpec:
         """The name of the raw table. It cannot lead out of the raw layer."""
         return safe_name(self.output_name.removesuffix(TABLE_SUFFIX))
 
+    @property
+    def provenance(self) -> str:
+        """Where the data comes from, as far as that is known."""
+        details = (
+            self.source_name,
+            self.source_provider,
+            self.source_file,
+            self.source_format,
+            self.description,
+        )
+        return "; ".join(filter(None, (self.dataset_key, *details)))
+
     def declared_types(self) -> dict[str, str]:
         """The SQL type of each declared column, in order."""
         declared = StructType.fromDDL(self.columns).fields if self.columns else []

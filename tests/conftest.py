@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from axlemart.session import build_session
+from axlemart.storage.scratch import drop_scratch
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -34,6 +35,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
+    drop_scratch(session)
     session.stop()
 
 

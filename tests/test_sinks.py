@@ -58,6 +58,13 @@ def test_a_load_replaces_schema_and_rows(spark, configure, tmp_path, kind):
         assert_same_rows(target.read("ratings"), rows)
 
 
+def test_a_load_replaces_files_that_the_catalog_does_not_know(spark, tmp_path):
+    spark.range(9).write.parquet(str(tmp_path / "ratings"))
+    target = relational.target_from_settings(spark, str(tmp_path))
+    target.replace("ratings", spark.range(1))
+    assert rows_of(target.read("ratings")) == [(0,)]
+
+
 def test_the_script_names_a_type_for_every_column(spark):
     schema = small_table(
         spark, [], "k bigint, `unit cost` double, at timestamp, ok boolean, s string"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from axlemart import cli
 from axlemart.plans import stages
-from axlemart.plans.warehouse import STAGES, RefreshStopped, Warehouse
+from axlemart.plans.warehouse import STAGES, RefreshRefused, RefreshStopped, Warehouse
 from axlemart.quality import reconciliation
 from axlemart.reports.jobs import complaints_by_make_state
 from axlemart.sinks.csv import read_csv
@@ -123,7 +123,7 @@ def test_a_stopped_refresh_resumes_without_its_sources(spark, copy):
         warehouse.refresh(first="model", should_stop=lambda step: step == "fact_complaints")
     warehouse.curated.write("dim_vehicle", spark.range(3))  # stands for a half-written table
     assert warehouse.finished_stages() == ("ingest", "profile", "clean")
-    with pytest.raises(ValueError, match="earlier stages"):
+    with pytest.raises(RefreshRefused, match="earlier stages"):
         warehouse.refresh(first="export")
 
     with mock.patch.object(stages, "unpack", side_effect=AssertionError("a source was read")):
@@ -140,6 +140,23 @@ def test_a_failed_stage_ends_the_run_and_keeps_the_other_layers(spark, copy):
     assert sorted(copy.glob("*/*.parquet/*")) == before and not (copy / "exports").exists()
 
 
+def test_an_empty_landing_folder_does_not_empty_the_warehouse(spark, refreshed, tmp_path):
+    root = shutil.copytree(refreshed, tmp_path / "copy", ignore=shutil.ignore_patterns("landing"))
+    warehouse = Warehouse(spark, str(root), RECIPE)
+    with pytest.raises(RefreshRefused, match="no source files"):
+        warehouse.refresh()
+    assert warehouse.finished_stages() == STAGES
+
+
+def test_fetching_one_source_keeps_the_others(spark, copy, tmp_path):
+    (tmp_path / "new.csv").write_text(delimited(RATINGS[:2]))
+    run_command(
+        spark, "refresh", copy, f"--url=economy_csv={(tmp_path / 'new.csv').as_uri()}", "--last=ingest"
+    )
+    raw = Warehouse(spark, str(copy), RECIPE).raw
+    assert [raw.read(name).count() for name in ("complaints", "fuel_economy", "fuel_stations")] == [6, 1, 5]
+
+
 def test_jobs_on_a_warehouse_read_its_stored_layers(spark, refreshed, tmp_path):
     assert all("/processed/" in path for path in Mart(spark, str(refreshed)).complaint_details().inputFiles())
     assert all("/curated/" in path for path in complaints_by_make_state(spark, str(refreshed)).inputFiles())
