@@ -19,9 +19,7 @@ def held_out(id_column: str) -> Column:
 
 def category(name: str, *values: Column | str) -> Column:
     """A token such as ``drive=FRONT``, by default for the column ``name``. Null is a category too."""
-    return F.concat_ws(
-        "=", F.lit(name), *[F.col(value) if isinstance(value, str) else value for value in values or [name]]
-    )
+    return F.concat_ws("=", F.lit(name), *(values or [name]))
 
 
 def encoder(numbers: Sequence[str], max_categories: int) -> list[Estimator | Transformer]:

@@ -22,43 +22,12 @@ DAMPING = 0.8
 
 def forecast_by_component(details: DataFrame, first_month: date, history_months: int = 48) -> DataFrame:
     """A year's ``forecast`` from ``first_month`` on, learned from the months before, and the ``actual``."""
-    # Time counts months, and is negative in the past.
-    counts = materialize(
-        monthly_complaints(details, ["component"]).select(
-            "component",
-            F.months_between("month_start", F.lit(first_month)).cast("int").alias("time"),
-            "complaints",
-        ),
-        "monthly",
-    )
-    own_past = Window.partitionBy("component")
-    series = materialize(
-        counts.where(F.col("time").between(-history_months, -1))
-        .select("component")
-        .distinct()
-        .withColumn("time", F.explode(F.sequence(F.lit(-history_months), F.lit(HORIZON_MONTHS - 1))))
-        .join(counts, ["component", "time"], "left")
-        .selectExpr("component", "time", "pmod(time, 12) AS season", "coalesce(complaints, 0) AS actual")
-        .withColumn("known", F.when(F.col("time") < 0, F.col("actual")))
-        .withColumns(
-            {
-                "slope": F.coalesce(F.regr_slope("known", "time").over(own_past), F.lit(0.0)),
-                "intercept": F.regr_intercept("known", "time").over(own_past),
-                "level": F.avg(F.when(F.col("time") >= -12, F.col("known"))).over(own_past),
-            }
-        ),
-        "series",
-    )
-    seasons = (
-        series.where("time < 0")
-        .groupBy("season")
-        .agg(F.expr("(sum(known) + 1) / (sum(greatest(intercept + slope * time, 0)) + 1) AS seasonal_index"))
-    )
+    series = materialize(_with_trend(_gapless_series(details, first_month, history_months)), "series")
     # The level is the mean of the last twelve months, whose middle lies 6.5 months back.
     growth = f"slope * {DAMPING} * (1 - pow({DAMPING}, time + 6.5)) / (1 - {DAMPING})"
     return (
         series.where("time >= 0")
-        .join(seasons, "season", "left")
+        .join(_seasonal_indexes(series), "season", "left")
         .select(
             "component",
             F.add_months(F.lit(first_month), "time").alias("month_start"),
@@ -66,3 +35,35 @@ def forecast_by_component(details: DataFrame, first_month: date, history_months:
             F.expr(f"greatest(level + {growth}, 0) * coalesce(seasonal_index, 1)").alias("forecast"),
         )
     )
+
+
+def _gapless_series(details: DataFrame, first_month: date, history_months: int) -> DataFrame:
+    """The ``actual`` count of every component with a past, by ``time``: the months since the first."""
+    time = F.months_between("month_start", F.lit(first_month)).cast("int")
+    counts = materialize(monthly_complaints(details, ["component"]).withColumn("time", time), "monthly")
+    return (
+        counts.where(F.col("time").between(-history_months, -1))
+        .select("component")
+        .distinct()
+        .withColumn("time", F.explode(F.sequence(F.lit(-history_months), F.lit(HORIZON_MONTHS - 1))))
+        .join(counts, ["component", "time"], "left")
+        .selectExpr("component", "time", "pmod(time, 12) AS season", "coalesce(complaints, 0) AS actual")
+    )
+
+
+def _with_trend(series: DataFrame) -> DataFrame:
+    """Add each component's least-squares line and recent ``level``, both from its past alone."""
+    known, component = F.when(F.col("time") < 0, F.col("actual")), Window.partitionBy("component")
+    return series.withColumns(
+        {
+            "slope": F.coalesce(F.regr_slope(known, "time").over(component), F.lit(0.0)),
+            "intercept": F.regr_intercept(known, "time").over(component),
+            "level": F.avg(F.when(F.col("time") >= -12, known)).over(component),
+        }
+    )
+
+
+def _seasonal_indexes(series: DataFrame) -> DataFrame:
+    """By what factor each calendar month has exceeded the trend lines."""
+    index = F.expr("(sum(actual) + 1) / (sum(greatest(intercept + slope * time, 0)) + 1)")
+    return series.where("time < 0").groupBy("season").agg(index.alias("seasonal_index"))

@@ -41,7 +41,8 @@ def proximity_clusters(
 
     ``points`` has a unique bigint ``id``, a valid ``latitude`` and ``longitude``, and the ``groups`` columns.
     """
-    point, group = sphere_point(radius=_REACH / km_to_chord(distance_km)), F.struct(*groups or [F.lit(0)])
+    point = sphere_point(radius=_REACH / km_to_chord(distance_km))
+    group = F.struct(*groups) if groups else F.lit(0)
     placed = materialize(points.withColumns({"point": point, "group": group}), "points")
     cells = materialize(_boxes(placed, depth=0), "cells")
 

@@ -42,17 +42,12 @@ def missing_rate_drift(
     earlier = (
         Window.partitionBy("column_name").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks, -1)
     )
-    # Cross-multiplied in decimals: a rise of exactly the tolerance must not depend on rounding.
-    missing, row_count, missed, seen = (
-        F.col(name).cast("decimal(15, 0)")
-        for name in ("missing", "row_count", "missed_before", "rows_before")
-    )
-    drifted = (
-        missing * seen - missed * row_count
-    ) * tolerance.denominator > row_count * seen * tolerance.numerator
-    return weekly.withColumns(
-        {"missed_before": F.sum("missing").over(earlier), "rows_before": F.sum("row_count").over(earlier)}
-    ).select(
+    baseline = {
+        "missed_before": F.sum("missing").over(earlier),
+        "rows_before": F.sum("row_count").over(earlier),
+    }
+    drifted = _exceeds(("missing", "row_count"), ("missed_before", "rows_before"), tolerance)
+    return weekly.withColumns(baseline).select(
         "week_start",
         "column_name",
         "row_count",
@@ -62,6 +57,12 @@ def missing_rate_drift(
     )
 
 
+def _exceeds(rate: tuple[str, str], baseline: tuple[str, str], margin: Fraction) -> Column:
+    """Whether a/b - c/d > margin. Cross-multiplied in decimals, a tie cannot depend on rounding."""
+    a, b, c, d = (F.col(name).cast("decimal(15, 0)") for name in (*rate, *baseline))
+    return (a * d - c * b) * margin.denominator > b * d * margin.numerator
+
+
 def arrival_lag(details: DataFrame, days: Sequence[int] = (7, 30, 180)) -> DataFrame:
     """Per month of receipt, the share of its rows that reached the file within so many days."""
     lag = F.datediff("date_added", "date_received")

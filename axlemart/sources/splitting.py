@@ -42,7 +42,10 @@ def is_splittable(specs: Sequence[SourceSpec], slice_bytes: int) -> Column:
 
 
 def _scan_slice(path: str, start: int, size: int, delimiter: str) -> dict:
-    """What the lines that begin in a slice do to the quoting state."""
+    """What the lines that begin in a slice do to the quoting state.
+
+    ``opens`` says that they end inside quotes if they began outside, and ``stays_open`` if they began inside.
+    """
     with open_file(path) as stream:
         if start:
             stream.seek(start - 1)
@@ -72,7 +75,8 @@ def record_ranges(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: in
         delimiter = delimiters[part["dataset_key"]]
         return [part | _scan_slice(part["landing_path"], part["offset"], slice_bytes, delimiter)]
 
-    # A slice either settles the state whatever it was, or flips it, or passes it on.
+    # A slice either settles the state whatever it was, or flips it, or passes it on. So the state after a
+    # slice is the last settled one, flipped as many times as there were flips since.
     in_order = Window.partitionBy("file_id").orderBy("offset")
     settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") + F.col("flips"))
     return (
