@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from axlemart.concurrency import together
 from axlemart.operators.ordering import number_rows
-from axlemart.operators.star import build_dimension, with_foreign_keys
+from axlemart.operators.star import with_foreign_keys
 from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import DIM_LOCATION, DIM_VEHICLE
 
@@ -14,14 +13,10 @@ DETAIL_FACT = "fact_complaint_details"
 _ATTRIBUTES = ("component", "date_received", "record_id", "complaint_id", "injuries", "deaths")
 
 
-def build_detail_fact(details: DataFrame, economy: DataFrame, stations: DataFrame) -> DataFrame:
-    """One numbered row per complaint row, with the keys that the star schema gives the same sources."""
+def build_detail_fact(details: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
+    """One numbered row per complaint row, with the keys of the two dimensions."""
+    # Stored first, since finding hot keys and range bounds each read the rows again.
     rows = materialize(details.select(*DIM_VEHICLE.columns, *DIM_LOCATION.columns, *_ATTRIBUTES), "details")
-    vehicles, locations = together(
-        rows.sparkSession,
-        lambda: build_dimension(DIM_VEHICLE, [rows, economy]),
-        lambda: build_dimension(DIM_LOCATION, [rows, stations]),
-    )
     columns = [DIM_VEHICLE.key, DIM_LOCATION.key, *_ATTRIBUTES]
     keyed = with_foreign_keys(rows, {DIM_VEHICLE: vehicles, DIM_LOCATION: locations}).select(*columns)
     return number_rows(keyed, columns, "complaint_row_key")

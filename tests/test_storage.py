@@ -12,6 +12,7 @@ from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.sets import small_table
 from axlemart.storage import scratch
 from axlemart.storage.layer import Layer
+from axlemart.vehicles.jobs.tables import clean_stations
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -43,6 +44,21 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         scratch.scratch_folder(session, "anything")
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path):
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "local[2]"})
+    session.sparkContext.getCheckpointDir.side_effect = [None, str(tmp_path)]
+    with mock.patch("tempfile.tempdir", str(tmp_path)):
+        assert scratch.scratch_folder(session, "anything").startswith(str(tmp_path))
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def test_a_job_keeps_its_table_in_the_output_folder_and_replaces_it(spark, configure, sample_data, tmp_path):
+    configure({scratch.OUTPUT_SETTING: str(tmp_path)})
+    first = rows_of(clean_stations(spark, str(sample_data / "sf0.001")))
+    clean_stations(spark, str(sample_data / "sf0.001"))
+    assert_same_rows(Layer(spark, str(tmp_path / "processed")).read("fuel_stations_processed"), first)
+
+
 def pairs(spark, values: dict):
     return small_table(spark, values.items(), "key string, value int")
 
