@@ -35,12 +35,15 @@ def infer_types(cells: DataFrame) -> DataFrame:
     """Reduce rows of ``column_name``, ``position`` and text ``value`` to one per column.
 
     The result has its first ``position``, its ``inferred_type`` and its ``value_count``. A column without
-    values is a double.
+    values is a double. Numbers may be padded, but booleans may not.
     """
-    fits = [F.count(parse("value")).alias(f"as_{sql_type}") for sql_type, parse in PARSERS.items()]
+    fits = [
+        F.count(parse("value" if sql_type == "boolean" else "stripped")).alias(f"as_{sql_type}")
+        for sql_type, parse in PARSERS.items()
+    ]
     first_fit = " ".join(f"WHEN as_{sql_type} THEN '{sql_type}'" for sql_type in PARSERS)
     return (
-        cells.withColumn("value", stripped("value"))
+        cells.withColumn("stripped", stripped("value"))
         .groupBy("column_name")
         .agg(F.min("position").alias("position"), F.count("value").alias("value_count"), *fits)
         .selectExpr(

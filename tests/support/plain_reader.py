@@ -37,7 +37,7 @@ def integer(text: str | None) -> int | None:
 
 
 def boolean(text: str | None) -> bool | None:
-    return {"true": True, "false": False}.get((text or "").strip().lower())
+    return {"true": True, "false": False}.get((text or "").lower())
 
 
 PARSERS = {"bigint": integer, "double": number, "boolean": boolean, "string": lambda text: text}

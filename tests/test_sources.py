@@ -75,6 +75,10 @@ def test_one_value_in_any_file_decides_the_type(read):
     }
 
 
+def test_numbers_may_be_padded_but_booleans_may_not(read):
+    assert rows_of(read(feed("csv"), b"i,d,b\n 1 ,\t.5, true\n")) == [(1, 0.5, " true")]
+
+
 def test_awkward_column_names_are_kept_apart(read):
     table = read(feed("csv"), b"file_id,,a.b,`,A.B\n1,2,3,4,5\n")
     assert table.first().asDict() == {"file_id_2": 1, "unnamed": 2, "a.b": 3, "`": 4}
