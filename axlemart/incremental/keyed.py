@@ -11,15 +11,18 @@ from pyspark.sql.types import StructType
 
 from axlemart.operators.joins import null_safe_join, without_keys_in
 from axlemart.operators.ranking import first_per_key
-from axlemart.operators.sets import union_all
 from axlemart.storage import paths
 
 _DELETED = "_deleted"
-_BATCH = "_batch"
+_PATH = "_path"
 _COMPLETE = "_COMPLETE"
 _PART_NAME = re.compile(r"(\d+)-(snapshot|changes)")
 
 
+def _part_name(batch: int, kind: str) -> str:
+    return f"{batch:010d}-{kind}"
+
+
 class KeyedTable:
     """A table with one row per key, changed in numbered batches.
 
@@ -39,7 +42,7 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or those that batch ``before`` started from. None if nothing is stored yet."""
         parts = self._live_parts(before)
-        return self._resolve([self._read_part(part) for part in parts]) if parts else None
+        return self._resolve(*parts) if parts else None
 
     def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Store rows, one per key, and return them as stored.
@@ -52,21 +55,22 @@ class KeyedTable:
         changes = rows.withColumn(_DELETED, F.lit(False))
         if replacing is not None:
             changes = null_safe_join(replacing, changes, self.keys, "left").fillna(True, [_DELETED])
-        stored = self._write_part(batch, "changes", changes.select(*rows.columns, _DELETED))
+        name = _part_name(batch, "changes")
+        stored = self._write_part(name, changes.select(*rows.columns, _DELETED))
         if len(earlier) > self.max_changes:
-            self.replace(batch, self._resolve([*map(self._read_part, earlier), stored]))
+            self.replace(batch, self._resolve(*earlier, name))
         return stored.where(~F.col(_DELETED)).drop(_DELETED)
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write_part(batch, "snapshot", rows.withColumn(_DELETED, F.lit(False))).drop(_DELETED)
+        kept = rows.withColumn(_DELETED, F.lit(False))
+        return self._write_part(_part_name(batch, "snapshot"), kept).drop(_DELETED)
 
-    def _write_part(self, batch: int, kind: str, rows: DataFrame) -> DataFrame:
-        name = f"{batch:010d}-{kind}"
+    def _write_part(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(paths.join(self.folder, name))
         paths.write_text(self.spark, paths.join(self.folder, name, _COMPLETE), "")
         self._schema = rows.schema
-        return self._read_part(name)
+        return self._read_parts(name)
 
     def _live_parts(self, before: int | None) -> list[str]:
         """The latest complete snapshot, followed by the complete changes since."""
@@ -81,16 +85,17 @@ class KeyedTable:
                     break
         return parts
 
-    def _read_part(self, name: str) -> DataFrame:
+    def _read_parts(self, *names: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        part = reader.parquet(paths.join(self.folder, name))
-        self._schema = part.schema
-        return part
-
-    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
-        snapshot, *later = parts
-        if not later:
-            return snapshot.drop(_DELETED)
-        changes = union_all(part.withColumn(_BATCH, F.lit(number)) for number, part in enumerate(later))
-        latest = first_per_key(changes, self.keys, [F.desc(_BATCH)]).where(~F.col(_DELETED)).drop(_BATCH)
-        return without_keys_in(snapshot, changes, self.keys).unionByName(latest).drop(_DELETED)
+        rows = reader.parquet(*[paths.join(self.folder, name) for name in names])
+        self._schema = rows.schema
+        return rows
+
+    def _resolve(self, snapshot: str, *later: str) -> DataFrame:
+        rows = self._read_parts(snapshot)
+        if later:
+            # Folder names begin with the padded batch number, so paths sort by batch.
+            changes = self._read_parts(*later).withColumn(_PATH, F.col("_metadata.file_path"))
+            latest = first_per_key(changes, self.keys, [F.desc(_PATH)]).where(~F.col(_DELETED)).drop(_PATH)
+            rows = without_keys_in(rows, changes, self.keys).unionByName(latest)
+        return rows.drop(_DELETED)

@@ -46,6 +46,7 @@ class Dimension:
 
     @property
     def required(self) -> list[str]:
+        """The columns without which a row names no member."""
         return [name for name in self.columns if name not in self.optional]
 
 
@@ -66,10 +67,12 @@ class Fact:
 
     @property
     def foreign_keys(self) -> list[str]:
+        """The keys of its dimensions."""
         return [dimension.key for dimension in self.dimensions]
 
     @property
     def grain(self) -> list[str]:
+        """The columns that identify a row, in the order in which rows are numbered."""
         return [*self.foreign_keys, *self.attributes]
 
     def unnumbered(self) -> Fact:

@@ -38,6 +38,7 @@ class CatalogTarget:
     location: str
 
     def replace(self, name: str, df: DataFrame) -> None:
+        """Replace the table's files and its entry in the catalog."""
         location = paths.qualified(self.spark, self.location)
         create = f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION :location"
         self.spark.sql(create, args={"location": location})
@@ -46,6 +47,7 @@ class CatalogTarget:
         table.saveAsTable(self._identifier(name), format="parquet", mode="overwrite")
 
     def read(self, name: str) -> DataFrame:
+        """The loaded table."""
         return self.spark.table(self._identifier(name))
 
     def _identifier(self, name: str) -> str:
@@ -62,6 +64,7 @@ class JdbcTarget:
     connections: int = 16
 
     def replace(self, name: str, df: DataFrame) -> None:
+        """Drop, create and fill the table, with the database's own column types."""
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         df.write.jdbc(self.url, name, mode="overwrite", properties=options)
 

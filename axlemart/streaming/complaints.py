@@ -34,6 +34,7 @@ class ProcessedComplaints(StreamJob):
     """Appends each cleaned row to the processed table the first time that it is seen."""
 
     def result(self) -> DataFrame:
+        """The processed table."""
         table = self._path("processed")
         has_files = any(name.endswith(".parquet") for name in paths.list_names(self.spark, table))
         return self.spark.read.parquet(table) if has_files else small_table(self.spark, [], COMPLAINT_COLUMNS)
@@ -86,6 +87,7 @@ class WeeklyComplaints(StreamJob):
         self._weeks = self._table("weeks", ["week_start", "component"])
 
     def result(self) -> DataFrame:
+        """The counts per week and component."""
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         return self._rows_or_empty(self._weeks, f"week_start date, component string, {counts}")
 
@@ -128,6 +130,7 @@ class VehicleAlerts(StreamJob):
         self._alerts = self._table("alerts", self.GROUP)
 
     def result(self) -> DataFrame:
+        """Each alert's first day, and the complaints in the window that ends on it."""
         return self._rows_or_empty(self._alerts, self._COLUMNS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

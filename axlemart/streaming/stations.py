@@ -29,6 +29,7 @@ class StationStatus(StreamJob):
         self._counts = self._table("counts", self.GROUP)
 
     def result(self) -> DataFrame:
+        """The number of stations in each group, and its latest update."""
         return self._rows_or_empty(self._counts, self._COLUMNS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
