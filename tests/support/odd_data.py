@@ -82,8 +82,8 @@ CATALOG = [
     _entry("double_bars", "txt", field_delimiter="||"),
 ]
 
-BLANKS = [None, None, "", " ", "nan", "None", "none", "NaN", "null", "UNKNOWN", "　nan\t"]
-PADDING = [" ", "\t", "\x1f", "\x85", "\xa0", " ", "\r\n"]
+BLANKS = [None, None, "", " ", "nan", "None", "none", "NaN", "null", "UNKNOWN", "\N{IDEOGRAPHIC SPACE}nan\t"]
+PADDING = [" ", "\t", "\x1f", "\x85", "\xa0", "\N{EM SPACE}", "\r\n"]
 ODD_NUMBERS = [
     "2020.0",
     "+3",
@@ -364,7 +364,9 @@ class OddRows(random.Random):
                 "economy_csv": [
                     csv_file,
                     csv_file,
-                    ("﻿\r\n" + self.table_text(ratings[20:], moved, line_end="\r\n")).encode(),
+                    (
+                        "\N{BYTE ORDER MARK}\r\n" + self.table_text(ratings[20:], moved, line_end="\r\n")
+                    ).encode(),
                     b"id,make,Only-Here",
                     b'id,make\n1,a"b\n2,"a"b"c\n3,a\rb\n""\n ',
                     csv_file + b"\xff",

@@ -48,7 +48,7 @@ def standard(name: str) -> str:
 
 
 def split_lines(text: str, delimiter: str) -> list[list[str]]:
-    text = text.removeprefix("﻿") + "\r\n"
+    text = text.removeprefix("\N{BYTE ORDER MARK}") + "\r\n"
     lines, fields, value, quoted, field_start, at = [], [], "", False, 0, 0
     while at < len(text):
         step = 2 if text.startswith('""' if quoted else "\r\n", at) else 1
