@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,8 +22,10 @@ def for_each(spark: SparkSession, work: Callable[[Item], Result], items: Iterabl
     if len(items) <= 1:
         return [work(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Each wrapper takes its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Each thread takes its own copy of the caller's scratch folder, job group and tags.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
     return [future.result() for future in running]
 
 

@@ -21,9 +21,6 @@ from axlemart.storage.scratch import materialize
 
 EDGES_PER_TASK = 500_000
 
-# However many edges a task gets, it works on this many Arrow batches at a time.
-BATCHES_IN_MEMORY = 200
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the graph whose edges are the two bigint columns of ``edges``.
@@ -31,9 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns a stored table of ``node`` and ``component``, which is one of the component's nodes. A node
     that is linked to no other has no row.
     """
-    edges, merges = edges.toDF("a", "b").where("a != b").distinct(), []
+    edges, merges = edges.toDF("a", "b").where("a != b"), []
     for seed in itertools.count():
-        roots = materialize(_local_roots(edges, seed), "roots")
+        edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        tasks = 1 + edges.count() // EDGES_PER_TASK
+        if tasks == 1:
+            merges.append(materialize(_local_roots(edges.coalesce(1), seed), "roots"))
+            break
+        # The more neighbouring edges a task holds, the more it can merge.
+        roots = materialize(_local_roots(edges.repartitionByRange(tasks, "a", "b"), seed), "roots")
         leaders = roots.groupBy("node").agg(
             F.min_by("root", _priority("root", seed)).alias("leader"),
             (F.min("root") != F.max("root")).alias("disputed"),
@@ -60,18 +63,26 @@ def _priority(node: str, seed: int) -> Column:
 def _between_leaders(roots: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that are left once every node is replaced by its leader."""
     half_merged = roots.join(leaders, "node").select(F.col("leader").alias("a"), "root").distinct()
-    merged = lookup(half_merged, leaders.toDF("root", "b"), ["root"], like=roots).where("a != b")
-    edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-    # The more neighbouring edges a task holds, the more it can merge.
-    return edges.repartitionByRange(1 + edges.count() // EDGES_PER_TASK, "a", "b")
+    return lookup(half_merged, leaders.toDF("root", "b"), ["root"], like=roots).where("a != b")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of just over ``rows`` rows, so that a task's memory is bounded however many edges it gets."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """The ``root`` of each ``node`` among the edges of one task, by hooking trees and flattening them."""
 
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(itertools.islice(batches, BATCHES_IN_MEMORY)):
-            table = pa.Table.from_batches(chunk)
+        for table in _chunks(batches, 2 * EDGES_PER_TASK):
             ends = np.concatenate([table["a"], table["b"]])
             ranks = np.concatenate([table["rank_a"], table["rank_b"]])
             # Number the nodes by rank, so that the lowest number of a tree is its root.

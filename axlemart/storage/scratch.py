@@ -9,6 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,9 @@ OUTPUT_SETTING = "spark.axlemart.output.dir"
 
 _RUN_FOLDER = f"axlemart-{uuid.uuid4().hex}"
 
+# Where new scratch tables go, relative to the shared folder.
+_CURRENT_FOLDER = ContextVar("scratch_folder", default=_RUN_FOLDER)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,7 +38,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return paths.join(_shared_folder(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex[:12]}")
+    return paths.join(_shared_folder(spark), _CURRENT_FOLDER.get(), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
@@ -48,6 +54,23 @@ def materialize(df: DataFrame, label: str, options: dict[str, str] | None = None
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the scratch tables that are made inside the block when it ends.
+
+    Yields a form of ``materialize`` for the results that must outlast the block.
+    """
+    outside = copy_context()
+    name = paths.join(_RUN_FOLDER, f"step-{uuid.uuid4().hex[:12]}")
+    file_system, own_folder = paths.locate(spark, paths.join(_shared_folder(spark), name))
+    token = _CURRENT_FOLDER.set(name)
+    try:
+        yield lambda df, label: outside.copy().run(materialize, df, label)
+    finally:
+        _CURRENT_FOLDER.reset(token)
+        file_system.delete(own_folder, True)
+
+
 def drop_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for its scratch tables. Results that read them expire."""
     file_system, own_folder = paths.locate(spark, paths.join(_shared_folder(spark), _RUN_FOLDER))

@@ -27,7 +27,8 @@ def test_no_edges(spark):
     assert_components(spark, [])
 
 
-def test_a_chain_a_hub_and_scattered_edges_over_many_tasks(spark, as_if_large):
+def test_a_chain_a_hub_and_scattered_edges_over_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("axlemart.operators.graph.EDGES_PER_TASK", 40)
     chance = random.Random(0)
     chain = [(node, node + 1) for node in range(150)]
     hub = [(1000, 1001 + leaf) for leaf in range(150)]
