@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,14 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A form of a lower-case name, for a working column, that clashes with none of these tables' own."""
+    taken = {existing.lower() for table in tables for existing in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def ascending(names: Iterable[str]) -> list[Column]:
     """The warehouse's one sort order: ascending, text by code point, nulls last."""
     return [F.asc_nulls_last(quote(name)) for name in names]

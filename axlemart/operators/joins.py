@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.functions.names import column, quote
+from axlemart.functions.names import column, quote, unused_name
 from axlemart.operators.sketches import frequent_items
 from axlemart.operators.tuning import fits_broadcast, shuffle_partitions
 from axlemart.storage.scratch import materialize
@@ -16,12 +16,10 @@ from axlemart.storage.scratch import materialize
 # Keys with at least this share of the rows are salted. Adaptive execution evens out what remains.
 HOT_SHARE = 0.005
 
-_SALT = "_salt"
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, keeping the left side's copy of them."""
-    theirs = {name: f"_right_{index}" for index, name in enumerate(on)}
+    theirs = {name: unused_name(f"_right_{index}", left, right) for index, name in enumerate(on)}
     condition = F.expr(" AND ".join(f"{quote(name)} <=> {other}" for name, other in theirs.items()))
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
@@ -43,17 +41,17 @@ def lookup(
     """
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table), on, how)
-    key = F.xxhash64(*map(quote, on))
+    key, salt = F.xxhash64(*map(quote, on)), unused_name("_salt", rows, table)
     splits = _splits_per_key(rows if like is None else like, key)
     # The partition separates equal rows. A retried task has the same rows, so it salts them the same.
     scatter = F.xxhash64(F.spark_partition_id(), *map(quote, rows.columns))
-    salted_rows = rows.withColumn(_SALT, F.pmod(scatter, splits).cast("int"))
+    salted_rows = rows.withColumn(salt, F.pmod(scatter, splits).cast("int"))
     # A hash depends on the type, so the table's keys are hashed as the rows' are.
     types = dict(rows.dtypes)
     differing = [name for name, sql_type in table.dtypes if name in on and sql_type != types[name]]
     aligned = table.withColumns({name: column(name).cast(types[name]) for name in differing})
-    salted_table = aligned.withColumn(_SALT, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return null_safe_join(salted_rows, salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    salted_table = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), splits - 1)))
+    return null_safe_join(salted_rows, salted_table.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def _splits_per_key(rows: DataFrame, key: Column) -> Column:
