@@ -52,7 +52,7 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the bounds of each text in them. Null is empty."""
-    texts = texts.fill_null("").cast(pa.large_binary())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -90,11 +90,13 @@ def in_whole_groups(
         yield unfinished, np.array([0, len(unfinished)])
 
 
-def per_text(work: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+def per_text(
+    work: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, size: int = SLICE_BYTES
+) -> Column:
     """The column that ``work`` computes from slices of texts."""
 
     def in_turn(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts, size)])
 
     # Were it marked deterministic, the optimizer would run it a second time for a filter on its result.
     return F.arrow_udf(in_turn, result_type).asNondeterministic()(text)

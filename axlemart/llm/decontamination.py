@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from axlemart.functions.names import unused_name
 from axlemart.llm.arrays import expand, in_slices
-from axlemart.llm.tables import stored_steps, text_digest, unused_name
+from axlemart.llm.tables import stored_steps, text_digest
 from axlemart.llm.words import ALPHANUMERIC, Words
 from axlemart.operators.joins import lookup
 from axlemart.operators.tuning import spread
@@ -155,6 +156,6 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows that hold no item, unchanged. Null and empty texts are clean."""
-    digest = unused_name(docs, "digest")
+    digest = unused_name("digest", docs)
     keyed = docs.withColumn(digest, text_digest())
     return lookup(keyed, leaks.select(F.col("digest").alias(digest)), [digest], "left_anti").drop(digest)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlemart.llm import decontamination, language, quality
+from axlemart.llm import decontamination, language, quality, substrings, urls
+from axlemart.llm.class_model import fit_class_model
 from axlemart.llm.mixing import SourceMixer
+from axlemart.llm.near_duplicates import group_near_duplicates
+from axlemart.llm.neighbours import PostingIndex
 from axlemart.operators.joins import lookup
 from axlemart.operators.tuning import spread
 from axlemart.storage.layer import Layer
@@ -19,6 +24,33 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_REPEATS = 2
 
+URL_RULES = (
+    urls.WrittenRule(urls.ALLOW, "org", "/"),
+    urls.WrittenRule(urls.BLOCK, "example.org", "/es/"),
+    urls.WrittenRule(urls.BLOCK, "example.org", "/en/1"),
+    urls.WrittenRule(urls.ALLOW, "com", "/fr/"),
+    urls.WrittenRule(urls.BLOCK, "com", "/de/"),
+)
+
+# What the written rules decide, in DuckDB's SQL. The tests hold ``filter_urls`` to it.
+WRITTEN_VERDICTS_SQL = f"""
+WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(str(astuple(rule)) for rule in URL_RULES)}),
+parts AS (
+    SELECT
+        page_id,
+        lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parts
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Layer(spark, data_dir).read(name)
@@ -37,6 +69,24 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guessed.select("doc_id", _held_out(4), "guess.*")
 
 
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of exact and near copies that each document belongs to."""
+    return group_near_duplicates(_table(spark, data_dir, "documents")).drop("digest")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long paragraphs and passages that an earlier one has, and what was cut."""
+    docs = _table(spark, data_dir, "documents")
+    return substrings.repeat_report(docs, substrings.find_repeats(docs))
+
+
+def score_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a class-based model of six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    scores = fit_class_model(docs.where(~_held_out(7))).score(docs)
+    return scores.select("doc_id", _held_out(7), *scores.columns[1:])
+
+
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds with at most a fifth of their words edited."""
     docs = _table(spark, data_dir, "documents")
@@ -54,6 +104,21 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every page. The pages that the written rules decide are the labels for mining more rules."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    mined = urls.mine_rules(pages.withColumn("verdict", urls.written_rule("url", URL_RULES)["verdict"]))
+    judged = urls.judge_urls(pages, URL_RULES, mined)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    index, queries = PostingIndex(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return index.search(queries, NEIGHBOURS, index.tune(queries, NEIGHBOURS))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     mixer = SourceMixer(_table(spark, data_dir, "documents"))

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlemart.functions.names import unused_name
 from axlemart.llm.arrays import SLICE_BYTES, in_slices, per_text, utf8
-from axlemart.llm.tables import bounded_sample, stored_steps, unused_name
+from axlemart.llm.tables import bounded_sample, stored_steps
 from axlemart.operators.tuning import spread
 
 UNDETERMINED = "und"
@@ -170,7 +171,7 @@ def keep_identified(
     A text is rejected if it has no letter, if no language is clearly ahead, or if even the best one
     cannot compress it, as happens with an unknown script.
     """
-    name = unused_name(docs, "guess")
+    name = unused_name("guess", docs)
     guess = F.col(name)
     return (
         docs.withColumn(name, identifier.guess("text"))

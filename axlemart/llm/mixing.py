@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlemart.llm.tables import stored_steps, unused_name
+from axlemart.functions.names import unused_name
+from axlemart.llm.tables import stored_steps
 from axlemart.operators.joins import lookup
 from axlemart.operators.ordering import number_rows
 from axlemart.storage.scratch import materialize
@@ -112,7 +113,7 @@ class SourceMixer:
 
     def draw(self, plan: DataFrame) -> DataFrame:
         """The mix: each document once per copy. ``epoch`` numbers the copies, replacing any such column."""
-        quota = unused_name(self._docs, "quota")
+        quota = unused_name("quota", self._docs)
         copies = _copies(_place(self._seed), F.col(quota))
         return (
             lookup(self._docs, plan.toDF("source", quota), ["source"], like=self._sizes)

@@ -31,14 +31,6 @@ def text_digest(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the table's own."""
-    taken = {existing.lower() for existing in df.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A stored, repeatable sample of distinct ``label`` and ``text`` pairs to fit a classifier on.
 

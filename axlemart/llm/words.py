@@ -65,12 +65,12 @@ class Words:
         text, position = expand(np.maximum(self.counts - length + 1, 0))
         return text, self.bounds[text] + position
 
-    def shingles(self, length: int) -> Bags:
-        """Each text's sequences of ``length`` words, weighted by count. A shorter text is one sequence."""
-        lengths = np.minimum(self.counts, length)
-        counts = np.where(lengths > 0, self.counts - lengths + 1, 0)
+    def shingles(self, length: int, texts: np.ndarray | slice = slice(None)) -> Bags:
+        """These texts' sequences of ``length`` words, weighted by count. A shorter text is one sequence."""
+        lengths, first_words = np.minimum(self.counts[texts], length), self.bounds[:-1][texts]
+        counts = np.where(lengths > 0, self.counts[texts] - lengths + 1, 0)
         text, position = expand(counts)
-        hashes, bounds = self.sequences(self.bounds[text] + position, lengths[text]), bounds_of(counts)
+        hashes, bounds = self.sequences(first_words[text] + position, lengths[text]), bounds_of(counts)
         for start, stop in pairwise(bounds.tolist()):
             hashes[start:stop].sort()
         firsts = np.flatnonzero((position == 0) | (hashes != np.roll(hashes, 1)))
