@@ -14,6 +14,9 @@ GRAPH_DEGREE = 16
 # Products of rows with centroids are made for this many rows at a time.
 BLOCK_ROWS = 512
 
+# How many times its fair share of the sample a centroid may get.
+MAX_IMBALANCE = 1.5
+
 _ITERATIONS = 6
 
 
@@ -34,23 +37,31 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.
 
 
 def _bisect(sample: np.ndarray, count: int) -> list[np.ndarray]:
-    """The means of ``count`` equally large clusters: two-means, with each cut made at the fair share."""
+    """The means of ``count`` clusters of like size: two-means, whose halves share the count by their rows."""
     if count == 1:
         return [sample.mean(axis=0)]
-    share, direction = len(sample) * (count // 2) // count, sample[0] - sample[-1]
+    least, (first, second) = len(sample) // min(count, 16), sample[[0, -1]]
     for _ in range(_ITERATIONS):
-        low, high = np.split(sample[np.argpartition(sample @ direction, share)], [share])
-        direction = high.mean(axis=0) - low.mean(axis=0)
-    return _bisect(low, count // 2) + _bisect(high, count - count // 2)
+        side = (sample - (first + second) / 2) @ (second - first)
+        cut = np.clip((side < 0).sum() + (side == 0).sum() // 2, least, len(sample) - least)
+        low, high = np.split(sample[np.argpartition(side, cut)], [cut])
+        first, second = low.mean(axis=0), high.mean(axis=0)
+    share = np.clip(round(count * cut / len(sample)), 1, count - 1)
+    return _bisect(low, share) + _bisect(high, count - share)
 
 
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """Centroids that share the sample about evenly, settled by a few steps of spherical k-means."""
+    """Centroids that share the sample about evenly. Steps of k-means refine them for as long as that holds."""
     centroids = unit(np.array(_bisect(sample, min(count, len(sample)))))
+    home = nearest(sample, centroids, 1)[0][:, 0]
+    limit = max(np.bincount(home).max(), MAX_IMBALANCE * len(sample) / len(centroids))
     for _ in range(_ITERATIONS):
-        home = nearest(sample, centroids, 1)[0][:, 0]
         sums = np.column_stack([np.bincount(home, column, len(centroids)) for column in sample.T])
-        centroids = np.where(sums.any(axis=1, keepdims=True), unit(sums), centroids)
+        refined = np.where(sums.any(axis=1, keepdims=True), unit(sums), centroids)
+        home = nearest(sample, refined, 1)[0][:, 0]
+        if np.bincount(home).max() > limit:
+            break
+        centroids = refined
     return centroids
 
 

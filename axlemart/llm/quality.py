@@ -2,12 +2,13 @@
 
 One dictionary is built from good texts and one from bad. The bytes that the good one saves over the bad
 one, per byte of text, are turned into a probability by a logistic curve (Platt 1999) that is fitted on
-labelled texts which neither dictionary has seen.
+labelled texts which neither dictionary has seen. The curve also allows for how far a text shrinks at all,
+since no saving says little about a short text, and much about one that only repeats itself.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,19 @@ from axlemart.llm.tables import bounded_sample, stored_steps
 from axlemart.operators.tuning import spread
 
 # A long text soon becomes its own dictionary. Cut into pieces, all of it is held against the learned ones.
-PIECE_BYTES = 1024
+PIECE_BYTES = 2048
 
 LEVEL = 3
 
+# Training needs this many times a dictionary's size in text.
+TEXT_PER_DICTIONARY = 10
+
 # Every third text of the sample calibrates the score, and the others build the dictionaries.
 CALIBRATION_EVERY = 3
 
 
-def _pieces(text: bytes) -> list[bytes]:
-    return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+def _pieces(text: bytes, size: int = PIECE_BYTES) -> list[bytes]:
+    return [text[start : start + size] for start in range(0, len(text), size)]
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -42,29 +46,32 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
     return np.array([sum(len(compress(piece)) for piece in _pieces(text)) for text in texts])
 
 
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The two dictionaries, and the curve that turns their difference into a probability."""
+    """The two dictionaries, and the ``curve``: the weights of the saving and of the size, and the intercept."""
 
     good: bytes
     bad: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def saving(self, text: Column | str) -> Column:
-        """The bytes that the good dictionary saves over the bad one, per byte. Null if there is no text."""
+    curve: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
-        def measure(texts: pa.Array) -> pa.Array:
-            raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-            sizes = np.array([len(each) for each in raw])
-            saved = _compressed_sizes(raw, self.bad) - _compressed_sizes(raw, self.good)
-            return pa.array(saved / np.maximum(sizes, 1), mask=sizes == 0)
-
-        return per_text(measure, "double", text)
+    def measure(self, texts: pa.Array) -> np.ndarray:
+        """Per byte of each text: what the good dictionary saves over the bad one, and the size it leaves."""
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        good, bad = _compressed_sizes(raw, self.good), _compressed_sizes(raw, self.bad)
+        return np.column_stack([bad - good, good]) / np.array([[len(each) or np.nan] for each in raw])
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is good. Null and empty texts score 0."""
-        return F.coalesce(1 / (1 + F.exp(-(self.saving(text) * self.slope + self.intercept))), F.lit(0.0))
+
+        def probabilities(texts: pa.Array) -> pa.Array:
+            log_odds = self.measure(texts) @ self.curve[:-1] + self.curve[-1]
+            return pa.array(_logistic(np.nan_to_num(log_odds, nan=-np.inf)))
+
+        return per_text(probabilities, "double", text)
 
 
 def fit_classifier(
@@ -77,50 +84,51 @@ def fit_classifier(
     every text scores that share, smoothed; with none, 0.5.
     """
     texts = labelled.where(F.col("quality").isin(0, 1)).selectExpr("CAST(quality AS INT) AS label", "text")
-
-    def build(rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by("draw")["text"].cast(pa.large_binary()).to_pylist()
-        pieces = [piece for text in ordered for piece in _pieces(text)]
-        return pa.table({"label": rows["label"][:1], "dictionary": [_dictionary(pieces, dictionary_bytes)]})
-
     with stored_steps(labelled.sparkSession):
-        totals = dict(texts.groupBy("label").count().collect())
         sample = bounded_sample(texts, max_rows, max_bytes)
+        totals = dict(sample.select("label", "label_rows").distinct().collect())
         calibrates = F.col("draw") % CALIBRATION_EVERY == 0
-        built = sample.where(~calibrates).groupBy("label").applyInArrow(build, "label int, dictionary binary")
-        dictionaries = {label: bytes(content) for label, content in built.collect()}
-        plain = QualityClassifier(dictionaries.get(1, b""), dictionaries.get(0, b""))
-        points = spread(sample).where(calibrates).select("label", "draw", plain.saving("text").alias("saving"))
-        points = points.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+        plain = _build_dictionaries(sample.where(~calibrates), dictionary_bytes)
+        measures = per_text(lambda own: pa.array(plain.measure(own).tolist()), "array<double>", "text")
+        points = sorted(spread(sample).where(calibrates).select("label", measures).collect())
     good_share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
-    curve = fit_curve(points["saving"].to_numpy(), points["label"].to_numpy() == 1, good_share)
-    return QualityClassifier(plain.good, plain.bad, *curve)
+    good, values = np.array([label == 1 for label, _ in points], bool), [each for _, each in points]
+    return replace(plain, curve=fit_curve(np.reshape(values, (-1, 2)), good, good_share))
 
 
-def _dictionary(pieces: list[bytes], size: int) -> bytes:
-    """A trained dictionary. Pieces that are too few to train on serve as the dictionary themselves."""
-    if sum(map(len, pieces)) <= max(size, 16 * PIECE_BYTES):
-        return b"".join(pieces)
-    return zstandard.train_dictionary(size, pieces, k=200, d=6, level=LEVEL).as_bytes()
+def _build_dictionaries(sample: DataFrame, max_size: int) -> QualityClassifier:
+    """Two dictionaries of one size. Text that is too little to train on serves as its dictionary itself."""
+    text_bytes = sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect()
+    size = min([max_size, *(total // TEXT_PER_DICTIONARY for _, total in text_bytes)])
+
+    def build(rows: pa.Table) -> pa.Table:
+        content = b"".join(rows.sort_by("draw")["text"].cast(pa.large_binary()).to_pylist())
+        if size >= PIECE_BYTES // 4:
+            pieces = _pieces(content, min(PIECE_BYTES, size))
+            content = zstandard.train_dictionary(size, pieces, k=200, d=6, level=LEVEL).as_bytes()
+        return pa.table({"label": rows["label"][:1], "dictionary": [content[: size * TEXT_PER_DICTIONARY]]})
+
+    built = dict(sample.groupBy("label").applyInArrow(build, "label int, dictionary binary").collect())
+    return QualityClassifier(bytes(built.get(1, b"")), bytes(built.get(0, b"")))
 
 
-def fit_curve(values: np.ndarray, good: np.ndarray, good_share: float) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve, with the good points weighted to ``good_share``."""
+def fit_curve(values: np.ndarray, good: np.ndarray, good_share: float) -> tuple[float, ...]:
+    """The logistic weight of each column, then the intercept. Good points count as ``good_share`` of all."""
     goods, bads = int(good.sum()), int((~good).sum())
-    if not goods or not bads or np.ptp(values) == 0:
-        return 0.0, float(np.log(good_share / (1 - good_share)))
-    # Targets just short of 0 and 1 keep the slope finite when the classes do not overlap.
+    curve = np.append(np.zeros(values.shape[1]), np.log(good_share / (1 - good_share)))
+    if not goods or not bads:
+        return tuple(curve.tolist())
+    # Targets just short of 0 and 1 keep the weights finite when the classes do not overlap.
     targets = np.where(good, (goods + 1) / (goods + 2), 1 / (bads + 2))
     weights = np.where(good, good_share / goods, (1 - good_share) / bads)
-    inputs = np.column_stack([values / values.std(), np.ones(len(values))])
+    inputs = np.column_stack([values, np.ones(len(values))])
 
-    def loss(curve: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
+    def loss(tried: np.ndarray) -> float:
+        return weights @ (np.logaddexp(0, inputs @ tried) - targets * (inputs @ tried))
 
-    curve = np.zeros(2)
     for _ in range(50):
-        fitted = np.exp(-np.logaddexp(0, -inputs @ curve))
-        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + 1e-12 * np.eye(2)
+        fitted = _logistic(inputs @ curve)
+        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(len(curve))
         step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)))
         curve = min((curve + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0] / values.std()), float(curve[1])
+    return tuple(curve.tolist())

@@ -19,7 +19,7 @@ def test_the_curve_recovers_known_probabilities():
     chance = np.random.default_rng(0)
     values = chance.normal(size=20_000) / 50
     good = chance.random(len(values)) < 1 / (1 + np.exp(-(100 * values + 1)))
-    assert fit_curve(values, good, good.mean()) == pytest.approx((100, 1), rel=0.08)
+    assert fit_curve(values[:, None], good, good.mean()) == pytest.approx((100, 1), rel=0.08)
 
 
 def test_whole_texts_and_odd_rows_are_scored(spark):
