@@ -16,6 +16,10 @@ from axlemart.storage.scratch import materialize
 # Keys with at least this share of the rows are salted. Adaptive execution evens out what remains.
 HOT_SHARE = 0.005
 
+# A key filter has a 64-bit word for every few keys, up to this bound on what is broadcast.
+KEYS_PER_WORD = 5
+MAX_FILTER_WORDS = 1 << 22
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, keeping the left side's copy of them."""
@@ -54,6 +58,25 @@ def lookup(
     return null_safe_join(salted_rows, salted_table.hint("merge"), [*on, salt], how).drop(salt)
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """An inner ``lookup`` in which most rows match nothing. The keys must have the same types on both sides.
+
+    Where the table cannot be broadcast, a Bloom filter of its keys stops those rows before the shuffle.
+    The filter has a bounded size. With very many keys it lets more rows through, but never loses one.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on, "inner")
+    key = f"xxhash64({', '.join(map(quote, on))})"
+    place = f"pmod({key}, {min(1 + table.count() // KEYS_PER_WORD, MAX_FILTER_WORDS)})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({key}, {start}) & 63))" for start in (46, 52, 58))
+    word, bits = unused_name("_word", rows), unused_name("_bits", rows)
+    words = table.groupBy(F.expr(f"{place} AS {word}")).agg(F.expr(f"bit_or({mask}) AS {bits}"))
+    may_match = F.expr(f"{place} = {word} AND ({mask}) & ~{bits} = 0")
+    return lookup(rows.join(F.broadcast(words), may_match, "left_semi"), table, on, "inner", like)
+
+
 def _splits_per_key(rows: DataFrame, key: Column) -> Column:
     """Into how many parts to split a key, so that each is about a quarter of an average partition."""
     partitions = shuffle_partitions(rows)
