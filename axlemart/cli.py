@@ -6,16 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from axlemart.jobs import all_jobs
-from axlemart.plans.warehouse import STAGES, RefreshRefused, Warehouse
+from axlemart.operators.star_diff import diff_stars
+from axlemart.plans.ingestion import RefreshRefused
+from axlemart.plans.warehouse import STAGES, Warehouse
 from axlemart.session import build_session
-from axlemart.sources.landing import fetch_sources, land_downloads, list_landed
+from axlemart.sources.landing import land_downloads
 from axlemart.sources.reader import files_of
-from axlemart.sources.spec import SourceSpec
+from axlemart.sources.spec import read_catalog
 from axlemart.storage.scratch import drop_scratch
 from axlemart.vehicles.recipe import RECIPE
 
@@ -30,10 +31,11 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="run the stages from source files to exports")
     refresh.set_defaults(action=_refresh)
     refresh.add_argument("root", help="the warehouse folder; files are read from its landing folder")
+    refresh.add_argument("--catalog", metavar="TABLE", help="fetch and load the sources in this Parquet table")
     origin = refresh.add_mutually_exclusive_group()
     origin.add_argument("--downloads", metavar="TABLE", help="first land the payloads in this Parquet table")
     origin.add_argument(
-        "--url", action="append", type=_source_with_url, metavar="DATASET=URL", help="first fetch this URL"
+        "--url", action="append", type=_dataset_and_url, metavar="DATASET=URL", help="first fetch this URL"
     )
     refresh.add_argument("--first", choices=STAGES, default=STAGES[0], help="the stage to start with")
     refresh.add_argument("--last", choices=STAGES, default=STAGES[-1], help="the stage to end with")
@@ -42,6 +44,11 @@ def build_parser() -> argparse.ArgumentParser:
     resume.set_defaults(action=_resume)
     resume.add_argument("root", help="the warehouse folder")
 
+    diff = commands.add_parser("diff", help="compare the published star with the release before it")
+    diff.set_defaults(action=_diff)
+    diff.add_argument("root", help="the warehouse folder")
+    diff.add_argument("--save", metavar="FOLDER", help="write every compared row to this new Parquet folder")
+
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
@@ -70,12 +77,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             drop_scratch(spark)
 
 
-def _source_with_url(text: str) -> SourceSpec:
+def _dataset_and_url(text: str) -> tuple[str, str]:
     dataset_key, _, url = text.partition("=")
-    specs = {spec.dataset_key: spec for spec in RECIPE.sources}
-    if dataset_key not in specs or not url:
-        raise argparse.ArgumentTypeError(f"expected DATASET=URL, with one of: {', '.join(specs)}")
-    return replace(specs[dataset_key], url=url)
+    if not url:
+        raise argparse.ArgumentTypeError("expected DATASET=URL")
+    return dataset_key, url
 
 
 def _show(results: dict[str, DataFrame]) -> None:
@@ -85,16 +91,13 @@ def _show(results: dict[str, DataFrame]) -> None:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    warehouse, files = Warehouse(spark, arguments.root, RECIPE), None
+    catalog = read_catalog(spark.read.parquet(arguments.catalog)) if arguments.catalog else None
+    warehouse, files = Warehouse(spark, arguments.root, RECIPE, catalog=catalog), None
     if arguments.downloads:
-        files = land_downloads(
-            files_of(spark.read.parquet(arguments.downloads), RECIPE.sources), warehouse.landing
-        )
-    elif arguments.url:
-        fetched = {spec.dataset_key for spec in arguments.url}
-        others = [spec for spec in RECIPE.sources if spec.dataset_key not in fetched]
-        files = fetch_sources(spark, arguments.url, warehouse.landing)
-        files = files.unionByName(list_landed(spark, others, warehouse.landing))
+        downloads = files_of(spark.read.parquet(arguments.downloads), warehouse.recipe.sources)
+        files = land_downloads(downloads, warehouse.landing)
+    elif arguments.url or arguments.catalog:
+        files = warehouse.fetch(arguments.url or ())
     _show(warehouse.refresh(files, arguments.first, arguments.last))
 
 
@@ -105,6 +108,17 @@ def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print("The last refresh is complete.")
 
 
+def _diff(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    stars = Warehouse(spark, arguments.root, RECIPE).stars
+    if (latest := stars.latest_number()) < 2:
+        raise SystemExit("axlemart: The warehouse has fewer than two releases.")
+    rows = diff_stars(RECIPE.dimensions, RECIPE.facts, stars.numbered(latest - 1).read, stars.numbered(latest).read)
+    if arguments.save:
+        rows.write.parquet(arguments.save)
+    else:
+        _show({"changes": rows.groupBy("table_name", "change_type").count().sort("table_name", "change_type")})
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = all_jobs()[arguments.job](spark, arguments.data_dir)
     if arguments.save:

@@ -24,6 +24,7 @@ PLACEHOLDERS = ("nan", "None")
 
 # Characters that become an underscore in a standard column name.
 NAME_SEPARATORS = " -/"
+_TO_UNDERSCORE = dict.fromkeys(map(ord, NAME_SEPARATORS), "_")
 
 
 def _stripped_sql(name: str) -> str:
@@ -37,10 +38,10 @@ def _stripped_sql(name: str) -> str:
     return f"IF(least({ends}) >= '!' AND greatest({ends}) <= '~', {text}, btrim({text}, '{WHITESPACE}'))"
 
 
-def _null_if_placeholder(text: str, placeholders: tuple[str, ...]) -> Column:
+def _null_if_placeholder(text: str, placeholders: tuple[str, ...]) -> str:
     # Naming the text twice in the condition makes Spark compute it once for all three uses.
     listed = ", ".join(f"'{placeholder}'" for placeholder in placeholders)
-    return F.expr(f"IF({text} != '' AND {text} NOT IN ({listed}), {text}, NULL)")
+    return f"IF({text} != '' AND {text} NOT IN ({listed}), {text}, NULL)"
 
 
 def stripped(name: str) -> Column:
@@ -50,7 +51,14 @@ def stripped(name: str) -> Column:
 
 def cleaned(name: str) -> Column:
     """Stripped text; null if that is empty or, in exactly that case, a placeholder."""
-    return _null_if_placeholder(_stripped_sql(name), PLACEHOLDERS)
+    return F.expr(_null_if_placeholder(_stripped_sql(name), PLACEHOLDERS))
+
+
+def cleaned_entries(name: str) -> Column:
+    """A map with its texts ``cleaned``, and without the entries that become null."""
+    text = _null_if_placeholder(_stripped_sql("text"), PLACEHOLDERS)
+    entries = f"transform_values({quote(name)}, (key, text) -> {text})"
+    return F.expr(f"map_filter({entries}, (key, text) -> text IS NOT NULL)")
 
 
 def upper_case(name: str) -> Column:
@@ -60,12 +68,12 @@ def upper_case(name: str) -> Column:
 
 def key_form(name: str) -> Column:
     """Stripped text in the form in which it is joined: upper-cased, with placeholders of any case null."""
-    return _null_if_placeholder(f"upper({quote(name)})", tuple(map(str.upper, PLACEHOLDERS)))
+    return F.expr(_null_if_placeholder(f"upper({quote(name)})", tuple(map(str.upper, PLACEHOLDERS))))
 
 
 def standard_name(name: str) -> str:
     """A column name stripped, lower-cased and with underscores for its separators."""
-    return name.strip(WHITESPACE).lower().translate(dict.fromkeys(map(ord, NAME_SEPARATORS), "_"))
+    return name.strip(WHITESPACE).lower().translate(_TO_UNDERSCORE)
 
 
 def standard_name_of(header_field: Column) -> Column:

@@ -7,15 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlemart.concurrency import for_each, together
 from axlemart.incremental.complaints import ComplaintTotals, load_by_month
 from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import extend_dimension
 from axlemart.incremental.stations import StationList, station_versions, status_periods, status_transitions
 from axlemart.operators.sets import union_all
+from axlemart.operators.star import build_star
+from axlemart.operators.star_diff import diff_stars
+from axlemart.plans.stages import publish
 from axlemart.storage.layer import Layer
+from axlemart.storage.releases import Releases
 from axlemart.storage.scratch import materialize, output_folder
 from axlemart.vehicles.mart import Mart
-from axlemart.vehicles.recipe import DIM_VEHICLE, ECONOMY, STATION_UPDATES, STATIONS
+from axlemart.vehicles.recipe import COMPLAINTS, DIM_VEHICLE, ECONOMY, RECIPE, STATION_UPDATES, STATIONS
 
 NEW_YEAR, MID_YEAR = date(2024, 1, 1), date(2024, 7, 1)
 
@@ -56,14 +61,17 @@ def station_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_dim_vehicle(spark: SparkSession, data_dir: str, cutoff: date = NEW_YEAR) -> DataFrame:
-    """Store the vehicles known at the cutoff, then add the later ones without changing a key."""
+    """Add the vehicles that the stored dimension lacks as its next load, without changing a key.
+
+    The first run begins with a load of the vehicles that were known at the cutoff.
+    """
     mart = Mart(spark, data_dir)
-    known, later = _deliveries(
-        mart.complaint_details(repeats_ok=True), "date_added", cutoff, undated_first=False
-    )
+    complaints, ratings = mart.complaint_details(repeats_ok=True), mart.staged(ECONOMY, repeats_ok=True)
     table = KeyedTable(spark, output_folder(spark, "stable_dim_vehicle"), [DIM_VEHICLE.key])
-    extend_dimension(table, 1, DIM_VEHICLE, [known, mart.staged(ECONOMY, repeats_ok=True)])
-    extend_dimension(table, 2, DIM_VEHICLE, [later])
+    if table.last_batch() is None:
+        known = _deliveries(complaints, "date_added", cutoff, undated_first=False)[0]
+        extend_dimension(table, 1, DIM_VEHICLE, [known, ratings])
+    extend_dimension(table, table.last_batch() + 1, DIM_VEHICLE, [complaints, ratings])
     return table.read()
 
 
@@ -91,3 +99,20 @@ def backfill_complaint_months(spark: SparkSession, data_dir: str, cutoff: date =
             F.count_distinct("complaint_id").alias("distinct_complaints"),
         )
     )
+
+
+def diff_star_releases(spark: SparkSession, data_dir: str, cutoff: date = NEW_YEAR) -> DataFrame:
+    """Publish the star as it stood at the cutoff and as it stands now, and tell what became of each row."""
+    mart, history = Mart(spark, data_dir), Releases(spark, output_folder(spark, "star_history"))
+    complaints, ratings, stations = together(
+        spark,
+        lambda: materialize(mart.complaint_details(), "details"),
+        lambda: materialize(mart.staged(ECONOMY), "ratings"),
+        lambda: upsert_stations(spark, data_dir),
+    )
+    known = _deliveries(complaints, "date_added", cutoff)[0]
+    then = {COMPLAINTS: known, ECONOMY: ratings, STATIONS: mart.staged(STATIONS)}
+    now = {COMPLAINTS: complaints, ECONOMY: ratings, STATIONS: stations}
+    stars = for_each(spark, lambda staged: build_star(spark, RECIPE.tables, staged.get), [then, now])
+    old, new = [publish(history, star) for star in stars]
+    return diff_stars(RECIPE.dimensions, RECIPE.facts, old.get, new.get)

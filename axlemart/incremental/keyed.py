@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,12 @@ from axlemart.operators.joins import null_safe_join, without_keys_in
 from axlemart.operators.ranking import first_per_key
 from axlemart.storage import paths
 
+BUCKET = "_bucket"
+BUCKETS = 1024
+
+# Parquet skips whole pages by their range of buckets, so short pages let it skip more.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 _DELETED = "_deleted"
 _PATH = "_path"
 _COMPLETE = "_COMPLETE"
@@ -30,19 +36,43 @@ class KeyedTable:
     complete. So a crash leaves the previous state, and a batch that runs again replaces its own output.
     After ``max_changes`` such folders the next batch also writes a full snapshot, which bounds the cost of
     a read. Once a later batch is stored, the folders before that snapshot are never read again.
+
+    With ``bucket_by``, some of the keys, every file is sorted by their hash bucket. ``read_near`` then skips
+    the parts of the table that a batch has nothing to do with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.bucket_by = list(bucket_by)
         self._schema: StructType | None = None
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or those that batch ``before`` started from. None if nothing is stored yet."""
         parts = self._live_parts(before)
-        return self._resolve(*parts) if parts else None
+        return self._resolve(parts).drop(BUCKET) if parts else None
+
+    def read_near(self, rows: DataFrame, before: int | None = None) -> DataFrame | None:
+        """Like ``read``, but only the whole buckets that these stored rows fall into, with their ``BUCKET``."""
+        parts = self._live_parts(before)
+        if not parts:
+            return None
+        buckets = [str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return self._resolve(parts, f"{BUCKET} IN ({', '.join(buckets) or 'NULL'})")
+
+    def last_batch(self) -> int | None:
+        """The number of the latest batch that was stored completely."""
+        parts = self._live_parts(None)
+        return int(_PART_NAME.fullmatch(parts[-1])[1]) if parts else None
 
     def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Store rows, one per key, and return them as stored.
@@ -58,16 +88,21 @@ class KeyedTable:
         name = _part_name(batch, "changes")
         stored = self._write_part(name, changes.select(*rows.columns, _DELETED))
         if len(earlier) > self.max_changes:
-            self.replace(batch, self._resolve(*earlier, name))
-        return stored.where(~F.col(_DELETED)).drop(_DELETED)
+            self.replace(batch, self._resolve([*earlier, name]).drop(BUCKET))
+        return stored.where(~F.col(_DELETED)).drop(_DELETED, BUCKET)
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         kept = rows.withColumn(_DELETED, F.lit(False))
-        return self._write_part(_part_name(batch, "snapshot"), kept).drop(_DELETED)
+        return self._write_part(_part_name(batch, "snapshot"), kept).drop(_DELETED, BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(BUCKETS)).cast("int")
 
     def _write_part(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(paths.join(self.folder, name))
+        if self.bucket_by:
+            rows = rows.withColumn(BUCKET, self._bucket()).sortWithinPartitions(BUCKET)
+        rows.write.options(**_SHORT_PAGES).mode("overwrite").parquet(paths.join(self.folder, name))
         paths.write_text(self.spark, paths.join(self.folder, name, _COMPLETE), "")
         self._schema = rows.schema
         return self._read_parts(name)
@@ -91,11 +126,12 @@ class KeyedTable:
         self._schema = rows.schema
         return rows
 
-    def _resolve(self, snapshot: str, *later: str) -> DataFrame:
-        rows = self._read_parts(snapshot)
+    def _resolve(self, parts: Sequence[str], wanted: str = "true") -> DataFrame:
+        snapshot, *later = parts
+        rows = self._read_parts(snapshot).where(wanted)
         if later:
             # Folder names begin with the padded batch number, so paths sort by batch.
-            changes = self._read_parts(*later).withColumn(_PATH, F.col("_metadata.file_path"))
+            changes = self._read_parts(*later).where(wanted).withColumn(_PATH, F.col("_metadata.file_path"))
             latest = first_per_key(changes, self.keys, [F.desc(_PATH)]).where(~F.col(_DELETED)).drop(_PATH)
             rows = without_keys_in(rows, changes, self.keys).unionByName(latest)
         return rows.drop(_DELETED)

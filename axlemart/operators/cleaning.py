@@ -17,9 +17,12 @@ from pyspark.sql import types as T
 from axlemart.functions.names import all_present, column, quote
 from axlemart.functions.nested import FLOAT_TYPES, NESTED_TYPES, json_text, row_digest
 from axlemart.functions.parsing import nan_as_null, parse_number, whole_number
-from axlemart.functions.text import cleaned, key_form, standard_name, stripped, upper_case
+from axlemart.functions.text import cleaned, cleaned_entries, key_form, standard_name, stripped, upper_case
 from axlemart.operators.tuning import computed_once
 
+# A raw table with too many fields for a column each keeps the rest in a map of this name.
+OTHER_FIELDS = "other_fields"
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -97,8 +100,11 @@ def nans_as_nulls(df: DataFrame) -> DataFrame:
 
 
 def clean_text(df: DataFrame) -> DataFrame:
-    """Strip every text column, and null what is then empty or a placeholder."""
-    return _replace(df, {name: cleaned(name) for name in names_of_type(df, T.StringType)})
+    """Strip every text field, and null what is then empty or a placeholder."""
+    columns = {name: cleaned(name) for name in names_of_type(df, T.StringType)}
+    if (OTHER_FIELDS, "map<string,string>") in df.dtypes:
+        columns[OTHER_FIELDS] = cleaned_entries(OTHER_FIELDS)
+    return _replace(df, columns)
 
 
 def convert_text(

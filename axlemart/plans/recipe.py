@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from axlemart.operators.cleaning import GENERIC_RULES, CleaningRules
 from axlemart.operators.staging import StageSpec
@@ -13,13 +13,19 @@ from axlemart.sources.spec import SourceSpec
 
 @dataclass(frozen=True)
 class Recipe:
-    """Sources, cleaning ``rules`` and ``staging`` by raw table name, and the star schema."""
+    """Sources, cleaning ``rules`` and ``staging`` by raw table name, and the star schema.
+
+    ``with_catalog`` sets the rest: the staged sources whose raw table is ``renamed``, and the columns of
+    those that are ``absent``.
+    """
 
     sources: tuple[SourceSpec, ...]
     rules: Mapping[str, CleaningRules]
     staging: Mapping[str, StageSpec]
     dimensions: tuple[Dimension, ...]
     facts: tuple[Fact, ...]
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    absent: Mapping[str, str | None] = field(default_factory=dict)
 
     @property
     def tables(self) -> tuple[Dimension | Fact, ...]:
@@ -34,6 +40,26 @@ class Recipe:
         related = (rules for name, rules in self.rules.items() if name in table)
         return self.rules.get(table) or next(related, GENERIC_RULES)
 
+    def raw_table(self, source: str) -> str:
+        """The name under which a staged source is stored."""
+        return self.renamed.get(source, source)
+
+    def with_catalog(self, catalog: Sequence[SourceSpec]) -> Recipe:
+        """The same star, fed from the catalog's sources and under its table names.
+
+        An entry for one of the recipe's own datasets gets that one's columns and rules. Any other is
+        cleaned by the generic rules. A dataset without an entry is modelled as empty.
+        """
+        own, sources, renamed = {spec.dataset_key: spec for spec in self.sources}, [], {}
+        for entry in catalog:
+            if known := own.pop(entry.dataset_key, None):
+                renamed[known.table] = entry.table
+            sources.append(replace(entry, columns=known.columns) if known and not entry.columns else entry)
+        rules = {entry.table: GENERIC_RULES for entry in catalog}
+        rules |= {table: self.rules_for(source) for source, table in renamed.items()}
+        absent = {spec.table: spec.columns for spec in own.values() if spec.table not in renamed}
+        return replace(self, sources=tuple(sources), rules=rules, renamed=renamed, absent=absent)
+
 
 def processed_name(raw_table: str) -> str:
     """The name of a raw table's counterpart in the processed layer."""

@@ -1,17 +1,15 @@
-"""The five stages. Each reads one layer, replaces the tables of the next, and returns a summary."""
+"""The stages after ingestion. Each reads one layer, writes the next, and returns a summary."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from axlemart.concurrency import for_each, together
-from axlemart.functions.names import all_present
+from axlemart.functions.names import all_present, quote
 from axlemart.operators import cleaning
 from axlemart.operators.profiling import named, table_profile
 from axlemart.operators.sets import small_table, union_all
@@ -21,20 +19,10 @@ from axlemart.plans.recipe import Recipe, processed_name
 from axlemart.sinks.csv import read_csv, write_csv
 from axlemart.sinks.ddl import create_table_script
 from axlemart.sinks.relational import Target
-from axlemart.sources.reader import files_of, read_records
-from axlemart.sources.spec import SourceSpec
-from axlemart.sources.unpacking import Unpacked, unpack
 from axlemart.storage import paths
 from axlemart.storage.layer import Layer
+from axlemart.storage.releases import Releases
 
-log = logging.getLogger(__name__)
-
-REJECTED_FILES = "rejected_files"
-
-_INGEST_SUMMARY = (
-    "dataset_key string, output_name string, source_name string, source_provider string, "
-    "files_read bigint, files_rejected bigint, row_count bigint"
-)
 _PROFILE = (
     "table_name string, column_name string, ordinal int, data_type string, missing_count bigint, "
     "filled_count bigint, missing_rank int, row_count bigint, column_count int, duplicate_rows bigint"
@@ -46,40 +34,6 @@ _CLEAN_SUMMARY = (
 _EXPORT_SUMMARY = "table_name string, csv_rows bigint, table_rows bigint, ddl string"
 
 
-def ingest(
-    files: DataFrame, specs: Sequence[SourceSpec], raw: Layer, reports: Layer, lineage: bool = True
-) -> DataFrame:
-    """Load each source's files into its raw table, uncleaned; with ``lineage``, along with ``file_id``.
-
-    A bad file gives no rows and stops nothing. It is listed in ``reports`` with the reason.
-    """
-    unpacked = unpack(files_of(files, specs), specs)
-
-    def load(spec: SourceSpec) -> tuple:
-        rows = read_records(unpacked, spec)
-        keep_id = lineage or rows.columns == ["file_id"]
-        written = raw.write(spec.table, rows if keep_id else rows.drop("file_id"))
-        names = spec.dataset_key, spec.output_name, spec.source_name, spec.source_provider
-        return *names, *_count_files(unpacked, spec), written.count()
-
-    def load_table(table: str) -> list[tuple]:
-        # Sources that name the same table must not write it at once. The last one stays.
-        return [load(spec) for spec in specs if spec.table == table]
-
-    reports.write(REJECTED_FILES, unpacked.rejected)
-    loaded = for_each(raw.spark, load_table, dict.fromkeys(spec.table for spec in specs))
-    return small_table(raw.spark, chain.from_iterable(loaded), _INGEST_SUMMARY)
-
-
-def _count_files(unpacked: Unpacked, spec: SourceSpec) -> tuple[int, int]:
-    """How many of a source's files were read, and how many rejected."""
-    outcomes = dict(unpacked.of(spec).files.groupBy("outcome").count().collect())
-    read = outcomes.pop("ok", 0)
-    level = logging.INFO if read else logging.WARNING
-    log.log(level, "Read %d files and rejected %s from %s", read, outcomes or "none", spec.provenance)
-    return read, sum(outcomes.values())
-
-
 def profile(layer: Layer) -> DataFrame:
     """Shape, types, missing values and repeated rows of every table, with one row per column."""
     profiles = [named(name, table_profile(layer.read(name))) for name in layer.names()]
@@ -104,21 +58,32 @@ def clean(raw: Layer, processed: Layer, recipe: Recipe) -> DataFrame:
 
 def staged_table(processed: Layer, recipe: Recipe, source: str) -> DataFrame:
     """A source's processed table, reduced to what the star schema needs."""
-    return stage(processed.read(processed_name(source)), recipe.staging[source])
+    spec = recipe.staging[source]
+    if source in recipe.absent:
+        columns = recipe.absent[source] or ", ".join(f"{quote(name)} string" for name in spec.source_columns)
+        return stage(small_table(processed.spark, [], columns), spec)
+    return stage(processed.read(processed_name(recipe.raw_table(source))), spec)
 
 
 def model(
-    processed: Layer, curated: Layer, recipe: Recipe, before_table: Callable[[str], None] = lambda name: None
+    processed: Layer, stars: Releases, recipe: Recipe, before_table: Callable[[str], None] = lambda name: None
 ) -> DataFrame:
-    """Build the star schema and replace all its tables. Nothing is replaced until all are computed."""
-    built = build_star(curated.spark, recipe.tables, partial(staged_table, processed, recipe))
+    """Build the star schema, and publish all its tables as one release."""
+    built = build_star(stars.spark, recipe.tables, partial(staged_table, processed, recipe))
+    return star_summary(recipe, publish(stars, built, before_table).get)
 
-    def publish(name: str) -> DataFrame:
-        before_table(name)
-        return curated.write(name, built[name])
 
-    stored = dict(zip(built, for_each(curated.spark, publish, built)))
-    return star_summary(recipe, stored.get)
+def publish(
+    releases: Releases, tables: Mapping[str, DataFrame], before_table: Callable[[str], None] = lambda name: None
+) -> dict[str, DataFrame]:
+    """Store the tables as the next release, and return them as stored. Readers see all of them or none."""
+    with releases.publishing() as release:
+
+        def store(name: str) -> DataFrame:
+            before_table(name)
+            return release.write(name, tables[name])
+
+        return dict(zip(tables, for_each(releases.spark, store, tables)))
 
 
 def star_summary(recipe: Recipe, read: Callable[[str], DataFrame]) -> DataFrame:
@@ -138,14 +103,20 @@ def star_summary(recipe: Recipe, read: Callable[[str], DataFrame]) -> DataFrame:
 
 def export(curated: Layer, folder: str, target: Target) -> DataFrame:
     """Give every curated table a CSV folder, a DDL script and a relational table, and count both copies."""
-    spark = curated.spark
+    spark, names = curated.spark, curated.names()
+    tables = dict(zip(names, for_each(spark, curated.read, names)))
 
-    def export_table(name: str) -> tuple:
-        table, csv_folder = curated.read(name), paths.join(folder, "csv", f"{name}.csv")
-        together(spark, partial(write_csv, table, csv_folder), partial(target.replace, name, table))
+    def write_files(name: str) -> tuple[int, str]:
+        table, csv_folder = tables[name], paths.join(folder, "csv", f"{name}.csv")
+        write_csv(table, csv_folder)
         script = create_table_script(name, table.schema)
         paths.write_text(spark, paths.join(folder, "sql", f"{name}.sql"), script)
-        copies = together(spark, read_csv(spark, csv_folder, table.schema).count, target.read(name).count)
-        return name, *copies, script
+        return read_csv(spark, csv_folder, table.schema).count(), script
+
+    def load() -> list[int]:
+        target.replace_all(tables)
+        return for_each(spark, lambda name: target.read(name).count(), names)
 
-    return small_table(spark, for_each(spark, export_table, curated.names()), _EXPORT_SUMMARY)
+    files, loaded = together(spark, lambda: for_each(spark, write_files, names), load)
+    rows = [(name, csv_rows, count, script) for name, (csv_rows, script), count in zip(names, files, loaded)]
+    return small_table(spark, rows, _EXPORT_SUMMARY)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from axlemart.concurrency import for_each
+from axlemart.operators.sets import small_table
 from axlemart.plans import stages
+from axlemart.plans.ingestion import Delivery, RefreshRefused
 from axlemart.plans.recipe import Recipe
 from axlemart.sinks.relational import Target, target_from_settings
-from axlemart.sources.landing import list_landed
+from axlemart.sources.landing import fetch_sources, list_landed
+from axlemart.sources.spec import SourceSpec
 from axlemart.storage import paths
 from axlemart.storage.layer import Layer
+from axlemart.storage.releases import Releases
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +32,6 @@ class RefreshStopped(Exception):
     """The caller asked a refresh to stop. ``Warehouse.resume`` continues it."""
 
 
-class RefreshRefused(ValueError):
-    """A refresh was not started, because it would have replaced good tables with wrong or empty ones."""
-
-
 def _never(step: str) -> bool:
     return False
 
@@ -35,21 +39,38 @@ def _never(step: str) -> bool:
 class Warehouse:
     """The layers under ``root``: ``landing``, ``raw``, ``processed``, ``curated``, ``exports``, ``reports``.
 
-    Keys are renumbered by every refresh, so tables of different runs must not be mixed. The folder
-    therefore records which stages are finished, and a stage starts only after those before it.
+    Keys are renumbered by every refresh, so tables of different runs must not be mixed. The star and its
+    exports are therefore published as whole releases, and the folder records which stages are finished.
+
+    A ``catalog`` takes the place of the recipe's own sources. The warehouse remembers the last one loaded.
     """
 
-    def __init__(self, spark: SparkSession, root: str, recipe: Recipe, target: Target | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        recipe: Recipe,
+        target: Target | None = None,
+        catalog: Sequence[SourceSpec] | None = None,
+    ):
         self.spark = spark
-        self.recipe = recipe
         self.landing = paths.join(root, "landing")
         self.raw = Layer(spark, paths.join(root, "raw"))
         self.processed = Layer(spark, paths.join(root, "processed"))
-        self.curated = Layer(spark, paths.join(root, "curated"))
+        self.stars = Releases(spark, paths.join(root, "curated"))
+        self.exports = Releases(spark, paths.join(root, "exports"))
         self.reports = Layer(spark, paths.join(root, "reports"))
-        self.exports = paths.join(root, "exports")
         self.target = target or target_from_settings(spark, paths.join(root, "serving"))
         self._progress_file = paths.join(root, "finished_stages.txt")
+        self._catalog_file, self._new_catalog = paths.join(root, "catalog.json"), catalog
+        if catalog is None and paths.exists(spark, self._catalog_file):
+            catalog = [SourceSpec(**entry) for entry in json.loads(paths.read_text(spark, self._catalog_file))]
+        self.recipe = recipe if catalog is None else recipe.with_catalog(catalog)
+
+    @property
+    def curated(self) -> Layer:
+        """The star that was published last."""
+        return self.stars.current()
 
     def finished_stages(self) -> tuple[str, ...]:
         """The stages whose output is complete and belongs to the latest refresh."""
@@ -58,6 +79,19 @@ class Warehouse:
         recorded = paths.read_text(self.spark, self._progress_file).split()
         return tuple(name for name in STAGES if name in recorded)
 
+    def fetch(self, urls: Sequence[tuple[str, str]] = ()) -> DataFrame:
+        """Download every source from its ``url``, or from these pairs of dataset key and URL instead.
+
+        Returns the manifest for ``refresh``. A source without any URL is taken from the landing folder.
+        """
+        sources = {spec.dataset_key: spec for spec in self.recipe.sources}
+        if unknown := dict(urls).keys() - sources.keys():
+            raise RefreshRefused(f"Unknown dataset {min(unknown)!r}; expected one of: {', '.join(sources)}")
+        specs = [replace(sources[dataset_key], url=url) for dataset_key, url in urls]
+        specs += [spec for dataset_key, spec in sources.items() if dataset_key not in dict(urls)]
+        landed = list_landed(self.spark, [spec for spec in specs if not spec.url], self.landing)
+        return fetch_sources(self.spark, specs, self.landing).unionByName(landed)
+
     def refresh(
         self,
         files: DataFrame | None = None,
@@ -67,17 +101,14 @@ class Warehouse:
     ) -> dict[str, DataFrame]:
         """Run the stages from ``first`` to ``last`` and return the summary of each.
 
-        ``files`` is a manifest; by default, that of the landing folder. A stage that fails ends the run and
-        leaves the earlier layers as they are. ``should_stop`` is asked before each stage and each curated
+        ``files`` is a manifest; by default, that of the landing folder. If a source is down, the run is
+        refused before it changes anything. A stage that fails ends the run and leaves the earlier layers
+        and the published star as they are. ``should_stop`` is asked before each stage and each curated
         table, with its name, and can end the run in the same way, as when a maintenance window closes.
         """
         start, end = STAGES.index(first), STAGES.index(last)
         if start > len(self.finished_stages()):
             raise RefreshRefused(f"Cannot start at {first!r} before all earlier stages have finished.")
-        if start == 0 and files is None:
-            files = list_landed(self.spark, self.recipe.sources, self.landing)
-            if files.isEmpty():
-                raise RefreshRefused(f"There are no source files in {self.landing}.")
 
         def check_stop(step: str) -> None:
             if should_stop(step):
@@ -87,8 +118,7 @@ class Warehouse:
         for index, name in enumerate(STAGES[start : end + 1], start):
             check_stop(name)
             log.info("Starting stage %s", name)
-            self._record_progress(index)
-            summaries[name] = self._run_stage(name, files, check_stop)
+            summaries[name] = self._ingest(files) if name == "ingest" else self._run_stage(name, check_stop)
             self._record_progress(index + 1)
         return summaries
 
@@ -97,17 +127,40 @@ class Warehouse:
         remaining = STAGES[len(self.finished_stages()) :]
         return self.refresh(files, first=remaining[0]) if remaining else {}
 
+    def inventory(self) -> DataFrame:
+        """The ``row_count`` of each stored table by ``layer``, with the stored profile's totals for raw ones."""
+        layers = {"raw": self.raw, "processed": self.processed, "curated": self.curated}
+        tables = [(layer, name) for layer in layers for name in layers[layer].names()]
+        counts = for_each(self.spark, lambda table: (*table, layers[table[0]].read(table[1]).count()), tables)
+        profiled = (
+            self.reports.read(RAW_PROFILE)
+            .groupBy(F.lit("raw").alias("layer"), "table_name")
+            .agg(F.sum("filled_count").alias("filled_values"), F.max("duplicate_rows").alias("duplicate_rows"))
+        )
+        stored = small_table(self.spark, counts, "layer string, table_name string, row_count bigint")
+        return stored.join(profiled, ["layer", "table_name"], "left")
+
     def _record_progress(self, finished: int) -> None:
         paths.write_text(self.spark, self._progress_file, "".join(f"{name}\n" for name in STAGES[:finished]))
 
-    def _run_stage(self, name: str, files: DataFrame | None, check_stop: Callable[[str], None]) -> DataFrame:
-        if name == "ingest":
-            # Without file ids, the records of a file that was downloaded twice are repeats, and go.
-            return stages.ingest(files, self.recipe.sources, self.raw, self.reports, lineage=False)
+    def _ingest(self, files: DataFrame | None) -> DataFrame:
+        files = list_landed(self.spark, self.recipe.sources, self.landing) if files is None else files
+        delivery = Delivery(files, self.recipe.sources, self.raw, self.reports)
+        self._record_progress(0)
+        if self._new_catalog is not None:
+            # A URL may hold an access key, so none is kept.
+            entries = [asdict(replace(spec, url=None)) for spec in self._new_catalog]
+            paths.write_text(self.spark, self._catalog_file, json.dumps(entries, indent=2))
+        # Without file ids, the records of a file that was downloaded twice are repeats, and go.
+        return delivery.load(lineage=False)
+
+    def _run_stage(self, name: str, check_stop: Callable[[str], None]) -> DataFrame:
+        self._record_progress(STAGES.index(name))
         if name == "profile":
             return self.reports.write(RAW_PROFILE, stages.profile(self.raw))
         if name == "clean":
             return stages.clean(self.raw, self.processed, self.recipe)
         if name == "model":
-            return stages.model(self.processed, self.curated, self.recipe, check_stop)
-        return stages.export(self.curated, self.exports, self.target)
+            return stages.model(self.processed, self.stars, self.recipe, check_stop)
+        with self.exports.publishing() as release:
+            return stages.export(self.curated, release.folder, self.target)

@@ -10,14 +10,17 @@ from pyspark.sql.types import LongType, StringType
 
 from axlemart.operators import profiling
 from axlemart.operators.cleaning import names_of_type
+from axlemart.operators.joins import lookup
 from axlemart.operators.sets import union_all
 from axlemart.operators.sketches import column_cardinality
+from axlemart.operators.star import build_star
 from axlemart.plans import stages
+from axlemart.plans.lineage import fact_lineage
 from axlemart.quality import drift, keys, positions, reconciliation, records
 from axlemart.sources.delimited import headers
 from axlemart.sources.reader import files_of
 from axlemart.sources.unpacking import unpack
-from axlemart.storage.layer import Layer
+from axlemart.storage.scratch import materialize
 from axlemart.vehicles.mart import Mart
 from axlemart.vehicles.recipe import COMPLAINTS, ECONOMY, RECIPE, STATIONS, VEHICLE
 from axlemart.vehicles.sources import ECONOMY_CSV
@@ -105,10 +108,11 @@ def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a candidate star, fail if its keys are unsound, and compare its totals with the sources."""
-    processed, candidate = Mart(spark, data_dir).processed_layer(), Layer.scratch(spark, "candidate")
-    stages.model(processed, candidate, RECIPE)
-    reconciliation.require_sound_keys(RECIPE, candidate.read)
-    return reconciliation.compare_totals(partial(stages.staged_table, processed, RECIPE), candidate.read)
+    mart = Mart(spark, data_dir)
+    staged = partial(stages.staged_table, mart.processed_layer(), mart.recipe)
+    candidate = build_star(spark, RECIPE.tables, staged)
+    reconciliation.require_sound_keys(RECIPE, candidate.get)
+    return reconciliation.compare_totals(staged, candidate.get)
 
 
 def vehicle_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +167,11 @@ def weekly_missing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's complaints reached the file, and so how long its figures stay provisional."""
     return drift.arrival_lag(Mart(spark, data_dir).complaint_details())
+
+
+def trace_fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads behind every fact row, and how many of its rows each one alone accounts for."""
+    files = files_of(Mart(spark, data_dir).downloads(), RECIPE.sources)
+    traced = materialize(fact_lineage(files, RECIPE), "lineage")
+    with_urls = lookup(traced, materialize(files.select("file_id", "url"), "urls"), ["file_id"])
+    return with_urls.select("table_name", "fact_key", "file_id", "url", "held_rows", "sole_rows")

@@ -11,9 +11,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
+from axlemart.concurrency import for_each
 from axlemart.functions.names import quote
 from axlemart.operators.cleaning import names_of_type
 from axlemart.storage import paths
+from axlemart.storage.releases import Releases
 
 URL_SETTING = "spark.axlemart.serving.url"
 DATABASE_SETTING = "spark.axlemart.serving.database"
@@ -25,6 +27,9 @@ class Target(Protocol):
     def replace(self, name: str, df: DataFrame) -> None:
         """Drop the table if it exists, and create it with these columns and rows."""
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace tables that belong together. Wherever this stops, old rows never stand beside new ones."""
+
     def read(self, name: str) -> DataFrame:
         """The loaded table."""
 
@@ -39,17 +44,29 @@ class CatalogTarget:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the table's files and its entry in the catalog."""
-        location = paths.qualified(self.spark, self.location)
-        create = f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION :location"
-        self.spark.sql(create, args={"location": location})
         # Without a path, Spark refuses files that its catalog does not know, as after a restart.
-        table = df.write.option("path", paths.join(location, name))
+        table = df.write.option("path", paths.join(self._create_database(), name))
         table.saveAsTable(self._identifier(name), format="parquet", mode="overwrite")
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write all files beside those in use, and only then switch the catalog's entries."""
+        with Releases(self.spark, self._create_database()).publishing() as release:
+            for_each(self.spark, lambda name: release.write(name, tables[name]), tables)
+        for name in tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._identifier(name)}")
+        for name, table in tables.items():
+            self.spark.catalog.createTable(self._identifier(name), release.path(name), "parquet", table.schema)
+
     def read(self, name: str) -> DataFrame:
         """The loaded table."""
         return self.spark.table(self._identifier(name))
 
+    def _create_database(self) -> str:
+        location = paths.qualified(self.spark, self.location)
+        create = f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION :location"
+        self.spark.sql(create, args={"location": location})
+        return location
+
     def _identifier(self, name: str) -> str:
         return f"{quote(self.database)}.{quote(name)}"
 
@@ -68,6 +85,12 @@ class JdbcTarget:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         df.write.jdbc(self.url, name, mode="overwrite", properties=options)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Empty all tables before filling any. JDBC has no portable way to swap them in one step."""
+        for name, table in tables.items():
+            self.replace(name, table.limit(0))
+        for_each(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def read(self, name: str) -> DataFrame:
         """The table, read over several connections by ranges of its first integer column."""
         query = partial(self.spark.read.jdbc, self.url, properties=dict(self.options))

@@ -8,10 +8,10 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 CHUNK_BYTES = 1 << 20
 
@@ -20,10 +20,65 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
 
 
+class StorageError(Exception):
+    """Storage did not deliver a file's bytes. That says nothing about the file, so the task must be retried."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Keeps the faults of storage apart from the ``OSError`` that a decoder raises for damaged content."""
+
+    def __init__(self, path: str):
+        self._path, self._position, self._file = path, 0, None
+        with self._access():
+            file_system, location = _locate(path)
+            self._file = file_system.open_input_file(location)
+            self._size = self._file.size()
+
+    @contextlib.contextmanager
+    def _access(self) -> Iterator[None]:
+        try:
+            yield
+        except (OSError, ValueError) as error:
+            raise StorageError(f"Cannot read {self._path}: {error}") from error
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        with self._access():
+            data = self._file.read_at(len(buffer), min(self._position, self._size))
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+
 def open_file(path: str) -> io.BufferedReader:
-    """Open a file for random access."""
-    file_system, location = _locate(path)
-    return io.BufferedReader(file_system.open_input_file(location), CHUNK_BYTES)
+    """Open a file for random access. A fault of the storage raises ``StorageError``."""
+    return io.BufferedReader(_StoredFile(path), CHUNK_BYTES)
+
+
+def list_files(folder: str) -> Iterator[tuple[str, int]]:
+    """The relative path and size of each file below a folder. Names that start with ``.`` or ``_`` are hidden."""
+    file_system, location = _locate(folder)
+    for info in file_system.get_file_info(FileSelector(location, allow_not_found=True, recursive=True)):
+        name = posixpath.relpath(info.path, location)
+        if info.is_file and not re.search(r"(^|/)[._]", name):
+            yield name, info.size
 
 
 def store_file(path: str, chunks: Iterable[bytes]) -> tuple[int, str]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from axlemart.functions.names import column
 from axlemart.functions.parsing import parse_boolean, parse_integer, parse_number
-from axlemart.functions.text import stripped
-from axlemart.operators.cleaning import convert_text
+from axlemart.functions.text import standard_name, stripped
+from axlemart.operators.cleaning import OTHER_FIELDS, convert_text
+from axlemart.sources.spec import SourceSpec
 
 # The spellings of "no value" in delimited text and XML. They match a whole, unstripped field.
 MISSING_TOKENS = (
@@ -22,68 +24,103 @@ MISSING_TOKENS = (
 # In order of preference: a column takes the first type that fits all its values.
 PARSERS = {"bigint": parse_integer, "double": parse_number, "boolean": parse_boolean}
 
-# More names than this mean that the files are not what their spec says.
-MAX_COLUMNS = 5000
-
 
 def unless_missing(text: Column) -> Column:
     """The text, or null where it is a missing token."""
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def infer_types(cells: DataFrame) -> DataFrame:
+def first_fit(cells: DataFrame, as_type: Mapping[str, Column], without_values: str) -> DataFrame:
     """Reduce rows of ``column_name``, ``position`` and text ``value`` to one per column.
 
-    The result has its first ``position``, its ``inferred_type`` and its ``value_count``. A column without
-    values is a double. Numbers may be padded, but booleans may not.
+    The result has its first ``position``, its ``value_count`` and its ``inferred_type``: the first under
+    which no value becomes null, or else text.
     """
-    fits = [
-        F.count(parse("value" if sql_type == "boolean" else "stripped")).alias(f"as_{sql_type}")
-        for sql_type, parse in PARSERS.items()
-    ]
-    first_fit = " ".join(f"WHEN as_{sql_type} THEN '{sql_type}'" for sql_type in PARSERS)
+    counts = [F.count(value).alias(f"as_{index}") for index, value in enumerate(as_type.values())]
+    cases = " ".join(f"WHEN as_{index} THEN '{sql_type}'" for index, sql_type in enumerate(as_type))
     return (
-        cells.withColumn("stripped", stripped("value"))
-        .groupBy("column_name")
-        .agg(F.min("position").alias("position"), F.count("value").alias("value_count"), *fits)
+        cells.groupBy("column_name")
+        .agg(F.min("position").alias("position"), F.count("value").alias("value_count"), *counts)
         .selectExpr(
             "column_name",
             "position",
-            f"CASE value_count WHEN 0 THEN 'double' {first_fit} ELSE 'string' END AS inferred_type",
+            f"CASE value_count WHEN 0 THEN '{without_values}' {cases} ELSE 'string' END AS inferred_type",
             "value_count",
         )
     )
 
 
-def fetch_columns(found: DataFrame) -> list[Row]:
-    """The rows of a table that has one per column, ordered by ``position`` and ``column_name``."""
-    rows = found.orderBy("position", "column_name").take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The files of this source have more than {MAX_COLUMNS} different columns.")
-    return rows
+def infer_types(cells: DataFrame) -> DataFrame:
+    """``first_fit`` for plain text. Numbers may be padded, but booleans may not. No values make a double."""
+    parsed = {name: parse("value" if name == "boolean" else "stripped") for name, parse in PARSERS.items()}
+    return first_fit(cells.withColumn("stripped", stripped("value")), parsed, "double")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The ``types`` of the fields that get a column each, and whether any others occur."""
+
+    types: dict[str, str]
+    has_others: bool
+
+    @property
+    def names(self) -> Column:
+        """The array of those fields' names."""
+        return F.lit(list(self.types)).cast("array<string>")
+
+    @property
+    def columns(self) -> list[str]:
+        """The table's columns after ``file_id``. One whose standard name is taken gets a number."""
+        others = [OTHER_FIELDS] * self.has_others
+        taken, result = {"file_id", *others}, []
+        for name in self.types:
+            candidate, attempt = name or "unnamed", 1
+            while standard_name(candidate) in taken:
+                attempt += 1
+                candidate = f"{name or 'unnamed'}_{attempt}"
+            taken.add(standard_name(candidate))
+            result.append(candidate)
+        return result + others
+
+    def others(self, fields: Column) -> list[Column]:
+        """If the table needs it, the column of the values in a record's map that have no column."""
+        if not self.has_others:
+            return []
+        rest = F.map_filter(fields, lambda name, value: value.isNotNull() & ~name.isin(list(self.types)))
+        return [rest.alias(OTHER_FIELDS)]
+
+
+def lay_out(found: DataFrame, spec: SourceSpec, widened: Mapping[str, str], nested: bool = False) -> Layout:
+    """The declared columns, then by position the most used of those that ``first_fit`` has ``found``.
+
+    ``widened`` overrides their types. With ``nested``, a field that is only ever a null object is left out.
+    """
+    declared = spec.declared_types()
+    undeclared = found.where(~F.col("column_name").isin(list(declared)))
+    most_used = undeclared.orderBy(F.desc("value_count"), "position", "column_name").take(spec.own_columns + 1)
+    own = sorted(most_used[: spec.own_columns], key=lambda row: (row.position, row.column_name))
+    names = [*declared, *(row.column_name for row in own)]
+
+    def is_null_object(row: Row) -> bool:
+        return nested and not row.value_count and any(name.startswith(f"{row.column_name}.") for name in names)
 
+    inferred = {row.column_name: row.inferred_type for row in own if not is_null_object(row)}
+    types = {name: widened.get(name, sql_type) for name, sql_type in (declared | inferred).items()}
+    return Layout(types, has_others=len(most_used) > len(own))
 
-def storable_names(names: Iterable[str]) -> list[str]:
-    """Names for a table that also has ``file_id``. One that clashes, ignoring case, gets a number."""
-    taken, result = {"file_id"}, []
-    for name in names:
-        candidate, attempt = name or "unnamed", 1
-        while candidate.lower() in taken:
-            attempt += 1
-            candidate = f"{name or 'unnamed'}_{attempt}"
-        taken.add(candidate.lower())
-        result.append(candidate)
-    return result
 
+def typed_table(rows: DataFrame, texts: Column, fields: Column, layout: Layout) -> DataFrame:
+    """``file_id`` and the layout's columns, parsed from their places in the array ``texts``.
 
-def typed_table(rows: DataFrame, texts: Column, types: Mapping[str, str]) -> DataFrame:
-    """``file_id`` and one column per entry of ``types``, parsed from its place in the array ``texts``."""
-    columns = dict(zip(storable_names(types), types.values()))
+    ``fields``, the map of all of a record's texts, is computed only if some of them have no column.
+    """
+    others = layout.others(F.transform_values(fields, lambda _, text: unless_missing(text)))
     table = (
-        rows.select("file_id", F.transform(texts, unless_missing).alias("texts"))
-        .selectExpr("file_id", *[f"get(texts, {index})" for index in range(len(columns))])
-        .toDF("file_id", *columns)
+        rows.select("file_id", F.transform(texts, unless_missing).alias("texts"), *others)
+        .selectExpr("file_id", *[f"get(texts, {index})" for index in range(len(layout.types))], *[OTHER_FIELDS] * len(others))
+        .toDF("file_id", *layout.columns)
     )
+    columns = dict(zip(layout.columns, layout.types.values()))
     for sql_type in sorted(set(columns.values()) - {"string"}):
         parse = PARSERS.get(sql_type) or partial(_try_cast, sql_type)
         table = convert_text(table, [name for name in columns if columns[name] == sql_type], parse)

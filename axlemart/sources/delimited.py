@@ -7,12 +7,14 @@ carries its file's header, so none of this needs a join or a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlemart.functions.text import standard_name_of
 from axlemart.operators.tuning import computed_once
-from axlemart.sources.columns import fetch_columns, infer_types, typed_table, unless_missing
+from axlemart.sources.columns import first_fit, infer_types, lay_out, typed_table, unless_missing
 from axlemart.sources.spec import SourceSpec
 from axlemart.sources.unpacking import Unpacked
 
@@ -81,18 +83,21 @@ def column_types(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
     return infer_types(cells.unionByName(_header_cells(unpacked, spec), allowMissingColumns=True))
 
 
-def read_delimited(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
+def read_delimited(unpacked: Unpacked, spec: SourceSpec, widened: Mapping[str, str]) -> DataFrame:
     """The kept records. Declaring columns spares the pass that infers types; others then stay text."""
-    types = spec.declared_types()
-    if types:
-        found = _header_cells(unpacked, spec).groupBy("column_name").agg(F.min("position").alias("position"))
-        found = found.withColumn("inferred_type", F.lit("string"))
+    if spec.columns:
+        found = first_fit(_header_cells(unpacked, spec).withColumn("value", F.col("column_name")), {}, "string")
     else:
         found = column_types(unpacked, spec)
-    for row in fetch_columns(found):
-        types.setdefault(row.column_name, row.inferred_type)
+    layout = lay_out(found, spec, widened)
+
+    def slot_of(name: Column) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
+
+    def at(slots: str, values: str) -> Column:
+        return F.expr(f"transform({slots}, slot -> get({values}, slot))")
 
-    wanted = F.lit(list(types)).cast("array<string>")
-    slots = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    records = skip_overlong(split_records(unpacked, spec, slots=slots))
-    return typed_table(records, F.transform("slots", lambda slot: F.get("fields", slot)), types)
+    own, every = F.transform(layout.names, slot_of), F.transform(F.array_distinct("names"), slot_of)
+    records = skip_overlong(split_records(unpacked, spec, own=own, every=every))
+    by_name = F.map_from_arrays(at("every", "names"), at("every", "fields"))
+    return typed_table(records, at("own", "fields"), by_name, layout)

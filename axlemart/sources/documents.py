@@ -1,92 +1,69 @@
-"""JSON and XML records to typed rows. Both arrive as the text of flat JSON objects."""
+"""JSON and XML records to typed rows. Both arrive as maps of their fields, as described in ``cells``."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.sources.columns import fetch_columns, infer_types, storable_names, typed_table, unless_missing
+from axlemart.sources.columns import first_fit, infer_types, lay_out, typed_table, unless_missing
 from axlemart.sources.spec import SourceSpec
 from axlemart.sources.unpacking import Unpacked
 
-# The kinds of JSON value that each column type holds, from the narrowest type to the widest.
-_NUMBERS = ("BIGINT", "DECIMAL", "DOUBLE")
-_KINDS = {"bigint": ("BIGINT",), "double": _NUMBERS, "boolean": ("BOOLEAN",), "array<string>": ("ARRAY",)}
+_LIST = "array<string>"
+
+_IS_NUMBER = "{0} >= '-' AND {0} < ':'"
 
+# SQL for a JSON cell as each type, from the narrowest on. It is null for a cell of another kind.
+_CELL_AS = {
+    "bigint": f"IF({_IS_NUMBER}, try_cast({{0}} AS BIGINT), NULL)",
+    "double": f"IF({_IS_NUMBER}, try_cast({{0}} AS DOUBLE), NULL)",
+    "boolean": "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
+}
+_ANY_TEXT = """IF(startswith({0}, '"'), substr({0}, 2), {0})"""
+_TEXT_OR_NUMERAL = f"""CASE WHEN startswith({{0}}, '"') THEN substr({{0}}, 2) WHEN {_IS_NUMBER} THEN {{0}} END"""
 
-def read_xml(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
+
+def read_xml(unpacked: Unpacked, spec: SourceSpec, widened: Mapping[str, str]) -> DataFrame:
     """One row per child of the root. Undeclared columns get their types as delimited text does."""
-    records = _parse(unpacked, "string")
-    types = spec.declared_types()
-    undeclared = F.when(~F.col("column_name").isin(list(types)), unless_missing(F.col("value")))
-    for row in fetch_columns(infer_types(_cells(records).withColumn("value", undeclared))):
-        types.setdefault(row.column_name, row.inferred_type)
-    wanted = F.lit(list(types)).cast("array<string>")
-    return typed_table(records, F.transform(wanted, lambda name: F.try_element_at("fields", name)), types)
-
-
-def read_json(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
-    """One row per record, with nested fields under dotted names. Lists stay whole and text is untouched."""
-    records = _parse(unpacked, "variant")
-    declared = spec.declared_types()
-    columns = {name: _declared_field(name, sql_type) for name, sql_type in declared.items()}
-    for name, sql_type in _json_types(records).items():
-        if name not in declared:
-            columns[name] = F.try_element_at("fields", F.lit(name)).try_cast(sql_type)
-    return records.select("file_id", *columns.values()).toDF("file_id", *storable_names(columns))
-
-
-def _parse(unpacked: Unpacked, value_type: str) -> DataFrame:
-    records = unpacked.blocks.select("file_id", F.explode("records").alias("record"))
-    return records.withColumn("fields", F.from_json("record", f"map<string, {value_type}>"))
-
-
-def _cells(records: DataFrame) -> DataFrame:
-    # A plain explode would first test for an empty record, and parse every record again to do so.
-    cells = records.select(F.posexplode_outer("fields").alias("position", "column_name", "value"))
-    return cells.where("position IS NOT NULL")
-
-
-def _kind(value: Column) -> Column:
-    """A JSON value's type without its parameters, such as ARRAY or DECIMAL. That of null is VOID."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-
-
-def _json_types(records: DataFrame) -> dict[str, str]:
-    """The narrowest type that holds each field's values. Mixed fields, and list elements, become text."""
-    kinds = F.array_remove(F.collect_set("kind"), "VOID").alias("kinds")
-    fields = fetch_columns(
-        _cells(records)
-        .groupBy("column_name", _kind(F.col("value")).alias("kind"))
-        .agg(F.min("position").alias("position"))
-        .groupBy("column_name")
-        .agg(F.min("position").alias("position"), kinds)
-    )
-
-    def is_null_object(field: Row) -> bool:
-        prefix = field.column_name + "."
-        return not field.kinds and any(other.column_name.startswith(prefix) for other in fields)
-
-    def narrowest(field: Row) -> str:
-        fitting = (name for name, held in _KINDS.items() if field.kinds and set(field.kinds) <= set(held))
-        return next(fitting, "string")
-
-    return {field.column_name: narrowest(field) for field in fields if not is_null_object(field)}
-
-
-def _declared_field(name: str, sql_type: str) -> Column:
-    """A field as its declared type. A number may stand for text; any other ill-typed value is null."""
-    value = F.try_element_at("fields", F.lit(name))
-    if sql_type == "string":
-        # A parsed number has lost its ".0", so that rare case reads the record again.
-        return _as_text(value, F.try_element_at(F.from_json("record", "map<string, string>"), F.lit(name)))
-    if sql_type == "array<string>":
-        return F.transform(value.try_cast("array<variant>"), lambda item: _as_text(item, item.cast("string")))
-    if sql_type in _KINDS:
-        return F.when(_kind(value).isin(*_KINDS[sql_type]), value.try_cast(sql_type))
-    return value.try_cast(sql_type)
-
-
-def _as_text(value: Column, if_number: Column) -> Column:
-    kind = _kind(value)
-    return F.when(kind == "STRING", value.cast("string")).when(kind.isin(*_NUMBERS), if_number)
+    records = _records(unpacked)
+    cells = _undeclared_cells(records, spec).withColumn("value", unless_missing(F.col("value")))
+    layout = lay_out(infer_types(cells), spec, widened)
+    texts = F.transform(layout.names, lambda name: F.try_element_at("fields", name))
+    return typed_table(records, texts, F.col("fields"), layout)
+
+
+def read_json(unpacked: Unpacked, spec: SourceSpec, widened: Mapping[str, str]) -> DataFrame:
+    """One row per record, with nested fields under dotted names. Lists stay whole and text is untouched.
+
+    In a declared column, a number may stand for text, spelled as in the source; any other ill-typed value
+    is null. Another column has the narrowest type that holds all its values, which for a mix is text.
+    """
+    records, declared = _records(unpacked), spec.declared_types()
+    fits = {sql_type: F.expr(_cell_as(sql_type, "value", strict=False)) for sql_type in _CELL_AS}
+    fits[_LIST] = F.when(F.col("value").startswith("["), True)
+    layout = lay_out(first_fit(_undeclared_cells(records, spec), fits, "string"), spec, widened, nested=True)
+
+    held = [F.try_element_at("lists" if kind == _LIST else "fields", F.lit(name)) for name, kind in layout.types.items()]
+    others = layout.others(F.expr(f"transform_values(fields, (name, cell) -> {_ANY_TEXT.format('cell')})"))
+    places = [f"_{index}" for index in range(len(held) + len(others))]
+    typed = [_cell_as(kind, place, name in declared) for place, (name, kind) in zip(places, layout.types.items())]
+    cells = records.select("file_id", *held, *others).toDF("file_id", *places)
+    return cells.selectExpr("file_id", *typed, *places[len(typed) :]).toDF("file_id", *layout.columns)
+
+
+def _records(unpacked: Unpacked) -> DataFrame:
+    return unpacked.blocks.select("file_id", F.inline("objects"))
+
+
+def _undeclared_cells(records: DataFrame, spec: SourceSpec) -> DataFrame:
+    cells = records.select(F.posexplode("fields").alias("position", "column_name", "value"))
+    return cells.where(~F.col("column_name").isin(list(spec.declared_types())))
+
+
+def _cell_as(sql_type: str, cell: str, strict: bool) -> str:
+    text = _TEXT_OR_NUMERAL if strict else _ANY_TEXT
+    if sql_type == _LIST:
+        return f"transform({cell}, item -> {text.format('item')})"
+    return _CELL_AS.get(sql_type, f"try_cast({text} AS {sql_type})").format(cell)

@@ -15,6 +15,8 @@ from collections.abc import Iterator
 from typing import BinaryIO, TextIO
 from xml.etree.ElementTree import ParseError, iterparse
 
+from axlemart.sources.cells import Numeral
+
 CHUNK_CHARS = 1 << 20
 
 # Archive members with these endings, in any case, may hold data.
@@ -25,6 +27,8 @@ BROKEN_CONTENT = (
     ValueError,
     LookupError,
     EOFError,
+    OSError,
+    OverflowError,
     RuntimeError,
     ParseError,
     zipfile.BadZipFile,
@@ -78,7 +82,7 @@ class _JsonCursor:
 
     def __init__(self, text: TextIO):
         self._text, self._buffer, self._position = text, "", 0
-        self._decoder = json.JSONDecoder(parse_constant=lambda _: None)
+        self._decoder = json.JSONDecoder(parse_int=Numeral, parse_float=Numeral, parse_constant=lambda _: None)
         self._blanks = re.compile(r"[ \t\r\n]*")
 
     def _refill(self) -> bool:
@@ -126,7 +130,7 @@ def _json_values(cursor: _JsonCursor, record_key: str | None) -> Iterator[object
     found = not record_key
     if record_key and cursor.peek() == "{":
         for key in cursor.entries("{", "}"):
-            if not isinstance(key, str):
+            if type(key) is not str:
                 raise ValueError("malformed JSON: a key is not text")
             cursor.expect(":")
             if key == record_key and cursor.peek() == "[":
@@ -143,23 +147,14 @@ def _json_values(cursor: _JsonCursor, record_key: str | None) -> Iterator[object
         raise NoDataError(f"the document has no array under {record_key!r}")
 
 
-def _leaves(record: dict, prefix: str = "") -> Iterator[tuple[str, object]]:
-    for key, value in record.items():
-        if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{key}.")
-        else:
-            yield prefix + key, value
-
-
-def json_records(stream: BinaryIO, record_key: str | None) -> Iterator[str]:
-    """Each record as the text of a flat JSON object, with nested fields under dotted names."""
-    for value in _json_values(_JsonCursor(io.TextIOWrapper(stream, "utf-8-sig", newline="")), record_key):
-        if isinstance(value, dict):
-            yield json.dumps(dict(_leaves(value)))
+def json_records(stream: BinaryIO, record_key: str | None) -> Iterator[dict]:
+    """Each record, decoded but for its numbers, which stay a ``Numeral``."""
+    values = _json_values(_JsonCursor(io.TextIOWrapper(stream, "utf-8-sig", newline="")), record_key)
+    return (value for value in values if isinstance(value, dict))
 
 
-def xml_records(stream: BinaryIO) -> Iterator[str]:
-    """Each child of the root as the text of a JSON object: its attributes, overridden by its elements."""
+def xml_records(stream: BinaryIO) -> Iterator[dict[str, str | None]]:
+    """The fields of each child of the root: its attributes, overridden by its elements."""
     open_elements = []
     for event, element in iterparse(stream, events=("start", "end")):
         if event == "start":
@@ -168,5 +163,5 @@ def xml_records(stream: BinaryIO) -> Iterator[str]:
         open_elements.pop()
         if len(open_elements) == 1:
             fields = [*element.attrib.items(), *((child.tag, child.text) for child in element)]
-            yield json.dumps({name.rpartition("}")[2].lower(): text for name, text in fields})
+            yield {name.rpartition("}")[2].lower(): text for name, text in fields}
             open_elements[0].clear()

@@ -6,18 +6,20 @@ Every function returns a *manifest*: one row per file, with ``file_id``, ``datas
 
 from __future__ import annotations
 
+import html
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from http.client import HTTPException
-from urllib.parse import urlsplit
-from urllib.request import urlopen
+from pathlib import Path
+from urllib.parse import urljoin, urlsplit
+from urllib.request import url2pathname, urlopen
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlemart.operators.sets import small_table, union_all
+from axlemart.operators.sets import small_table
 from axlemart.operators.tuning import spread
-from axlemart.sources.blobs import CHUNK_BYTES, store_file
+from axlemart.sources.blobs import CHUNK_BYTES, list_files, store_file
 from axlemart.sources.spec import SourceSpec
 from axlemart.sources.tasks import for_each_file
 from axlemart.storage import paths
@@ -33,6 +35,8 @@ FILE_TIMEOUT = 120
 
 URL_SCHEMES = ("http", "https", "file")
 
+_NETWORK_FAULTS = (OSError, ValueError, HTTPException)
+
 
 class DownloadError(Exception):
     """A file's bytes did not arrive. A fault of the landing folder is not one: it fails the task."""
@@ -61,10 +65,37 @@ def fetch_urls(urls: DataFrame, folder: str, specs: Sequence[SourceSpec] = ()) -
 
 
 def fetch_sources(spark: SparkSession, specs: Sequence[SourceSpec], folder: str) -> DataFrame:
-    """Download the one ``url`` of each spec that has one."""
+    """Download what lies at the ``url`` of each spec that has one.
+
+    A ``file:`` folder stands for the files in it, and a web page whose URL ends in ``/`` for the files below
+    it that it links to. Any other URL is one file.
+    """
+
+    def expand(source: dict) -> Iterator[dict]:
+        try:
+            return (source | {"url": url} for url in _files_at(source["url"]))
+        except _NETWORK_FAULTS as error:
+            return iter([source | {"error": str(error)}])
+
     urls = [(spec.dataset_key, spec.url) for spec in specs if spec.url]
-    listed = small_table(spark, urls, "dataset_key string, url string")
-    return fetch_urls(listed.withColumn("file_id", F.xxhash64("dataset_key", "url")), folder, specs)
+    sources = small_table(spark, urls, "dataset_key string, url string")
+    listed = for_each_file(sources, expand, "dataset_key string, url string, error string").distinct()
+    listed = materialize(listed.withColumn("file_id", F.xxhash64("dataset_key", "url")), "urls")
+    fetched = fetch_urls(listed.where("error IS NULL"), folder, specs)
+    return fetched.unionByName(listed.where("error IS NOT NULL").drop("url"), allowMissingColumns=True)
+
+
+def _files_at(url: str) -> list[str]:
+    parts = urlsplit(url)
+    if parts.scheme == "file" and (local := Path(url2pathname(parts.path))).is_dir():
+        return [(local / name).as_uri() for name, _ in list_files(f"file:{local}")]
+    if parts.scheme in ("http", "https") and url.endswith("/"):
+        with urlopen(url, timeout=FILE_TIMEOUT) as response:
+            if response.headers.get_content_type() == "text/html":
+                links = re.findall(r"""(?i)href=["']([^"'?#]*[^"'?#/])["']""", response.read().decode("latin-1"))
+                targets = (urljoin(url, html.unescape(link)) for link in links)
+                return [target for target in targets if target.startswith(url)]
+    return [url]
 
 
 def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
@@ -74,21 +105,20 @@ def land_downloads(downloads: DataFrame, folder: str) -> DataFrame:
 
 
 def list_landed(spark: SparkSession, specs: Sequence[SourceSpec], folder: str) -> DataFrame:
-    """The manifest of files that something else has put into the landing folder. None is opened."""
-    manifests = [small_table(spark, [], MANIFEST)]
-    for spec in specs:
-        dataset_folder = paths.join(folder, paths.safe_name(spec.dataset_key))
-        if paths.exists(spark, dataset_folder):
-            manifests.append(
-                spark.read.load(dataset_folder, format="binaryFile", recursiveFileLookup=True).select(
-                    F.xxhash64("path").alias("file_id"),
-                    F.lit(spec.dataset_key).alias("dataset_key"),
-                    F.col("path").alias("landing_path"),
-                    F.col("length").alias("byte_count"),
-                    *[F.lit(None).cast("string").alias(name) for name in ("sha256", "error")],
-                )
-            )
-    return materialize(union_all(manifests), "manifest")
+    """The manifest of files that something else has put into the landing folder, empty ones included.
+
+    Tasks do the listing, one per source, and open no file.
+    """
+    root = paths.qualified(spark, folder)
+
+    def list_source(source: dict) -> Iterator[dict]:
+        own_folder = paths.join(root, paths.safe_name(source["dataset_key"]))
+        for name, size in list_files(own_folder):
+            yield source | {"landing_path": paths.join(own_folder, name), "byte_count": size}
+
+    sources = small_table(spark, [(spec.dataset_key,) for spec in specs], "dataset_key string")
+    listed = for_each_file(sources, list_source, MANIFEST)
+    return materialize(listed.withColumn("file_id", F.xxhash64("landing_path")), "manifest")
 
 
 def _response_body(request: dict) -> Iterator[bytes]:
@@ -102,7 +132,7 @@ def _response_body(request: dict) -> Iterator[bytes]:
                 yield chunk
             if received < int(response.headers.get("Content-Length", 0)):
                 raise ValueError("the response was cut short")
-    except (OSError, ValueError, HTTPException) as error:
+    except _NETWORK_FAULTS as error:
         raise DownloadError(str(error)) from error
 
 

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
-from axlemart.sources import framing
+from axlemart.sources import cells, framing
 from axlemart.sources.blobs import open_file
-from axlemart.sources.spec import ARCHIVE_TYPES, SourceSpec
+from axlemart.sources.spec import ARCHIVE_TYPES, DELIMITED_TYPES, SourceSpec
 
 BLOCK_CHARS = 128 << 10
 
+# So many blocks are held back, so that all but large files are known to be sound before any is given out.
+HELD_BLOCKS = 64
+
 
 @dataclass(frozen=True)
 class FilePart:
@@ -41,40 +44,45 @@ class FilePart:
 
 
 class _Content(NamedTuple):
-    records: Iterable[str]
+    records: Iterable[str] | Iterable[dict]
     header: str | None = None
     member_name: str | None = None
 
 
 def read_part(part: FilePart, spec: SourceSpec | None, memory_limit: int) -> Iterator[dict]:
-    """A row for each block of ``records``, then one with the ``outcome``."""
+    """A row for each block of delimited ``records`` or decoded ``objects``, then one with the ``outcome``.
+
+    A bad outcome says in ``withdraws`` whether blocks of the file may have been given out before it.
+    """
     about = {"file_id": part.file_id, "dataset_key": part.dataset_key}
     problem = spec.problem() if spec else "the dataset is not in the catalog"
     if problem or part.error is not None:
         outcome = "unsupported" if problem else "download_failed"
         yield {**about, "outcome": outcome, "reason": problem or part.error}
         return
+    column, chars = ("records", len) if spec.source_type in DELIMITED_TYPES else ("objects", cells.object_chars)
+    failure = {**about, "withdraws": part.start is not None}
     with part.open(memory_limit) as stream:
-        # An OSError from storage must fail the task, to be retried. From memory it means bad content.
-        in_memory = isinstance(stream, io.BytesIO) and not part.start
-        broken = (*framing.BROKEN_CONTENT, OSError) if in_memory else framing.BROKEN_CONTENT
         try:
             content = _content(stream, part, spec)
-            for block in _blocks(content.records):
-                yield {**about, "header": content.header, "records": block}
+            blocks = _blocks(content.records, chars)
+            for block in chain(list(islice(blocks, HELD_BLOCKS)), blocks):
+                failure["withdraws"] = True
+                yield {**about, "header": content.header, column: block}
         except framing.NoDataError as error:
-            yield {**about, "outcome": "no_data", "reason": str(error)}
-        except broken as error:
-            yield {**about, "outcome": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+            yield {**failure, "outcome": "no_data", "reason": str(error)}
+        except framing.BROKEN_CONTENT as error:
+            yield {**failure, "outcome": "unreadable", "reason": f"{type(error).__name__}: {error}"}
         else:
             yield {**about, "outcome": "ok", "header": content.header, "member_name": content.member_name}
 
 
 def _content(stream: BinaryIO, part: FilePart, spec: SourceSpec) -> _Content:
     if spec.source_type == "json_api":
-        return _Content(framing.json_records(stream, spec.json_record_path))
+        records = framing.json_records(stream, spec.json_record_path)
+        return _Content(cells.json_object(record, standardize=not spec.columns) for record in records)
     if spec.source_type == "xml":
-        return _Content(framing.xml_records(stream))
+        return _Content(map(cells.xml_object, framing.xml_records(stream)))
     if spec.source_type in ARCHIVE_TYPES:
         archive = zipfile.ZipFile(stream)
         member = framing.choose_member(archive, spec.inner_file)
@@ -95,11 +103,11 @@ def _delimited(stream: BinaryIO, spec: SourceSpec) -> _Content:
     return _Content(records if spec.has_header else chain([first], records), first)
 
 
-def _blocks(records: Iterable[str]) -> Iterator[list[str]]:
+def _blocks(records: Iterable, chars: Callable[..., int]) -> Iterator[list]:
     block, size = [], 0
     for record in records:
         block.append(record)
-        size += len(record)
+        size += chars(record)
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0

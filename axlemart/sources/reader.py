@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,29 @@ from axlemart.sources.unpacking import Unpacked, unpack
 _READERS = {**dict.fromkeys(DELIMITED_TYPES, read_delimited), "json_api": read_json, "xml": read_xml}
 
 
-def read_records(unpacked: Unpacked, spec: SourceSpec) -> DataFrame:
-    """``file_id`` and the columns of one source. A spec that cannot be read has no rows."""
+def read_records(unpacked: Unpacked, spec: SourceSpec, widened: Mapping[str, str] | None = None) -> DataFrame:
+    """``file_id`` and the columns of one source, of these types if ``widened``. A bad spec has no rows."""
     own = unpacked.of(spec)
-    return own.blocks.select("file_id") if spec.problem() else _READERS[spec.source_type](own, spec)
+    if spec.problem():
+        return own.blocks.select("file_id")
+    return _READERS[spec.source_type](own, spec, widened or {})
+
+
+def read_alike(unpacked: Unpacked, specs: Sequence[SourceSpec]) -> list[DataFrame]:
+    """The records of sources that share a table. A column on whose type they differ is read as a wider one."""
+    tables, types = [read_records(unpacked, spec) for spec in specs], defaultdict(set)
+    for table in tables:
+        for name, sql_type in table.dtypes:
+            types[name].add(sql_type)
+    widened = {
+        name: "double" if found == {"bigint", "double"} else "string" for name, found in types.items() if len(found) > 1
+    }
+    return [read_records(unpacked, spec, widened) for spec in specs] if widened else tables
+
+
+def stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows and all columns of the tables. A column is null in the rows of a table that lacks it."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def read_source(files: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -42,7 +63,7 @@ def audit_files(unpacked: Unpacked, specs: Sequence[SourceSpec]) -> DataFrame:
     """Per file: its outcome, and how many records were kept, dropped as too long, or padded."""
     delimited = delimited_specs(specs)
     documents = unpacked.blocks.where(~F.col("dataset_key").isin([spec.dataset_key for spec in delimited]))
-    sizes = documents.selectExpr("file_id", "size(records) AS records", "0 AS excess")
+    sizes = documents.selectExpr("file_id", "size(objects) AS records", "0 AS excess")
     for spec in delimited:
         lines = split_records(unpacked.of(spec), spec)
         sizes = sizes.union(lines.selectExpr("file_id", "1 AS records", "size(fields) - width AS excess"))

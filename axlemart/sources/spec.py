@@ -22,7 +22,8 @@ class SourceSpec:
 
     ``inner_file`` is a hint for choosing an archive's member. ``json_record_path`` is the top-level key
     that holds a document's records. ``columns`` optionally declares columns in DDL, which then always exist
-    with those types, and name the positions of a file without a header. Other columns are still kept.
+    with those types, and name the positions of a file without a header. Other fields are still kept:
+    the ``own_columns`` most used ones as columns, and any beyond those together in the map ``other_fields``.
     """
 
     dataset_key: str
@@ -35,6 +36,7 @@ class SourceSpec:
     inner_file: str | None = None
     json_record_path: str | None = None
     columns: str | None = None
+    own_columns: int = 500
     source_name: str | None = None
     source_provider: str | None = None
     source_file: str | None = None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from axlemart.concurrency import together
 from axlemart.operators.joins import lookup
 from axlemart.operators.ranking import first_per_key
+from axlemart.sources.cells import OBJECT
 from axlemart.sources.landing import with_download_errors
 from axlemart.sources.parts import FilePart, read_part
 from axlemart.sources.spec import SourceSpec
@@ -25,8 +26,8 @@ SLICE_BYTES = 64 << 20
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
 
 _ROWS = (
-    "file_id bigint, dataset_key string, header string, records array<string>, "
-    "outcome string, member_name string, reason string"
+    f"file_id bigint, dataset_key string, header string, records array<string>, objects array<{OBJECT}>, "
+    "outcome string, member_name string, reason string, withdraws boolean"
 )
 
 
@@ -36,8 +37,8 @@ class Unpacked:
 
     ``files`` has one row per file, with its ``outcome`` (``ok``, ``unsupported``, ``download_failed``,
     ``unreadable`` or ``no_data``), the archive's ``member_name`` and the ``header``, which is a delimited
-    file's first record. ``blocks`` holds the ``records`` of the files that are ok. ``rejected`` lists the
-    others, with the ``reason``.
+    file's first record. ``blocks`` holds the delimited ``records`` or the ``objects`` of the files that
+    are ok. ``rejected`` lists the others, with the ``reason``.
     """
 
     files: DataFrame
@@ -63,17 +64,22 @@ def unpack(files: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int = SLI
         parts = _landed_parts(files, specs, slice_bytes)
     stored = materialize(for_each_file(parts, read, _ROWS), "unpacked", _SMALL_ROW_GROUPS)
 
-    outcomes = stored.where("outcome IS NOT NULL").drop("records")
+    outcomes = stored.where("outcome IS NOT NULL").drop("records", "objects", "withdraws")
     if "start" in parts.columns:
         outcomes = first_per_key(outcomes, ["file_id"], [F.asc_nulls_last("reason")])
     failures = outcomes.where("outcome != 'ok'").select("file_id", "dataset_key", "outcome", "reason")
-    every_file, rejected = together(
-        files.sparkSession, lambda: materialize(outcomes, "files"), lambda: materialize(failures, "rejected")
+    withdrawn = stored.where("withdraws").select("file_id")
+    every_file, rejected, none_withdrawn = together(
+        files.sparkSession,
+        lambda: materialize(outcomes, "files"),
+        lambda: materialize(failures, "rejected"),
+        withdrawn.isEmpty,
     )
-    # A fault may show only at the end of a file, after some of its blocks have been written.
-    blocks = stored.where("outcome IS NULL").select("file_id", "dataset_key", "header", "records")
-    sound_blocks = lookup(blocks, rejected.select("file_id"), ["file_id"], "left_anti")
-    return Unpacked(every_file, sound_blocks, rejected)
+    blocks = stored.where("outcome IS NULL").select("file_id", "dataset_key", "header", "records", "objects")
+    if not none_withdrawn:
+        # Only a large file can show a fault after some of its blocks were stored, so this list is short.
+        blocks = lookup(blocks, materialize(withdrawn.distinct(), "withdrawn"), ["file_id"], "left_anti")
+    return Unpacked(every_file, blocks, rejected)
 
 
 def _landed_parts(manifest: DataFrame, specs: Sequence[SourceSpec], slice_bytes: int) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from axlemart.concurrency import for_each
 from axlemart.operators.ordering import number_rows
-from axlemart.operators.star import with_foreign_keys
+from axlemart.operators.star import build_dimension, with_foreign_keys
 from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import DIM_LOCATION, DIM_VEHICLE
 
@@ -13,10 +14,12 @@ DETAIL_FACT = "fact_complaint_details"
 _ATTRIBUTES = ("component", "date_received", "record_id", "complaint_id", "injuries", "deaths")
 
 
-def build_detail_fact(details: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
-    """One numbered row per complaint row, with the keys of the two dimensions."""
-    # Stored first, since finding hot keys and range bounds each read the rows again.
+def build_detail_fact(details: DataFrame, ratings: DataFrame, stations: DataFrame) -> DataFrame:
+    """One numbered row per complaint row, with the keys that the star of these staged tables has."""
+    # Stored first, since the dimensions, hot keys and range bounds each read the rows again.
     rows = materialize(details.select(*DIM_VEHICLE.columns, *DIM_LOCATION.columns, *_ATTRIBUTES), "details")
     columns = [DIM_VEHICLE.key, DIM_LOCATION.key, *_ATTRIBUTES]
-    keyed = with_foreign_keys(rows, {DIM_VEHICLE: vehicles, DIM_LOCATION: locations}).select(*columns)
+    sources = {DIM_VEHICLE: [rows, ratings], DIM_LOCATION: [rows, stations]}
+    built = for_each(rows.sparkSession, lambda each: build_dimension(each, sources[each]), sources)
+    keyed = with_foreign_keys(rows, dict(zip(sources, built))).select(*columns)
     return number_rows(keyed, columns, "complaint_row_key")

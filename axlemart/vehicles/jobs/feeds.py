@@ -12,7 +12,7 @@ from axlemart.functions.text import standard_name_of
 from axlemart.operators.cleaning import rename_columns, select_existing
 from axlemart.operators.profiling import column_profile
 from axlemart.operators.sets import small_table, union_all
-from axlemart.plans import stages
+from axlemart.plans.ingestion import Delivery
 from axlemart.sources import delimited
 from axlemart.sources.landing import land_downloads
 from axlemart.sources.reader import audit_files, delimited_specs, files_of, read_records, read_source
@@ -30,7 +30,7 @@ def _ingest(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFrame:
     downloads = files_of(Mart(spark, data_dir).downloads(), [spec])
     files = land_downloads(downloads, output_folder(spark, "landing"))
     raw = Layer.output(spark, "raw")
-    stages.ingest(files, [spec], raw, Layer.output(spark, "reports"))
+    Delivery(files, [spec], raw, Layer.output(spark, "reports")).load()
     declared = select_existing(raw.read(spec.table), ["file_id", *spec.declared_types()])
     return rename_columns(declared, NETWORK_RENAMES)
 

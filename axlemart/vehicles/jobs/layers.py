@@ -11,14 +11,16 @@ from axlemart.concurrency import for_each
 from axlemart.operators.profiling import named, shape
 from axlemart.operators.sets import small_table, union_all
 from axlemart.plans import stages
+from axlemart.plans.ingestion import Delivery
 from axlemart.plans.warehouse import RefreshStopped, Warehouse
 from axlemart.sinks.relational import target_from_settings
 from axlemart.sources.landing import land_downloads
 from axlemart.sources.reader import files_of
 from axlemart.storage.layer import Layer
+from axlemart.storage.releases import Releases
 from axlemart.storage.scratch import output_folder
 from axlemart.vehicles.mart import Mart
-from axlemart.vehicles.recipe import FACT_COMPLAINTS, RAW_TABLES, RECIPE, STATION_UPDATES
+from axlemart.vehicles.recipe import FACT_COMPLAINTS, RAW_TABLES, RECIPE
 
 
 def _warehouse_with_files(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
@@ -70,23 +72,24 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Mart(spark, data_dir)
     specs = mart.catalog()
     files = land_downloads(files_of(mart.downloads(), specs), output_folder(spark, "landing"))
-    return stages.ingest(files, specs, Layer.output(spark, "raw"), Layer.output(spark, "reports"))
+    return Delivery(files, specs, Layer.output(spark, "raw"), Layer.output(spark, "reports")).load()
 
 
 def profile_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, types, missing values and repeated rows of the raw tables, before anything is cleaned."""
-    return stages.profile(Mart(spark, data_dir).raw_layer())
+    return stages.profile(Mart(spark, data_dir).raw_layer(in_plain_folder=RAW_TABLES))
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed layer, and report where each raw table's rows went."""
-    raw = Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES)
-    return stages.clean(raw, Layer.output(spark, "processed"), RECIPE)
+    mart = Mart(spark, data_dir)
+    return stages.clean(mart.raw_layer(), Layer.output(spark, "processed"), mart.recipe)
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three dimensions and three facts, and report their rows and totals."""
-    return stages.model(Mart(spark, data_dir).processed_layer(), Layer.output(spark, "curated"), RECIPE)
+    """Publish the three dimensions and three facts together, and report their rows and totals."""
+    mart = Mart(spark, data_dir)
+    return stages.model(mart.processed_layer(), Releases(spark, output_folder(spark, "curated")), mart.recipe)
 
 
 def export_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +108,12 @@ def _inventory(layer: Layer) -> DataFrame:
 
 def scan_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw layer's tables with their sizes."""
-    return _inventory(Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES))
+    return _inventory(Mart(spark, data_dir).raw_layer())
 
 
 def write_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the raw layer, which the next refresh replaces, and list what was stored."""
-    raw = Mart(spark, data_dir).raw_layer(*RAW_TABLES, STATION_UPDATES)
+    raw = Mart(spark, data_dir).raw_layer()
     archive = Layer.output(spark, "archive")
     for_each(spark, lambda name: archive.write(name, raw.read(name)), raw.names())
     return _inventory(archive)

@@ -91,5 +91,6 @@ def fact_fuel_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_detail_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the row-level complaint fact, for drilling through from the aggregates."""
     mart = Mart(spark, data_dir)
-    fact = build_detail_fact(mart.complaint_details(), *mart.star(recipe.DIM_VEHICLE, recipe.DIM_LOCATION))
+    others = [mart.staged(table, repeats_ok=True) for table in (ECONOMY, STATIONS)]
+    fact = build_detail_fact(mart.complaint_details(), *others)
     return Layer.output(spark, "curated").write(DETAIL_FACT, fact)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,14 @@ from axlemart.plans.recipe import processed_name
 from axlemart.plans.warehouse import Warehouse
 from axlemart.sources.spec import SourceSpec, read_catalog
 from axlemart.storage.layer import Layer
-from axlemart.vehicles.recipe import COMPLAINTS, RAW_TABLES, RECIPE, STAGED_DETAILS, complaint_details
+from axlemart.vehicles.recipe import (
+    COMPLAINTS,
+    RAW_TABLES,
+    RECIPE,
+    STAGED_DETAILS,
+    STATION_UPDATES,
+    complaint_details,
+)
 
 
 class Mart:
@@ -31,7 +39,7 @@ class Mart:
         self._warehouse = Warehouse(spark, data_dir, RECIPE)
         self._finished = self._warehouse.finished_stages()
         self._inputs = Layer(spark, data_dir)
-        self._raw_folder = self._warehouse.raw.folder if self._finished else data_dir
+        self.recipe = self._warehouse.recipe
 
     def downloads(self) -> DataFrame:
         """The table ``source_files``: one row per download, with its bytes."""
@@ -41,13 +49,13 @@ class Mart:
         """The sources that the table ``source_catalog`` lists."""
         return read_catalog(self._inputs.read("source_catalog"))
 
-    def raw_layer(self, *tables: str) -> Layer:
-        """The raw layer, as far as it holds these tables; by default the three that are modelled."""
-        return Layer(self.spark, self._raw_folder, only=tables or RAW_TABLES)
+    def raw_layer(self, in_plain_folder: tuple[str, ...] = (*RAW_TABLES, STATION_UPDATES)) -> Layer:
+        """A warehouse's whole raw layer. A plain folder also holds other data, so there only these tables count."""
+        return self._warehouse.raw if self._finished else replace(self._inputs, only=in_plain_folder)
 
     def raw(self, table: str) -> DataFrame:
         """A raw table."""
-        return self.raw_layer().read(table)
+        return self.raw_layer().read(self.recipe.raw_table(table))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The three modelled raw tables by name."""
@@ -60,18 +68,19 @@ class Mart:
         input then needs no shuffle, and reads only the columns that it uses.
         """
         if "clean" in self._finished:
-            return self._warehouse.processed.read(processed_name(table))
+            return self._warehouse.processed.read(processed_name(self.recipe.raw_table(table)))
         rows = cleaning.clean_values(self.raw(table))
         if not repeats_ok:
             rows = cleaning.drop_repeats(rows, keep)
         return cleaning.apply_rules(rows, RECIPE.rules_for(table))
 
     def processed_layer(self) -> Layer:
-        """The processed layer in stored form, for jobs that read it more than once."""
+        """The modelled processed tables in stored form, for jobs that read them more than once."""
         if "clean" in self._finished:
             return self._warehouse.processed
         processed = Layer.scratch(self.spark, "processed")
-        stages.clean(self.raw_layer(), processed, RECIPE)
+        modelled = replace(self.raw_layer(), only=tuple(map(self.recipe.raw_table, RAW_TABLES)))
+        stages.clean(modelled, processed, self.recipe)
         return processed
 
     def staged(self, table: str, repeats_ok: bool = False) -> DataFrame:

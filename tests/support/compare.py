@@ -17,7 +17,7 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value + 0:.6e}" if isinstance(value, float) else "" for value in row]
 
 
-def _same(a: object, b: object) -> bool:
+def same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
     return type(a) is type(b) and a == b
@@ -30,6 +30,6 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         for side in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        if len(got) != len(wanted) or not all(map(_same, got, wanted)):
+        if len(got) != len(wanted) or not all(map(same_value, got, wanted)):
             raise AssertionError(f"{len(actual)} rows for {len(expected)}\n     got {got}\nexpected {wanted}")
     assert len(actual) == len(expected)

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 
 from axlemart import definitions
+from axlemart.vehicles.recipe import RECIPE
 from tests.support import plain_reader
 
 TABLES = ("complaints", "fuel_economy", "fuel_stations", "station_updates", "source_files", "source_catalog")
@@ -43,5 +44,19 @@ class Dataset:
             plain_reader.read(row, catalog.get(row["dataset_key"])) for row in self.records("source_files")
         ]
 
+    @cached_property
+    def star(self) -> dict[str, dict[tuple, dict]]:
+        """The rows of each curated table, by the values that they stand for."""
+        tables, members = {}, {}
+        for each in RECIPE.dimensions:
+            tables[each.name] = {tuple(map(row.get, each.columns)): row for row in self.records(each.name)}
+            members[each.key] = {row[each.key]: values for values, row in tables[each.name].items()}
+        for fact in RECIPE.facts:
+            tables[fact.name] = {
+                (*(members[key].get(row[key]) for key in fact.foreign_keys), *map(row.get, fact.attributes)): row
+                for row in self.records(fact.name)
+            }
+        return tables
+
     def readable(self, dataset_key: str) -> list[plain_reader.File]:
         return [file for file in self.files if file.dataset_key == dataset_key and file.outcome == "ok"]

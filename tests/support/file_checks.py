@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from copy import copy
 
 import pyarrow as pa
 
+from axlemart.operators.star import Fact
+from axlemart.vehicles.recipe import RECIPE
 from tests.support.compare import assert_same_rows
 from tests.support.dataset import Dataset
 from tests.support.odd_data import SCHEMAS
@@ -119,6 +122,20 @@ def _json_counts(dataset: Dataset, dataset_key: str) -> Counter:
     return Counter(name for record in records for name, value in record.items() if value is not None)
 
 
+def filled_fields(dataset: Dataset, entry: dict) -> list[dict]:
+    """The typed values of each record of a catalog entry, without its nulls."""
+    key = entry["dataset_key"]
+    records = [record for file in dataset.readable(key) for record in file.records]
+    if key in _REFRESHED:
+        records = _raw_rows(dataset, key)
+    elif entry["source_type"] == "json_api":
+        records = map(_leaves, records)
+    else:
+        types = _inferred(dataset, key)
+        records = [{name: PARSERS[types[name][0]](text) for name, text in each.items()} for each in records]
+    return [{name: value for name, value in record.items() if value is not None} for record in records]
+
+
 def scan_json_records(rows, dataset):
     filled = Counter(
         name
@@ -216,13 +233,14 @@ def stream_ingest_archives(rows, dataset):
     assert_same_rows(rows, [summary(file) for file in dataset.readable("complaint_archives") if file.records])
 
 
-def _from_files(dataset: Dataset) -> Dataset:
-    """The dataset with the files' records as its raw tables.
+def from_files(dataset: Dataset, files: list | None = None) -> Dataset:
+    """The dataset with the records of these files, by default of all, as its raw tables.
 
     The definitions know no extra columns. These only tell rows apart, so they are appended to a column
     that nothing else depends on.
     """
-    tables = {}
+    tables, dataset = {}, copy(dataset)
+    dataset.files = dataset.files if files is None else files
     for (key, name), spare in zip(_REFRESHED.items(), ("channel", "vclass", "open_date")):
         rows = _raw_rows(dataset, key)
         for row in rows:
@@ -241,16 +259,16 @@ def _from_files(dataset: Dataset) -> Dataset:
 
 
 def refresh_warehouse(rows, dataset):
-    assert_same_rows(rows, [row.values() for row in _from_files(dataset).records("build_star")])
+    assert_same_rows(rows, [row.values() for row in from_files(dataset).records("build_star")])
 
 
 def resume_refresh(rows, dataset):
-    assert_same_rows(rows, [row.values() for row in _from_files(dataset).records("fact_complaints")])
+    assert_same_rows(rows, [row.values() for row in from_files(dataset).records("fact_complaints")])
 
 
 def refresh_to_processed(rows, dataset):
     processed = {
-        row["table_name"]: row["processed_rows"] for row in _from_files(dataset).records("clean_layer")
+        row["table_name"]: row["processed_rows"] for row in from_files(dataset).records("clean_layer")
     }
     raw = {key: list(map(repr, _raw_rows(dataset, key))) for key in _REFRESHED}
     expected = [
@@ -258,3 +276,27 @@ def refresh_to_processed(rows, dataset):
         for key, name in _REFRESHED.items()
     ]
     assert_same_rows(rows, expected)
+
+
+def _rows_per_group(dataset: Dataset, fact: Fact, files: list) -> Counter:
+    def group(row: dict) -> tuple:
+        members = [None if None in map(row.get, each.required) else tuple(map(row.get, each.columns)) for each in fact.dimensions]
+        return *members, *map(row.get, fact.attributes)
+
+    return Counter(map(group, from_files(dataset, files).records(f"stage_{fact.source.replace('fuel_stations', 'stations')}")))
+
+
+def trace_fact_lineage(rows, dataset):
+    """A file holds the rows that it gives on its own, and solely holds those that the others do not give."""
+    urls = {row["file_id"]: row["url"] for row in dataset.records("source_files")}
+    star, expected = from_files(dataset).star, []
+    for fact, dataset_key in zip(RECIPE.facts, _REFRESHED):
+        files = dataset.readable(dataset_key)
+        whole = _rows_per_group(dataset, fact, files)
+        for file in files:
+            lost = whole - _rows_per_group(dataset, fact, [other for other in files if other is not file])
+            expected += [
+                (fact.name, star[fact.name][group][fact.key], file.file_id, urls[file.file_id], held, lost[group])
+                for group, held in _rows_per_group(dataset, fact, [file]).items()
+            ]
+    assert_same_rows(rows, expected)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from axlemart.vehicles.recipe import RECIPE
 from tests.support.brute_force import distances_km, edit_distance, groups_of
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, same_value
+from tests.support.dataset import Dataset
+from tests.support.odd_data import SCHEMAS
 from tests.support.plain_reader import number
 
 _VEHICLE = ("make", "model", "model_year")
@@ -278,3 +283,30 @@ def station_service_zones(rows, dataset):
             sum(points[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in set(zones))
             >= 0.98 * cost
         )
+
+
+def _added_since_2024(row: dict) -> bool:
+    text = (row["date_added"] or "").strip()
+    try:
+        return bool(re.fullmatch("20[0-9]{6}", text)) and date.fromisoformat(text).year >= 2024
+    except ValueError:
+        return False
+
+
+def diff_star_releases(rows, dataset):
+    known = [row for row in dataset.records("complaints") if not _added_since_2024(row)]
+    stations = [
+        row | {"fuel_type_code": row["fuel_type"], "latitude": repr(row["latitude"])}
+        for row in dataset.records("upsert_stations")
+    ]
+    old = Dataset(dataset.folder, complaints=pa.Table.from_pylist(known, SCHEMAS["complaints"])).star
+    new = Dataset(dataset.folder, fuel_stations=pa.Table.from_pylist(stations, SCHEMAS["fuel_stations"])).star
+    expected = []
+    for table in RECIPE.tables:
+        for identity in old[table.name].keys() | new[table.name].keys():
+            a, b = old[table.name].get(identity), new[table.name].get(identity)
+            measures = [measure.name for measure in getattr(table, "measures", ()) if a and b]
+            differing = [name for name in measures if not same_value(a[name], b[name])]
+            change = "added" if not a else "removed" if not b else "changed" if differing else "same"
+            expected.append((table.name, a and a[table.key], b and b[table.key], change, ",".join(differing) or None))
+    assert_same_rows(rows, expected)

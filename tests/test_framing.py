@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from axlemart.sources import framing
+from axlemart.sources.cells import json_text
 from tests.support.odd_data import zipped
 from tests.support.plain_reader import split_lines
 
@@ -49,7 +50,7 @@ def test_json_records_do_not_depend_on_layout(values, sibling, indent, ensure_as
         {"a": sibling, "rows": values, "z": sibling}, indent=indent, ensure_ascii=ensure_ascii
     )
     with tiny_chunks():
-        records = list(framing.json_records(io.BytesIO(document.encode()), "rows"))
+        records = list(map(json_text, framing.json_records(io.BytesIO(document.encode()), "rows")))
     assert list(map(json.loads, records)) == [value for value in values if isinstance(value, dict)]
 
 

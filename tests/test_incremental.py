@@ -7,9 +7,12 @@ from datetime import date, datetime
 import pytest
 
 from axlemart.incremental.complaints import ComplaintTotals, load_by_month
+from axlemart.incremental.jobs import extend_dim_vehicle
 from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import extend_dimension
 from axlemart.incremental.stations import StationList, station_versions, status_periods
+from axlemart.storage.layer import Layer
+from axlemart.storage.scratch import OUTPUT_SETTING
 from axlemart.vehicles.recipe import DIM_VEHICLE, complaint_details
 from tests.support.compare import assert_same_rows
 from tests.support.frames import complaint, raw_frame
@@ -104,3 +107,13 @@ def test_a_backfill_touches_no_stored_file_and_can_run_twice(spark, tmp_path):
         table.select("record_id", "month_start"),
         [(1, january), (1, january), (2, february), (3, january), (4, None)],
     )
+
+
+def test_a_later_run_with_a_vehicle_that_sorts_first_changes_no_key(spark, configure, tmp_path):
+    configure({OUTPUT_SETTING: str(tmp_path / "output")})
+    raw, rows = Layer(spark, str(tmp_path)), [complaint(1, date_added="20230101"), complaint(2, make="Zed")]
+    raw.write("fuel_economy", raw_frame(spark, "fuel_economy", []))
+    for delivery in (rows, [*rows, complaint(3, make="Abarth", date_added="20220101")]):
+        raw.write("complaints", raw_frame(spark, "complaints", delivery))
+        stored = extend_dim_vehicle(spark, raw.folder).select("vehicle_key", "make", "load_number")
+    assert_same_rows(stored, [(1, "VELMORA", 1), (2, "ZED", 2), (3, "ABARTH", 3)])

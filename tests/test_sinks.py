@@ -57,6 +57,12 @@ def test_a_load_replaces_schema_and_rows(spark, configure, tmp_path, kind):
         target.replace("ratings", small_table(spark, rows, "key bigint, name string, mpg double"))
         assert_same_rows(target.read("ratings"), rows)
 
+    target.replace_all({"ratings": spark.range(1, 2), "makes": spark.range(1, 2)})
+    with pytest.raises(Exception, match="cut short"):
+        broken = spark.range(1).selectExpr("CAST(raise_error('cut short') AS BIGINT) AS id")
+        target.replace_all({"ratings": spark.range(2, 3), "makes": broken})
+    assert len({*rows_of(target.read("ratings")), *rows_of(target.read("makes"))}) == 1
+
 
 def test_a_load_replaces_files_that_the_catalog_does_not_know(spark, tmp_path):
     spark.range(9).write.parquet(str(tmp_path / "ratings"))

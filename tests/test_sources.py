@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import random
+import zipfile
+from email.message import Message
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
 
+from axlemart.operators.cleaning import clean
 from axlemart.operators.sets import small_table
 from axlemart.sources import delimited, landing, parts, unpacking
+from axlemart.sources.blobs import StorageError
 from axlemart.sources.reader import read_records, read_source
 from axlemart.sources.spec import SourceSpec
 from tests.support import odd_data
@@ -113,8 +120,8 @@ def test_json_fields_are_flattened_and_typed(read):
     }
     table = read(feed("json_api"), json.dumps([first, {"ID": 2, "g": None, "n": 0.5, "mixed": "x"}]).encode())
     assert dict(table.dtypes)["n"] == "double" and "g" not in table.columns
-    row = table.where("ok").first().asDict()
-    assert {row.pop(name) for name in list(row) if name.lower().startswith("id")} == {1, None}
+    assert_same_rows(table.select("id"), [(1,), (2,)])
+    row = table.where("ok").drop("id").first().asDict()
     assert (
         row == {"g.a.c": 2, "l": ["x", "1", '{"k":null}'], "n": 1.0, "mixed": "true", "ok": True, "it's": "a"}
     )
@@ -127,8 +134,9 @@ def test_xml_attributes_and_elements_become_typed_columns(read):
     assert_same_rows(read(feed("xml"), document.encode("latin-1")).select("id", "m"), [(1, "Ä"), (2, None)])
 
 
-def test_a_late_fault_withdraws_the_blocks_before_it(read):
-    many_blocks = b"n\n" + b"1234567\n" * parts.BLOCK_CHARS
+@pytest.mark.parametrize("blocks", [8, 2 * parts.HELD_BLOCKS])
+def test_a_late_fault_withdraws_the_blocks_before_it(read, blocks):
+    many_blocks = b"n\n" + (b"x" * parts.BLOCK_CHARS + b"\n") * blocks
     assert rows_of(read(feed("csv"), many_blocks + b'"never closed', b"n\n5\n")) == [(5,)]
 
 
@@ -191,3 +199,89 @@ def test_fetching_lands_one_copy_of_each_file_and_reports_failures(spark, tmp_pa
     assert manifest.where("error IS NOT NULL AND landing_path IS NULL").count() == 4
     files = {path.name: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
     assert files == {f"{key}.zip": content for key, content in contents.items()}
+
+
+@pytest.mark.parametrize("source_type", ["csv", "json_api", "xml"])
+def test_records_are_neither_shuffled_nor_parsed_again(read, as_if_large, source_type):
+    good = {"csv": b"n\n1\n", "json_api": b'[{"n": 1}]', "xml": b'<r><v n="1"/></r>'}[source_type]
+    table = read(feed(source_type), good, None, good + b'"')
+    assert rows_of(table) == [(1,)]
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "from_json" not in plan
+
+
+def test_numerals_in_text_fields_stay_as_written(read):
+    spec = feed("json_api", columns="text string, items array<string>, whole bigint, real double")
+    numerals = ["12345678.5", "0.0001", "1.50", "2.0", "-1E+2", "9" * 30]
+    records = ",".join(f'{{"text": {n}, "items": [{n}, "a", true], "whole": {n}, "real": {n}}}' for n in numerals)
+    odd = '{"text": "\\ud800\\"", "items": "a", "whole": "1", "real": true}'
+    assert_same_rows(
+        read(spec, f"[{records},{odd}]".encode()),
+        [(n, [n, "a", None], None, float(n)) for n in numerals] + [('?"', None, None, None)],
+    )
+
+
+@pytest.mark.parametrize("source_type", ["csv", "json_api", "xml"])
+def test_a_record_with_thousands_of_fields_loses_none(read, source_type):
+    def encoded(record: dict) -> bytes:
+        elements = "".join(f"<{name}>{text}</{name}>" for name, text in record.items())
+        forms = {"csv": odd_data.delimited([record, record.values()]), "xml": f"<r><v>{elements}</v></r>"}
+        return forms.get(source_type, json.dumps(record)).encode()
+
+    wide = {f"f{number}": f"v{number}" for number in range(5001)} | {"usual": "x"}
+    records = [wide, wide | {"f5000": " v5000 "}, wide | {"f5000": "other"}, {"usual": "y"}]
+    table = read(feed(source_type, own_columns=5), *map(encoded, records))
+    assert table.columns == ["f0", "usual", "f1", "f2", "f3", "other_fields"]
+    rows = [{name: text for name, text in row.asDict().items() if text} for row in table.collect()]
+    stored = [sorted((row.pop("other_fields", {}) | row).items()) for row in rows]
+    assert sorted(stored) == sorted(sorted(record.items()) for record in records)
+    assert clean(table).count() == 3
+
+
+@pytest.mark.parametrize("slice_bytes", [8, unpacking.SLICE_BYTES])
+def test_a_damaged_archive_is_unreadable_at_any_size(landed, slice_bytes):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_BZIP2) as archive:
+        archive.writestr("rows.csv", "n\n" + "1\n" * 500)
+    sound = buffer.getvalue()
+    damaged = [sound[:50] + bytes(10) + sound[60:], sound[40:], b""]
+    unpacked = unpacking.unpack(landed(sound, *damaged), [feed("zip_csv")], slice_bytes)
+    assert sorted(row.outcome for row in unpacked.files.collect()) == ["ok", *["unreadable"] * 3]
+
+
+def test_a_fault_of_the_storage_is_no_verdict_on_the_file(tmp_path):
+    part = parts.FilePart(1, "feed", None, landing_path=f"file:{tmp_path}/gone", byte_count=9)
+    with pytest.raises(StorageError):
+        list(parts.read_part(part, feed("csv"), memory_limit=4))
+
+
+def test_timeouts_error_statuses_and_index_pages(spark, tmp_path, monkeypatch):
+    def answer(url: str, timeout: int) -> addinfourl:
+        """Stands in for the web, so that no connection is made."""
+        headers, name = Message(), url.rpartition("/")[2]
+        headers["Content-Type"] = "text/plain" if name else "text/html"
+        if "slow" in url:
+            raise TimeoutError(f"timed out after {timeout}")
+        if "broken" in url:
+            raise HTTPError(url, 500, "Server Error", headers, None)
+        links = ["a.zip", "/feed/slow.zip", "broken.zip", "a.zip", "../other.zip", "?C=N", "old/", "file:///x"]
+        page = "".join(f'<a href="{link}">' for link in links)
+        return addinfourl(io.BytesIO((name or page).encode()), headers, url)
+
+    monkeypatch.setattr(landing, "urlopen", answer)
+    specs = [
+        feed("zip_csv", url="https://data.example/feed/"),
+        SourceSpec("service", "json_api", "service", url="https://data.example/slow"),
+        SourceSpec("listing", "csv", "listing", url="https://data.example/broken/"),
+    ]
+    assert_same_rows(
+        landing.fetch_sources(spark, specs, str(tmp_path)).select("dataset_key", "error"),
+        [
+            ("feed", None),
+            ("feed", "timed out after 120"),
+            ("feed", "HTTP Error 500: Server Error"),
+            ("service", "timed out after 60"),
+            ("listing", "HTTP Error 500: Server Error"),
+        ],
+    )
+    assert [path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()] == [b"a.zip"]

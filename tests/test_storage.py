@@ -8,6 +8,7 @@ from unittest import mock
 
 import pytest
 
+from axlemart.concurrency import for_each
 from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.sets import small_table
 from axlemart.storage import scratch
@@ -86,3 +87,10 @@ def test_a_half_written_batch_is_invisible(spark, tmp_path):
     table.upsert(1, pairs(spark, {"a": 1}))
     (tmp_path / "0000000001-changes" / "_COMPLETE").unlink()
     assert rows_of(table.read()) == [("a", 0)]
+
+
+def test_temporary_tables_go_but_for_those_that_are_kept(spark):
+    with scratch.temporary_tables(spark) as keep:
+        steps = for_each(spark, lambda size: scratch.materialize(spark.range(size), "step"), [1, 2])
+        kept, files = keep(steps[0].union(steps[1]), "result"), steps[0].inputFiles() + steps[1].inputFiles()
+    assert kept.count() == 3 and not any(Path(file.removeprefix("file:")).exists() for file in files)

@@ -11,15 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlemart import cli
-from axlemart.plans import stages
-from axlemart.plans.warehouse import STAGES, RefreshRefused, RefreshStopped, Warehouse
+from axlemart.plans import ingestion, stages
+from axlemart.plans.ingestion import RefreshRefused
+from axlemart.plans.warehouse import STAGES, RefreshStopped, Warehouse
 from axlemart.quality import reconciliation
 from axlemart.reports.jobs import complaints_by_make_state
 from axlemart.sinks.csv import read_csv
 from axlemart.storage.layer import Layer
+from axlemart.vehicles.jobs import layers
 from axlemart.vehicles.mart import Mart
 from axlemart.vehicles.recipe import RECIPE
 from tests.support.compare import assert_same_rows
+from tests.support.frames import raw_frame
 from tests.support.odd_data import delimited, zipped
 
 COMPLAINTS = [
@@ -102,10 +105,9 @@ def test_a_refresh_gives_the_expected_table_in_every_form(spark, refreshed, tabl
     curated = warehouse.curated.read(table)
     assert_same_rows(curated, EXPECTED[table])
     assert_same_rows(warehouse.target.read(table), EXPECTED[table])
-    assert_same_rows(
-        read_csv(spark, str(refreshed / f"exports/csv/{table}.csv"), curated.schema), EXPECTED[table]
-    )
-    assert (refreshed / f"exports/sql/{table}.sql").read_text().startswith(f"CREATE TABLE {table} (\n")
+    exports = Path(warehouse.exports.current().folder)
+    assert_same_rows(read_csv(spark, str(exports / f"csv/{table}.csv"), curated.schema), EXPECTED[table])
+    assert (exports / f"sql/{table}.sql").read_text().startswith(f"CREATE TABLE {table} (\n")
 
 
 def test_a_second_refresh_with_every_file_landed_twice_changes_nothing(spark, copy):
@@ -121,12 +123,13 @@ def test_a_stopped_refresh_resumes_without_its_sources(spark, copy):
     warehouse = Warehouse(spark, str(copy), RECIPE)
     with pytest.raises(RefreshStopped):
         warehouse.refresh(first="model", should_stop=lambda step: step == "fact_complaints")
-    warehouse.curated.write("dim_vehicle", spark.range(3))  # stands for a half-written table
+    warehouse.stars.numbered(2).write("dim_vehicle", spark.range(3))  # stands for a half-written table
+    assert_same_rows(warehouse.curated.read("dim_vehicle"), EXPECTED["dim_vehicle"])
     assert warehouse.finished_stages() == ("ingest", "profile", "clean")
     with pytest.raises(RefreshRefused, match="earlier stages"):
         warehouse.refresh(first="export")
 
-    with mock.patch.object(stages, "unpack", side_effect=AssertionError("a source was read")):
+    with mock.patch.object(ingestion, "unpack", side_effect=AssertionError("a source was read")):
         run_command(spark, "resume", copy)
     assert warehouse.finished_stages() == STAGES and warehouse.resume() == {}
     for table, rows in EXPECTED.items():
@@ -134,10 +137,10 @@ def test_a_stopped_refresh_resumes_without_its_sources(spark, copy):
 
 
 def test_a_failed_stage_ends_the_run_and_keeps_the_other_layers(spark, copy):
-    before = sorted(copy.glob("*/*.parquet/*"))
+    before = sorted(copy.glob("**/*.parquet/*"))
     with mock.patch.object(stages, "clean", side_effect=OSError("disk full")), pytest.raises(OSError):
         Warehouse(spark, str(copy), RECIPE).refresh(first="clean")
-    assert sorted(copy.glob("*/*.parquet/*")) == before and not (copy / "exports").exists()
+    assert sorted(copy.glob("**/*.parquet/*")) == before and not (copy / "exports").exists()
 
 
 def test_an_empty_landing_folder_does_not_empty_the_warehouse(spark, refreshed, tmp_path):
@@ -148,6 +151,74 @@ def test_an_empty_landing_folder_does_not_empty_the_warehouse(spark, refreshed,
     assert warehouse.finished_stages() == STAGES
 
 
+def test_a_dead_url_fails_the_command_and_changes_nothing(spark, refreshed, tmp_path):
+    def contents() -> dict[Path, bytes]:
+        return {path: path.read_bytes() for path in refreshed.rglob("*") if path.is_file()}
+
+    before = contents()
+    with pytest.raises(RefreshRefused, match="down: complaint_archives [(][^;]*$"):
+        run_command(spark, "refresh", refreshed, f"--url=complaint_archives={(tmp_path / 'dead').as_uri()}")
+    assert contents() == before
+
+
+def test_releases_are_compared_across_renumbered_keys(spark, copy, tmp_path):
+    late = [RATINGS[0], ["Audi", "A1", 2020, "Regular", 1, 1, 1, 1, 1], [*RATINGS[1][:4], 22, 25, 20, None, 2100]]
+    (copy / "landing/economy_csv/late.csv").write_text(delimited(late))
+    run_command(spark, "refresh", copy, "--last=model")
+    run_command(spark, "diff", copy, "--save", tmp_path / "diff")
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "diff")).where("change_type != 'same'"),
+        [
+            ("dim_vehicle", None, 1, "added", None),
+            ("fact_fuel_economy", None, 1, "added", None),
+            ("fact_fuel_economy", 1, 2, "changed", "avg_city_mpg"),
+        ],
+    )
+
+
+def test_a_catalog_alone_adds_sources_and_names_their_tables(spark, tmp_path):
+    served = {
+        "ratings/a.csv": delimited(RATINGS),
+        "ratings/empty.csv": "",
+        "east.csv": "Code,Note\n007, worn \n007,worn\n",
+        "west.json": '[{"code": "X1", "Units": 2}]',
+    }
+    (tmp_path / "ratings").mkdir()
+    for name, content in served.items():
+        (tmp_path / name).write_text(content)
+    entries = [
+        ("economy_csv", "csv", "ratings", "ratings.parquet"),
+        ("east", "csv", "east.csv", "recalls"),
+        ("west", "json_api", "west.json", "recalls"),
+        ("north", "csv", "not yet there", "recalls"),
+    ]
+    catalog = [
+        {"dataset_key": key, "source_type": kind, "url": (tmp_path / name).as_uri(), "output_name": table}
+        for key, kind, name, table in entries
+    ]
+    raw_frame(spark, "source_catalog", catalog).write.parquet(str(tmp_path / "catalog"))
+    root = tmp_path / "warehouse"
+    for last in ("ingest", "model"):
+        run_command(spark, "refresh", root, "--catalog", tmp_path / "catalog", f"--last={last}")
+
+    warehouse = Warehouse(spark, str(root), RECIPE)
+    assert_same_rows(warehouse.processed.read("recalls_processed"), [("007", "worn", None), ("X1", None, 2)])
+    assert_same_rows(
+        warehouse.reports.read(ingestion.LOADED_SOURCES).select("dataset_key", "files_rejected", "row_count"),
+        [("economy_csv", 1, 5), ("east", 0, 2), ("west", 0, 1), ("north", 1, 0)],
+    )
+    stored = {row.table_name: row[2:] for row in warehouse.inventory().collect()}
+    assert stored["recalls"] == (3, 6, 0) and stored["fact_complaints"] == (0, None, None)
+    assert stored["fact_fuel_economy"][0] == 3 and Mart(spark, str(root)).staged("fuel_economy").count() == 4
+
+
+@pytest.mark.parametrize("job", [layers.scan_layer, layers.write_layer, layers.profile_layer, layers.clean_layer])
+def test_layer_jobs_take_every_table_that_the_raw_layer_lists(spark, copy, job):
+    Layer(spark, str(copy / "raw")).write("recalls", spark.range(3))
+    tables = {row.table_name for row in job(spark, str(copy)).collect()}
+    assert tables == {"complaints", "fuel_economy", "fuel_stations", "recalls"}
+
+
 def test_fetching_one_source_keeps_the_others(spark, copy, tmp_path):
     (tmp_path / "new.csv").write_text(delimited(RATINGS[:2]))
     run_command(
