@@ -28,8 +28,9 @@ def predict(complaints: DataFrame, model: DataFrame) -> DataFrame:
     """The ``component`` with the most votes, for each complaint whose text holds a known phrase."""
     votes = F.sum("vote").alias("vote")
     clauses = materialize(phrases.split_clauses(complaints.select("complaint_id", "text")), "clauses")
-    per_clause = phrases.match_phrases(clauses, model, PHRASE_WORDS).groupBy("clause", "component").agg(votes)
-    ballots = lookup(clauses, materialize(per_clause, "votes"), ["clause"], "inner")
+    matched = phrases.match_phrases(clauses, model, PHRASE_WORDS)
+    per_clause = materialize(matched.groupBy("clause_id", "component").agg(votes), "votes")
+    ballots = lookup(clauses.select("complaint_id", phrases.clause_id()), per_clause, ["clause_id"], "inner")
     tallies = ballots.groupBy("complaint_id", "component").agg(votes)
     return first_per_key(tallies, ["complaint_id"], [F.desc("vote"), F.asc("component")])
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLD_OUT_EVERY = 5
@@ -22,12 +21,20 @@ def category(name: str, *values: Column | str) -> Column:
     return F.concat_ws("=", F.lit(name), *(values or [name]))
 
 
-def encoder(numbers: Sequence[str], max_categories: int) -> list[Estimator | Transformer]:
-    """Pipeline stages that make ``features`` of the token list ``categories`` and of numeric columns.
+def encode(rows: DataFrame, numbers: Sequence[str], slots: int) -> DataFrame:
+    """Add ``features``: the token list ``categories`` hashed into ``slots``, then these numeric columns.
 
-    Only the commonest categories get a weight, which bounds the model. Rare and unseen ones add nothing.
+    Every category reaches the model, however many there are. Two that meet in a slot share its weight.
     """
-    return [
-        CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=max_categories, binary=True),
-        VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
-    ]
+    hashed = rows.withColumn("hashes", F.transform("categories", lambda token: F.xxhash64(token)))
+    slotted = HashingTF(inputCol="hashes", outputCol="indicators", numFeatures=slots).transform(hashed)
+    if not numbers:
+        return slotted.withColumnRenamed("indicators", "features")
+    assembled = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features").transform(slotted)
+    # The assembler names every slot in the column's metadata, which every later task would carry along.
+    return assembled.withMetadata("features", {"ml_attr": {"num_attrs": slots + len(numbers)}})
+
+
+def slot_of(token: Column | str, slots: int) -> Column:
+    """The place that ``encode`` gives a token."""
+    return F.pmod(F.hash(F.xxhash64(token)), F.lit(slots))

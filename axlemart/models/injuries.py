@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.models.features import category, encoder, held_out
+from axlemart.models.features import category, encode, held_out, slot_of
 from axlemart.operators.cleaning import drop_null_keys
+from axlemart.operators.joins import lookup
 from axlemart.operators.sets import small_table
 from axlemart.operators.star import total
 from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import HARMED, VEHICLE
 
-MAX_CATEGORIES = 10_000
+HASH_SLOTS = 1 << 18
 
 # A category needs about this many harmed complaints before its own rate outweighs the prior of no effect.
 PRIOR_STRENGTH = 10.0
@@ -42,28 +42,27 @@ def complaint_features(details: DataFrame) -> DataFrame:
     return complaints.select("complaint_id", "harmed", F.concat("components", others).alias("categories"))
 
 
-def fit(training: DataFrame, complaints: int) -> PipelineModel:
+def fit(training: DataFrame, complaints: int) -> LogisticRegressionModel:
     """Learn from this many ``complaint_features`` rows."""
     regression = LogisticRegression(
         family="binomial", regParam=PRIOR_STRENGTH / complaints, standardization=False, maxIter=30, tol=1e-4
     )
     labelled = training.withColumn("label", F.col("harmed").cast("double"))
-    return Pipeline(stages=[*encoder([], MAX_CATEGORIES), regression]).fit(labelled)
+    return regression.fit(encode(labelled, [], HASH_SLOTS))
 
 
-def score(complaints: DataFrame, model: PipelineModel) -> DataFrame:
+def score(complaints: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add up each complaint's weights to its ``risk``.
 
     The weights are joined as a table. A fitted model refers to its session, which Spark 4.1 cannot send to
     a task once that session has observed a metric.
     """
-    vectorizer, _, regression = model.stages
-    pairs = zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist())
-    weights = small_table(complaints.sparkSession, pairs, "category string, weight double")
-    log_odds = total("weight") + regression.intercept
+    used = [(slot, weight) for slot, weight in enumerate(model.coefficients.toArray().tolist()) if weight]
+    weights = small_table(complaints.sparkSession, used, "slot int, weight double")
+    tokens = complaints.select("complaint_id", "harmed", F.explode("categories").alias("category"))
+    log_odds = total("weight") + model.intercept
     return (
-        complaints.withColumn("category", F.explode("categories"))
-        .join(F.broadcast(weights), "category", "left")  # at most MAX_CATEGORIES rows
+        lookup(tokens.withColumn("slot", slot_of("category", HASH_SLOTS)), weights, ["slot"])
         .groupBy("complaint_id", "harmed")
         .agg((1 / (1 + F.exp(-log_odds))).alias("risk"))
     )

@@ -1,22 +1,22 @@
 """Combined miles per gallon from a vehicle's build.
 
 Fuel, size and engine each change the mileage by some percentage, so the model is linear in its logarithm.
-That also keeps predictions positive, and the normal equations fit it in a single pass.
+That also keeps predictions positive.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlemart.functions.parsing import is_finite
-from axlemart.models.features import category, encoder, held_out
+from axlemart.models.features import category, encode, held_out
 from axlemart.storage.scratch import materialize
 
 CATEGORIES = ("make", "fueltype", "trany", "drive", "vclass")
-MAX_CATEGORIES = 400
+NUMBERS = ("decades", "litres", "log_litres")
+HASH_SLOTS = 1 << 14
 
 # The prediction when there is nothing to learn from.
 TYPICAL_MPG = 25.0
@@ -38,11 +38,10 @@ def with_features(processed: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame) -> PipelineModel:
+def fit(training: DataFrame) -> LinearRegressionModel:
     """Learn from rated rows that have their features."""
-    regression = LinearRegression(labelCol="log_mpg", solver="normal", regParam=1e-4, standardization=False)
-    stages = [*encoder(["decades", "litres", "log_litres"], MAX_CATEGORIES), regression]
-    return Pipeline(stages=stages).fit(training.withColumn("log_mpg", F.log("comb08")))
+    regression = LinearRegression(labelCol="log_mpg", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
+    return regression.fit(encode(training.withColumn("log_mpg", F.log("comb08")), NUMBERS, HASH_SLOTS))
 
 
 def predict_mileage(processed: DataFrame) -> DataFrame:
@@ -54,4 +53,5 @@ def predict_mileage(processed: DataFrame) -> DataFrame:
     training, others = rows.where(trains), rows.where(~trains)
     if training.isEmpty():
         return others.select("id", "comb08", F.lit(TYPICAL_MPG).alias("predicted_mpg"))
-    return fit(training).transform(others).select("id", "comb08", F.exp("prediction").alias("predicted_mpg"))
+    predicted = fit(training).transform(encode(others, NUMBERS, HASH_SLOTS))
+    return predicted.select("id", "comb08", F.exp("prediction").alias("predicted_mpg"))

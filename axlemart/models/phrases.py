@@ -10,7 +10,7 @@ sentences therefore cost almost nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlemart.operators.cleaning import drop_null_keys
@@ -68,15 +68,18 @@ def count_clauses(clauses: DataFrame) -> DataFrame:
     return materialize(labelled.groupBy("clause", "component").agg(F.count("*").alias("uses")), "clause-uses")
 
 
-def _split_phrases(clauses: DataFrame, max_words: int) -> DataFrame:
-    """One row per ``phrase`` of each clause: a run of ``length`` words, with articles left out."""
-    return (
-        clauses.withColumn("words", F.filter(F.split("clause", " "), lambda word: ~word.isin(*ARTICLES)))
-        .select("*", F.posexplode("words").alias("start", "word"))
-        .withColumn("length", F.expr(f"explode(sequence(1, least({max_words}, size(words) - start)))"))
-        .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
-        .select(*clauses.columns, "phrase", "length")
-    )
+def clause_id() -> Column:
+    """A digest of the ``clause``. A long clause has many phrases, and none of them may carry its text along."""
+    return F.unhex(F.md5("clause")).alias("clause_id")
+
+
+def _phrases(max_words: int) -> Column:
+    """Unfolds a ``clause`` into a row per ``phrase``: a run of ``length`` words, with articles left out."""
+    words = f"filter(split(clause, ' '), word -> word NOT IN {ARTICLES})"
+    phrase = "named_struct('phrase', array_join(slice(words, start + 1, length), ' '), 'length', length)"
+    from_start = f"transform(sequence(1, least({max_words}, size(words) - start)), length -> {phrase})"
+    of_clause = f"transform(array({words}), words -> flatten(transform(words, (word, start) -> {from_start})))"
+    return F.inline(F.expr(f"{of_clause}[0]"))
 
 
 def telling_phrases(clause_uses: DataFrame, max_words: int) -> DataFrame:
@@ -85,7 +88,7 @@ def telling_phrases(clause_uses: DataFrame, max_words: int) -> DataFrame:
     priors = labelled.groupBy("component").agg(F.sum("uses").alias("prior"))
     priors = priors.withColumn("prior", F.col("prior") / labelled.agg(F.sum("uses")).scalar())
     counts = (
-        _split_phrases(labelled, max_words)
+        labelled.select("component", "uses", _phrases(max_words))
         .groupBy("phrase", "length", "component")
         .agg(F.sum("uses").alias("uses"))
         .withColumn("all_uses", F.sum("uses").over(Window.partitionBy("phrase")))
@@ -101,6 +104,7 @@ def telling_phrases(clause_uses: DataFrame, max_words: int) -> DataFrame:
 
 
 def match_phrases(clauses: DataFrame, phrases: DataFrame, max_words: int) -> DataFrame:
-    """Each different clause with the rows of ``phrases`` that occur in it."""
-    found = _split_phrases(before_fan_out(clauses.select("clause").distinct()), max_words)
+    """The ``clause_id`` of each different clause, with the rows of ``phrases`` that occur in it."""
+    named = before_fan_out(clauses.select("clause").distinct().select("clause", clause_id()))
+    found = named.select("clause_id", _phrases(max_words))
     return lookup(found, materialize(phrases, "phrases"), ["phrase", "length"], "inner")

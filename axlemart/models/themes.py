@@ -22,8 +22,8 @@ def clause_themes(clauses: DataFrame) -> DataFrame:
     telling = phrases.telling_phrases(uses, PHRASE_WORDS)
     candidates = telling.where((F.col("length") >= 2) & (F.col("share") >= MIN_COMPONENT_SHARE))
     best_first = [F.desc("length"), F.desc("uses"), F.asc("phrase"), F.asc("component")]
-    best = first_per_key(phrases.match_phrases(uses, candidates, PHRASE_WORDS), ["clause"], best_first)
-    return best.select("clause", F.col("phrase").alias("theme"), "component")
+    best = first_per_key(phrases.match_phrases(uses, candidates, PHRASE_WORDS), ["clause_id"], best_first)
+    return best.select("clause_id", F.col("phrase").alias("theme"), "component")
 
 
 def defect_themes(processed: DataFrame) -> DataFrame:
@@ -34,8 +34,9 @@ def defect_themes(processed: DataFrame) -> DataFrame:
     """
     complaints = materialize(phrases.described_complaints(processed), "described")
     clauses = materialize(phrases.split_clauses(complaints), "clauses")
+    mentions = clauses.select("complaint_id", "vehicle", phrases.clause_id())
     affected = materialize(
-        lookup(clauses, materialize(clause_themes(clauses), "themes"), ["clause"], "inner")
+        lookup(mentions, materialize(clause_themes(clauses), "themes"), ["clause_id"], "inner")
         .groupBy("theme", "component", "vehicle")
         .agg(F.count_distinct("complaint_id").alias("complaints")),
         "affected",

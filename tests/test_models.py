@@ -6,9 +6,10 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from axlemart.jobs import all_jobs
-from axlemart.models import components, forecast, mileage, themes, zones
+from axlemart.models import components, forecast, injuries, mileage, phrases, themes, zones
 from axlemart.operators.cleaning import clean
 from axlemart.operators.sets import small_table
 from axlemart.vehicles.recipe import ECONOMY_RULES, complaint_details
@@ -100,3 +101,29 @@ def test_with_fewer_places_than_zones_each_place_is_a_centre(spark, places):
     rows = [(key, float(key % places), 8.0) for key in range(6)]
     zoned = zones.service_zones(small_table(spark, rows, "id bigint, latitude double, longitude double"))
     assert_same_rows(zoned.select("id", "centre_latitude", "centre_longitude"), rows)
+
+
+def test_the_rarest_of_very_many_models_still_moves_the_risk(spark):
+    common = [complaint(5 * key + 1, model=f"M{key // 4}", injuries=str(key % 2)) for key in range(42_000)]
+    rare = [complaint(5 * key + 2, model="Rare", injuries="1") for key in range(3)]
+    asked = [complaint(0, model="Rare"), complaint(5, model="Unseen")]
+    details = complaint_details(raw_frame(spark, "complaints", common + rare + asked))
+    known, unseen = injuries.predict_harm(details).orderBy("complaint_id").collect()
+    assert known.risk > unseen.risk + 0.01
+
+
+def test_the_rarest_of_very_many_makes_still_moves_the_mileage(spark):
+    common = [{"id": 5 * key + 1, "make": f"M{key // 3}", "comb08": str(20 + key % 3)} for key in range(1500)]
+    rare = [{"id": 2, "make": "Rare", "comb08": "60"}, {"id": 0, "make": "Rare"}, {"id": 5, "make": "Unseen"}]
+    ratings = clean(raw_frame(spark, "fuel_economy", common + rare), ECONOMY_RULES)
+    known, unseen = mileage.predict_mileage(ratings).orderBy("id").collect()
+    assert known.predicted_mpg > unseen.predicted_mpg + 3
+
+
+def test_the_phrases_of_a_long_clause_grow_with_its_length_only(spark, as_if_large, monkeypatch):
+    joined = []
+    monkeypatch.setattr(phrases, "lookup", lambda rows, *_: joined.append(rows))
+    clause = " ".join(f"word{'x' * (number % 7)}" for number in range(2500))
+    phrases.match_phrases(small_table(spark, [(clause,)], "clause string"), spark.range(0), 6)
+    rows, size = joined[0].agg(F.count("*"), F.sum(F.length(F.to_json(F.struct("*"))))).first()
+    assert rows == 6 * 2500 - 15 and size < 100 * len(clause)
