@@ -121,13 +121,11 @@ def repeat_failures(details: DataFrame, max_gap_days: int = 90) -> DataFrame:
     )
 
 
-def first_alerts(receipts: DataFrame, keys: Sequence[str], threshold: int = 5, days: int = 30) -> DataFrame:
-    """Per group of ``first_receipts``, the first day with ``threshold`` complaints in the last ``days``."""
+def first_alerts(daily: DataFrame, keys: Sequence[str], threshold: int = 5, days: int = 30) -> DataFrame:
+    """From a ``count`` per group and day, each group's first day with ``threshold`` in the last ``days``."""
     recent = Window.partitionBy(*keys).orderBy(F.unix_date("date_received")).rangeBetween(1 - days, 0)
     return (
-        receipts.groupBy(*keys, "date_received")
-        .count()
-        .withColumn("recent", F.sum("count").over(recent))
+        daily.withColumn("recent", F.sum("count").over(recent))
         .where(F.col("recent") >= threshold)
         .groupBy(*keys)
         .agg(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +18,7 @@ from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.sets import small_table
 from axlemart.operators.tuning import computed_once, spread
 from axlemart.storage import paths
+from axlemart.storage.scratch import temporary_tables
 
 
 class StreamJob(ABC):
@@ -39,20 +41,25 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def replay(self, history: DataFrame, slices: int = 3) -> None:
-        """Give a new job a stored table as its past, through the folder ``inbox``.
+        """Give the job those rows of a stored table that it has not had yet, through the folder ``inbox``.
 
         Each slice is a run of its own that starts from the saved progress, which bounds the size of a batch.
-        Afterwards the job can follow new Parquet files in that folder.
+        So a replay that was cut short, or whose table has grown, just goes on when it is called again.
         """
-        waiting, inbox = self._path("history"), self._path("inbox")
+        delivery, inbox = uuid.uuid4().hex[:12], self._path("inbox")
+        waiting, digest = paths.join(self._path("waiting"), delivery), row_digest(history.schema).alias("_digest")
+        if paths.list_names(self.spark, inbox):
+            had = self.spark.read.schema(history.schema).parquet(inbox, recursiveFileLookup=True)
+            history = history.select("*", digest).join(had.select(digest).distinct(), "_digest", "left_anti")
+            history = history.drop("_digest")
         # Unlike a hash of the row, a random slice spreads many copies of one row evenly.
         sliced = spread(history.withColumn("part", F.floor(F.rand(seed=0) * slices)))
         sliced.write.partitionBy("part").parquet(waiting)
         paths.make_folder(self.spark, inbox)
         stream = self.spark.readStream.schema(history.schema).parquet(inbox, recursiveFileLookup=True)
-        for part in (f"part={index}" for index in range(slices)):
-            if paths.exists(self.spark, paths.join(waiting, part)):
-                paths.move(self.spark, paths.join(waiting, part), paths.join(inbox, part))
+        for index in range(slices):
+            if paths.exists(self.spark, part := paths.join(waiting, f"part={index}")):
+                paths.move(self.spark, part, paths.join(inbox, f"{delivery}-{index}"))
             self.catch_up(stream)
 
     @abstractmethod
@@ -66,8 +73,17 @@ class StreamJob(ABC):
     def _path(self, name: str) -> str:
         return paths.join(self.folder, name)
 
-    def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self._path(name), keys)
+    def _table(self, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, self._path(name), keys, bucket_by=bucket_by)
+
+    def _for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Give each batch's new or changed rows to ``store``, and release the scratch tables that it makes."""
+
+        def run(rows: DataFrame, batch: int) -> None:
+            with temporary_tables(self.spark):
+                store(rows, batch)
+
+        return stream.writeStream.outputMode("update").foreachBatch(run)
 
     def _rows_or_empty(self, table: KeyedTable, schema: str) -> DataFrame:
         stored = table.read()

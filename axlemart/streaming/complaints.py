@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from axlemart.functions.calendar import week_start
 from axlemart.incremental.merging import recompute_groups
 from axlemart.operators.cleaning import clean_values, drop_null_keys
+from axlemart.operators.joins import null_safe_join
 from axlemart.operators.sets import small_table
 from axlemart.operators.staging import stage
 from axlemart.operators.star import at_business_grain, with_foreign_keys
@@ -47,14 +48,14 @@ class ProcessedComplaints(StreamJob):
 class LiveComplaintFact(StreamJob):
     """Keeps the complaint fact current, under the keys of stored dimensions.
 
-    Totals are kept by vehicle and place, and get their keys on the way out. So the lookups see one row per
-    changed group, and a batch never reads the stored fact.
+    Totals are stored by vehicle and place, and get their keys on the way out. So a batch never reads the
+    stored fact, and the job can go on after a refresh has renumbered the dimensions.
     """
 
     _BUSINESS_GRAIN = (*DIM_VEHICLE.columns, *DIM_LOCATION.columns, *FACT_COMPLAINTS.attributes)
     _COLUMNS = (
-        "vehicle_key bigint, location_key bigint, component string, complaint_count bigint, "
-        "total_injuries double, total_deaths double"
+        "make string, model string, model_year bigint, state string, city string, component string, "
+        "complaint_count bigint, total_injuries double, total_deaths double"
     )
 
     def __init__(self, spark: SparkSession, folder: str, vehicles: DataFrame, locations: DataFrame):
@@ -65,15 +66,16 @@ class LiveComplaintFact(StreamJob):
     def result(self) -> DataFrame:
         """The fact. Vehicles and places that the dimensions do not know yet share the null key."""
         sums = [F.sum(measure.name).alias(measure.name) for measure in FACT_COMPLAINTS.measures]
-        return self._rows_or_empty(self._fact, self._COLUMNS).groupBy(*FACT_COMPLAINTS.grain).agg(*sums)
+        keyed = with_foreign_keys(self._rows_or_empty(self._fact, self._COLUMNS), self._dimensions)
+        return keyed.groupBy(*FACT_COMPLAINTS.grain).agg(*sums)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         new_rows = first_sightings(clean_values(stream), STAGED_COMPLAINTS.source_columns)
         totals = at_business_grain(FACT_COMPLAINTS, stage(new_rows, STAGED_COMPLAINTS))
-        return totals.writeStream.outputMode("update").foreachBatch(self._store)
+        return self._for_each_batch(totals, self._store)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        self._fact.upsert(batch, with_foreign_keys(materialize(changed, "changed"), self._dimensions))
+        self._fact.upsert(batch, changed)
 
 
 class WeeklyComplaints(StreamJob):
@@ -105,7 +107,7 @@ class WeeklyComplaints(StreamJob):
         )
         weeks = first_sightings(claims).groupBy(*self._weeks.keys)
         counts = weeks.agg(*[F.count_if(F.col("claim") == name).alias(name) for name in self.COUNTS])
-        return counts.writeStream.outputMode("update").foreachBatch(self._store)
+        return self._for_each_batch(counts, self._store)
 
     def _store(self, revised: DataFrame, batch: int) -> None:
         self._weeks.upsert(batch, revised)
@@ -114,8 +116,9 @@ class WeeklyComplaints(StreamJob):
 class VehicleAlerts(StreamJob):
     """Warns when one vehicle's component draws five complaints within thirty days.
 
-    A late row can create an alert, move it, or dissolve it by giving a complaint an earlier date. So the
-    groups that a batch touches are judged again from all their complaints.
+    A late row can create an alert, move it, or dissolve it by giving a complaint an earlier date. So a
+    count per group and day is kept, and changed by difference. The groups that a batch touches are judged
+    again from those counts, which the calendar bounds however many complaints a vehicle draws.
     """
 
     GROUP = (*VEHICLE, "component")
@@ -126,7 +129,8 @@ class VehicleAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._receipts = self._table("receipts", [*self.GROUP, "complaint_id"])
+        self._receipts = self._table("receipts", [*self.GROUP, "complaint_id"], bucket_by=["complaint_id"])
+        self._days = self._table("days", [*self.GROUP, "date_received"], bucket_by=self.GROUP)
         self._alerts = self._table("alerts", self.GROUP)
 
     def result(self) -> DataFrame:
@@ -135,9 +139,18 @@ class VehicleAlerts(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         receipts = first_receipts(complaint_details(clean_values(stream)), self.GROUP)
-        return receipts.writeStream.outputMode("update").foreachBatch(self._store)
+        return self._for_each_batch(receipts, self._store)
 
     def _store(self, receipts: DataFrame, batch: int) -> None:
         changed = self._receipts.upsert(batch, receipts)
-        everything = self._receipts.read(before=batch + 1)
-        recompute_groups(self._alerts, batch, changed, everything, partial(first_alerts, keys=self.GROUP))
+        day_keys, count = self._days.keys, F.sum("count").alias("count")
+        moves = changed.select(*day_keys, F.lit(1).alias("count"))
+        if (stored := self._receipts.read_near(changed, before=batch)) is not None:
+            replaced = null_safe_join(stored, changed, self._receipts.keys, "left_semi")
+            moves = moves.union(replaced.select(*day_keys, F.lit(-1)))
+            moves = materialize(moves.groupBy(*day_keys).agg(count).where("count != 0"), "moves")
+            so_far = null_safe_join(self._days.read_near(moves, before=batch), moves, day_keys, "left_semi")
+            moves = moves.union(so_far.select(*day_keys, "count"))
+        days = self._days.upsert(batch, moves.groupBy(*day_keys).agg(count))
+        counts = self._days.read_near(days, before=batch + 1)
+        recompute_groups(self._alerts, batch, days, counts, partial(first_alerts, keys=self.GROUP))

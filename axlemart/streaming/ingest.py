@@ -40,7 +40,7 @@ class SourceIngest(StreamJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return files_of(stream, [self.spec]).writeStream.foreachBatch(self._store)
+        return self._for_each_batch(files_of(stream, [self.spec]), self._store)
 
     def _store(self, files: DataFrame, batch: int) -> None:
         unpacked = unpack(files, [self.spec])

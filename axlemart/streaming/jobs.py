@@ -1,4 +1,7 @@
-"""Entry points that replay a stored table through a stream job, and return the job's table."""
+"""Entry points that replay a stored table through a stream job, and return the job's table.
+
+Each keeps its tables and progress in the output folder, so the next run only takes the rows added since.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from axlemart.operators.star import total
 from axlemart.sources.reader import files_of
-from axlemart.storage.scratch import scratch_folder
+from axlemart.storage.scratch import output_folder
 from axlemart.streaming.base import StreamJob
 from axlemart.streaming.complaints import (
     LiveComplaintFact,
@@ -33,7 +36,7 @@ def _complaints_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest complaint archives as they land, each once, and report what each added to the raw table."""
-    job = SourceIngest(spark, scratch_folder(spark, "stream"), COMPLAINT_ARCHIVES)
+    job = SourceIngest(spark, output_folder(spark, "streamed_archives"), COMPLAINT_ARCHIVES)
     raw = _after_replay(job, files_of(Mart(spark, data_dir).downloads(), [COMPLAINT_ARCHIVES]))
     return raw.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
@@ -44,30 +47,31 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean complaints as they arrive, leaving out rows that any earlier batch has stored."""
-    job = ProcessedComplaints(spark, scratch_folder(spark, "stream"))
+    job = ProcessedComplaints(spark, output_folder(spark, "streamed_complaints"))
     return _after_replay(job, Mart(spark, data_dir).raw(COMPLAINTS))
 
 
 def stream_fact_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the complaint fact current between refreshes, with the keys of the stored dimensions."""
     mart = Mart(spark, data_dir)
-    job = LiveComplaintFact(spark, scratch_folder(spark, "stream"), *mart.star(DIM_VEHICLE, DIM_LOCATION))
+    dimensions = mart.star(DIM_VEHICLE, DIM_LOCATION)
+    job = LiveComplaintFact(spark, output_folder(spark, "live_complaint_fact"), *dimensions)
     return _after_replay(job, mart.raw(COMPLAINTS))
 
 
 def stream_weekly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly counts per component current, however late a complaint arrives."""
-    job = WeeklyComplaints(spark, scratch_folder(spark, "stream"))
+    job = WeeklyComplaints(spark, output_folder(spark, "weekly_complaints"))
     return _after_replay(job, _complaints_without_text(spark, data_dir))
 
 
 def stream_vehicle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an early warning for each vehicle and component with five complaints in thirty days."""
-    job = VehicleAlerts(spark, scratch_folder(spark, "stream"))
+    job = VehicleAlerts(spark, output_folder(spark, "vehicle_alerts"))
     return _after_replay(job, _complaints_without_text(spark, data_dir))
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of stations by state, fuel and current status."""
-    job = StationStatus(spark, scratch_folder(spark, "stream"))
+    job = StationStatus(spark, output_folder(spark, "station_status"))
     return _after_replay(job, Mart(spark, data_dir).raw(STATION_UPDATES))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from axlemart.incremental.keyed import BUCKET
 from axlemart.incremental.stations import station_versions
 from axlemart.streaming.base import StreamJob
 
@@ -14,7 +15,8 @@ class StationStatus(StreamJob):
     """Counts stations by the state, fuel and status of their current version.
 
     When a station leaves a group, the group's latest update may go back, which no running total can
-    follow. So the few counts are taken anew from the stations' current versions after each batch.
+    follow. So the figures are kept per bucket of ids, and a batch takes them anew for the buckets that it
+    touches.
     """
 
     GROUP = ("state", "fuel_type", "status_code")
@@ -25,19 +27,23 @@ class StationStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._stations = self._table("stations", ["id"])
-        self._counts = self._table("counts", self.GROUP)
+        self._stations = self._table("stations", ["id"], bucket_by=["id"])
+        self._counts = self._table("counts", ["bucket"])
 
     def result(self) -> DataFrame:
         """The number of stations in each group, and its latest update."""
-        return self._rows_or_empty(self._counts, self._COLUMNS)
+        per_bucket = self._rows_or_empty(self._counts, f"groups array<struct<{self._COLUMNS}>>")
+        figures = F.sum("station_count").alias("station_count"), F.max("last_updated_at").alias("last_updated_at")
+        return per_bucket.select(F.inline("groups")).groupBy(*self.GROUP).agg(*figures)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         newest = F.max(F.struct("updated_at", "fetched_at", *self.GROUP)).alias("version")
         current = station_versions(stream).groupBy("id").agg(newest).select("id", "version.*")
-        return current.writeStream.outputMode("update").foreachBatch(self._store)
+        return self._for_each_batch(current, self._store)
 
     def _store(self, changed: DataFrame, batch: int) -> None:
-        self._stations.upsert(batch, changed)
+        touched = self._stations.read_near(self._stations.upsert(batch, changed), before=batch + 1)
         figures = F.count("*").alias("station_count"), F.max("updated_at").alias("last_updated_at")
-        self._counts.replace(batch, self._stations.read(before=batch + 1).groupBy(*self.GROUP).agg(*figures))
+        counts = touched.groupBy(F.col(BUCKET).alias("bucket"), *self.GROUP).agg(*figures)
+        groups = F.collect_list(F.struct(*counts.columns[1:])).alias("groups")  # made of code lists, so short
+        self._counts.upsert(batch, counts.groupBy("bucket").agg(groups))

@@ -7,8 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from axlemart.incremental.keyed import KeyedTable
 from axlemart.operators.sets import small_table
 from axlemart.sources.spec import SourceSpec
+from axlemart.storage.layer import Layer
+from axlemart.storage.scratch import OUTPUT_SETTING, scratch_folder
 from axlemart.streaming.complaints import (
     LiveComplaintFact,
     ProcessedComplaints,
@@ -16,6 +19,7 @@ from axlemart.streaming.complaints import (
     WeeklyComplaints,
 )
 from axlemart.streaming.ingest import SourceIngest
+from axlemart.streaming.jobs import stream_vehicle_alerts
 from axlemart.streaming.stations import StationStatus
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import complaint, raw_frame
@@ -118,3 +122,29 @@ def test_a_bad_file_is_reported_and_a_new_column_is_kept(spark, tmp_path):
 def test_a_streamed_source_must_declare_its_columns(spark, tmp_path):
     with pytest.raises(ValueError, match="declare"):
         SourceIngest(spark, str(tmp_path), SourceSpec("feed", "csv", "feed"))
+
+
+def test_an_entry_point_goes_on_from_its_last_run_and_leaves_no_scratch(spark, configure, tmp_path):
+    configure({OUTPUT_SETTING: str(tmp_path / "output")})
+    raw, scratch = Layer(spark, str(tmp_path)), Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    scratch_before = set(scratch.glob("*"))
+    for complaints, alerts in [(4, []), (6, [(6,)])]:
+        raw.write("complaints", raw_frame(spark, "complaints", list(map(complaint, range(complaints)))))
+        assert rows_of(stream_vehicle_alerts(spark, raw.folder).select("window_complaints")) == alerts
+    assert spark.read.parquet(str(tmp_path / "output/vehicle_alerts/inbox/*")).count() == 6
+    assert set(scratch.glob("*")) == scratch_before
+
+
+@pytest.mark.parametrize("job_class", [VehicleAlerts, StationStatus])
+def test_a_batch_of_one_row_reads_little_of_the_history(spark, tmp_path, monkeypatch, job_class):
+    def row(key: int) -> dict:
+        return complaint(key, model=f"M{key}", id=key, updated_at=datetime(2024, 1, 1))
+
+    feed = Feed(spark, tmp_path, "complaints" if job_class is VehicleAlerts else "station_updates", job_class)
+    feed.deliver(*map(row, range(3000)))
+    scans, resolve = [], KeyedTable._resolve
+    monkeypatch.setattr(KeyedTable, "_resolve", lambda *given: scans.append(resolve(*given)) or scans[-1])
+    feed.deliver(row(-1))
+    bucketed = [scan for scan in scans if "_bucket" in scan.columns]
+    assert bucketed and all(scan.count() < 30 for scan in scans[:-1])
+    assert all("EqualTo(_bucket" in scan._jdf.queryExecution().executedPlan().toString() for scan in bucketed)
