@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from axlemart.functions.geo import chord_to_km, sphere_point, z_order
 from axlemart.operators.grid import GRID_RATIO, cell_of, squared_distance, with_cells_near
-from axlemart.operators.joins import lookup
+from axlemart.operators.joins import lookup, sparse_lookup
 from axlemart.operators.tuning import one_task_each
 from axlemart.storage.scratch import materialize
 
@@ -31,6 +31,8 @@ def nearest_neighbours(points: DataFrame, groups: Sequence[str] = ()) -> DataFra
 
     ``points`` has a unique ``id``, a valid ``latitude`` and ``longitude``, and the ``groups`` columns.
     """
+    if not groups:
+        return nearest_neighbours(points.withColumn("_group", F.lit(0)), ["_group"]).drop("_group")
     position = [*groups, "latitude", "longitude"]
     points = materialize(points.select("id", *position), "points")
     spots = points.groupBy(*position).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -71,14 +73,15 @@ def _search(lone: DataFrame, spots: DataFrame, groups: Sequence[str]) -> DataFra
     cells = with_cells_near(lone.withColumn("side", covering_side), point, point, radius, side)
     probes = materialize(cells.select("id", *groups, "point", "radius", "side", "cell"), "probes")
 
-    sides = [row.side for row in probes.select("side").distinct().collect()]  # fewer than 30 grids exist
+    # A spot enters only the grids that its own group probes, of which there are fewer than 30.
+    grids = materialize(probes.groupBy(*groups).agg(F.collect_set("side").alias("sides")), "grids")
     candidates = (
-        spots.select(*groups, F.col("first_id").alias("nearest_id"), point.alias("other"))
-        .withColumn("side", F.explode(F.lit(sides).cast("array<double>")))
+        lookup(spots.select(*groups, "first_id", "point"), grids, groups, "inner")
+        .select(*groups, F.col("first_id").alias("nearest_id"), point.alias("other"), F.explode("sides").alias("side"))
         .withColumn("cell", cell_of(F.col("other"), side))
     )
     return (
-        lookup(candidates, probes, [*groups, "side", "cell"], "inner")
+        sparse_lookup(candidates, probes, [*groups, "side", "cell"])
         .withColumn("chord", F.sqrt(squared_distance(point, F.col("other"))))
         .where("nearest_id != id AND chord <= radius")
         .groupBy("id")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from axlemart.operators.joins import lookup, null_safe_join, with_group_totals
+from axlemart.operators.joins import lookup, null_safe_join, sparse_lookup, with_group_totals
 from axlemart.operators.sketches import frequent_items
 from axlemart.operators.tuning import fits_broadcast
 from tests.support.compare import assert_same_rows
@@ -66,3 +66,10 @@ def test_frequent_items_keep_their_bounds_when_the_sketch_overflows(spark):
     assert found.keys() == {-1, -2}
     assert 20_000 <= found[-1].approx_rows <= 20_400 and 2000 <= found[-2].approx_rows <= 2400
     assert found[-1].total_rows == 200_000
+
+
+@pytest.mark.parametrize("filter_words", [1, 10_000])
+def test_a_key_filter_of_any_size_loses_no_match(as_if_large, monkeypatch, skewed, table, filter_words):
+    monkeypatch.setattr("axlemart.operators.joins.MAX_FILTER_WORDS", filter_words)
+    rows = skewed.withColumn("key", F.col("key").cast("long"))
+    assert_same_rows(sparse_lookup(rows, table, ["key"]), null_safe_join(rows, table, ["key"], "inner"))
