@@ -6,6 +6,8 @@ reads it, so a lost executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from axlemart.llm import decontamination, language, near_duplicates, substrings
 from axlemart.llm.jobs import MAX_REPEATS, MIX_VOLUME, SOURCE_WEIGHTS
 from axlemart.llm.mixing import SourceMixer
 from axlemart.operators.tuning import spread
+from axlemart.session import build_session
 from axlemart.storage.layer import Layer
-from axlemart.storage.scratch import materialize
+from axlemart.storage.scratch import drop_scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and write the mix."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the mix")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        try:
+            run(spark, arguments.data_dir).write.parquet(arguments.output)
+        finally:
+            drop_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
