@@ -115,9 +115,10 @@ def typed_table(rows: DataFrame, texts: Column, fields: Column, layout: Layout)
     ``fields``, the map of all of a record's texts, is computed only if some of them have no column.
     """
     others = layout.others(F.transform_values(fields, lambda _, text: unless_missing(text)))
+    places = [f"get(texts, {index})" for index in range(len(layout.types))]
     table = (
         rows.select("file_id", F.transform(texts, unless_missing).alias("texts"), *others)
-        .selectExpr("file_id", *[f"get(texts, {index})" for index in range(len(layout.types))], *[OTHER_FIELDS] * len(others))
+        .selectExpr("file_id", *places, *[OTHER_FIELDS] * len(others))
         .toDF("file_id", *layout.columns)
     )
     columns = dict(zip(layout.columns, layout.types.values()))

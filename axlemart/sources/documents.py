@@ -45,10 +45,11 @@ def read_json(unpacked: Unpacked, spec: SourceSpec, widened: Mapping[str, str])
     fits[_LIST] = F.when(F.col("value").startswith("["), True)
     layout = lay_out(first_fit(_undeclared_cells(records, spec), fits, "string"), spec, widened, nested=True)
 
-    held = [F.try_element_at("lists" if kind == _LIST else "fields", F.lit(name)) for name, kind in layout.types.items()]
+    types = layout.types.items()
+    held = [F.try_element_at("lists" if kind == _LIST else "fields", F.lit(name)) for name, kind in types]
     others = layout.others(F.expr(f"transform_values(fields, (name, cell) -> {_ANY_TEXT.format('cell')})"))
     places = [f"_{index}" for index in range(len(held) + len(others))]
-    typed = [_cell_as(kind, place, name in declared) for place, (name, kind) in zip(places, layout.types.items())]
+    typed = [_cell_as(kind, place, name in declared) for place, (name, kind) in zip(places, types)]
     cells = records.select("file_id", *held, *others).toDF("file_id", *places)
     return cells.selectExpr("file_id", *typed, *places[len(typed) :]).toDF("file_id", *layout.columns)
 

@@ -7,7 +7,7 @@ from copy import copy
 
 import pyarrow as pa
 
-from axlemart.operators.star import Fact
+from axlemart.operators.star import Dimension, Fact
 from axlemart.vehicles.recipe import RECIPE
 from tests.support.compare import assert_same_rows
 from tests.support.dataset import Dataset
@@ -279,11 +279,14 @@ def refresh_to_processed(rows, dataset):
 
 
 def _rows_per_group(dataset: Dataset, fact: Fact, files: list) -> Counter:
+    def member(row: dict, dimension: Dimension) -> tuple | None:
+        return None if None in map(row.get, dimension.required) else tuple(map(row.get, dimension.columns))
+
     def group(row: dict) -> tuple:
-        members = [None if None in map(row.get, each.required) else tuple(map(row.get, each.columns)) for each in fact.dimensions]
-        return *members, *map(row.get, fact.attributes)
+        return *(member(row, dimension) for dimension in fact.dimensions), *map(row.get, fact.attributes)
 
-    return Counter(map(group, from_files(dataset, files).records(f"stage_{fact.source.replace('fuel_stations', 'stations')}")))
+    staged = "stage_stations" if fact.source == "fuel_stations" else f"stage_{fact.source}"
+    return Counter(map(group, from_files(dataset, files).records(staged)))
 
 
 def trace_fact_lineage(rows, dataset):
