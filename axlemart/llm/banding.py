@@ -1,10 +1,11 @@
 """Group texts by Jaccard similarity, given their MinHash band keys, without listing a bucket's pairs.
 
-Equal texts become one node. Each bucket's lowest node is its hub, and a hub with the members of its
-buckets is a star, so any two nodes that collide share a star. First every member is compared with the
-hub. That joins most of a family of copies in linear time. Then the members outside a star's largest
-class are compared with all others, which leaves no colliding pair undecided. Comparisons are exact, run
-in tiles of bounded size however large the star, and give out only links that join two classes.
+Equal texts become one node. A bucket's hub is its member with the most collisions, which in a family of
+copies is the one nearest to the original. A hub with the members of its buckets is a star, so any two
+nodes that collide share a star. First every member is compared with the hub, which joins most of a family
+in linear time. Then the members outside a star's largest class are compared with all others, which leaves
+no colliding pair undecided. Comparisons are exact, run in tiles of bounded size however large the star,
+and give out only links that join two classes.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.llm.arrays import ROW_BYTES, bounds_of, in_whole_groups, lists, mix
+from axlemart.llm.arrays import ROW_BYTES, bounds_of, in_whole_groups, lists, mix, text_slices
 from axlemart.llm.words import Words
 from axlemart.operators.graph import connected_components
-from axlemart.operators.joins import lookup, with_group_totals
+from axlemart.operators.joins import lookup, sparse_lookup, with_group_totals
+from axlemart.operators.tuning import one_task_each, shuffle_partitions
 from axlemart.storage.scratch import materialize
 
-# A tile compares about this much text with as much again.
-BLOCK_BYTES = 1 << 20
+# A tile compares one block of text with another. A block is a task's fair share, within these bounds.
+MIN_BLOCK_BYTES = 64 << 10
+MAX_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -68,60 +71,74 @@ def similar_classes(sketches: DataFrame, texts: DataFrame, shingle_words: int, t
     """
     distinct = sketches.select("digest", "bytes", "bands").distinct().sortWithinPartitions("digest")
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    stars = _stars(nodes)
-    wanted = materialize(nodes.select("digest", "node").join(stars, "node", "left_semi"), "wanted")
-    found = lookup(texts, wanted, ["digest"], "inner", like=sketches)
+    colliding = _colliding(nodes)
+    found = sparse_lookup(texts, colliding.select("digest", "node"), ["digest"], like=sketches)
     contested = materialize(found.select("node", "text").distinct(), "contested")
 
-    def links(members: DataFrame) -> DataFrame:
-        return _compare(_tiles(members).join(contested, "node"), shingle_words, threshold)
-
-    hubs_ask = stars.withColumns({"class": F.col("node"), "asks": F.col("node") == F.col("hub")})
-    components = connected_components(links(hubs_ask))
-    undecided = _undecided(stars, components)
-    if not undecided.isEmpty():
-        components = connected_components(components.union(links(undecided)))
-    labelled = nodes.join(components, "node", "left")
-    return materialize(labelled.select("digest", F.coalesce("component", "node").alias("class")), "classes")
+    def links(members: DataFrame, loads: DataFrame, asks: str) -> DataFrame:
+        return _compare(_tiles(members, loads, asks).join(contested, "node"), shingle_words, threshold)
+
+    stars = _stars(colliding)
+    loads = stars.groupBy("hub").agg(F.count("*").alias("members"), F.sum("cost").alias("members_cost"))
+    loads = materialize(loads.selectExpr("*", "1 AS askers", "1 AS askers_cost"), "star-loads")
+    components = connected_components(links(stars.withColumn("class", F.col("node")), loads, "node = hub"))
+
+    own_class = F.coalesce("component", "node").alias("class")
+    spokes = stars.where("node != hub").join(components, "node", "left").select(*stars.columns, own_class)
+    divided = _divided_stars(spokes)
+    if not divided.isEmpty():
+        components = connected_components(components.union(links(spokes, divided, "class != largest")))
+    return materialize(nodes.join(components, "node", "left").select("digest", own_class), "classes")
+
+
+def _colliding(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets`` with others, and the number of their ``collisions``."""
+    cost = (F.col("bytes").cast("long") + ROW_BYTES).alias("cost")
+    members = nodes.select("node", "digest", cost, F.explode("bands").alias("bucket"))
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"), "shared-buckets")
+    return materialize(
+        sparse_lookup(members, shared, ["bucket"])
+        .groupBy("node", "digest", "cost")
+        .agg(F.sum("count").alias("collisions"), F.collect_list("bucket").alias("buckets")),
+        "colliding",
+    )
 
 
-def _stars(nodes: DataFrame) -> DataFrame:
+def _stars(colliding: DataFrame) -> DataFrame:
     """Each ``hub`` with every ``node`` of the buckets that it leads, itself included."""
-    members = nodes.select("node", "bytes", F.explode("bands").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    hubs = materialize(ends.where("hub < last").drop("last"), "hubs")
-    return materialize(lookup(members, hubs, ["bucket"], "inner").drop("bucket").distinct(), "stars")
-
-
-def _undecided(stars: DataFrame, components: DataFrame) -> DataFrame:
-    """The stars, less their hubs, that still have several classes. Those outside the largest one ask."""
-    labelled = stars.where("node != hub").join(components, "node", "left")
-    spokes = labelled.select("hub", "node", "bytes", F.coalesce("component", "node").alias("class"))
-    spokes = materialize(spokes, "spokes")
-    divided = (
-        spokes.groupBy("hub", "class")
-        .count()
-        .groupBy("hub")
-        .agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("classes"))
-        .where("classes > 1")
+    members = colliding.select("node", "cost", "collisions", F.explode("buckets").alias("bucket"))
+    led = with_group_totals(members, ["bucket"], F.max(F.struct("collisions", "node"))["node"].alias("hub"))
+    return materialize(led.select("hub", "node", "cost").distinct(), "stars")
+
+
+def _divided_stars(spokes: DataFrame) -> DataFrame:
+    """The loads of the stars that still have several classes. Members outside the ``largest`` one will ask."""
+    largest = F.max(F.struct("members", "cost", "class"))
+    per_class = spokes.groupBy("hub", "class").agg(F.count("*").alias("members"), F.sum("cost").alias("cost"))
+    loads = per_class.groupBy("hub").agg(
+        largest["class"].alias("largest"),
+        F.sum("members").alias("members"),
+        F.sum("cost").alias("members_cost"),
+        (F.sum("members") - largest["members"]).alias("askers"),
+        (F.sum("cost") - largest["cost"]).alias("askers_cost"),
     )
-    members = lookup(spokes, materialize(divided, "divided"), ["hub"], "inner")
-    return materialize(members.selectExpr(*spokes.columns, "class != largest AS asks"), "undecided")
+    return materialize(loads.where("askers > 0"), "star-loads")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, loads: DataFrame, asks: str) -> DataFrame:
     """Deal each star into a grid: a row per block of askers, and a column per block of members."""
-    cost = F.col("bytes") + ROW_BYTES
-    sized = with_group_totals(
-        members,
-        ["hub"],
-        F.ceil(F.sum(F.when(F.col("asks"), cost)) / BLOCK_BYTES).alias("height"),
-        F.ceil(F.sum(cost) / BLOCK_BYTES).alias("width"),
-    ).selectExpr("*", "pmod(xxhash64(node), height) AS row", "pmod(xxhash64(node, hub), width) AS column")
+    fair_share = (loads.agg(F.sum("members_cost")).first()[0] or 0) // shuffle_partitions(loads)
+    block = min(max(fair_share, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
     down = "sequence(column, (height - 1) * width + column, width)"
     across = "sequence(row * width, (row + 1) * width - 1)"
-    dealt = sized.selectExpr("*", f"explode(IF(asks, array_union({down}, {across}), {down})) AS tile")
-    return dealt.selectExpr("hub", "tile", "node", "class", "asks AND tile DIV width = row AS asks")
+    return (
+        lookup(members, loads, ["hub"], "inner")
+        .withColumn("height", F.least("askers", F.ceil(F.col("askers_cost") / block)))
+        .withColumn("width", F.least("members", F.ceil(F.col("members_cost") / block)))
+        .selectExpr("*", "pmod(xxhash64(node), height) AS row", "pmod(xxhash64(node, hub), width) AS column")
+        .selectExpr("*", f"explode(IF({asks}, array_union({down}, {across}), {down})) AS tile")
+        .selectExpr("hub", "tile", "node", "class", f"{asks} AND tile DIV width = row AS asks")
+    )
 
 
 def _compare(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -129,16 +146,20 @@ def _compare(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFram
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tile_bounds in in_whole_groups(batches, ["hub", "tile"]):
-            sets = Words(rows["text"]).shingles(shingle_words).unrolled()
+            sets = [Words(rows["text"][own]).shingles(shingle_words).unrolled() for own in text_slices(rows["text"])]
+            elements = np.concatenate([each.values for each in sets])
+            bounds = bounds_of(np.concatenate([np.diff(each.bounds) for each in sets]))
             classes, asks = rows["class"].to_numpy(), rows["asks"].to_numpy(zero_copy_only=False)
             joined = [
                 pair
                 for a, b in pairwise(tile_bounds)
-                for pair in _spanning_links(sets.values, sets.bounds[a : b + 1], classes[a:b], asks[a:b], threshold)
+                for pair in _spanning_links(elements, bounds[a : b + 1], classes[a:b], asks[a:b], threshold)
             ]
             yield pa.record_batch([*np.array(joined, np.int64).reshape(-1, 2).T], ["a", "b"])
 
-    ordered = tiles.repartition("hub", "tile").sortWithinPartitions("hub", "tile")
+    # A star's tiles go to the tasks in turn. Hashing them would pile some up.
+    task = F.pmod(F.hash("hub") + F.col("tile"), F.lit(shuffle_partitions(tiles))).cast("int")
+    ordered = one_task_each(tiles.withColumn("task", task), "task").sortWithinPartitions("hub", "tile")
     return ordered.mapInArrow(compare, "a bigint, b bigint")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from axlemart.llm.arrays import in_slices
 from axlemart.llm.tables import stored_steps
 from axlemart.llm.words import Words
-from axlemart.operators.joins import lookup
+from axlemart.operators.joins import lookup, sparse_lookup
 from axlemart.operators.tuning import spread
 from axlemart.storage.scratch import materialize
 
@@ -80,10 +80,10 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
         runs = materialize(spread(texts).mapInArrow(runs_of, _STRETCH), "runs")
         anchors = runs.groupBy("anchor").agg(*docs_with_it, F.expr("min(content) = max(content) AS alike"))
         anchors = materialize(anchors.where("first < last").drop("last"), "anchors")
-        shared = materialize(lookup(runs.drop("content"), anchors, ["anchor"], "inner"), "shared-runs")
+        shared = materialize(sparse_lookup(runs.drop("content"), anchors, ["anchor"]), "shared-runs")
 
         doubtful = shared.where("NOT alike").groupBy("doc", "variant").agg(F.collect_set("anchor").alias("anchors"))
-        reread = lookup(texts, materialize(doubtful, "doubtful"), ["doc", "variant"], "inner", like=runs)
+        reread = sparse_lookup(texts, materialize(doubtful, "doubtful"), ["doc", "variant"], like=shared)
         windows = materialize(reread.mapInArrow(windows_of, _STRETCH), "windows")
         repeats = windows.groupBy("anchor", "content").agg(*docs_with_it).where("first < last").drop("last")
         matched = lookup(windows, materialize(repeats, "repeats"), ["anchor", "content"], "inner")

@@ -73,7 +73,7 @@ def test_clusters_match_brute_force_and_one_row_of_each_stays(spark):
 
 
 def test_a_crowded_bucket_is_tiled_and_loses_no_link_between_its_members(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(banding, "BLOCK_BYTES", 12_000)
+    monkeypatch.setattr(banding, "MAX_BLOCK_BYTES", 12_000)
     chain = [prose(5, 200)[start : start + 100] for start in range(0, 100, 8)]
     family = [edited(prose(6, 100), seed, 1) for seed in range(30)]
     texts = [" ".join(words) for words in chain + family + [prose(seed, 60) for seed in range(10, 30)]]
