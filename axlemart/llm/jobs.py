@@ -12,10 +12,8 @@ from axlemart.llm.class_model import fit_class_model
 from axlemart.llm.mixing import SourceMixer
 from axlemart.llm.near_duplicates import group_near_duplicates
 from axlemart.llm.neighbours import PostingIndex
-from axlemart.operators.joins import lookup
 from axlemart.operators.tuning import spread
 from axlemart.storage.layer import Layer
-from axlemart.storage.scratch import materialize
 
 GOOD_QUALITY = 0.7
 
@@ -97,9 +95,7 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, learned from three quarters of the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").select("doc_id", "quality").dropna().where(~_held_out(4))
-    labelled = lookup(docs, materialize(labels.distinct(), "labels"), ["doc_id"], "inner")
-    score = quality.fit_classifier(labelled).score("text")
+    score = quality.fit_classifier(docs, _table(spark, data_dir, "labels").where(~_held_out(4))).score("text")
     scored = spread(docs).select("doc_id", _held_out(4), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 

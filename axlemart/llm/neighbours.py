@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from axlemart.llm.arrays import bounds_of, lists
 from axlemart.llm.centroids import BLOCK_ROWS, CentroidGraph, balanced_centroids, nearest, unit
+from axlemart.llm.tables import draw_rows
 from axlemart.storage.scratch import materialize
 
 # A tile has about this many postings, and as many queries, at most.
@@ -54,12 +55,6 @@ def _matrix(rows: pa.RecordBatch | pa.Table, dimension: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["embedding"]), float).reshape(len(rows), dimension)
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """A repeatable sample of at most ``size`` rows of a stored table."""
-    chance = F.pmod(F.xxhash64("vec_id"), F.lit(2**52)) / 2**52
-    return vectors.where(chance * vectors.count() < 2 * size).orderBy(chance, "vec_id").limit(size).toArrow()
-
-
 def _with_lists(vectors: DataFrame, choose: Callable[[pa.RecordBatch], pa.Array], label: str) -> DataFrame:
     """Store the vectors with the ``lists`` that ``choose`` gives for each batch of them."""
 
@@ -120,7 +115,8 @@ class PostingIndex:
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == dimension)
-        sample = unit(_matrix(_sample(usable, sample_rows), dimension)) if count else np.ones((1, 1))
+        drawn = draw_rows(usable, "vec_id", sample_rows).toArrow()
+        sample = unit(_matrix(drawn, dimension)) if count else np.ones((1, 1))
         centroids = balanced_centroids(sample, min(max_lists, math.isqrt(count) + 1))
 
         def post(batch: pa.RecordBatch) -> pa.Array:
@@ -147,7 +143,7 @@ class PostingIndex:
 
     def tune(self, queries: DataFrame, k: int, recall: float = 0.96, sample_rows: int = 256) -> Pruning:
         """The tightest pruning that reaches ``recall`` against brute force, on a sample of the queries."""
-        sample, dimension = _sample(self._stored_queries(queries), sample_rows), self.dimension
+        sample, dimension = draw_rows(self._stored_queries(queries), "vec_id", sample_rows).toArrow(), self.dimension
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlemart.llm.arrays import per_text
-from axlemart.llm.tables import bounded_sample, stored_steps
+from axlemart.llm.tables import bounded_sample, draw_rows, stored_steps
+from axlemart.operators.sets import union_all
 from axlemart.operators.tuning import spread
+from axlemart.storage.scratch import materialize
 
 # A long text soon becomes its own dictionary. Cut into pieces, all of it is held against the learned ones.
 PIECE_BYTES = 2048
@@ -75,18 +77,29 @@ class QualityClassifier:
 
 
 def fit_classifier(
-    labelled: DataFrame, dictionary_bytes: int = 112 << 10, max_rows: int = 10_000, max_bytes: int = 24 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    dictionary_bytes: int = 112 << 10,
+    max_rows: int = 10_000,
+    max_bytes: int = 24 << 20,
 ) -> QualityClassifier:
-    """Learn from ``text`` and ``quality``, which is 1 for good and 0 for bad; other rows are ignored.
+    """Learn from the ``text`` of the documents whose ``doc_id`` has the ``quality`` 1 (good) or 0 (bad).
 
     It learns from a sample of whole, distinct texts within ``max_rows`` and ``max_bytes``, half for each
-    class. The share of good texts comes from all labelled rows. With too few of them to fit a curve,
-    every text scores that share, smoothed; with none, 0.5.
+    class. The ids are drawn first, so the corpus is scanned once and never shuffled. The share of good
+    texts comes from all labels. With too few texts to fit a curve, every text scores that share,
+    smoothed; with no label, 0.5.
+
+    Null ids, other qualities and empty texts teach nothing. A repeated label counts once, and a document
+    with both labels counts for both.
     """
-    texts = labelled.where(F.col("quality").isin(0, 1)).selectExpr("CAST(quality AS INT) AS label", "text")
-    with stored_steps(labelled.sparkSession):
-        sample = bounded_sample(texts, max_rows, max_bytes)
-        totals = dict(sample.select("label", "label_rows").distinct().collect())
+    with stored_steps(docs.sparkSession):
+        marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+        marks = materialize(marks.selectExpr("doc_id", "CAST(quality AS INT) AS label").distinct(), "marks")
+        totals = dict(marks.groupBy("label").count().collect())
+        drawn = union_all(draw_rows(marks.where(F.col("label") == each), "doc_id", max_rows // 2) for each in (0, 1))
+        texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
+        sample = bounded_sample(materialize(texts, "drawn-texts"), max_rows, max_bytes)
         calibrates = F.col("draw") % CALIBRATION_EVERY == 0
         plain = _build_dictionaries(sample.where(~calibrates), dictionary_bytes)
         measures = per_text(lambda own: pa.array(plain.measure(own).tolist()), "array<double>", "text")

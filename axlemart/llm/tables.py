@@ -31,6 +31,16 @@ def text_digest(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
+def _chance(key: str) -> Column:
+    """A number from 0 to 1 that is fixed by the key."""
+    return F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52
+
+
+def draw_rows(stored: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows of a stored table in which ``key`` is unique."""
+    return stored.where(_chance(key) * stored.count() < 2 * size).orderBy(_chance(key), key).limit(size)
+
+
 def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A stored, repeatable sample of distinct ``label`` and ``text`` pairs to fit a classifier on.
 
@@ -44,9 +54,8 @@ def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     labels = max(sizes.count(), 1)
     rows_each = max(max_rows // labels, 1)
     # Thinning first means that only a few more texts than are wanted reach the shuffle.
-    chance = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    thinned = lookup(labelled, sizes, ["label"]).where(chance * F.col("texts") < 1.5 * rows_each + 20)
-    in_order = Window.partitionBy("label").orderBy(chance, "text")
+    thinned = lookup(labelled, sizes, ["label"]).where(_chance("text") * F.col("texts") < 1.5 * rows_each + 20)
+    in_order = Window.partitionBy("label").orderBy(_chance("text"), "text")
     bytes_before = F.sum(F.octet_length("text")).over(in_order) - F.octet_length("text")
     drawn = (
         thinned.select("label", "label_rows", "text")

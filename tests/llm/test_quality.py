@@ -23,9 +23,11 @@ def test_the_curve_recovers_known_probabilities():
 
 
 def test_whole_texts_and_odd_rows_are_scored(spark):
-    rows = [(0, prose(seed, 80), 1) for seed in range(30)] + [(0, shouting(seed, 80), 0) for seed in range(30)]
-    rows += [(None, None, 1), (1, "", 0), (2, "unlabelled", None), (3, "mislabelled", 7), *rows[:5]]
-    classifier = fit_classifier(with_clashing_columns(documents(spark, rows, "quality int")))
+    rows = [(seed, prose(seed, 80), 1) for seed in range(30)]
+    rows += [(30 + seed, shouting(seed, 80), 0) for seed in range(30)]
+    rows += [(None, "no id", 1), (60, None, 1), (61, "", 0), (62, "unlabelled", None), (63, "odd", 7), *rows[:5]]
+    labelled = with_clashing_columns(documents(spark, rows, "quality int"))
+    classifier = fit_classifier(labelled, labelled)
     texts = [prose(99, 80), shouting(99, 80), prose(98, 2000) + shouting(98, 100_000), "", None]
     scores = documents(spark, list(enumerate(texts))).select(classifier.score("text")).collect()
     good, bad, good_at_first, *empty = [row[0] for row in scores]
@@ -34,8 +36,8 @@ def test_whole_texts_and_odd_rows_are_scored(spark):
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([1, 1, 1], 0.8)])
 def test_too_few_labels_give_the_smoothed_share(spark, labels, expected):
-    labelled = documents(spark, [(0, prose(seed, 9), label) for seed, label in enumerate(labels)], "quality int")
-    score = fit_classifier(labelled).score("text")
+    labelled = documents(spark, [(seed, prose(seed, 9), label) for seed, label in enumerate(labels)], "quality int")
+    score = fit_classifier(labelled, labelled).score("text")
     assert documents(spark, [(1, "any text")]).select(score).first()[0] == pytest.approx(expected)
     assert documents(spark, []).select(score).collect() == []
 
