@@ -45,12 +45,10 @@ def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     """A stored, repeatable sample of distinct ``label`` and ``text`` pairs to fit a classifier on.
 
     The labels share both bounds equally. Texts stay whole, so each label may exceed its bytes by one text.
-    Rows with a null label or an empty text are left out. ``draw`` numbers a label's sample in random order,
-    and ``label_rows`` counts the rows that it was drawn from.
+    Rows with a null label or an empty text are left out. ``draw`` numbers a label's sample in random order.
     """
     labelled = labelled.where(F.col("label").isNotNull() & (F.col("text") != "")).select("label", "text")
-    counts = F.count("*").alias("label_rows"), F.approx_count_distinct("text").alias("texts")
-    sizes = materialize(labelled.groupBy("label").agg(*counts), "labels")
+    sizes = materialize(labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("texts")), "labels")
     labels = max(sizes.count(), 1)
     rows_each = max(max_rows // labels, 1)
     # Thinning first means that only a few more texts than are wanted reach the shuffle.
@@ -58,7 +56,7 @@ def bounded_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     in_order = Window.partitionBy("label").orderBy(_chance("text"), "text")
     bytes_before = F.sum(F.octet_length("text")).over(in_order) - F.octet_length("text")
     drawn = (
-        thinned.select("label", "label_rows", "text")
+        thinned.select("label", "text")
         .distinct()
         .withColumns({"draw": F.row_number().over(in_order), "bytes_before": bytes_before})
         .where((F.col("draw") <= rows_each) & (F.col("bytes_before") < max_bytes / labels))
