@@ -172,7 +172,8 @@ def _most_frequent(vocabulary: DataFrame, tokens: int, size: int) -> pa.RecordBa
     """The top rows. At most ``128 * size`` words can pass the filter, which bounds what the last task merges."""
     likely = vocabulary.where(F.col("times") > tokens // (128 * size))
     top = likely.orderBy(F.desc("times"), "word").limit(size).toArrow()
-    return pa.record_batch([top["word"].combine_chunks().cast(pa.string()), top["times"].combine_chunks()], top.column_names)
+    words, times = (column.combine_chunks() for column in top.columns)
+    return pa.record_batch({"word": words.cast(pa.string()), "times": times})
 
 
 def _words_per_symbol(vocabulary: DataFrame, alphabet: Alphabet) -> np.ndarray:

@@ -63,7 +63,8 @@ def test_mined_rules_match_brute_force(spark):
 
 def test_a_long_repeated_url_does_not_blow_up_the_mining(spark):
     rows = [("http://spam.net/" + "/".join(prose(0, 45)), "block")] * 20 + [("http://fine.net/", "allow")] * 20
-    assert ("host:spam",) in [rule.tokens for rule in mine_rules(small_table(spark, rows, "url string, verdict string"))]
+    labelled = small_table(spark, rows, "url string, verdict string")
+    assert ("host:spam",) in [rule.tokens for rule in mine_rules(labelled)]
 
 
 def test_empty_tables_and_no_rules(spark):
