@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from axlemart.llm.arrays import per_text
 from axlemart.llm.tables import stored_steps
+from axlemart.operators.joins import lookup
+from axlemart.operators.sets import union_all
 from axlemart.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# FP-growth lists every frequent subset of a basket, so a long URL goes in as several baskets of this size.
+# FP-growth lists frequent subsets of every size. Baskets of more tokens than this are mined size by size instead.
 BASKET_TOKENS = 10
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -102,7 +104,8 @@ def mine_rules(
 
     A rule has up to ``max_tokens`` tokens. It must block at least ``min_support`` of the rows and ``min_urls``
     of them, and be right about ``min_confidence`` of its matches. One that only adds tokens to another is
-    left out. Repeated rows all count. The support bounds the number of rules at any size of table.
+    left out. Repeated rows all count, and so do all tokens of a URL, however long. The support bounds the
+    number of rules at any size of table.
     """
     with stored_steps(labelled.sparkSession):
         judged = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
@@ -110,20 +113,26 @@ def mine_rules(
         urls = materialize(urls, "labelled-urls")
         total = urls.count()
         needed = max(min_urls, math.ceil(min_support * total), 1)
-        candidates = _frequent_combinations(urls.where("blocked AND size(tokens) > 0"), needed, max_tokens)
+
+        def supported(matches: Column) -> list[tuple]:
+            """Each value of these arrays that enough blocked URLs have, with its support and its confidence."""
+            matched = urls.select("blocked", matches.alias("matches"))
+            grouped = matched.select("blocked", F.explode("matches").alias("match")).groupBy("match")
+            counts = grouped.agg(F.count_if("blocked").alias("blocks"), F.count("*")).where(F.col("blocks") >= needed)
+            return [(match, blocks / total, blocks / hits) for match, blocks, hits in counts.collect()]
+
+        rules = [MinedRule((token,), *shares) for token, *shares in supported(F.col("tokens"))]
+        inconclusive = [rule.tokens[0] for rule in rules if rule.confidence < min_confidence]
+        items = F.array_sort(F.filter("tokens", lambda token: token.isin(inconclusive)))
+        candidates = _candidates(urls.where("blocked").select(items.alias("items")), needed, max_tokens)
         index = TokenIndex(candidates)
 
-        def matches(tokens: pa.Array) -> pa.Array:
+        def held(tokens: pa.Array) -> pa.Array:
             return pa.array(map(index.matches, tokens.to_pylist()), pa.list_(pa.int32()))
 
-        matched = urls.select("blocked", per_text(matches, "array<int>", F.array_join("tokens", " ")).alias("hits"))
-        counted = matched.select("blocked", F.explode("hits").alias("number")).groupBy("number")
-        counts = counted.agg(F.count_if("blocked"), F.count("*")).collect()
-    sound = {
-        candidates[number]: MinedRule(candidates[number], blocked / total, blocked / hits)
-        for number, blocked, hits in counts
-        if blocked >= needed and blocked / hits >= min_confidence
-    }
+        numbers = per_text(held, "array<int>", F.array_join("tokens", " "))
+        rules += [MinedRule(candidates[number], *shares) for number, *shares in supported(numbers)]
+    sound = {rule.tokens: rule for rule in rules if rule.confidence >= min_confidence}
     general = [
         rule
         for tokens, rule in sound.items()
@@ -132,15 +141,36 @@ def mine_rules(
     return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
-def _frequent_combinations(urls: DataFrame, needed: int, max_tokens: int) -> list[tuple[str, ...]]:
-    starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(BASKET_TOKENS))
-    runs = F.transform(starts, lambda start: F.slice("tokens", start, BASKET_TOKENS))
-    baskets = urls.select(F.explode(runs).alias("items"))
-    count = baskets.count()
-    if count < needed:
-        return []
-    frequent = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
-    return sorted(tuple(sorted(row["items"])) for row in frequent.where(F.size("items") <= max_tokens).collect())
+def _candidates(baskets: DataFrame, needed: int, max_tokens: int) -> list[tuple[str, ...]]:
+    """Combinations of 2 to ``max_tokens`` tokens, among them every one that ``needed`` baskets hold.
+
+    Short and long baskets are mined apart (Savasere, Omiecinski and Navathe 1995). Their two thresholds
+    add up to ``needed + 1``, so a combination that stays below both is not frequent.
+    """
+    baskets, is_long = materialize(baskets, "baskets"), F.size("items") > BASKET_TOKENS
+    short, long = baskets.where(~is_long & (F.size("items") > 1)), baskets.where(is_long)
+    short_count, long_count = short.count(), long.count()
+    in_long = min(long_count, needed // 2) + 1
+    in_short = needed + 1 - in_long
+    found = list(_frequent_by_size(long, in_long, max_tokens)) if long_count >= in_long else []
+    if short_count >= in_short:
+        found.append(FPGrowth(minSupport=(in_short - 0.5) / short_count).fit(short).freqItemsets.select("items"))
+    wanted = union_all(found).where(F.size("items").between(2, max_tokens)).collect() if found else []
+    return sorted({tuple(sorted(items)) for (items,) in wanted})
+
+
+def _frequent_by_size(baskets: DataFrame, needed: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The frequent ``items`` of each size, grown from those of the size before. Equal baskets are merged first."""
+    growing = baskets.groupBy("items").count().selectExpr("items AS later", "slice(items, 1, 0) AS items", "count")
+    growing = materialize(growing, "long-baskets")
+    for _ in range(max_tokens):
+        grown = growing.selectExpr("*", "posexplode(later) AS (place, token)").selectExpr(
+            "slice(later, place + 2, size(later)) AS later", "array_append(items, token) AS items", "count"
+        )
+        totals = grown.groupBy("items").agg(F.sum("count").alias("count"))
+        frequent = materialize(totals.where(F.col("count") >= needed).select("items"), "frequent-items")
+        yield frequent
+        growing = lookup(grown, frequent, ["items"], "left_semi")
 
 
 def judge_urls(pages: DataFrame, written: Sequence[WrittenRule], mined: Sequence[MinedRule]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import duckdb
+import pytest
 
 from axlemart.llm.jobs import URL_RULES, WRITTEN_VERDICTS_SQL, filter_urls
 from axlemart.llm.urls import MinedRule, judge_urls, mine_rules, tokens_of
@@ -39,6 +40,19 @@ def test_written_rules_come_first_and_the_longest_wins(spark):
     assert_columns_survive(judged, pages)
 
 
+def rules_by_brute_force(labelled, min_support: float) -> set[MinedRule]:
+    rows = labelled.dropna(subset="verdict").select(tokens_of("url"), "verdict").collect()
+    hits, blocked = Counter(), Counter()
+    for tokens, verdict in rows:
+        subsets = [subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)]
+        hits.update(subsets)
+        blocked.update(subsets if verdict == "block" else [])
+    frequent = [tokens for tokens, count in blocked.items() if count >= min_support * len(rows)]
+    sound = {tokens for tokens in frequent if blocked[tokens] / hits[tokens] >= 0.9}
+    general = {tokens for tokens in sound if not any(set(other) < set(tokens) for other in sound)}
+    return {MinedRule(each, blocked[each] / len(rows), blocked[each] / hits[each]) for each in general}
+
+
 def test_mined_rules_match_brute_force(spark):
     chance, rows = random.Random(0), [(None, "block"), ("http://unlabelled.net/", None)]
     for _ in range(400):
@@ -48,17 +62,23 @@ def test_mined_rules_match_brute_force(spark):
         rows.append((url, "block" if chance.random() < (0.96 if bad else 0.05) else "allow"))
     labelled = small_table(spark, rows, "url string, verdict string")
 
-    hits, blocked = Counter(), Counter()
-    for tokens, verdict in labelled.dropna(subset="verdict").select(tokens_of("url"), "verdict").collect():
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)]
-        hits.update(subsets)
-        blocked.update(subsets if verdict == "block" else [])
-    sound = {tokens for tokens, count in blocked.items() if count >= 0.02 * 401 and count / hits[tokens] >= 0.9}
-    general = {tokens for tokens in sound if not any(set(other) < set(tokens) for other in sound)}
-
     mined = mine_rules(with_clashing_columns(labelled), min_support=0.02)
-    assert set(mined) == {MinedRule(each, blocked[each] / 401, blocked[each] / hits[each]) for each in general}
-    assert {("host:pills",), ("host:shop", "path:buy")} <= general
+    assert set(mined) == rules_by_brute_force(labelled, 0.02)
+    assert {("host:pills",), ("host:shop", "path:buy")} <= {rule.tokens for rule in mined}
+
+
+@pytest.mark.parametrize("long_ones", [8, 5, 4, 1])
+def test_a_rule_is_found_however_far_apart_its_tokens_lie(spark, as_if_large, long_ones):
+    filler = "/".join(map(str, range(30)))
+    rows = [(f"http://shop.net/{filler}/buy?now", "block")] * long_ones
+    rows += [("http://shop.net/buy?now", "block")] * (8 - long_ones)
+    for url in (f"shop.net/{filler}/buy", f"shop.net/{filler}?now", f"news.net/{filler}/buy?now"):
+        rows += [(f"http://{url}", "allow")] * 8
+    labelled = small_table(spark, rows, "url string, verdict string")
+
+    mined = mine_rules(labelled, min_support=0.25)
+    assert mined == [MinedRule(("host:shop", "path:buy", "query:now"), 0.25, 1.0)]
+    assert set(mined) == rules_by_brute_force(labelled, 0.25)
 
 
 def test_a_long_repeated_url_does_not_blow_up_the_mining(spark):
