@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +11,17 @@ from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import merge_versions, recompute_groups
 from axlemart.operators.star import aggregate
 from axlemart.storage import paths
+from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import FACT_COMPLAINTS, VEHICLE
 
 _GROUP = (*VEHICLE, "component")
 _VALUES = ("complaint_id", *_GROUP, "injuries", "deaths")
 
 
+def _add_up(records: DataFrame) -> DataFrame:
+    return aggregate(records, _GROUP, FACT_COMPLAINTS.measures)
+
+
 class ComplaintTotals:
     """Totals per vehicle and component in which each record counts once, in its latest version."""
 
@@ -26,27 +29,53 @@ class ComplaintTotals:
         self._records = KeyedTable(spark, paths.join(folder, "records"), ["record_id"])
         self._totals = KeyedTable(spark, paths.join(folder, "totals"), _GROUP)
 
+    def next_batch(self) -> int:
+        """The number under which to merge a new delivery.
+
+        A delivery that was stopped between its records and its totals is completed first.
+        """
+        batch = self._records.next_batch()
+        if self._totals.next_batch() < batch:
+            self._totals.replace(batch - 1, _add_up(self._records.read()))
+        return batch
+
     def merge(self, batch: int, details: DataFrame) -> None:
         """Apply a delivery. Only the groups that a record joins or leaves are written."""
         latest_first = [F.desc_nulls_last("date_added"), *ascending(_VALUES)]
         versions = details.select("record_id", "date_added", *_VALUES)
         touched = merge_versions(self._records, batch, versions, latest_first)
-        add_up = partial(aggregate, keys=_GROUP, measures=FACT_COMPLAINTS.measures)
-        recompute_groups(self._totals, batch, touched, self._records.read(before=batch + 1), add_up)
+        recompute_groups(self._totals, batch, touched, self._records.read(before=batch + 1), _add_up)
 
     def current(self) -> DataFrame:
         """The stored totals."""
         return self._totals.read()
 
 
+def _with_partitions(details: DataFrame, load: int) -> DataFrame:
+    return details.withColumns({"month_start": month_start("date_received"), "load_number": F.lit(load)})
+
+
 def load_by_month(details: DataFrame, folder: str, load: int) -> DataFrame:
     """Add a load to a table partitioned by month of receipt, and return the whole table.
 
     Within a month each load has a folder of its own. So no earlier file is rewritten, and a load that runs
     again replaces only itself.
     """
-    rows = details.withColumns({"month_start": month_start("date_received"), "load_number": F.lit(load)})
+    rows = _with_partitions(details, load)
     # Rebalancing gives few files per month, yet splits a month that is too large for one task.
     writer = rows.hint("rebalance", "month_start").write.partitionBy("month_start", "load_number")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def backfill_by_month(details: DataFrame, folder: str) -> DataFrame:
+    """Add the rows that an existing table lacks as its next load, and return the whole table.
+
+    Equal rows are matched one for one, and only against the months that ``details`` has rows for.
+    """
+    rows = _with_partitions(details, 0)
+    stored, month = rows.sparkSession.read.schema(rows.schema).parquet(folder), F.col("month_start")
+    months = {first_day for (first_day,) in rows.select(month).distinct().collect()}  # bounded by the calendar
+    affected = stored.where(month.isin(months - {None}) | (month.isNull() & (None in months)))
+    missing = materialize(details.exceptAll(affected.select(*details.columns)), "missing")
+    return load_by_month(missing, folder, (stored.agg(F.max("load_number")).first()[0] or 1) + 1)

@@ -1,4 +1,8 @@
-"""Entry points that build the incremental tables from history, delivery by delivery."""
+"""Entry points that build the incremental tables from history, delivery by delivery.
+
+Those that merge go on from what the output folder holds. So the data folder may have the whole history
+again, or only what is new.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlemart.concurrency import for_each, together
-from axlemart.incremental.complaints import ComplaintTotals, load_by_month
+from axlemart.incremental.complaints import ComplaintTotals, backfill_by_month, load_by_month
 from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import extend_dimension
 from axlemart.incremental.stations import StationList, station_versions, status_periods, status_transitions
@@ -16,6 +20,7 @@ from axlemart.operators.sets import union_all
 from axlemart.operators.star import build_star
 from axlemart.operators.star_diff import diff_stars
 from axlemart.plans.stages import publish
+from axlemart.storage import paths
 from axlemart.storage.layer import Layer
 from axlemart.storage.releases import Releases
 from axlemart.storage.scratch import materialize, output_folder
@@ -37,10 +42,8 @@ def upsert_stations(spark: SparkSession, data_dir: str, cutoff: date = MID_YEAR)
     """Store the station list, then merge the weekly pulls into it: those before the cutoff, and the rest."""
     mart = Mart(spark, data_dir)
     stations = StationList(spark, output_folder(spark, "station_list"))
-    for batch, raw in enumerate(
-        [mart.raw(STATIONS), *_deliveries(mart.raw(STATION_UPDATES), "fetched_at", cutoff)]
-    ):
-        stations.merge(batch, raw)
+    for raw in [mart.raw(STATIONS), *_deliveries(mart.raw(STATION_UPDATES), "fetched_at", cutoff)]:
+        stations.merge(stations.next_batch(), raw)
     return stations.current()
 
 
@@ -71,7 +74,7 @@ def extend_dim_vehicle(spark: SparkSession, data_dir: str, cutoff: date = NEW_YE
     if table.last_batch() is None:
         known = _deliveries(complaints, "date_added", cutoff, undated_first=False)[0]
         extend_dimension(table, 1, DIM_VEHICLE, [known, ratings])
-    extend_dimension(table, table.last_batch() + 1, DIM_VEHICLE, [complaints, ratings])
+    extend_dimension(table, table.next_batch(), DIM_VEHICLE, [complaints, ratings])
     return table.read()
 
 
@@ -79,25 +82,28 @@ def merge_fact_complaints(spark: SparkSession, data_dir: str, cutoff: date = NEW
     """Store the complaint totals at the cutoff, then merge the later records and corrections."""
     totals = ComplaintTotals(spark, output_folder(spark, "complaint_totals"))
     details = Mart(spark, data_dir).complaint_details(repeats_ok=True)
-    for batch, delivery in enumerate(_deliveries(details, "date_added", cutoff), 1):
-        totals.merge(batch, delivery)
+    for delivery in _deliveries(details, "date_added", cutoff):
+        totals.merge(totals.next_batch(), delivery)
     return totals.current()
 
 
 def backfill_complaint_months(spark: SparkSession, data_dir: str, cutoff: date = MID_YEAR) -> DataFrame:
-    """Store complaints by month, add those that came after the cutoff, and count what each month got."""
+    """Store complaints by month, add those that came after the cutoff, and count what each month got.
+
+    A later run adds just the rows that are not stored yet, and they count as backfilled too.
+    """
     details = materialize(Mart(spark, data_dir).complaint_details(), "details")
     folder = output_folder(spark, "complaints_by_month")
-    first, second = _deliveries(details, "date_added", cutoff)
-    load_by_month(first, folder, 1)
-    return (
-        load_by_month(second, folder, 2)
-        .groupBy("month_start")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("load_number") == 2).alias("backfilled_rows"),
-            F.count_distinct("complaint_id").alias("distinct_complaints"),
-        )
+    if paths.exists(spark, folder):
+        table = backfill_by_month(details, folder)
+    else:
+        first, second = _deliveries(details, "date_added", cutoff)
+        load_by_month(first, folder, 1)
+        table = load_by_month(second, folder, 2)
+    return table.groupBy("month_start").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("load_number") > 1).alias("backfilled_rows"),
+        F.count_distinct("complaint_id").alias("distinct_complaints"),
     )
 
 

@@ -74,6 +74,10 @@ class KeyedTable:
         parts = self._live_parts(None)
         return int(_PART_NAME.fullmatch(parts[-1])[1]) if parts else None
 
+    def next_batch(self) -> int:
+        """The number for a new batch, counting from 1. A batch that was cut short gets its number again."""
+        return (self.last_batch() or 0) + 1
+
     def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Store rows, one per key, and return them as stored.
 

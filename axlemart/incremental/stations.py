@@ -48,6 +48,10 @@ class StationList:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, ["id"])
 
+    def next_batch(self) -> int:
+        """The number under which to merge new pulls."""
+        return self._table.next_batch()
+
     def merge(self, batch: int, raw: DataFrame) -> None:
         """Apply the initial list, or any number of pulls."""
         versions = station_versions(raw).drop("access_code")

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from axlemart.incremental.complaints import ComplaintTotals, load_by_month
-from axlemart.incremental.jobs import extend_dim_vehicle
+from axlemart.incremental.jobs import (
+    backfill_complaint_months,
+    extend_dim_vehicle,
+    merge_fact_complaints,
+    upsert_stations,
+)
 from axlemart.incremental.keyed import KeyedTable
 from axlemart.incremental.merging import extend_dimension
 from axlemart.incremental.stations import StationList, station_versions, status_periods
@@ -77,6 +83,15 @@ def test_a_correction_leaves_no_trace_of_what_it_replaces(spark, tmp_path):
         assert_same_rows(totals.current(), [("VELMORA", "TARN", 2019, "BRAKES", 3, 4.0, 0.0)])
 
 
+def test_a_delivery_that_stopped_before_its_totals_is_completed(spark, tmp_path):
+    totals = ComplaintTotals(spark, str(tmp_path))
+    totals.merge(totals.next_batch(), details(spark, complaint(1)))
+    with patch("axlemart.incremental.complaints.recompute_groups", side_effect=OSError), pytest.raises(OSError):
+        totals.merge(totals.next_batch(), details(spark, complaint(1, component="Seats", date_added="20240301")))
+    totals.merge(totals.next_batch(), details(spark, complaint(2, component="Tires")))
+    assert_same_rows(totals.current().select("component", "complaint_count"), [("SEATS", 1), ("TIRES", 1)])
+
+
 def test_new_members_never_renumber_stored_ones(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), [DIM_VEHICLE.key])
     for load, models in [(1, "DB"), (2, "CBA"), (2, "CBA"), (3, "AD")]:
@@ -117,3 +132,35 @@ def test_a_later_run_with_a_vehicle_that_sorts_first_changes_no_key(spark, confi
         raw.write("complaints", raw_frame(spark, "complaints", delivery))
         stored = extend_dim_vehicle(spark, raw.folder).select("vehicle_key", "make", "load_number")
     assert_same_rows(stored, [(1, "VELMORA", 1), (2, "ZED", 2), (3, "ABARTH", 3)])
+
+
+def test_a_later_run_merges_its_pulls_into_the_stored_list(spark, configure, tmp_path):
+    configure({OUTPUT_SETTING: str(tmp_path / "output")})
+    raw = Layer(spark, str(tmp_path))
+    raw.write("fuel_stations", raw_frame(spark, "fuel_stations", [{"id": 1, "status_code": "E"}]))
+    for pulls in ([version(1, "X", 3, 4), version(2, "P", 3, 4)], [version(1, "E", 2, 8), version(3, "E", 7, 8)]):
+        raw.write("station_updates", raw_frame(spark, "station_updates", pulls))
+        stations = upsert_stations(spark, raw.folder)
+    assert_same_rows(stations.select("id", "status_code"), [(2, "P"), (3, "E")])
+
+
+def test_a_later_run_merges_its_complaints_into_the_stored_totals(spark, configure, tmp_path):
+    configure({OUTPUT_SETTING: str(tmp_path / "output")})
+    raw = Layer(spark, str(tmp_path))
+    for delivery in ([complaint(1), complaint(2)], [complaint(2, component="Seats", date_added="20240301")]):
+        raw.write("complaints", raw_frame(spark, "complaints", delivery))
+        totals = merge_fact_complaints(spark, raw.folder)
+    assert_same_rows(totals.select("component", "complaint_count"), [("BRAKES", 1), ("SEATS", 1)])
+
+
+def test_a_later_run_backfills_only_the_rows_that_are_not_stored(spark, configure, tmp_path):
+    configure({OUTPUT_SETTING: str(tmp_path / "output")})
+    late = [complaint(record, date_added="20240801") for record in (2, 3)]
+    undated = [complaint(4, date_received="soon", complaint_description=text) for text in ("one", "two")]
+    raw, files = Layer(spark, str(tmp_path)), []
+    for delivery in ([complaint(1), late[0], undated[0]], [late[1], *undated], [late[1], *undated]):
+        raw.write("complaints", raw_frame(spark, "complaints", delivery))
+        months = backfill_complaint_months(spark, raw.folder)
+        files.append(set((tmp_path / "output").rglob("*.parquet")))
+    assert_same_rows(months, [(date(2024, 1, 1), 3, 2, 3), (None, 2, 1, 1)])
+    assert files[0] < files[1] == files[2]
