@@ -3,7 +3,7 @@
 Every vector is posted to its nearest centroid, and a vector near a boundary to a few more. A query walks
 a graph of the centroids, and probes those lists whose distance is within a ratio of the nearest one's.
 Lists meet their queries in tiles of bounded size, so neither a crowded list nor a popular one overloads
-a task.
+a task. A group of equal vectors enters the tiles only with the few ids that can win its ties.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from axlemart.llm.arrays import bounds_of, lists
 from axlemart.llm.centroids import BLOCK_ROWS, CentroidGraph, balanced_centroids, nearest, unit
 from axlemart.llm.tables import draw_rows
+from axlemart.operators.tuning import before_fan_out
 from axlemart.storage.scratch import materialize
 
 # A tile has about this many postings, and as many queries, at most.
@@ -92,6 +93,16 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
+def _contenders(postings: DataFrame, k: int) -> DataFrame:
+    """The postings that can be among some query's ``k`` nearest.
+
+    Equal vectors tie, so only their ``k`` smallest ids can rank, and one more if the query is among those.
+    Spark applies that limit before the shuffle too, so a large group never meets in one task.
+    """
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return postings.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
 class PostingIndex:
     """An index of every usable ``vec_id`` and ``embedding`` of a table.
 
@@ -99,8 +110,9 @@ class PostingIndex:
     of the most common length. Of several rows with one id, the least vector counts.
 
     About the square root of their number, up to ``max_lists``, are fitted as centroids on a sample of
-    ``sample_rows``. A vector is posted to up to ``replicas`` lists within ``boundary_ratio`` of its nearest,
-    but not to one that is nearer to an already chosen centroid than to the vector.
+    ``sample_rows``, in which copies count once. A vector is posted to up to ``replicas`` lists within
+    ``boundary_ratio`` of its nearest, but not to one that is nearer to an already chosen centroid than to
+    the vector.
     """
 
     def __init__(
@@ -117,7 +129,8 @@ class PostingIndex:
         usable = usable.where(F.size("embedding") == dimension)
         drawn = draw_rows(usable, "vec_id", sample_rows).toArrow()
         sample = unit(_matrix(drawn, dimension)) if count else np.ones((1, 1))
-        centroids = balanced_centroids(sample, min(max_lists, math.isqrt(count) + 1))
+        distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+        centroids = balanced_centroids(distinct, min(max_lists, math.isqrt(count) + 1))
 
         def post(batch: pa.RecordBatch) -> pa.Array:
             near, distances = nearest(unit(_matrix(batch, dimension)), centroids, replicas)
@@ -130,7 +143,6 @@ class PostingIndex:
 
         self.dimension, self.graph = dimension, CentroidGraph(centroids)
         self.postings = _with_lists(usable, post, "postings")
-        self.list_sizes, self._home_sizes = self._count_by_list(self.postings)
 
     def _count_by_list(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Per list, how many rows name it, and how many name it first."""
@@ -171,7 +183,9 @@ class PostingIndex:
         A query never finds its own id, and ties go to the smaller id. However tight the pruning, enough
         lists are probed to fill ``k`` places if the index can.
         """
-        graph, dimension, home_sizes = self.graph, self.dimension, self._home_sizes
+        graph, dimension = self.graph, self.dimension
+        contenders = materialize(_contenders(self.postings, k), "contenders")
+        list_sizes, home_sizes = self._count_by_list(contenders)
 
         def probe(batch: pa.RecordBatch) -> pa.Array:
             chosen = []
@@ -185,10 +199,11 @@ class PostingIndex:
         def compare(asking: pa.Table, posted: pa.Table) -> pa.Table:
             return _best_matches(asking, posted, dimension, k)
 
-        probes = _with_lists(self._stored_queries(queries), probe, "probes")
-        shards, lanes = _tiles_of(self.list_sizes), _tiles_of(self._count_by_list(probes)[0])
+        # Queries are few bytes but much work each, so their stored size would call for too few tasks.
+        probes = _with_lists(before_fan_out(self._stored_queries(queries)), probe, "probes")
+        shards, lanes = _tiles_of(list_sizes), _tiles_of(self._count_by_list(probes)[0])
         asking = _dealt(probes, "lane", lanes, "shard", shards).groupBy("list", "shard", "lane")
-        posted = _dealt(self.postings, "shard", shards, "lane", lanes).groupBy("list", "shard", "lane")
+        posted = _dealt(contenders, "shard", shards, "lane", lanes).groupBy("list", "shard", "lane")
         return _ranked(asking.cogroup(posted).applyInArrow(compare, _MATCH), k)
 
 
