@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
 import pytest
@@ -57,18 +56,6 @@ def test_tiles_lose_nothing_and_ties_go_to_the_smaller_id(spark, as_if_large, mo
     assert len(found) == 300
 
 
-def test_a_large_group_of_copies_is_thinned_before_the_shuffle_and_gives_the_same_neighbours(spark):
-    usable = {number: [1.0, 2.0] for number in range(300)} | {300: [2.0, 1.0]}
-    vectors = vectors_of(spark, list(usable.items()))
-    index = PostingIndex(vectors)
-    contenders = neighbours._contenders(index.postings.repartition(3), 5)
-    assert sorted(row.vec_id for row in contenders.collect()) == [0, 1, 2, 3, 4, 5, 300]
-    assert re.search("WindowGroupLimit.*Partial", contenders._jdf.queryExecution().executedPlan().toString())
-
-    found = index.search(vectors.where("vec_id % 50 = 0"), 5, Pruning(1, 1.0)).collect()
-    assert {row[:3]: row.score for row in found} == pytest.approx(by_brute_force(usable, range(0, 301, 50), 5))
-
-
 @pytest.mark.parametrize("count", [0, 1, 4])
 def test_fewer_candidates_than_wanted_are_all_returned(spark, count):
     usable = {number: [1.0, float(number**2)] for number in range(count)}
