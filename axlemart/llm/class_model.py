@@ -3,8 +3,8 @@
 A word's probability is that of its class after the class before, times that of the word in its class.
 Both are smoothed by adding one. Exchange clustering places each common word on its own. Rarer words
 have too few contexts for that, so they are placed together with the words that end like them, which
-also gives unseen words a class. Every word keeps its own count, in a table that is joined, never
-collected.
+also gives unseen words a class. Every word keeps its own count and its class in a table that is joined,
+never collected.
 """
 
 from __future__ import annotations
@@ -18,25 +18,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlemart.llm.arrays import SLICE_BYTES, bounds_of, in_slices, lists, mix, per_text, utf8
-from axlemart.llm.exchange import cluster_symbols, code_type
+from axlemart.llm.arrays import SLICE_BYTES, bounds_of, expand, in_slices, lists, mix, per_text, utf8
+from axlemart.llm.exchange import BOUNDARY, cluster_symbols, code_type, packed
 from axlemart.llm.tables import stored_steps
 from axlemart.operators.joins import lookup
+from axlemart.operators.ordering import number_rows
 from axlemart.operators.tuning import spread
 from axlemart.storage.scratch import materialize
 
 # The token that ends every text. No word is empty, so none can be mistaken for it.
 END = ""
 
+COMMON_TIMES = 10
 ENDING_BYTES = 3
 
-# The counts of this many words go to every task. The skewed part of the tokens is thus never joined.
+# The rows of this many words go to every task. The skewed part of the tokens is thus never joined.
 CACHED_WORDS = 1 << 17
 
 # Each slice builds a hash table of words, which pays off only over many texts.
 _SLICE_BYTES = 8 * SLICE_BYTES
 
-_PARTIAL = "n_tokens bigint, n_cached bigint, log_counts double, log_classes double, others array<string>"
+_PARTIAL = "n_tokens bigint, log_counts double, codes binary, others array<string>, places array<int>"
+
+_COMPACT = {"compression": "zstd"}
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -46,48 +50,87 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens.flatten(), bounds_of(tokens.value_lengths().to_numpy())
 
 
-@dataclass(frozen=True)
-class Alphabet:
-    """The symbols that are clustered: the end token, the common ``words``, then groups of word endings."""
-
-    words: pa.Array
-    endings: int
+def _ending_groups(words: pa.Array, groups: int) -> np.ndarray:
+    """The group that each word's last bytes put it in."""
+    data, bounds = utf8(words)
+    data, ending = np.append(data, np.uint8(0)), np.zeros(len(words), np.uint64)
+    for back in range(1, ENDING_BYTES + 1):
+        ending = ending << 8 | data[np.maximum(bounds[1:] - back, bounds[:-1])]
+    return (mix(ending) % groups).view(np.int64)
 
-    def __len__(self) -> int:
-        return len(self.words) + self.endings
 
-    def symbols(self, tokens: pa.Array) -> np.ndarray:
-        """The symbol of each token."""
-        symbols = pc.index_in(tokens, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        rare, (data, bounds) = np.flatnonzero(symbols < 0), utf8(tokens)
-        ending = np.zeros(len(rare), np.uint64)
-        for back in range(1, ENDING_BYTES + 1):
-            ending = ending << 8 | data[np.maximum(bounds[rare + 1] - back, bounds[rare])]
-        symbols[rare] = len(self.words) + (mix(ending) % self.endings).view(np.int64)
-        return symbols
+def _encode(docs: DataFrame, words: DataFrame, tokens: int, endings: np.ndarray) -> DataFrame:
+    """Replace each ``text`` by the packed codes of its tokens. Adds ``n_tokens``, ``n_known`` and ``log_counts``.
 
-    def pack(self, texts: pa.Array) -> pa.Array:
-        """The symbols of each text, as one binary value."""
-        tokens, bounds = _tokens(texts)
-        codes = self.symbols(tokens).astype(code_type(len(self)))
-        offsets = (bounds * codes.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(codes)])
+    ``words`` is a stored table of ``word``, ``times`` and ``code`` from a corpus of so many ``tokens``. Its
+    most frequent rows go to every task, and the others are joined. A word that it lacks takes the code of
+    its group from ``endings``, whose type all codes have.
+    """
+    cached = _most_frequent(words, tokens, CACHED_WORDS)
+
+    def encode_cached(texts: pa.Array) -> pa.Array:
+        own, bounds = _tokens(texts)
+        found = pc.index_in(own, cached["word"])
+        times, codes = (cached[name].take(found).fill_null(0).to_numpy() for name in ("times", "code"))
+        codes, missing = codes.astype(endings.dtype), np.flatnonzero(times == 0)
+        others, other_bounds = own.take(missing), np.searchsorted(missing, bounds)
+        codes[missing] = endings[_ending_groups(others, len(endings))]
+        codes[bounds[1:] - 1] = BOUNDARY
+        places = missing - np.repeat(bounds[:-1], np.diff(other_bounds))
+        columns = {
+            "n_tokens": np.diff(bounds),
+            "log_counts": np.add.reduceat(np.log10(times + 1), bounds[:-1]),
+            "codes": packed(codes, bounds),
+            "others": lists(others, other_bounds),
+            "places": lists(places.astype(np.int32), other_bounds),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    def fill_in(texts: pa.Array, patches: pa.Array) -> pa.Array:
+        data, bounds = utf8(texts)
+        codes, bounds = data.view(endings.dtype).copy(), bounds // endings.itemsize
+        text, _ = expand(patches.value_lengths().fill_null(0).to_numpy())
+        place, code = np.divmod(patches.flatten().to_numpy(), 2**32)
+        codes[bounds[text] + place] = code
+        return packed(codes, bounds)
+
+    kept = [name for name in docs.columns if name != "text"]
+    sums = per_text(encode_cached, _PARTIAL, "text", _SLICE_BYTES).alias("sums")
+    partial = docs.select(*kept, sums).select(*kept, "sums.*").withColumn("row", F.monotonically_increasing_id())
+    partial = materialize(partial, "partial-codes", _COMPACT)
+    others = partial.select("row", F.inline(F.arrays_zip("others", "places")).alias("word", "place"))
+    joined = (
+        lookup(others, words, ["word"], "inner")
+        .groupBy("row")
+        .agg(
+            F.count("*").alias("n_joined"),
+            F.sum(F.log10(F.col("times") + 1)).alias("log_joined"),
+            F.collect_list(F.shiftleft(F.col("place").cast("long"), 32) + F.col("code")).alias("patches"),
+        )
+    )
+    # Both sides grow with the corpus, and are far larger than their compressed sizes suggest.
+    return partial.join(joined.hint("merge"), "row", "left").select(
+        *kept,
+        F.arrow_udf(fill_in, "binary")("codes", "patches").alias("text"),
+        "n_tokens",
+        F.expr("n_tokens - size(places) + coalesce(n_joined, 0) AS n_known"),
+        F.expr("log_counts + coalesce(log_joined, 0) AS log_counts"),
+    )
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """The counts and classes learned from a corpus.
 
-    ``vocabulary`` holds the ``times`` of each ``word``, and ``cached`` its most frequent rows. ``log_steps``
-    is the log10 probability of one class after another, less that of the second class's smoothed size.
+    ``vocabulary`` holds the ``times`` and the ``class`` of each ``word``, and ``ending_classes`` the class of
+    each group of endings. ``log_steps`` is the log10 probability of one class after another, less that of
+    the second class's smoothed size.
     """
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
-    cached: pa.RecordBatch
-    alphabet: Alphabet
-    classes: np.ndarray
+    ending_classes: np.ndarray
     log_steps: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -96,51 +139,34 @@ class ClassModel:
         Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, the log10 probabilities ``base_score``
         (add-one unigrams) and ``score`` (this model), and ``perplexity``. Repeated rows are each scored.
         """
-        cached, alphabet, classes, log_steps = self.cached, self.alphabet, self.classes, self.log_steps
-
-        def score_cached(texts: pa.Array) -> pa.Array:
-            tokens, bounds = _tokens(texts)
-            times = cached["times"].take(pc.index_in(tokens, cached["word"])).fill_null(0).to_numpy()
-            own_class = classes[alphabet.symbols(tokens)]
-            n_cached = np.add.reduceat(times > 0, bounds[:-1])
-            columns = {
-                "n_tokens": np.diff(bounds),
-                "n_cached": n_cached,
-                "log_counts": np.add.reduceat(np.log10(times + 1), bounds[:-1]),
-                "log_classes": np.add.reduceat(log_steps[np.roll(own_class, 1), own_class], bounds[:-1]),
-                "others": lists(tokens.filter(times == 0), bounds - bounds_of(n_cached)),
-            }
-            return pa.record_batch(columns).to_struct_array()
+        class_type, log_steps = self.ending_classes.dtype, self.log_steps
+
+        def log_classes(texts: pa.Array) -> pa.Array:
+            data, bounds = utf8(texts)
+            own = data.view(class_type)
+            return pa.array(np.add.reduceat(log_steps[np.roll(own, 1), own], bounds[:-1] // own.itemsize))
 
         with stored_steps(docs.sparkSession) as keep:
-            sums = per_text(score_cached, _PARTIAL, "text", _SLICE_BYTES).alias("sums")
-            partial = spread(docs.select("doc_id", "text")).select("doc_id", sums).select("doc_id", "sums.*")
-            partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-            joined = (
-                lookup(partial.select("row", F.explode("others").alias("word")), self.vocabulary, ["word"], "inner")
-                .groupBy("row")
-                .agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("times") + 1)).alias("log_joined"))
-            )
-            log_counts = F.col("log_counts") + F.coalesce("log_joined", F.lit(0.0))
-            scores = partial.join(joined, "row", "left").select(
+            words = self.vocabulary.withColumnRenamed("class", "code")
+            encoded = _encode(spread(docs.select("doc_id", "text")), words, self.tokens, self.ending_classes)
+            log_counts = F.col("log_counts")
+            scores = encoded.select(
                 "doc_id",
                 "n_tokens",
-                (F.col("n_cached") + F.coalesce("n_joined", F.lit(0))).alias("n_known"),
+                "n_known",
                 F.lit(self.tokens).cast("long").alias("train_tokens"),
                 (log_counts - F.col("n_tokens") * F.log10(F.lit(self.tokens + self.distinct + 1))).alias("base_score"),
-                (log_counts + F.col("log_classes")).alias("score"),
+                (log_counts + per_text(log_classes, "double", "text")).alias("score"),
             )
             return keep(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")), "scores")
 
 
-def fit_class_model(
-    docs: DataFrame, classes: int = 64, passes: int = 8, common_words: int = 16_384, endings: int = 4096
-) -> ClassModel:
+def fit_class_model(docs: DataFrame, classes: int = 64, passes: int = 8, endings: int = 4096) -> ClassModel:
     """Learn from every ``text`` of ``docs``. Words end at ASCII white space, and A to Z count as a to z.
 
-    Up to ``common_words`` words that occur at least ten times are clustered singly, and all others in
-    ``endings`` groups. Each group reserves one count for an unseen word. An empty table gives a model
-    to which every word is unseen.
+    Every word that occurs at least ten times is clustered singly, and all others in ``endings`` groups.
+    Each group reserves one count for an unseen word. An empty table gives a model to which every word is
+    unseen.
     """
     if classes < 2 or endings < 1:
         raise ValueError("The model needs two classes and one group of endings at least")
@@ -152,34 +178,47 @@ def fit_class_model(
     texts = spread(docs.select("text"))
     with stored_steps(docs.sparkSession) as keep:
         partial = texts.mapInArrow(count_words, "word string, times bigint")
-        vocabulary = keep(partial.groupBy("word").agg(F.sum("times").alias("times")), "vocabulary")
-        tokens, distinct = vocabulary.selectExpr("coalesce(sum(times), 0)", "count(*)").first()
-        cached = _most_frequent(vocabulary, tokens, max(CACHED_WORDS, common_words))
-        common = cached.filter((pc.field("times") >= 10) & (pc.field("word") != END))["word"][:common_words]
-        alphabet = Alphabet(pa.concat_arrays([pa.array([END]), common]), endings)
-
-        packed = texts.select(per_text(alphabet.pack, "binary", "text", _SLICE_BYTES).alias("text"))
-        assigned, pairs = cluster_symbols(materialize(packed, "symbols"), len(alphabet), classes, passes)
+        counts = materialize(partial.groupBy("word").agg(F.sum("times").alias("times")), "word-counts")
+        is_common = (F.col("times") >= COMMON_TIMES) & (F.col("word") != END)
+        totals = F.expr("coalesce(sum(times), 0)"), F.count("*"), F.count_if(is_common)
+        tokens, distinct, n_common = counts.agg(*totals).first()
+
+        # The symbols are the end token, the common words by falling count, and then the groups of endings.
+        symbols = 1 + n_common + endings
+        ending_symbols = np.arange(symbols - endings, symbols, dtype=code_type(symbols))
+        ranked = number_rows(counts.where(is_common).withColumn("rarity", -F.col("times")), ["rarity", "word"], "code")
+        common = materialize(ranked.select("word", "times", "code"), "common-words")
+        with stored_steps(docs.sparkSession) as keep_symbols:
+            sequences = keep_symbols(_encode(texts, common, tokens, ending_symbols).select("text"), "symbols")
+        assigned, pairs = cluster_symbols(sequences, symbols, classes, passes)
+
+        def class_of(words: pa.Array, codes: pa.Array) -> pa.Array:
+            by_ending = pa.array(ending_symbols[_ending_groups(words, endings)], pa.int64())
+            return pa.array(assigned[pc.coalesce(codes, by_ending).to_numpy()], pa.int32())
+
+        rest = counts.where(~is_common).withColumn("code", F.when(F.col("word") == END, BOUNDARY))
+        own_class = F.arrow_udf(class_of, "int")("word", "code").alias("class")
+        vocabulary = keep(common.unionByName(rest).select("word", "times", own_class), "vocabulary")
         # Adding one to each word of a class, seen or reserved, adds their number to the class's size.
-        sizes = pairs.sum(axis=0) + np.bincount(assigned, _words_per_symbol(vocabulary, alphabet), classes)
+        sizes = pairs.sum(axis=0) + _words_per_class(vocabulary, assigned[ending_symbols], classes)
     smoothed = (pairs + 1) * (sizes > 0)
     steps = smoothed / smoothed.sum(axis=1, keepdims=True) / np.maximum(sizes, 1)
     log_steps = np.log10(steps, where=steps > 0, out=np.full(steps.shape, -np.inf))
-    return ClassModel(vocabulary, tokens, distinct, cached, alphabet, assigned, log_steps)
+    return ClassModel(vocabulary, tokens, distinct, assigned[ending_symbols], log_steps)
 
 
 def _most_frequent(vocabulary: DataFrame, tokens: int, size: int) -> pa.RecordBatch:
     """The top rows. At most ``128 * size`` words can pass the filter, which bounds what the last task merges."""
     likely = vocabulary.where(F.col("times") > tokens // (128 * size))
     top = likely.orderBy(F.desc("times"), "word").limit(size).toArrow()
-    words, times = (column.combine_chunks() for column in top.columns)
-    return pa.record_batch({"word": words.cast(pa.string()), "times": times})
+    words, times, codes = (top[name].combine_chunks() for name in ("word", "times", "code"))
+    return pa.record_batch({"word": words.cast(pa.string()), "times": times, "code": codes})
 
 
-def _words_per_symbol(vocabulary: DataFrame, alphabet: Alphabet) -> np.ndarray:
-    """How many words each symbol stands for, with one unseen word in every group of endings."""
-    symbol = per_text(lambda words: pa.array(alphabet.symbols(words)), "bigint", "word", 4 * _SLICE_BYTES)
-    seen = vocabulary.select(symbol.alias("symbol")).groupBy("symbol").count().toArrow()
-    words = np.bincount(seen["symbol"].to_numpy(), seen["count"].to_numpy(), len(alphabet)) + 1
-    words[: len(alphabet.words)] = 1
+def _words_per_class(vocabulary: DataFrame, ending_classes: np.ndarray, classes: int) -> np.ndarray:
+    """How many words each class has, with one unseen word in every group of endings."""
+    words = np.bincount(ending_classes, minlength=classes)
+    for own, seen in vocabulary.groupBy("class").count().collect():
+        words[own] += seen
+    words[BOUNDARY] = 1
     return words

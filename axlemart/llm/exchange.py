@@ -7,6 +7,7 @@ so only every other symbol takes its turn in a pass, which keeps neighbours from
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,10 @@ from axlemart.llm.arrays import SLICE_BYTES, in_slices, utf8
 # This symbol ends every sequence, and stands before the first. It is alone in the class of this number.
 BOUNDARY = 0
 
-SYMBOLS_PER_TASK = 512
+# The symbols are dealt into as many shares as it takes to keep each one's counts this small.
+SYMBOLS_PER_SHARE = 8192
+
+_MOVED_AT_ONCE = 512
 
 
 def code_type(symbols: int) -> np.dtype:
@@ -26,6 +30,12 @@ def code_type(symbols: int) -> np.dtype:
     return np.min_scalar_type(symbols).newbyteorder("<")
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between consecutive bounds, as one binary value each."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -35,21 +45,43 @@ def likelihood(pairs: np.ndarray) -> float:
     return float(_n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum())
 
 
-def best_class(pairs: np.ndarray, own: int, before: np.ndarray, after: np.ndarray, doubled: int) -> int:
-    """Where a symbol of class ``own`` does best, given its neighbours' classes and how often it follows itself."""
-    itself = doubled * (np.arange(len(pairs)) == own)
-    before, after, times = before - itself, after - itself, after.sum()
-    rest, totals = pairs.astype(float), pairs.sum(axis=1)
-    rest[own] -= after + itself
-    rest[:, own] -= before
-    totals[own] -= times
-    base, diagonal = _n_log_n(rest), rest.diagonal()
-    in_row, in_column = _n_log_n(rest + after) - base, _n_log_n(rest + before[:, None]) - base
-    gain = in_row.sum(axis=1) - in_row.diagonal() + in_column.sum(axis=0) - in_column.diagonal()
-    gain += _n_log_n(diagonal + before + after + doubled) - base.diagonal()
-    gain -= 2 * (_n_log_n(totals + times) - _n_log_n(totals))
-    gain[BOUNDARY] = -np.inf
-    return int(gain.argmax()) if gain.max() > gain[own] else own
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _row_gains(pairs: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Per symbol and class, what the class's row of ``pairs`` gains off the diagonal if the symbol joins it."""
+    each = np.arange(len(own))
+    gains = _growth(pairs.T[own] - before, after[each, own][:, None])
+    gains[each, own] = 0
+    symbol, other = np.nonzero(after * (np.arange(len(pairs)) != own[:, None]))
+    times, cell = after[symbol, other], np.arange(len(symbol))
+    # Most counts are small, so many symbols add the same count to the same column.
+    kinds, kind = np.unique(times * len(pairs) + other, return_inverse=True)
+    grown = _growth(pairs.T[kinds % len(pairs)], kinds[:, None] // len(pairs))[kind]
+    grown[cell, own[symbol]] = _growth(pairs[own[symbol], other] - times, times)
+    grown[cell, other] = 0
+    present, starts = np.unique(symbol, return_index=True)
+    gains[present] += np.add.reduceat(grown, starts)
+    return gains
+
+
+def best_class(
+    pairs: np.ndarray, own: np.ndarray | int, before: np.ndarray, after: np.ndarray, doubled: np.ndarray | int
+) -> np.ndarray | int:
+    """Where a symbol of class ``own`` does best, given its neighbours' classes and how often it follows itself.
+
+    Takes one symbol, or many with a row each.
+    """
+    shape, own, doubled = np.shape(own), np.atleast_1d(own), np.reshape(doubled, (-1, 1))
+    at_home, times = np.arange(len(pairs)) == own[:, None], after.sum(axis=-1, keepdims=True)
+    before, after = before - doubled * at_home, after - doubled * at_home
+    within = before + after + doubled
+    gain = _row_gains(pairs, own, before, after) + _row_gains(pairs.T, own, after, before)
+    gain += _growth(pairs.diagonal() - within * at_home, within)
+    gain -= 2 * _growth(pairs.sum(axis=1) - times * at_home, times)
+    gain[:, BOUNDARY] = -np.inf
+    return np.where(gain.max(axis=1) > gain[at_home], gain.argmax(axis=1), own).reshape(shape)[()]
 
 
 def cluster_symbols(
@@ -57,55 +89,74 @@ def cluster_symbols(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each symbol, and the counts of class bigrams, for the likeliest of all passes.
 
-    ``sequences`` is a stored table whose binary ``text`` holds symbols of ``code_type``. What reaches the
-    session's own process is bounded by ``symbols`` and ``classes``, whatever the size of the table.
+    ``sequences`` is a stored table whose binary ``text`` holds symbols of ``code_type``. The contexts are
+    counted sparsely and summed share by share. Only the classes are held whole, at one byte a symbol for
+    up to 255 classes.
     """
-    assigned = 1 + np.arange(symbols) % (classes - 1)
+    assigned = np.resize(np.arange(1, classes, dtype=code_type(classes)), symbols)
     assigned[BOUNDARY] = BOUNDARY
-    # A task's counts have a fixed size, so fewer and longer tasks shuffle less.
     sequences = sequences.coalesce(4 * sequences.sparkSession.sparkContext.defaultParallelism)
-    tried = []
-    for turn in range(passes + 1):
-        movers = np.arange(1 + turn % 2, symbols, 2) if turn < passes else np.array([1])
-        pairs, moved = _exchange(sequences, assigned, classes, movers)
-        tried.append((assigned, pairs))
-        assigned = moved
-    return max(tried, key=lambda each: likelihood(each[1]))
+    pairs = _class_pairs(sequences, assigned, classes)
+    best = assigned, pairs
+    for turn in range(passes):
+        assigned = _exchange(sequences, assigned, pairs, (1 + turn) % 2)
+        pairs = _class_pairs(sequences, assigned, classes)
+        best = max(best, (assigned, pairs), key=lambda each: likelihood(each[1]))
+    return best
 
 
-def _exchange(
-    sequences: DataFrame, assigned: np.ndarray, classes: int, movers: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class bigram counts under ``assigned``, and the classes after the ``movers`` had their turn."""
-    shares = [movers[start : start + SYMBOLS_PER_TASK] for start in range(0, len(movers), SYMBOLS_PER_TASK)]
+def _class_pairs(sequences: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
+    """The class bigram counts under ``assigned``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(classes**2, np.int64)
+        for batch in in_slices(batches):
+            second = assigned.take(utf8(batch["text"])[0].view(code_type(len(assigned)))).astype(np.int64)
+            pairs += np.bincount(np.roll(second, 1) * classes + second, minlength=len(pairs))
+        yield pa.record_batch({"pairs": [pairs.tobytes()]})
+
+    partial = (np.frombuffer(row.pairs, np.int64) for row in sequences.mapInArrow(count, "pairs binary").collect())
+    return sum(partial, np.zeros(classes**2, np.int64)).reshape(classes, classes)
+
+
+def _exchange(sequences: DataFrame, assigned: np.ndarray, pairs: np.ndarray, parity: int) -> np.ndarray:
+    """The classes after the odd or the even symbols had their turn."""
+    classes, movers = len(pairs), len(assigned[parity::2])
+    shares = max(math.ceil(movers / SYMBOLS_PER_SHARE), sequences.sparkSession.sparkContext.defaultParallelism)
+    # A share has a row per symbol: the classes before it, the classes after it, and how often it follows itself.
+    height, width = math.ceil(movers / shares), 2 * classes + 1
+    cell_type = code_type(shares * height * width)
+
+    def members(share: int) -> slice:
+        return slice(parity + 2 * share, None, 2 * shares)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Per symbol: the classes before it, the classes after it, and how often it follows itself.
-        contexts = np.zeros((len(assigned), 2 * classes + 1), np.int64)
-        cells, width = contexts.reshape(-1), contexts.shape[1]
-        for batch in in_slices(batches, 2 * SLICE_BYTES):
-            second = utf8(batch["text"])[0].view(code_type(len(assigned))).astype(np.int64)
-            first = np.roll(second, 1)
-            np.add.at(cells, second * width + assigned[first], 1)
-            np.add.at(cells, first * width + classes + assigned[second], 1)
-            np.add.at(cells, first[first == second] * width + 2 * classes, 1)
-        pairs = np.zeros((classes, classes), np.int64)
-        np.add.at(pairs, assigned, contexts[:, classes:-1])
-        for number, share in enumerate(shares):
-            yield pa.record_batch({"share": [number], "counts": [pairs.tobytes() + contexts[share].tobytes()]})
+        for batch in in_slices(batches, 16 * SLICE_BYTES):
+            codes = utf8(batch["text"])[0].view(code_type(len(assigned)))
+            place = np.flatnonzero((codes & 1 == parity) & (codes != BOUNDARY))
+            symbol, before, after = codes[place], codes[place - 1], codes.take(place + 1, mode="wrap")
+            row, share = np.divmod((symbol >> 1).astype(cell_type), shares)
+            start = (share * height + row) * width
+            seen = [start + assigned[before], start + classes + assigned[after], start[symbol == after] + 2 * classes]
+            cells, times = np.unique(np.concatenate(seen), return_counts=True)
+            bounds = np.searchsorted(cells, np.arange(shares + 1) * height * width)
+            counts = {"cells": packed(cells, bounds), "times": packed(times.astype(np.uint32), bounds)}
+            yield pa.record_batch({"share": np.arange(shares), **counts}).filter(np.diff(bounds) > 0)
 
     def move(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum(np.frombuffer(row.as_buffer(), np.int64) for batch in batches for row in batch["counts"])
-        share, pairs = shares[key[0].as_py()], counts[: classes**2].reshape(classes, classes)
-        chosen = [
-            best_class(pairs, assigned[symbol], row[:classes], row[classes:-1], row[-1]) if row.any() else own
-            for symbol, own, row in zip(share, assigned[share], counts[classes**2 :].reshape(len(share), -1))
-        ]
-        yield pa.record_batch({"share": [key[0].as_py()], "chosen": [chosen], "pairs": [pairs.reshape(-1)]})
-
-    partial = sequences.mapInArrow(count, "share bigint, counts binary")
-    decided = partial.groupBy("share").applyInArrow(move, "share bigint, chosen array<bigint>, pairs array<bigint>")
-    pairs, moved = np.zeros((classes, classes), np.int64), assigned.copy()
-    for row in decided.collect():
-        pairs, moved[shares[row.share]] = np.reshape(row.pairs, pairs.shape), row.chosen
-    return pairs, moved
+        share, counts = key[0].as_py(), np.zeros(height * width, np.int64)
+        for batch in batches:
+            cells = utf8(batch["cells"])[0].view(cell_type).astype(np.int64) - share * height * width
+            np.add.at(counts, cells, utf8(batch["times"])[0].view(np.uint32).astype(np.int64))
+        chosen = assigned[members(share)].copy()
+        for first in range(0, len(chosen), _MOVED_AT_ONCE):
+            own = chosen[first : first + _MOVED_AT_ONCE]
+            rows = counts.reshape(height, width)[first : first + len(own)]
+            own[:] = best_class(pairs, own, rows[:, :classes], rows[:, classes:-1], rows[:, -1])
+        yield pa.record_batch({"share": [share], "chosen": [chosen.tobytes()]})
+
+    partial = sequences.mapInArrow(count, "share bigint, cells binary, times binary")
+    moved = assigned.copy()
+    for row in partial.groupBy("share").applyInArrow(move, "share bigint, chosen binary").collect():
+        moved[members(row.share)] = np.frombuffer(row.chosen, assigned.dtype)
+    return moved

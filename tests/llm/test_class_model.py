@@ -42,15 +42,17 @@ def test_scores_match_brute_force(spark, as_if_large, monkeypatch):
     chance, kinds = random.Random(0), (["The", "a"], ["cat", "dog", "Öl"], ["runs", "sleeps", "sits"])
     training = [" ".join(chance.choice(kind) for kind in kinds * 3) + f"\trare{n % 9}" for n in range(60)] + [None]
     scored = ["the cat runs", "runs cat the", "unseen öl Öl\vRARE1 ", "", None, "the cat runs", "a dog sits " * 50_000]
-    model = fit_class_model(documents(spark, list(enumerate(training))), 6, 4, common_words=8, endings=3)
+    model = fit_class_model(documents(spark, list(enumerate(training))), 6, 4, endings=3)
     docs = with_clashing_columns(documents(spark, [*enumerate(scored), (None, "")]))
     nameless, *rows = model.score(docs).orderBy("doc_id").collect()
 
     tokens = [token for text in training for token in [*split_words(text), ""]]
     words = sorted({*tokens, *(word for text in scored for word in split_words(text))})
-    class_of = dict(zip(words, model.classes[model.alphabet.symbols(pa.array(words))].tolist(), strict=True))
+    by_ending = model.ending_classes[class_model._ending_groups(pa.array(words), 3)].tolist()
+    class_of = dict(zip(words, by_ending, strict=True))
+    class_of.update(model.vocabulary.where("times >= 10").select("word", "class").collect())
     counts, steps = Counter(tokens), Counter(pairwise(class_of[token] for token in ["", *tokens]))
-    sizes = Counter(class_of[token] for token in [*tokens, *counts]) + Counter(model.classes[-3:].tolist())
+    sizes = Counter(class_of[token] for token in [*tokens, *counts]) + Counter(model.ending_classes.tolist())
     leaving = {first: sum(steps[first, second] + 1 for second in sizes) for first in sizes}
     for row, text in zip(rows, scored, strict=True):
         own = [*split_words(text), ""]
@@ -62,6 +64,29 @@ def test_scores_match_brute_force(spark, as_if_large, monkeypatch):
     assert rows[0].score > rows[1].score + 1 and nameless[1:] == rows[3][1:]
 
 
+@pytest.mark.parametrize("cached_words", [100, class_model.CACHED_WORDS])
+def test_every_common_word_is_placed_by_its_own_contexts(spark, monkeypatch, cached_words):
+    monkeypatch.setattr(class_model, "CACHED_WORDS", cached_words)
+    # Made-up words, all more frequent than the two that end alike but stand in different places.
+    filler = [f"the noun{n} verb{n} now" for n in range(8500)] * 11
+    training = filler + ["the king sing now"] * 10
+    model = fit_class_model(spark.createDataFrame(pa.table({"text": training})), classes=8, passes=4)
+    rows = model.score(documents(spark, [(1, "the king sing now"), (2, "the sing king now")])).orderBy("doc_id")
+    as_seen, swapped = rows.collect()
+    assert as_seen.score > swapped.score + 1
+
+
+def test_many_symbols_move_as_each_would_alone():
+    chance = np.random.default_rng(0)
+    sequence, classes = np.append(chance.integers(0, 40, 300), 0), np.append(0, chance.integers(1, 4, 40))
+    first, (before, after) = np.roll(sequence, 1), np.zeros((2, 41, 4), np.int64)
+    np.add.at(before, (sequence, classes[first]), 1)
+    np.add.at(after, (first, classes[sequence]), 1)
+    doubled = np.bincount(sequence[first == sequence], minlength=41)
+    pairs, columns = class_pairs(sequence, classes), [each[1:] for each in (classes, before, after, doubled)]
+    assert best_class(pairs, *columns).tolist() == [best_class(pairs, *row) for row in zip(*columns, strict=True)]
+
+
 def test_a_model_of_nothing_still_gives_probabilities(spark):
     model = fit_class_model(documents(spark, []), passes=1)
     row = model.score(documents(spark, [(1, "two words")])).first()
