@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlemart.llm.arrays import expand, in_slices, mix
@@ -18,7 +18,7 @@ from axlemart.operators.joins import lookup, with_group_totals
 from axlemart.operators.tuning import spread
 from axlemart.storage.scratch import materialize
 
-_SKETCH = "doc bigint, variant int, start int, bytes int, text string, bands array<bigint>"
+_SKETCH = "doc bigint, variant int, start int, bytes int, place int, words int, text string, bands array<bigint>"
 
 
 def minhash(sets: Bags, size: int) -> np.ndarray:
@@ -33,8 +33,9 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """The byte ranges (``start``, ``stop``) to remove from each ``doc`` and ``variant`` of ``texts``.
 
-    A paragraph is a line of at least ``min_words`` words. Paragraphs are clustered by verified links, and
-    each cluster stays only in the lowest ``doc`` that has it.
+    A paragraph is a line that has a word. All are clustered by verified links, and one is a repeat if a
+    lower ``doc`` has its cluster. A repeat of ``min_words`` words is cut. Shorter ones are cut where they add
+    up to that many within an unbroken run of repeats, so a lone heading stays.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +43,7 @@ def repeated_paragraphs(
             split = pc.split_pattern(batch["text"].fill_null(""), "\n")
             lines, (row, breaks_before) = split.flatten(), expand(split.value_lengths().to_numpy())
             words = Words(lines)
-            line = np.flatnonzero(words.counts >= min_words)
+            line = np.flatnonzero(words.counts)
             first_line = line - breaks_before[line]
             start = words.text_starts[line] - words.text_starts[first_line] + breaks_before[line]
             signatures = minhash(words.shingles(shingle_words, line).unrolled(), banding.hashes)
@@ -52,6 +53,8 @@ def repeated_paragraphs(
                     "variant": batch["variant"].take(row[line]),
                     "start": start.astype(np.int32),
                     "bytes": np.diff(words.text_starts)[line].astype(np.int32),
+                    "place": (words.bounds[line] - words.bounds[first_line]).astype(np.int32),
+                    "words": words.counts[line].astype(np.int32),
                     "text": lines.take(line),
                     "bands": banding.keys(signatures, np.ones(len(line), bool)),
                 }
@@ -61,8 +64,19 @@ def repeated_paragraphs(
         sketched = spread(texts).mapInArrow(sketch, _SKETCH).withColumn("digest", text_digest())
         sketches = materialize(sketched.drop("text"), "paragraphs")
         lines = texts.select(F.explode(F.split("text", "\n")).alias("text"))
-        lines = lines.where(F.octet_length("text") >= 2 * min_words - 1).withColumn("digest", text_digest())
+        lines = lines.where("text != ''").withColumn("digest", text_digest())
         classes = similar_classes(sketches, lines, shingle_words, threshold)
         members = materialize(lookup(sketches.drop("bands"), classes, ["digest"]).drop("digest"), "members")
         later = with_group_totals(members, ["class"], F.min("doc").alias("first")).where("doc > first")
-        return keep(later.selectExpr("doc", "variant", "start", "start + bytes AS stop"), "paragraph-cuts")
+        cuts = _long_enough(later, min_words)
+        return keep(cuts.selectExpr("doc", "variant", "start", "start + bytes AS stop"), "paragraph-cuts")
+
+
+def _long_enough(repeats: DataFrame, min_words: int) -> DataFrame:
+    """The repeats that reach ``min_words`` words, alone or with the other short ones of their run."""
+    repeats = repeats.select("doc", "variant", "start", "bytes", "place", "words").distinct()
+    words, in_order = F.col("words"), Window.partitionBy("doc", "variant").orderBy("place")
+    # The paragraphs of a run all have the same number of unrepeated words before them.
+    runs = repeats.withColumn("run", F.col("place") + words - F.sum(words).over(in_order))
+    short_words = F.sum(F.when(words < min_words, words)).over(Window.partitionBy("doc", "variant", "run"))
+    return runs.withColumn("reach", F.greatest(words, short_words)).where(F.col("reach") >= min_words)

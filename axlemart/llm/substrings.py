@@ -38,10 +38,10 @@ def find_repeats(
 ) -> DataFrame:
     """The stored cuts that leave each repeated stretch only in the document of lowest id.
 
-    Two kinds of stretch of at least ``min_words`` words count. One is a paragraph linked to another by a
-    shingle similarity of ``threshold``, which MinHash banding finds with chance ``recall`` or better. The
-    other is a word-for-word repeat anywhere in the text, which is always found. Shorter stretches, such
-    as headings, recur by nature and stay. Spacing and the case of A to Z are ignored.
+    Two kinds of stretch of at least ``min_words`` words count. One is a paragraph, or a run of shorter ones,
+    each linked to another by a shingle similarity of ``threshold``, which MinHash banding finds with chance
+    ``recall`` or better. The other is a word-for-word repeat anywhere in the text, which is always found.
+    Shorter stretches, such as headings, recur by nature and stay. Spacing and the case of A to Z are ignored.
 
     Rows with one id never count as repeats of each other, and a null id ranks last.
     """

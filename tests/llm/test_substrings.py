@@ -82,6 +82,22 @@ def test_what_remains_matches_brute_force(spark, as_if_large):
         assert row.has_repeats or row.text == text
 
 
+def test_a_near_copy_made_of_short_paragraphs_is_cut(spark):
+    original, own = [prose(seed, 25) for seed in range(4)], prose(9, 30)
+    reworded = [[*words[:-1], "changed"] for words in original]
+    scattered = lines(reworded[0], prose(10, 3), reworded[1])
+    rows = [
+        (1, lines(*original)),
+        (2, lines(own, *reworded)),
+        (3, lines(reworded[3], [], reworded[1], prose(11, 5))),
+        (4, scattered),
+        (4, scattered),
+    ]
+    docs = documents(spark, rows)
+    report = repeat_report(docs, find_repeats(docs)).orderBy("doc_id").collect()
+    assert [row.text for row in report] == [lines(*original), lines(own), lines(prose(11, 5)), scattered, scattered]
+
+
 def test_odd_rows_and_other_columns(spark):
     shared, own, other = prose(1, 60), prose(2, 40), prose(3, 40)
     rows = [(1, shared), (1, shared), (2, shared), (2, own + shared), (None, shared + other), (3, ""), (4, None)]
