@@ -2,7 +2,8 @@
 
 An item that may have ``k`` edits is cut into ``k + 1`` pieces, so any match leaves one piece untouched.
 Only the surroundings of exact piece hits are searched, with the bit-parallel edit distance of Myers
-(1999). An edit inserts, deletes or replaces one word; case, spacing and punctuation are ignored.
+(1999). An edit inserts, deletes or replaces one word; case, spacing and punctuation are ignored. In
+scripts that are written without spaces, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from axlemart.operators.tuning import spread
 from axlemart.storage.scratch import materialize
 
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}]"
 
 _FILTER_BITS = 22
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")), ALPHANUMERIC)
+    plain = pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")
+    return Words(pc.utf8_lower(pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")), ALPHANUMERIC)
 
 
 def fewest_edits(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -63,7 +66,8 @@ class PieceIndex:
         words = _plain_words(items)
         self._words, self._bounds = words.hashes, words.bounds
         self._budgets = np.floor(words.counts * error_rate + 1e-9).astype(np.int64)
-        item, number = expand(np.where(words.counts >= max(min_words, 1), self._budgets + 1, 0))
+        self._budgets[words.counts < min_words] = 0
+        item, number = expand(np.where(words.counts > 0, self._budgets + 1, 0))
         start, stop = (words.counts[item] * cut // (self._budgets[item] + 1) for cut in (number, number + 1))
         hashes = words.sequences(words.bounds[item] + start, stop - start)
         order = np.argsort(hashes)
@@ -128,8 +132,9 @@ def find_leaks(
     """Per distinct contaminated text, its ``digest`` and ``leak``: the ``item_ids`` and the fewest ``edits``.
 
     An item (``item_id``, ``text``) may differ in ``error_rate`` of its words, rounded down. One of fewer
-    than ``min_words`` words, null and empty ones included, occurs by chance and matches nothing. Repeated
-    items count once. The corpus is not shuffled: it is scanned once for every ``block_bytes`` of items.
+    than ``min_words`` words must occur word for word, and one without words, null and empty ones included,
+    matches nothing. Repeated items count once. The corpus is not shuffled: it is scanned once for every
+    ``block_bytes`` of items.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1")

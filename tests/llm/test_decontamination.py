@@ -45,14 +45,14 @@ def test_pieces_miss_no_match_within_the_budget(items, texts, rate):
         (text, item, edits)
         for text, words in enumerate(texts)
         for item, pattern in enumerate(items)
-        if len(pattern) >= 2 and (edits := edits_by_table(pattern, words)) <= len(pattern) * rate
+        if pattern and (edits := edits_by_table(pattern, words)) <= (len(pattern) * rate if len(pattern) >= 2 else 0)
     ]
     assert sorted(index.matches(pa.array(map(" ".join, texts), pa.string()))) == expected
 
 
 def test_leaks_are_reported_and_dropped(spark, as_if_large):
     first, second, filler = prose(1, 20), prose(2, 100), prose(3, 30)
-    items = [(10, first), (10, first), (11, second), (12, None), (13, ""), (14, filler[:2]), (None, prose(9, 9))]
+    items = [(10, first), (10, first), (11, second), (12, None), (13, ""), (14, filler[:3:2]), (None, prose(9, 9))]
     rows = [
         (1, prose(4, 200_000) + first),
         (2, filler + edited(first, 0, 4) + filler),
@@ -77,6 +77,21 @@ def test_leaks_are_reported_and_dropped(spark, as_if_large):
     assert_columns_survive(kept, docs)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    filler = prose(3, 30)
+    items = documents(spark, [(10, filler[:2]), (11, filler[5:9]), (12, "?!")]).toDF("item_id", "text")
+    docs = documents(spark, [(1, filler), (2, edited(filler[5:9], 0, 1)), (3, "?!")])
+    report = contamination_report(docs, find_leaks(docs, items, error_rate=0.5)).collect()
+    assert {row.doc_id: (row.item_ids, row.edits) for row in report if row.contaminated} == {1: ([10, 11], 0)}
+
+
+def test_items_without_spaces_are_found_inside_a_clause():
+    # The question and the texts around it are made up for the test.
+    item = "这辆蓝色汽车每小时行驶多少公里"
+    texts = [f"请问{item}呢", f"请问{item.replace('蓝', '红')}呢", "这辆汽车很旧"]
+    assert sorted(PieceIndex(pa.array([item]), 0.2, 5).matches(pa.array(texts))) == [(0, 0, 0), (1, 0, 1)]
+
+
 def test_empty_tables(spark):
     docs, empty = documents(spark, [(1, prose(1, 20))]), documents(spark, [])
     assert drop_contaminated(docs, find_leaks(docs, empty.toDF("item_id", "text"))).count() == 1
