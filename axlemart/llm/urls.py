@@ -25,9 +25,15 @@ ALLOW, BLOCK = "allow", "block"
 # FP-growth lists frequent subsets of every size. Baskets of more tokens than this are mined size by size instead.
 BASKET_TOKENS = 10
 
+# Frequent sets up to this size are mined from the blocked URLs alone. Larger ones are grown from them.
+SEED_TOKENS = 3
+
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"\p{L}+|\p{N}+"
 
+# How many blocked and how many allowed URLs hold each sorted set of tokens.
+_Verdicts = dict[tuple[str, ...], tuple[int, int]]
+
 
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased. Else empty."""
@@ -98,14 +104,12 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_urls: int = 3,
-    max_tokens: int = 3,
 ) -> list[MinedRule]:
     """Blocking rules, strongest first, from all rows of ``url`` and ``verdict``. Other verdicts are ignored.
 
-    A rule has up to ``max_tokens`` tokens. It must block at least ``min_support`` of the rows and ``min_urls``
+    A rule has any number of tokens. It must block at least ``min_support`` of the rows and ``min_urls``
     of them, and be right about ``min_confidence`` of its matches. One that only adds tokens to another is
-    left out. Repeated rows all count, and so do all tokens of a URL, however long. The support bounds the
-    number of rules at any size of table.
+    left out. Repeated rows all count, and so do all tokens of a URL, however long.
     """
     with stored_steps(labelled.sparkSession):
         judged = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
@@ -115,23 +119,30 @@ def mine_rules(
         needed = max(min_urls, math.ceil(min_support * total), 1)
 
         def supported(matches: Column) -> list[tuple]:
-            """Each value of these arrays that enough blocked URLs have, with its support and its confidence."""
+            """Each value of these arrays that enough blocked URLs have, with its blocked and its allowed URLs."""
             matched = urls.select("blocked", matches.alias("matches"))
             grouped = matched.select("blocked", F.explode("matches").alias("match")).groupBy("match")
-            counts = grouped.agg(F.count_if("blocked").alias("blocks"), F.count("*")).where(F.col("blocks") >= needed)
-            return [(match, blocks / total, blocks / hits) for match, blocks, hits in counts.collect()]
+            counts = grouped.agg(F.count_if("blocked").alias("blocks"), F.count_if(~F.col("blocked")))
+            return counts.where(F.col("blocks") >= needed).collect()
 
-        rules = [MinedRule((token,), *shares) for token, *shares in supported(F.col("tokens"))]
-        inconclusive = [rule.tokens[0] for rule in rules if rule.confidence < min_confidence]
-        items = F.array_sort(F.filter("tokens", lambda token: token.isin(inconclusive)))
-        candidates = _candidates(urls.where("blocked").select(items.alias("items")), needed, max_tokens)
-        index = TokenIndex(candidates)
+        def counted(candidates: list[tuple[str, ...]]) -> _Verdicts:
+            index = TokenIndex(candidates)
 
-        def held(tokens: pa.Array) -> pa.Array:
-            return pa.array(map(index.matches, tokens.to_pylist()), pa.list_(pa.int32()))
+            def held(tokens: pa.Array) -> pa.Array:
+                return pa.array(map(index.matches, tokens.to_pylist()), pa.list_(pa.int32()))
 
-        numbers = per_text(held, "array<int>", F.array_join("tokens", " "))
-        rules += [MinedRule(candidates[number], *shares) for number, *shares in supported(numbers)]
+            numbers = per_text(held, "array<int>", F.array_join("tokens", " "))
+            return {candidates[number]: (blocks, allows) for number, blocks, allows in supported(numbers)}
+
+        frequent = {(token,): (blocks, allows) for token, blocks, allows in supported(F.col("tokens"))}
+        inconclusive = [token for (token,), own in frequent.items() if _confidence(*own) < min_confidence]
+        items = F.array_sort(F.filter("tokens", lambda token: token.isin(inconclusive)))
+        size = SEED_TOKENS
+        frequent |= counted(_candidates(urls.where("blocked").select(items.alias("items")), needed, size))
+        while larger := _grown(frequent, size, min_confidence):
+            frequent |= counted(larger)
+            size += 1
+    rules = [MinedRule(tokens, own[0] / total, _confidence(*own)) for tokens, own in frequent.items()]
     sound = {rule.tokens: rule for rule in rules if rule.confidence >= min_confidence}
     general = [
         rule
@@ -141,6 +152,30 @@ def mine_rules(
     return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
+def _confidence(blocks: int, allows: int) -> float:
+    return blocks / (blocks + allows)
+
+
+def _grown(frequent: _Verdicts, size: int, min_confidence: float) -> list[tuple[str, ...]]:
+    """The sets of ``size + 1`` tokens that may be a rule or part of one.
+
+    Each token must rule out an allowed URL that the others match. If one does not, any rule that holds the
+    set is as sound without that token. So tokens that always come together are not tried in all combinations.
+    """
+    promising = {
+        tokens
+        for tokens, (blocks, allows) in frequent.items()
+        if len(tokens) == size
+        and _confidence(blocks, allows) < min_confidence
+        and all(frequent[fewer][1] > allows for fewer in combinations(tokens, size - 1))
+    }
+    last_tokens = defaultdict(list)
+    for tokens in sorted(promising):
+        last_tokens[tokens[:-1]].append(tokens[-1])
+    joined = (stem + pair for stem, last in last_tokens.items() for pair in combinations(last, 2))
+    return [tokens for tokens in joined if promising.issuperset(combinations(tokens, size))]
+
+
 def _candidates(baskets: DataFrame, needed: int, max_tokens: int) -> list[tuple[str, ...]]:
     """Combinations of 2 to ``max_tokens`` tokens, among them every one that ``needed`` baskets hold.
 

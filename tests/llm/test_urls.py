@@ -81,6 +81,15 @@ def test_a_rule_is_found_however_far_apart_its_tokens_lie(spark, as_if_large, lo
     assert set(mined) == rules_by_brute_force(labelled, 0.25)
 
 
+@pytest.mark.parametrize(("size", "fillers"), [(4, 0), (6, 30)])
+def test_a_rule_takes_as_many_tokens_as_it_needs(spark, size, fillers):
+    needed, filler = list("abcdef"[:size]), list(map(str, range(fillers)))
+    paths = [(needed, "block"), *((list(fewer), "allow") for fewer in combinations(needed, size - 1))]
+    rows = [("http://shop.net/" + "/".join(filler + path), verdict) for path, verdict in paths] * 4
+    mined = mine_rules(small_table(spark, rows, "url string, verdict string"))
+    assert mined == [MinedRule(tuple(f"path:{token}" for token in needed), 1 / (size + 1), 1.0)]
+
+
 def test_a_long_repeated_url_does_not_blow_up_the_mining(spark):
     rows = [("http://spam.net/" + "/".join(prose(0, 45)), "block")] * 20 + [("http://fine.net/", "allow")] * 20
     labelled = small_table(spark, rows, "url string, verdict string")
