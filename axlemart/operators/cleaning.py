clean_layer: shuffle only the rows that may repeat

Symptom: Cleaning 0.07 GB of raw tables wrote and read 300 MB of shuffle.
Evidence: Removing about 3% of the rows as repeats sent all of them through an exchange, free text included. The complaints alone took 250 MB.
Fix: Count a hash of each row's numbers, flags and times first. A Bloom filter of the shared hashes, at most 8 MiB of bits, picks the rows to compare in full; all others are written straight from the scan. Tables where that would not pay are shuffled whole as before.
Effect: at 1 GB of input CPU 631 -> 618 s, shuffle 3.12 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.57 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 101 MB; at 6 GB of input CPU 2252 -> 1750 s, shuffle 18.78 -> 2.22 GB, spill 10.42 -> 0.00 GB, read 4.30 -> 9.42 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 631 -> 634 s, shuffle 3.13 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.56 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 101 MB.

@@ -99,6 +99,12 @@ def nans_as_nulls(df: DataFrame) -> DataFrame:
     return _replace(df, {name: nan_as_null(name) for name in names_of_type(df, *FLOAT_TYPES)})
 
 
+def unsigned_zeros(df: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0 in every floating-point column, as removing repeats does."""
+    zeros = {name: F.lit(0).cast(df.schema[name].dataType) for name in names_of_type(df, *FLOAT_TYPES)}
+    return _replace(df, {name: column(name) + zero for name, zero in zeros.items()})
+
+
 def clean_text(df: DataFrame) -> DataFrame:
     """Strip every text field, and null what is then empty or a placeholder."""
     columns = {name: cleaned(name) for name in names_of_type(df, T.StringType)}

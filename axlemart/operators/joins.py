@@ -68,13 +68,24 @@ def sparse_lookup(
     """
     if fits_broadcast(table):
         return lookup(rows, table, on, "inner")
+    may_match, _ = split_by_key_filter(rows, table, on, MAX_FILTER_WORDS)
+    return lookup(may_match, table, on, "inner", like)
+
+
+def split_by_key_filter(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], max_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored ``table``, and those whose key surely is not. No row is shuffled.
+
+    They are told apart by a broadcast Bloom filter of at most ``max_words`` words, however large the table is.
+    """
     key = f"xxhash64({', '.join(map(quote, on))})"
-    place = f"pmod({key}, {min(1 + table.count() // KEYS_PER_WORD, MAX_FILTER_WORDS)})"
+    place = f"pmod({key}, {min(1 + table.count() // KEYS_PER_WORD, max_words)})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright({key}, {start}) & 63))" for start in (46, 52, 58))
     word, bits = unused_name("_word", rows), unused_name("_bits", rows)
-    words = table.groupBy(F.expr(f"{place} AS {word}")).agg(F.expr(f"bit_or({mask}) AS {bits}"))
+    words = F.broadcast(table.groupBy(F.expr(f"{place} AS {word}")).agg(F.expr(f"bit_or({mask}) AS {bits}")))
     may_match = F.expr(f"{place} = {word} AND ({mask}) & ~{bits} = 0")
-    return lookup(rows.join(F.broadcast(words), may_match, "left_semi"), table, on, "inner", like)
+    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
 
 
 def _splits_per_key(rows: DataFrame, key: Column) -> Column:

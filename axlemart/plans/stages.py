@@ -12,6 +12,7 @@ from axlemart.concurrency import for_each, together
 from axlemart.functions.names import all_present, quote
 from axlemart.operators import cleaning
 from axlemart.operators.profiling import named, table_profile
+from axlemart.operators.repeats import split_off_singles
 from axlemart.operators.sets import small_table, union_all
 from axlemart.operators.staging import stage
 from axlemart.operators.star import Dimension, Fact, build_star, total
@@ -22,6 +23,7 @@ from axlemart.sinks.relational import Target
 from axlemart.storage import paths
 from axlemart.storage.layer import Layer
 from axlemart.storage.releases import Releases
+from axlemart.storage.scratch import temporary_tables
 
 _PROFILE = (
     "table_name string, column_name string, ordinal int, data_type string, missing_count bigint, "
@@ -45,7 +47,8 @@ def clean(raw: Layer, processed: Layer, recipe: Recipe) -> DataFrame:
 
     def clean_table(name: str) -> tuple:
         source, distinct = raw.read(name), Observation()
-        rows = cleaning.drop_repeats(cleaning.clean_values(source))
+        singles, rest = map(cleaning.clean_values, split_off_singles(source))
+        rows = cleaning.unsigned_zeros(singles).unionByName(cleaning.drop_repeats(rest))
         # Observed in the writing stage, where Spark counts each partition once however often it is retried.
         rows = rows.observe(distinct, F.count("*").alias("rows"))
         written = processed.write(processed_name(name), cleaning.apply_rules(rows, recipe.rules_for(name)))
@@ -53,7 +56,8 @@ def clean(raw: Layer, processed: Layer, recipe: Recipe) -> DataFrame:
         distinct_rows = distinct.get["rows"] if raw_rows else 0
         return name, processed_name(name), raw_rows, raw_rows - distinct_rows, distinct_rows - kept, kept
 
-    return small_table(raw.spark, for_each(raw.spark, clean_table, raw.names()), _CLEAN_SUMMARY)
+    with temporary_tables(raw.spark):
+        return small_table(raw.spark, for_each(raw.spark, clean_table, raw.names()), _CLEAN_SUMMARY)
 
 
 def staged_table(processed: Layer, recipe: Recipe, source: str) -> DataFrame:
