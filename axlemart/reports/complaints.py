@@ -17,22 +17,38 @@ from axlemart.storage.scratch import materialize
 from axlemart.vehicles.recipe import HARMED, VEHICLE
 
 
+def _complaint_vehicles(staged: DataFrame) -> DataFrame:
+    """The totals of each complaint and vehicle, with the depth from which they count as a distinct complaint.
+
+    A complaint may name several vehicles. The first counts at every depth, and each further one from where it
+    differs from the one before. Summing comes first, so the window holds one row per vehicle even for a hot id.
+    """
+    path = ("complaint_id", *VEHICLE)
+    totals = staged.groupBy(*path).agg(
+        F.count("complaint_id").alias("rows"), F.sum("injuries").alias("injuries"), F.sum("deaths").alias("deaths")
+    )
+    in_order = Window.partitionBy("complaint_id").orderBy(*VEHICLE)
+    changes = [F.when(~F.col(name).eqNullSafe(F.lag(name).over(in_order)), depth) for depth, name in enumerate(path)]
+    return totals.withColumn("distinct_from", F.when(F.col("complaint_id").isNotNull(), F.coalesce(*changes)))
+
+
 def rollup(staged: DataFrame) -> DataFrame:
     """Totals at ``depth`` 0 (everything), 1 (make), 2 (model) and 3 (model year)."""
     measures = ("complaint_count", "distinct_complaints", "total_injuries", "total_deaths")
-    levels = staged.rollup(*VEHICLE).agg(
-        (len(VEHICLE) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("complaint_id").alias("complaint_count"),
-        F.count_distinct("complaint_id").alias("distinct_complaints"),
+    # A rollup of no rows is empty. A blank row makes the grand total exist; other groups of it alone are dropped.
+    blank = small_table(staged.sparkSession, [(None,)], "rows bigint")
+    totals = _complaint_vehicles(staged).unionByName(blank, allowMissingColumns=True)
+    depth = len(VEHICLE) - F.bit_count(F.grouping_id())
+    levels = totals.rollup(*VEHICLE).agg(
+        depth.alias("depth"),
+        F.sum("rows").alias("complaint_count"),
+        # count_distinct would shuffle every id once per depth.
+        F.count_if(F.col("distinct_from") <= depth).alias("distinct_complaints"),
         F.sum("injuries").alias("total_injuries"),
         F.sum("deaths").alias("total_deaths"),
     )
-    # A rollup of no rows is empty, but the grand total must exist.
-    grand_total = small_table(staged.sparkSession, [(0,)], "depth int")
-    return (
-        levels.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy("depth", *VEHICLE)
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
+    return levels.where("depth = 0 OR complaint_count IS NOT NULL").select(
+        "depth", *VEHICLE, *[F.coalesce(name, F.lit(0)).alias(name) for name in measures]
     )
 
 
